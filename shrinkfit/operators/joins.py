@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
 from shrinkfit.sources.scratch import materialize
-from shrinkfit.sources.tables import small_table
+from shrinkfit.sources.tables import small_table, stored_bytes
 
 # Hot keys are found in a sample. The sample only decides how rows are spread, never which rows are joined.
 _SAMPLE_FRACTION = 0.01
@@ -26,7 +26,7 @@ _MAX_HOT_KEYS = 10_000
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's broadcast limit. For a stored table, Spark measures its files."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return stored_bytes(table) <= limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", reuse: bool = False) -> DataFrame:

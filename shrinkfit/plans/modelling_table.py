@@ -10,6 +10,7 @@ from shrinkfit.functions.text import release_year
 from shrinkfit.operators.joins import lookup
 from shrinkfit.settings import HIGHEST_RATING, LOWEST_RATING, OUTCOME
 from shrinkfit.sources.outputs import OutputFolder
+from shrinkfit.sources.scratch import materialize
 
 ENRICHED_TABLE = "enriched_ratings"
 INVALID_TABLE = "invalid_ratings"
@@ -47,8 +48,8 @@ def with_levels(
 
 
 def modelling_rows(ratings: DataFrame, movies: DataFrame, title: bool = False) -> DataFrame:
-    """The valid ratings, repeats included, with their five levels, ready to be read many times."""
-    return with_levels(valid(ratings), movies, title=title, reuse=True)
+    """The valid ratings, repeats included, with their five levels, stored so as to be read many times."""
+    return materialize(with_levels(valid(ratings), movies, title=title))
 
 
 def enrich_ratings(ratings: DataFrame, movies: DataFrame, output: str) -> DataFrame:

@@ -8,11 +8,11 @@ from shrinkfit.operators.effects import EffectsModel
 from shrinkfit.plans import modelling_table, splits, training
 from shrinkfit.plans.splits import Split
 from shrinkfit.sources.scratch import fresh_folder
-from shrinkfit.sources.tables import read_table
+from shrinkfit.sources.tables import read_table, read_table_spread
 
 
 def log_and_catalogue(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "ratings"), read_table(spark, folder, "movies")
+    return read_table_spread(spark, folder, "ratings"), read_table(spark, folder, "movies")
 
 
 def valid_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,8 @@ def training_rows(spark: SparkSession, folder: str, title: bool = False) -> Data
 
 def probe_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The valid ratings that were kept out of the log for testing, with their levels."""
-    return modelling_table.modelling_rows(read_table(spark, folder, "probe_ratings"), read_table(spark, folder, "movies"))
+    probes = modelling_table.valid(read_table(spark, folder, "probe_ratings"))
+    return modelling_table.with_levels(probes, read_table(spark, folder, "movies"), reuse=True)
 
 
 def probe_split(spark: SparkSession, folder: str) -> Split:
