@@ -65,6 +65,7 @@ class _Sums:
     keys: tuple[str, ...]
     counts: dict[str, str]
     totals: dict[Residual, str]
+    attributes: tuple[str, ...]
 
     def columns(self, residual: Residual) -> tuple[str, str]:
         return self.counts[residual.subset], self.totals[residual]
@@ -77,13 +78,28 @@ class _Sums:
 class Trainer:
     """Fits any number of models with the given factors' columns to one table, and remembers what they share."""
 
-    def __init__(self, rows: DataFrame, outcome: str, factors: Sequence[Factor], keep: Sequence[str] = ()):
-        """`keep` names further columns that the conditions of training subsets refer to."""
+    def __init__(
+        self,
+        rows: DataFrame,
+        outcome: str,
+        factors: Sequence[Factor],
+        keep: Sequence[str] = (),
+        attributes: DataFrame | None = None,
+    ):
+        """`keep` names further columns, for the conditions of training subsets or for `fitted_rows`.
+
+        `attributes` is a table with at most one row per level of the first factor, which supplies columns that the
+        rows lack. It reaches them together with that factor's sums, which saves a whole shuffle of the rows.
+        """
         check_factors(factors)
+        self.spark = rows.sparkSession
         self.outcome = outcome
         self.columns = (*(factor.column for factor in factors), outcome)
         self.cell_keys = tuple(factor.column for factor in factors if factor.coarse)
-        self._rows = rows.select(*map(quoted, dict.fromkeys([*self.columns, *keep])))
+        self._kept = [quoted(column) for column in dict.fromkeys([*self.columns, *keep])]
+        self._rows = rows.selectExpr(*(column for column in map(quoted, rows.columns) if column in self._kept))
+        self._attributes = attributes
+        self.inputs = [self._rows] if attributes is None else [self._rows, attributes]
         self._sizes: dict[str, int] = {}
         self._means: dict[str, float | None] = {}
         self._stored: list[_Sums] = []
@@ -108,7 +124,22 @@ class Trainer:
         sums = self._level_sums(every_effect)
         added = {name: " + ".join([double(self.mean()), *map(effect_sql.get, effects[name])]) for name in models}
         added |= {f.count_column: sums[f.column].counts[ALL_ROWS] for factors in models.values() for f in factors}
-        return attached.selectExpr(*map(quoted, rows.columns), *(f"{sql} AS {quoted(name)}" for name, sql in added.items()))
+        named = [f"{sql} AS {quoted(name)}" for name, sql in added.items()]
+        return attached.selectExpr(*map(quoted, rows.columns), *named)
+
+    def fitted_rows(self, factors: Sequence[Factor], reuse: bool = False) -> DataFrame:
+        """The training rows with a model's `b_<factor>` and `n_<factor>`, its `pred`, and the `residual` left over."""
+        effects = residual_of(factors).effects
+        rows, effect_sql = self._attach_to_own_rows(effects, reuse)
+        sums = self._level_sums(effects)
+        prediction = " + ".join([double(self.mean()), *map(effect_sql.get, effects)])
+        return rows.selectExpr(
+            *self._kept,
+            *(f"{effect_sql[effect]} AS {quoted(factor.effect_column)}" for factor, effect in zip(factors, effects)),
+            *(f"{sums[factor.column].counts[ALL_ROWS]} AS {quoted(factor.count_column)}" for factor in factors),
+            f"{prediction} AS pred",
+            f"{quoted(self.outcome)} - ({prediction}) AS residual",
+        )
 
     def size(self, subset: str = ALL_ROWS) -> int:
         self._measure([subset])
@@ -134,11 +165,16 @@ class Trainer:
         present = set(rows.columns)
         lookups = []
         for column, level in sums.items():
-            needed = {name for e in effects if e.column == column for name in level.columns(e.fitted_to)} - present
-            if needed:
+            needed = {name for e in effects if e.column == column for name in level.columns(e.fitted_to)}
+            if needed := needed.union(level.attributes) - present:
                 lookups.append((level.table.selectExpr(quoted(column), *sorted(needed)), [column]))
         return lookup_all(rows, lookups, reuse=reuse), {e: sums[e.column].effect_sql(e) for e in effects}
 
+    def effect_arrays(self, effects: Sequence[Effect], name: str) -> DataFrame:
+        """Fit several effects of one factor: a table of its levels, each with an array of those effects."""
+        [(column, level)] = self._level_sums(effects).items()
+        return level.table.selectExpr(quoted(column), f"array({', '.join(map(level.effect_sql, effects))}) AS {name}")
+
     def attach_first_factor(self, rows: DataFrame, effects: Iterable[Effect]) -> DataFrame:
         """Join the sums that no penalty changes for good, so that later passes over the rows skip that shuffle."""
         return self.attach(rows, [effect for effect in effects if not effect.fitted_to.effects], reuse=True)[0]
@@ -172,13 +208,19 @@ class Trainer:
             *[F.expr(f"sum({count_sql[subset]}) AS {name}") for subset, name in counts.items()],
             *[F.expr(f"sum({total_sql[residual]}) AS {name}") for residual, name in totals.items()],
         )
-        self._stored.append(_Sums(materialize(table), keys, counts, totals))
+        attributes = ()
+        if self._attributes is not None and keys == self.columns[:1]:
+            table = table.join(self._attributes, list(keys), "left")
+            attributes = tuple(column for column in self._attributes.columns if column not in keys)
+        self._stored.append(_Sums(materialize(table), keys, counts, totals, attributes))
         return self._stored[-1]
 
-    def _row_summands(self, residuals: list[Residual]) -> tuple[DataFrame, dict[str, str], dict[Residual, str]]:
-        effects = [effect for residual in residuals for effect in residual.effects]
+    def _attach_to_own_rows(self, effects: Sequence[Effect], reuse: bool = False) -> tuple[DataFrame, dict[Effect, str]]:
         self._rows = self.attach_first_factor(self._rows, effects)
-        rows, effect_sql = self.attach(self._rows, effects)
+        return self.attach(self._rows, effects, reuse)
+
+    def _row_summands(self, residuals: list[Residual]) -> tuple[DataFrame, dict[str, str], dict[Residual, str]]:
+        rows, effect_sql = self._attach_to_own_rows([effect for residual in residuals for effect in residual.effects])
         counts, totals = {}, {}
         for residual in residuals:
             value = " - ".join([self.centred_sql(residual.subset), *(effect_sql[e] for e in residual.effects)])

@@ -9,21 +9,30 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shrinkfit.functions.sql_text import quoted
+from shrinkfit.functions.sql_text import double, quoted
 from shrinkfit.operators.ordering import order_statistics, with_position
 from shrinkfit.sources.scratch import materialize
 
 QUARTILES = tuple(Fraction(quarter, 4) for quarter in range(5))
 
+# A bucket is the rows of one stratum whose tickets start with the same two digits.
+_BUCKET = ("stratum", "_prefix")
+
 # A bucket of at most this many rows is ranked by a single task.
 MAX_ROWS_PER_TASK = 1_000_000
 
-# A bucket is the rows of one stratum whose tickets start with the same two hexadecimal digits.
-_BUCKETS_PER_STRATUM = 16**2
+
+class _Place(NamedTuple):
+    """A row's bucket and its 0-based rank in there."""
+
+    stratum: int
+    prefix: str
+    rank: int
 
 
 def ticket(seed: str, *identity: Column) -> Column:
@@ -76,27 +85,24 @@ def draw(
 ) -> DataFrame:
     """Add the `stratum` and, for each named share p, a flag on the ceil(n * p) lowest tickets of each stratum.
 
-    The table is never sorted. Counting rows per bucket shows in which bucket each quota runs out; all buckets
-    before it are drawn whole, and only the rows of that one bucket need a rank.
+    The table is never sorted. Counting rows per bucket shows in which bucket each quota runs out, ranking only that
+    bucket finds the last row to be drawn, and the flag is a comparison with that row. Rows with equal tickets and
+    outcomes are taken to be interchangeable, and the quota may divide them.
     """
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError(f"shares must lie from 0 to 1, got {dict(shares)}")
-    bucket = F.col("stratum") * _BUCKETS_PER_STRATUM + F.conv(F.substring(tickets, 1, 2), 16, 10).cast("int")
-    stratified = rows.withColumn("stratum", stratum_of(outcome, quartile_breaks(rows, outcome)))
-    bucketed = materialize(stratified.withColumn("_bucket", bucket))
-    sizes = dict(sorted(bucketed.groupBy("_bucket").count().collect()))
-    cuts = {name: _cuts(sizes, share) for name, share in shares.items()}
-
-    divided = sorted({bucket for cut in cuts.values() for bucket, taken in cut.items() if taken < sizes[bucket]})
-    is_divided = F.col("_bucket").isin(divided)
-    order = [tickets, quoted(outcome), F.xxhash64(*map(quoted, rows.columns))]
-    if all(sizes[bucket] <= max_rows_per_task for bucket in divided):
-        rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
-        ranked = bucketed.where(is_divided).withColumn("_rank", rank)
-    else:
-        ranked = _rank_in_large_groups(bucketed.where(is_divided), "_bucket", order)
-    everything = bucketed.where(~is_divided).withColumn("_rank", F.lit(0)).unionByName(ranked)
-    return everything.withColumns({name: _is_drawn(cut) for name, cut in cuts.items()}).drop("_bucket", "_rank")
+    stratum = stratum_of(outcome, quartile_breaks(rows, outcome))
+    helpers = {"_prefix": F.substring(tickets, 1, 2), "_copy_no": F.monotonically_increasing_id()}
+    stored = materialize(rows.withColumns({"stratum": stratum, **helpers}))
+    sizes = {(stratum, prefix): n for stratum, prefix, n in sorted(stored.groupBy(*_BUCKET).count().collect())}
+    last_places = {name: _last_drawn(sizes, share) for name, share in shares.items()}
+
+    places = {place for per_stratum in last_places.values() for place in per_stratum}
+    is_large = any(sizes[place.stratum, place.prefix] > max_rows_per_task for place in places)
+    order = [tickets, F.col(quoted(outcome)).cast("double"), F.col("_copy_no")]
+    sort_keys = _sort_keys_at(stored, places, order, is_large)
+    flags = {name: _up_to({p: sort_keys[p] for p in per_stratum}, order) for name, per_stratum in last_places.items()}
+    return stored.withColumns(flags).drop(*helpers)
 
 
 def assign_folds(rows: DataFrame, outcome: str, tickets: Column, folds: int) -> DataFrame:
@@ -105,36 +111,55 @@ def assign_folds(rows: DataFrame, outcome: str, tickets: Column, folds: int) ->
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")
     stratum = stratum_of(outcome, quartile_breaks(rows, outcome))
     ticketed = rows.withColumns({"_stratum": stratum, "_ticket": F.unhex(tickets)})
-    ranked = _rank_in_large_groups(ticketed, "_stratum", ["_ticket", quoted(outcome)])
-    return ranked.select(*map(quoted, rows.columns), (F.col("_rank") % folds).cast("int").alias("fold"))
+    ranked = _rank_in_large_groups(ticketed, ["_stratum"], ["_ticket", quoted(outcome)])
+    return materialize(ranked.select(*map(quoted, rows.columns), (F.col("_rank") % folds).cast("int").alias("fold")))
 
 
-def _cuts(sizes: Mapping[int, int], share: float) -> dict[int, int]:
-    """For each stratum, the bucket in which its quota runs out and how many of that bucket's rows are drawn."""
-    cuts = {}
-    for stratum in {bucket // _BUCKETS_PER_STRATUM for bucket in sizes}:
-        buckets = [bucket for bucket in sizes if bucket // _BUCKETS_PER_STRATUM == stratum]
+def _last_drawn(sizes: Mapping[tuple[int, str], int], share: float) -> list[_Place]:
+    """Where each stratum's quota runs out, given the sizes of all buckets in ascending order."""
+    places = []
+    for stratum in sorted({stratum for stratum, _ in sizes}):
+        buckets = {prefix: n for (owner, prefix), n in sizes.items() if owner == stratum}
         # In floating point 30 * 0.1 exceeds 3 and would be rounded up to 4.
-        quota = math.ceil(sum(sizes[bucket] for bucket in buckets) * Fraction(str(share)))
-        for bucket in buckets:
-            if quota <= sizes[bucket]:
-                cuts[bucket] = quota
-                break
-            quota -= sizes[bucket]
-    return cuts
-
-
-def _is_drawn(cuts: Mapping[int, int]) -> Column:
-    conditions = [
-        f"stratum = {cut // _BUCKETS_PER_STRATUM} AND (_bucket < {cut} OR _bucket = {cut} AND _rank < {taken})"
-        for cut, taken in cuts.items()
-    ]
-    return F.expr(" OR ".join(conditions) or "false")
+        quota = math.ceil(sum(buckets.values()) * Fraction(str(share)))
+        for prefix, n in buckets.items():
+            if 0 < quota <= n:
+                places.append(_Place(stratum, prefix, quota - 1))
+            quota -= n
+    return places
+
+
+def _sort_keys_at(rows: DataFrame, places: set[_Place], order: Sequence[Column], is_large: bool) -> dict[_Place, tuple]:
+    """The values of `order` in the rows at the given places."""
+    if not places:
+        return {}
+    in_bucket = {place: f"stratum = {place.stratum} AND _prefix = '{place.prefix}'" for place in places}
+    candidates = rows.where(" OR ".join(in_bucket.values())).select(*_BUCKET, F.struct(*order).alias("sort_key"))
+    if is_large:
+        ranked = _rank_in_large_groups(candidates, _BUCKET, ["sort_key"])
+    else:
+        ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(*_BUCKET).orderBy("sort_key")) - 1)
+    wanted = ranked.where(" OR ".join(f"{bucket} AND _rank = {place.rank}" for place, bucket in in_bucket.items()))
+    return {_Place(*place): tuple(sort_key) for *place, sort_key in wanted.select(*_BUCKET, "_rank", "sort_key").collect()}
+
+
+def _up_to(last_rows: Mapping[_Place, tuple], order: Sequence[Column]) -> Column:
+    """Whether a row comes no later than its stratum's last drawn row. Only in that row's bucket is a ticket computed."""
+    if not last_rows:
+        return F.lit(False)
+    prefixes = " ".join(f"WHEN {place.stratum} THEN '{place.prefix}'" for place in last_rows)
+    sort_keys = " ".join(
+        f"WHEN {place.stratum} THEN struct('{last_ticket}', {double(value)}, {copy_no}L)"
+        for place, (last_ticket, value, copy_no) in last_rows.items()
+    )
+    prefix, last_prefix = F.col("_prefix"), F.expr(f"CASE stratum {prefixes} END")
+    within_bucket = F.struct(*order) <= F.expr(f"CASE stratum {sort_keys} END")
+    return F.when(prefix == last_prefix, within_bucket).otherwise(prefix < last_prefix)
 
 
-def _rank_in_large_groups(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+def _rank_in_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add a 0-based `_rank` within each stratum or bucket. There are few of those, and each may be of any size."""
-    numbered = with_position(rows, [group, *order], "_position")
-    starts = numbered.groupBy(group).agg(F.min("_position").alias("_first"))
-    ranked = numbered.join(F.broadcast(starts), group).withColumn("_rank", F.col("_position") - F.col("_first"))
+    numbered = with_position(rows, [*group, *order], "_position")
+    starts = numbered.groupBy(*group).agg(F.min("_position").alias("_first"))
+    ranked = numbered.join(F.broadcast(starts), list(group)).withColumn("_rank", F.col("_position") - F.col("_first"))
     return ranked.drop("_position", "_first")

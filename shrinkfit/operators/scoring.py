@@ -9,9 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.functions.sql_text import quoted
+from shrinkfit.functions.sql_text import double, quoted
 from shrinkfit.operators.effects import Factor
 from shrinkfit.operators.fitting import ALL_ROWS, Residual, Trainer, residual_of
+from shrinkfit.operators.joins import lookup_all
 from shrinkfit.sources.scratch import materialize
 
 
@@ -39,25 +40,33 @@ class TrialErrors(NamedTuple):
 
 
 def run_trials(trainer: Trainer, rows: DataFrame, trials: Sequence[Trial]) -> list[TrialErrors]:
-    """Fit and test models that differ in their training or test rows, such as the folds of a cross-validation."""
+    """Fit and test models that differ in their training or test rows, such as the folds of a cross-validation.
+
+    All trials have the same factors in the same order. A row is joined once and then scored for each trial that tests it.
+    """
     if not trials:
         return []
-    residuals = [residual_of(trial.factors, trial.train) for trial in trials]
-    attached, effect_sql = trainer.attach(rows, [effect for residual in residuals for effect in residual.effects])
-    per_row, aggregates = [], []
-    for i, (trial, residual) in enumerate(zip(trials, residuals)):
-        effects = [effect_sql[effect] for effect in residual.effects]
-        error = " - ".join([trainer.centred_sql(trial.train), *(f"coalesce({effect}, 0D)" for effect in effects)])
-        per_row += [f"if({trial.test}, {error}, NULL) AS e{i}", f"isnull({' + '.join(effects)}) AS cold{i}"]
-        aggregates.append(
-            f"struct(count(e{i}), count(if(cold{i}, e{i}, NULL)), "
-            f"sum(if(cold{i}, NULL, e{i} * e{i})), sum(e{i} * e{i}))"
-        )
-    totals = attached.selectExpr(*per_row).selectExpr(*aggregates).first()
-    return [
-        TrialErrors(trainer.size(trial.train), n, n_cold, _root_mean(covered, n - n_cold), _root_mean(squares, n))
-        for trial, (n, n_cold, covered, squares) in zip(trials, totals)
-    ]
+    per_factor = list(zip(*(residual_of(trial.factors, trial.train).effects for trial in trials), strict=True))
+    tables = [(trainer.effect_arrays(effects, f"_effects{i}"), [effects[0].column]) for i, effects in enumerate(per_factor)]
+    effects = [f"_effects{i}[_trial]" for i in range(len(tables))]
+    tested = ", ".join(f"if({trial.test}, {number}, NULL)" for number, trial in enumerate(trials))
+    means = ", ".join(double(trainer.mean(trial.train)) for trial in trials)
+    error = " - ".join([quoted(trainer.outcome), f"array({means})[_trial]", *(f"coalesce({e}, 0D)" for e in effects)])
+    groups = (
+        lookup_all(rows, tables)
+        .selectExpr("*", f"stack({len(trials)}, {tested}) AS _trial")
+        .where("_trial IS NOT NULL")
+        .groupBy("_trial", F.expr(f"isnull({' + '.join(effects)})"))
+        .agg(F.expr("count(*)"), F.expr(f"sum(pow({error}, 2))"))
+    )
+    totals = {(number, is_cold): (n, squares) for number, is_cold, n, squares in groups.collect()}
+    results = []
+    for number, trial in enumerate(trials):
+        (n_covered, covered), (n_cold, cold) = (totals.get((number, is_cold), (0, 0.0)) for is_cold in (False, True))
+        n_train, n_test = trainer.size(trial.train), n_covered + n_cold
+        overall = _root_mean(covered + cold, n_test) if n_train else None
+        results.append(TrialErrors(n_train, n_test, n_cold, _root_mean(covered, n_covered), overall))
+    return results
 
 
 class HoldoutScorer:
@@ -70,6 +79,7 @@ class HoldoutScorer:
     def __init__(self, trainer: Trainer, test: DataFrame):
         self.trainer = trainer
         self._test = test.select(*map(quoted, trainer.columns))
+        self.inputs = [*trainer.inputs, self._test]
         self._cells: list[tuple[DataFrame, dict[Residual, int]]] = []
 
     def rmse(self, candidates: Sequence[Sequence[Factor]]) -> list[float | None]:

@@ -44,23 +44,20 @@ class LevelFilter:
         n_blocks = {column: n * _BITS_PER_LEVEL // (64 * _WORDS_PER_BLOCK) + 1 for column, n in zip(columns, levels)}
         tables = {}
         for column in columns:
-            words = ", ".join(f"bit_or({_bit('digest', word)})" for word in range(_WORDS_PER_BLOCK))
-            tables[column] = (
-                rows.selectExpr(f"{_digest(column)} AS digest")
-                .groupBy(F.expr(f"{_block('digest', n_blocks[column])} AS block"))
-                .agg(F.expr(f"array({words}) AS words"))
-            )
+            words = [F.expr(f"bit_or(shiftleft(1L, {bit})) AS word{word}") for word, bit in enumerate(_bits("_level"))]
+            hashed = rows.withColumns(_hashes(column, n_blocks[column], "_level"))
+            tables[column] = hashed.groupBy(F.col("_level_block").alias("block")).agg(*words)
         return LevelFilter(n_blocks, tables)
 
     def screen(self, rows: DataFrame, name: str = "maybe_covered") -> DataFrame:
         """Add a flag that is false only if one of the row's levels is certainly unknown."""
         hashed, lookups, checks = {}, [], []
         for i, (column, table) in enumerate(self.tables.items()):
-            hashed[f"_digest{i}"] = F.expr(_digest(column))
-            hashed[f"_block{i}"] = F.expr(_block(_digest(column), self.n_blocks[column]))
-            lookups.append((table.toDF(f"_block{i}", f"_words{i}"), [f"_block{i}"]))
-            checks += [f"(_words{i}[{word}] & {_bit(f'_digest{i}', word)}) != 0" for word in range(_WORDS_PER_BLOCK)]
-        passes = F.expr(f"coalesce({' AND '.join(checks)}, false)")
+            level, words = f"_level{i}", [f"_level{i}_word{word}" for word in range(_WORDS_PER_BLOCK)]
+            hashed |= _hashes(column, self.n_blocks[column], level)
+            lookups.append((table.toDF(f"{level}_block", *words), [f"{level}_block"]))
+            checks += [f"shiftright({word}, {bit})" for word, bit in zip(words, _bits(level))]
+        passes = F.expr(f"({' & '.join(checks)} & 1) <=> 1")
         return lookup_all(rows.withColumns(hashed), lookups).select(*map(quoted, rows.columns), passes.alias(name))
 
     def save(self, folder: OutputFolder, name: str = "level_filter") -> LevelFilter:
@@ -75,21 +72,23 @@ class LevelFilter:
     def load(folder: OutputFolder, name: str = "level_filter") -> LevelFilter:
         version = folder.current_version(name)
         n_blocks = (version / _FILTER_FILE).read_json()
-        reader = folder.spark.read.schema("block bigint, words array<bigint>")
+        reader = folder.spark.read.schema(", ".join(["block bigint", *(f"word{i} bigint" for i in range(_WORDS_PER_BLOCK))]))
         return LevelFilter(n_blocks, {column: reader.parquet(f"{version}/column-{i}") for i, column in enumerate(n_blocks)})
 
 
-def _digest(column: str) -> str:
-    # Hashing the text makes a saved filter work for any integer type.
-    return f"xxhash64(string({quoted(column)}))"
+def _hashes(column: str, n_blocks: int, prefix: str) -> dict[str, Column]:
+    """A level's block, and two 32-bit hashes that choose its bits. Hashing its text suits any integer type."""
+    digest = f"xxhash64(string({quoted(column)}))"
+    return {
+        f"{prefix}_block": F.expr(f"pmod({digest}, {n_blocks})"),
+        f"{prefix}_hash0": F.expr(f"hash({digest})"),
+        f"{prefix}_hash1": F.expr(f"hash(~{digest})"),
+    }
 
 
-def _block(digest: str, n_blocks: int) -> str:
-    return f"pmod(xxhash64({digest}), {n_blocks})"
-
-
-def _bit(digest: str, word: int) -> str:
-    return f"shiftleft(1L, int(shiftright({digest}, {6 * word}) & 63))"
+def _bits(prefix: str) -> list[str]:
+    """SQL for a level's bit in each word of its block. A shift uses only the lowest six bits of its distance."""
+    return [f"shiftright({prefix}_hash{word % 2}, {6 * (word // 2)})" for word in range(_WORDS_PER_BLOCK)]
 
 
 def heavy_hitters(rows: DataFrame, factors: Mapping[str, str], share: float) -> DataFrame:

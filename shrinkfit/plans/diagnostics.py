@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from shrinkfit.functions.sql_text import double
 from shrinkfit.functions.statistics import root_mean_square
 from shrinkfit.operators.effects import MEAN_FACTOR, EffectsModel
+from shrinkfit.operators.fitting import Trainer
 from shrinkfit.operators.levels import by_level
 from shrinkfit.operators.linear import least_squares
 from shrinkfit.operators.sketches import bootstrap_rmse
-from shrinkfit.settings import FACTOR_COLUMNS, OUTCOME
+from shrinkfit.settings import FACTOR_COLUMNS, FACTORS, OUTCOME
 from shrinkfit.sources.delimited import RATING_COLUMNS
 from shrinkfit.sources.tables import small_table
 
@@ -100,11 +101,11 @@ def rmse_interval(model: EffectsModel, test: DataFrame, key: str, resamples: int
     return bootstrap_rmse(scored(model, test), key, "error", resamples, confidence=0.95)
 
 
-def outliers(model: EffectsModel, rows: DataFrame, spreads: float = 3.0) -> DataFrame:
-    """The ratings whose residual is more than `spreads` times the root mean squared residual."""
-    errors = scored(model, rows, reuse=True)
-    spread = errors.agg(root_mean_square(F.col("error"))).first()[0] or 0.0
-    return errors.where(F.abs("error") > spreads * spread).select(*RATING_COLUMNS, (-F.col("error")).alias("residual"))
+def outliers(trainer: Trainer, spreads: float = 3.0) -> DataFrame:
+    """The training ratings whose residual is more than `spreads` times the root mean squared residual."""
+    rows = trainer.fitted_rows(FACTORS, reuse=True)
+    spread = rows.agg(root_mean_square(F.col("residual"))).first()[0] or 0.0
+    return rows.where(F.abs("residual") > spreads * spread).select(*RATING_COLUMNS, "residual")
 
 
 def effect_weights(model: EffectsModel, test: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from shrinkfit.functions.text import release_year
 from shrinkfit.operators.joins import lookup
 from shrinkfit.settings import HIGHEST_RATING, LOWEST_RATING, OUTCOME
 from shrinkfit.sources.outputs import OutputFolder
-from shrinkfit.sources.scratch import materialize
 
 ENRICHED_TABLE = "enriched_ratings"
 INVALID_TABLE = "invalid_ratings"
@@ -35,21 +34,28 @@ def with_release_year(movies: DataFrame) -> DataFrame:
     return movies.withColumn("year_of_release", release_year(F.col("title")))
 
 
+def movie_levels(movies: DataFrame, title: bool = False) -> DataFrame:
+    """Each movie's `genres` and `year_of_release`. The year is read once per movie and not once per rating."""
+    return with_release_year(movies).select("movie_id", *(["title"] if title else []), "genres", "year_of_release")
+
+
+def with_weekday(rows: DataFrame, time: str = "rated_at") -> DataFrame:
+    return rows.withColumn("rateday", utc_weekday(F.col(time)))
+
+
 def with_levels(
     rows: DataFrame, movies: DataFrame, time: str = "rated_at", title: bool = False, reuse: bool = False
 ) -> DataFrame:
     """Add `genres`, `year_of_release` and `rateday`, and on request the title, to ratings or requests.
 
-    A row whose movie isn't listed stays, with nulls. The year is read once per movie and not once per row.
+    A row whose movie isn't listed stays, with nulls.
     """
-    columns = ["movie_id", *(["title"] if title else []), "genres", "year_of_release"]
-    joined = lookup(rows, with_release_year(movies).select(*columns), ["movie_id"], reuse=reuse)
-    return joined.withColumn("rateday", utc_weekday(F.col(time)))
+    return with_weekday(lookup(rows, movie_levels(movies, title), ["movie_id"], reuse=reuse), time)
 
 
 def modelling_rows(ratings: DataFrame, movies: DataFrame, title: bool = False) -> DataFrame:
-    """The valid ratings, repeats included, with their five levels, stored so as to be read many times."""
-    return materialize(with_levels(valid(ratings), movies, title=title))
+    """The valid ratings, repeats included, with their five levels, ready to be read more than once."""
+    return with_levels(valid(ratings), movies, title=title, reuse=True)
 
 
 def enrich_ratings(ratings: DataFrame, movies: DataFrame, output: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shrinkfit.operators.fitting import Trainer
 from shrinkfit.operators.scoring import HoldoutScorer
 from shrinkfit.operators.tuning import CURVE_SCHEMA, PenaltySearch, Step, first_best, sweep, unshrunk_after
-from shrinkfit.plans.splits import Split, covered
+from shrinkfit.plans.splits import Split
 from shrinkfit.settings import FACTOR_COLUMNS, FACTORS, NAIVE_FACTORS, NARROW_GRIDS, OUTCOME, WIDE_GRIDS
 from shrinkfit.sources.outputs import OutputFolder, resumable_folder
 from shrinkfit.sources.tables import small_table
@@ -25,7 +27,7 @@ class GreedyTuning:
     """
 
     def __init__(self, split: Split, output: OutputFolder, grids: Grids = NARROW_GRIDS):
-        self._scorer = _scorer(split)
+        self._scorer = HoldoutScorer(Trainer(split.train, OUTCOME, FACTORS), split.test)
         self._output = output
         self._grids = grids
         self._steps: list[Step] | None = None
@@ -76,50 +78,43 @@ class GreedyTuning:
         return self._output.publish(name, small_table(self._output.spark, rows, schema))
 
 
-def sweep_penalty(split: Split, factor: str, grid: Sequence[float] | None = None) -> DataFrame:
+def sweep_penalty(scorer: HoldoutScorer, factor: str, grid: Sequence[float] | None = None) -> DataFrame:
     """One factor's error curve, by default over its wide grid. Earlier factors keep their default penalties."""
     position = list(FACTOR_COLUMNS).index(factor)
-    curve = sweep(_scorer(split), unshrunk_after(FACTORS, position), position, grid or WIDE_GRIDS[factor])
-    return small_table(_session(split), curve.rows(), CURVE_SCHEMA)
+    curve = sweep(scorer, unshrunk_after(FACTORS, position), position, grid or WIDE_GRIDS[factor])
+    return small_table(scorer.trainer.spark, curve.rows(), CURVE_SCHEMA)
 
 
-def joint_penalty_grid(split: Split, penalties: Sequence[int] = range(11)) -> DataFrame:
+def joint_penalty_grid(scorer: HoldoutScorer, penalties: Sequence[int] = range(11)) -> DataFrame:
     """The error of the movie and user effects alone, for every pair of whole-number penalties."""
-    movie, user = FACTORS[:2]
+    movie, user, _, weekday, _ = FACTORS
     pairs = list(product(sorted(penalties), repeat=2))
-    scorer = HoldoutScorer(Trainer(split.train, OUTCOME, [movie, user]), covered(split.test, split.train))
-    errors = scorer.rmse([[movie.with_penalty(first), user.with_penalty(second)] for first, second in pairs])
+    # The weekday has no effect here, but an untrained one still keeps a row out of the test set.
+    no_weekday = replace(weekday, penalty=math.inf, ignores=(movie.name, user.name))
+    errors = scorer.rmse([[movie.with_penalty(first), user.with_penalty(second), no_weekday] for first, second in pairs])
     best = first_best(errors)
     rows = [] if best is None else [(*pair, errors[index], index == best) for index, pair in enumerate(pairs)]
-    return small_table(_session(split), rows, "movie_penalty int, user_penalty int, rmse double, chosen boolean")
+    return small_table(scorer.trainer.spark, rows, "movie_penalty int, user_penalty int, rmse double, chosen boolean")
 
 
-def tune_coarse_to_fine(split: Split, output: str, rounds: int = 3, points: int = 11) -> DataFrame:
+def tune_coarse_to_fine(scorer: HoldoutScorer, output: str, rounds: int = 3, points: int = 11) -> DataFrame:
     """Narrow each penalty's wide range round by round, so that nobody has to choose narrow grids by hand."""
     ranges = {name: (grid[0], grid[-1]) for name, grid in WIDE_GRIDS.items()}
-    folder = resumable_folder(output, split, ("coarse to fine", FACTORS, ranges, rounds, points))
+    folder = resumable_folder(output, scorer.inputs, ("coarse to fine", FACTORS, ranges, rounds, points))
     rows = [
         (s.position + 1, s.round_no, s.factor.name, s.curve.penalties[0], s.curve.penalties[-1], s.curve.penalty, s.curve.rmse)
-        for s in PenaltySearch(_scorer(split), folder).coarse_to_fine(FACTORS, ranges, rounds, points)
+        for s in PenaltySearch(scorer, folder).coarse_to_fine(FACTORS, ranges, rounds, points)
     ]
     schema = "stage int, round_no int, factor string, range_low double, range_high double, penalty double, rmse double"
     return folder.publish("rounds", small_table(folder.spark, rows, schema))
 
 
-def tune_cyclically(split: Split, output: str, grids: Grids = NARROW_GRIDS, max_passes: int = 10) -> DataFrame:
+def tune_cyclically(scorer: HoldoutScorer, output: str, grids: Grids = NARROW_GRIDS, max_passes: int = 10) -> DataFrame:
     """From the default penalties, retune one at a time until no single one can be improved on its grid."""
-    folder = resumable_folder(output, split, ("cyclic", FACTORS, grids))
+    folder = resumable_folder(output, scorer.inputs, ("cyclic", FACTORS, grids))
     rows = [
         (step.round_no, step.factor.name, step.curve.penalty, step.curve.rmse, step.changed)
-        for step in PenaltySearch(_scorer(split), folder).cyclic(FACTORS, grids, max_passes)
+        for step in PenaltySearch(scorer, folder).cyclic(FACTORS, grids, max_passes)
     ]
     schema = "pass_no int, factor string, penalty double, rmse double, changed boolean"
     return folder.publish("visits", small_table(folder.spark, rows, schema))
-
-
-def _scorer(split: Split) -> HoldoutScorer:
-    return HoldoutScorer(Trainer(split.train, OUTCOME, FACTORS), split.test)
-
-
-def _session(split: Split) -> SparkSession:
-    return split.train.sparkSession

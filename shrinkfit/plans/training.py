@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from shrinkfit.functions.statistics import strict_rmse
 from shrinkfit.operators.backfitting import fit_jointly
 from shrinkfit.operators.effects import EffectsModel, Factor
-from shrinkfit.operators.fitting import fit_effects
+from shrinkfit.operators.fitting import Trainer, fit_effects
 from shrinkfit.operators.merging import new_rows
-from shrinkfit.plans.modelling_table import modelling_rows, valid, with_levels
+from shrinkfit.plans.modelling_table import movie_levels, valid, with_levels, with_weekday
 from shrinkfit.plans.splits import Split
 from shrinkfit.settings import FACTORS, OUTCOME, TARGET_RMSE
 from shrinkfit.sources.delimited import RATING_COLUMNS
@@ -25,6 +25,11 @@ class UnscoredRowsError(RuntimeError):
     """A test set that should be covered by its training set holds a level that the model lacks."""
 
 
+def log_trainer(ratings: DataFrame, movies: DataFrame) -> Trainer:
+    """A trainer over all valid ratings of a log. It needs no modelling table, and so joins the log to movies only once."""
+    return Trainer(with_weekday(valid(ratings)), OUTCOME, FACTORS, keep=["rated_at"], attributes=movie_levels(movies))
+
+
 def fit_model(rows: DataFrame, factors: Sequence[Factor] = FACTORS) -> EffectsModel:
     """Fit the rating model to modelling rows, in one forward pass."""
     return fit_effects(rows, OUTCOME, factors)
@@ -37,7 +42,7 @@ def fit_joint_model(rows: DataFrame, tolerance: float = 0.004, max_rounds: int =
 
 def train_model(ratings: DataFrame, movies: DataFrame, output: str, factors: Sequence[Factor] = FACTORS) -> EffectsModel:
     """Fit the model to all valid ratings and save it in the output folder."""
-    return fit_model(modelling_rows(ratings, movies), factors).save(OutputFolder(ratings.sparkSession, output))
+    return log_trainer(ratings, movies).fit(factors).save(OutputFolder(ratings.sparkSession, output))
 
 
 def load_model(spark: SparkSession, folder: str) -> EffectsModel:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.operators.effects import EffectsModel
-from shrinkfit.plans import diagnostics, training
+from shrinkfit.plans import diagnostics
 from shrinkfit.queries import inputs
 from shrinkfit.queries import shared_sql as sql
 
@@ -82,8 +82,7 @@ def regression_on_effects(spark: SparkSession, folder: str) -> DataFrame:
 
 def outlier_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The logged ratings that lie more than three typical errors from their prediction."""
-    rows = inputs.training_rows(spark, folder)
-    return diagnostics.outliers(training.fit_model(rows), rows)
+    return diagnostics.outliers(inputs.trainer(spark, folder))
 
 
 OUTLIER_RATINGS_SQL = f"""

@@ -5,46 +5,64 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.operators.effects import EffectsModel
-from shrinkfit.plans import modelling_table, splits, training
+from shrinkfit.operators.fitting import Trainer
+from shrinkfit.operators.scoring import HoldoutScorer
+from shrinkfit.plans import splits, training
+from shrinkfit.plans.modelling_table import modelling_rows, valid, with_levels
 from shrinkfit.plans.splits import Split
-from shrinkfit.sources.scratch import fresh_folder
+from shrinkfit.settings import FACTORS
+from shrinkfit.sources.scratch import fresh_folder, materialize
 from shrinkfit.sources.tables import read_table, read_table_spread
 
 
 def log_and_catalogue(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table_spread(spark, folder, "ratings"), read_table(spark, folder, "movies")
+    return read_table(spark, folder, "ratings"), read_table(spark, folder, "movies")
 
 
 def valid_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    return modelling_table.valid(read_table(spark, folder, "ratings"))
+    return valid(read_table(spark, folder, "ratings"))
 
 
-def training_rows(spark: SparkSession, folder: str, title: bool = False) -> DataFrame:
-    """All valid ratings of the log, with their levels."""
-    return modelling_table.modelling_rows(*log_and_catalogue(spark, folder), title)
+def training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """All valid ratings of the log with their levels, for a query that reads them once."""
+    return with_levels(valid_ratings(spark, folder), read_table(spark, folder, "movies"))
+
+
+def stored_training_rows(spark: SparkSession, folder: str, title: bool = False) -> DataFrame:
+    """The same rows, for a query that reads them many times."""
+    ratings = valid(read_table_spread(spark, folder, "ratings"))
+    return materialize(with_levels(ratings, read_table(spark, folder, "movies"), title=title))
 
 
 def probe_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The valid ratings that were kept out of the log for testing, with their levels."""
-    probes = modelling_table.valid(read_table(spark, folder, "probe_ratings"))
-    return modelling_table.with_levels(probes, read_table(spark, folder, "movies"), reuse=True)
+    return modelling_rows(read_table(spark, folder, "probe_ratings"), read_table(spark, folder, "movies"))
 
 
 def probe_split(spark: SparkSession, folder: str) -> Split:
-    return Split(training_rows(spark, folder), probe_rows(spark, folder))
+    return Split(stored_training_rows(spark, folder), probe_rows(spark, folder))
 
 
 def outer_split(spark: SparkSession, folder: str, title: bool = False) -> Split:
-    return splits.outer_split(training_rows(spark, folder, title))
+    return splits.outer_split(stored_training_rows(spark, folder, title))
 
 
 def inner_split(spark: SparkSession, folder: str) -> Split:
     return splits.inner_split(outer_split(spark, folder).train)
 
 
+def trainer(spark: SparkSession, folder: str) -> Trainer:
+    """A trainer over the whole log."""
+    return training.log_trainer(*log_and_catalogue(spark, folder))
+
+
+def probe_scorer(spark: SparkSession, folder: str) -> HoldoutScorer:
+    return HoldoutScorer(trainer(spark, folder), probe_rows(spark, folder))
+
+
 def fitted_model(spark: SparkSession, folder: str) -> EffectsModel:
     """The model with the default penalties, fitted to the whole log."""
-    return training.fit_model(training_rows(spark, folder))
+    return trainer(spark, folder).fit(FACTORS)
 
 
 def saved_model(spark: SparkSession, folder: str) -> str:

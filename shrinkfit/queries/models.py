@@ -32,7 +32,7 @@ FIT_EFFECTS_MODEL_SQL = f"FROM {sql.described(sql.FITTED_TRAINING)}"
 
 def naive_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The five effects without any shrinkage."""
-    return training.fit_model(inputs.training_rows(spark, folder), NAIVE_FACTORS).describe()
+    return inputs.trainer(spark, folder).fit(NAIVE_FACTORS).describe()
 
 
 NAIVE_EFFECTS_SQL = f"FROM {sql.described(sql.fitted(sql.TRAINING, sql.NO_PENALTIES, full_residual=True))}"
@@ -40,7 +40,7 @@ NAIVE_EFFECTS_SQL = f"FROM {sql.described(sql.fitted(sql.TRAINING, sql.NO_PENALT
 
 def joint_ridge_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The five effects at their joint penalized least-squares optimum."""
-    return training.fit_joint_model(inputs.training_rows(spark, folder)).describe()
+    return training.fit_joint_model(inputs.stored_training_rows(spark, folder)).describe()
 
 
 def fit_effects_any_table(spark: SparkSession, folder: str) -> DataFrame:

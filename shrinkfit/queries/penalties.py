@@ -94,7 +94,7 @@ TUNED_MODEL_REPORT_SQL = f"""{_TUNING}
 
 def sweep_movie_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """The test error over the wide range of movie penalties."""
-    return penalties.sweep_penalty(inputs.probe_split(spark, folder), "movie")
+    return penalties.sweep_penalty(inputs.probe_scorer(spark, folder), "movie")
 
 
 SWEEP_MOVIE_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "movie", (0, 1, 11), sql.DEFAULT_PENALTIES)
@@ -102,7 +102,7 @@ SWEEP_MOVIE_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "movie", (0, 1, 11)
 
 def sweep_user_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """The test error over the wide range of user penalties."""
-    return penalties.sweep_penalty(inputs.probe_split(spark, folder), "user")
+    return penalties.sweep_penalty(inputs.probe_scorer(spark, folder), "user")
 
 
 SWEEP_USER_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "user", (0, 1, 11), sql.DEFAULT_PENALTIES)
@@ -110,7 +110,7 @@ SWEEP_USER_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "user", (0, 1, 11),
 
 def sweep_year_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """The test error over the wide range of year penalties."""
-    return penalties.sweep_penalty(inputs.probe_split(spark, folder), "year")
+    return penalties.sweep_penalty(inputs.probe_scorer(spark, folder), "year")
 
 
 SWEEP_YEAR_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "year", (0, 1, 51), sql.DEFAULT_PENALTIES)
@@ -118,7 +118,7 @@ SWEEP_YEAR_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "year", (0, 1, 51),
 
 def sweep_weekday_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """The test error over the wide range of weekday penalties."""
-    return penalties.sweep_penalty(inputs.probe_split(spark, folder), "weekday")
+    return penalties.sweep_penalty(inputs.probe_scorer(spark, folder), "weekday")
 
 
 SWEEP_WEEKDAY_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "weekday", (0, 10000, 101), sql.DEFAULT_PENALTIES)
@@ -126,7 +126,7 @@ SWEEP_WEEKDAY_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "weekday", (0, 10
 
 def sweep_genre_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """The test error over the wide range of genres penalties."""
-    return penalties.sweep_penalty(inputs.probe_split(spark, folder), "genres")
+    return penalties.sweep_penalty(inputs.probe_scorer(spark, folder), "genres")
 
 
 SWEEP_GENRE_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "genres", (0, 1, 101), sql.DEFAULT_PENALTIES)
@@ -134,7 +134,7 @@ SWEEP_GENRE_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "genres", (0, 1, 10
 
 def joint_penalty_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The test error of the movie and user effects for all 121 pairs of their penalties."""
-    return penalties.joint_penalty_grid(inputs.probe_split(spark, folder))
+    return penalties.joint_penalty_grid(inputs.probe_scorer(spark, folder))
 
 
 _PAIR_COPIES = f"""(
@@ -152,12 +152,12 @@ JOINT_PENALTY_GRID_SQL = f"""
 
 def coarse_to_fine_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Each penalty's wide range narrowed in three rounds."""
-    return penalties.tune_coarse_to_fine(inputs.probe_split(spark, folder), fresh_folder(spark, "coarse-to-fine"))
+    return penalties.tune_coarse_to_fine(inputs.probe_scorer(spark, folder), fresh_folder(spark, "coarse-to-fine"))
 
 
 def cyclic_penalty_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """The default penalties retuned in passes until none of them changes."""
-    return penalties.tune_cyclically(inputs.probe_split(spark, folder), fresh_folder(spark, "cyclic-tuning"))
+    return penalties.tune_cyclically(inputs.probe_scorer(spark, folder), fresh_folder(spark, "cyclic-tuning"))
 
 
 def _greedy_tuning(spark: SparkSession, folder: str) -> GreedyTuning:

@@ -37,7 +37,7 @@ STRATIFIED_SPLIT_SQL = f"""
 
 def holdout_return_cold(spark: SparkSession, folder: str) -> DataFrame:
     """The 90/10 split into training and validation, in which unscorable rows return to training."""
-    rows = inputs.training_rows(spark, folder, title=True)
+    rows = inputs.stored_training_rows(spark, folder, title=True)
     return splits.publish_outer_split(rows, fresh_folder(spark, "outer-split")).select(*RATING_COLUMNS, "split", "returned")
 
 

@@ -293,7 +293,7 @@ RMSE_SQL = f"SELECT count(*) AS n, count(*) - count(pred) AS n_unscored, {sql.RM
 
 def best_penalty(spark: SparkSession, folder: str) -> DataFrame:
     """The penalty of the default movie grid with the lowest test error."""
-    curve = penalties.sweep_penalty(inputs.probe_split(spark, folder), "movie", NARROW_GRIDS["movie"])
+    curve = penalties.sweep_penalty(inputs.probe_scorer(spark, folder), "movie", NARROW_GRIDS["movie"])
     return curve.where("chosen").drop("chosen")
 
 
@@ -321,7 +321,7 @@ def _centred(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _last_effect(spark: SparkSession, folder: str, factors: Sequence[Factor]) -> DataFrame:
-    return training.fit_model(inputs.training_rows(spark, folder), factors).tables[factors[-1].name]
+    return inputs.trainer(spark, folder).fit(factors).tables[factors[-1].name]
 
 
 def _scored_probes(spark: SparkSession, folder: str) -> DataFrame:
