@@ -57,6 +57,8 @@ class Factor:
 def check_factors(factors: Sequence[Factor]) -> None:
     """Refuse repeated names or columns, and a factor that ignores one that doesn't come before it."""
     names = [factor.name for factor in factors]
+    if not names:
+        raise ValueError("a model needs at least one factor")
     if len(set(names)) < len(names) or len({factor.column for factor in factors}) < len(names):
         raise ValueError(f"each factor needs a name and a column of its own, got {names}")
     for position, factor in enumerate(factors):

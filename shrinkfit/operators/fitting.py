@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +76,14 @@ class _Sums:
         return f"{total} / ({count} + {double(effect.penalty)})"
 
 
+class _Summands(NamedTuple):
+    """Rows or cells, and SQL for what each adds to every subset's count and to every residual's sum."""
+
+    source: DataFrame
+    counts: dict[str, str]
+    totals: dict[Residual, str]
+
+
 class Trainer:
     """Fits any number of models with the given factors' columns to one table, and remembers what they share."""
 
@@ -130,7 +139,7 @@ class Trainer:
     def fitted_rows(self, factors: Sequence[Factor], reuse: bool = False) -> DataFrame:
         """The training rows with a model's `b_<factor>` and `n_<factor>`, its `pred`, and the `residual` left over."""
         effects = residual_of(factors).effects
-        rows, effect_sql = self._attach_to_own_rows(effects, reuse)
+        rows, effect_sql = self._attach_to_own_rows(effects, self.columns, reuse)
         sums = self._level_sums(effects)
         prediction = " + ".join([double(self.mean()), *map(effect_sql.get, effects)])
         return rows.selectExpr(
@@ -199,8 +208,8 @@ class Trainer:
             if stored.keys == keys and all(residual in stored.totals for residual in residuals):
                 return stored
         self._measure(residual.subset for residual in residuals)
-        summands = self._cell_summands if set(keys) < set(self.cell_keys) else self._row_summands
-        source, count_sql, total_sql = summands(residuals)
+        from_cells = set(keys) < set(self.cell_keys)
+        source, count_sql, total_sql = self._cell_summands(residuals) if from_cells else self._row_summands(keys, residuals)
 
         counts = {subset: f"_n{len(self._stored)}_{i}" for i, subset in enumerate(count_sql)}
         totals = {residual: f"_s{len(self._stored)}_{i}" for i, residual in enumerate(total_sql)}
@@ -215,20 +224,25 @@ class Trainer:
         self._stored.append(_Sums(materialize(table), keys, counts, totals, attributes))
         return self._stored[-1]
 
-    def _attach_to_own_rows(self, effects: Sequence[Effect], reuse: bool = False) -> tuple[DataFrame, dict[Effect, str]]:
+    def _attach_to_own_rows(
+        self, effects: Sequence[Effect], columns: Iterable[str], reuse: bool = False
+    ) -> tuple[DataFrame, dict[Effect, str]]:
+        """Like `attach` for the training rows, which first get their attributes if they lack one of the columns."""
+        if {*columns, *(effect.column for effect in effects)} - set(self._rows.columns):
+            self._rows = self.attach_first_factor(self._rows, [Effect(self.columns[0], 0.0, Residual(ALL_ROWS))])
         self._rows = self.attach_first_factor(self._rows, effects)
         return self.attach(self._rows, effects, reuse)
 
-    def _row_summands(self, residuals: list[Residual]) -> tuple[DataFrame, dict[str, str], dict[Residual, str]]:
-        rows, effect_sql = self._attach_to_own_rows([effect for residual in residuals for effect in residual.effects])
+    def _row_summands(self, keys: Sequence[str], residuals: Sequence[Residual]) -> _Summands:
+        rows, effect_sql = self._attach_to_own_rows([e for residual in residuals for e in residual.effects], keys)
         counts, totals = {}, {}
         for residual in residuals:
             value = " - ".join([self.centred_sql(residual.subset), *(effect_sql[e] for e in residual.effects)])
             counts[residual.subset] = f"if({residual.subset}, 1L, NULL)"
             totals[residual] = f"if({residual.subset}, {value}, NULL)"
-        return rows, counts, totals
+        return _Summands(rows, counts, totals)
 
-    def _cell_summands(self, residuals: list[Residual]) -> tuple[DataFrame, dict[str, str], dict[Residual, str]]:
+    def _cell_summands(self, residuals: Sequence[Residual]) -> _Summands:
         cells = self._sums(self.cell_keys, map(self.within_cells, residuals))
         rows, effect_sql = self.attach(cells.table, [e for residual in residuals for e in self.between_cells(residual)])
         counts, totals = {}, {}
@@ -237,7 +251,7 @@ class Trainer:
             shared = " + ".join(effect_sql[effect] for effect in self.between_cells(residual))
             counts[residual.subset] = count
             totals[residual] = f"{total} - {count} * ({shared})" if shared else total
-        return rows, counts, totals
+        return _Summands(rows, counts, totals)
 
     def _measure(self, subsets: Iterable[str]) -> None:
         new = [subset for subset in dict.fromkeys(subsets) if subset not in self._sizes]

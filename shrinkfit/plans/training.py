@@ -35,7 +35,7 @@ def fit_model(rows: DataFrame, factors: Sequence[Factor] = FACTORS) -> EffectsMo
     return fit_effects(rows, OUTCOME, factors)
 
 
-def fit_joint_model(rows: DataFrame, tolerance: float = 0.004, max_rounds: int = 60) -> EffectsModel:
+def fit_joint_model(rows: DataFrame, tolerance: float = 0.004, max_rounds: int = 100) -> EffectsModel:
     """Fit all five effects to their joint optimum, or raise `NotConvergedError`."""
     return fit_jointly(rows, OUTCOME, FACTORS, {"movie": ("year", "genres")}, tolerance, max_rounds)
 

@@ -16,15 +16,20 @@ from dataclasses import dataclass
 from typing import IO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shrinkfit.sources.filesystem import Location
 from shrinkfit.sources.scratch import materialize
+from shrinkfit.sources.tables import small_table
 
 BLOCK_CHARACTERS = 1 << 20
+MAX_INLINE_BYTES = 256 << 20
 
+_READ_BYTES = 8 << 20
 _BLOCK_COLUMNS = "member string, first_line_no bigint, text string, damage string"
 
 # What the standard library raises for truncated, corrupt, encrypted or unsupported archives.
@@ -48,10 +53,25 @@ class UnpackedArchives:
     """`archive_id` and `damage` for every other archive."""
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The `zip_bytes` of each file in a folder. Its path is its `archive_id`, so later names are later archives."""
+def read_archives(spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
+    """One row per file in a folder. Its path in there is its `archive_id`, so later names are later archives.
+
+    A file comes as `zip_bytes`. One that is too large for a row comes as a `uri`, which `unpack` opens with PyArrow.
+    """
+    root = Location(spark, folder)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.selectExpr("path AS archive_id", "length", "modificationTime AS modified_at", "content AS zip_bytes")
+
+    def named(rows: DataFrame, uri: str) -> DataFrame:
+        return rows.withColumn("archive_id", F.array_join(root.parts_below(F.col(uri)), "/"))
+
+    described = named(files.select("*", "_metadata.file_path"), "file_path")
+    common = "archive_id", "length", "modificationTime AS modified_at"
+    inline = described.where(F.col("length") <= max_inline_bytes).selectExpr(*common, "content AS zip_bytes")
+    large = described.where(F.col("length") > max_inline_bytes).selectExpr(*common, "file_path AS uri")
+    # Spark lists empty files but never reads them, and a download that came out empty must not go unnoticed.
+    listed = named(small_table(spark, [(uri,) for uri in files.inputFiles()], "uri string"), "uri")
+    empty = listed.select("archive_id").join(described, "archive_id", "anti")
+    return inline.unionByName(large, allowMissingColumns=True).unionByName(empty, allowMissingColumns=True)
 
 
 def unpack(
@@ -59,7 +79,7 @@ def unpack(
 ) -> UnpackedArchives:
     """Read the members with the given base names, in whichever folder of the archive, as numbered lines.
 
-    `archives` holds an `archive_id` of any type and `zip_bytes`. An archive is all or nothing: if it isn't a
+    `archives` holds an `archive_id` of any type, and `zip_bytes` or a `uri`. An archive is all or nothing: if it isn't a
     complete zip file, or a wanted member fails its checksum, it is listed as damaged and gives no lines.
     Lines end at LF, CRLF or CR, and bytes that aren't UTF-8 become U+FFFD.
     """
@@ -70,16 +90,16 @@ def unpack(
     def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             blocks, characters = [], 0
-            for archive_id, content in zip(batch["archive_id"].to_pylist(), batch["zip_bytes"]):
-                for block in _blocks(io.BytesIO(content.as_py() or b""), wanted, block_characters):
-                    blocks.append({"archive_id": archive_id, **block})
-                    characters += len(block.get("text", ""))
-                    if characters >= BLOCK_CHARACTERS:
-                        yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
-                        blocks, characters = [], 0
+            for block in _blocks_of_archives(batch, wanted, block_characters):
+                blocks.append(block)
+                characters += len(block.get("text", ""))
+                if characters >= BLOCK_CHARACTERS:
+                    yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
+                    blocks, characters = [], 0
             yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
 
-    blocks = archives.select("archive_id", "zip_bytes").mapInArrow(unpack_partition, schema)
+    uri = "uri" if "uri" in archives.columns else "string(NULL) AS uri"
+    blocks = archives.selectExpr("archive_id", "zip_bytes", uri).mapInArrow(unpack_partition, schema)
     blocks = materialize(blocks.repartition("archive_id", "member", "first_line_no"))
     lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "raw_line")).selectExpr(
         "archive_id", "member", "first_line_no + offset AS line_no", "raw_line"
@@ -92,6 +112,31 @@ def base_name(member: Column) -> Column:
     return F.substring_index(member, "/", -1)
 
 
+def _blocks_of_archives(archives: pa.RecordBatch, wanted: frozenset[str], block_characters: int) -> Iterator[dict]:
+    for archive_id, zip_bytes, uri in zip(*archives.columns):
+        with _open(uri.as_py()) if uri.is_valid else io.BytesIO(zip_bytes.as_py() or b"") as content:
+            for block in _blocks(content, wanted, block_characters):
+                yield {"archive_id": archive_id.as_py(), **block}
+
+
+class _StorageError(Exception):
+    """Reading from storage failed. That is no damage to the archive, so the task must fail and be tried again."""
+
+
+class _StoredFile(io.BufferedReader):
+    def read(self, size: int | None = -1) -> bytes:
+        try:
+            return super().read(size)
+        except OSError as error:
+            raise _StorageError(str(error)) from error
+
+
+def _open(uri: str) -> IO[bytes]:
+    # Hadoop and PyArrow name the S3 scheme differently.
+    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return _StoredFile(file_system.open_input_file(path), _READ_BYTES)
+
+
 def _blocks(content: IO[bytes], wanted: frozenset[str], block_characters: int) -> Iterator[dict]:
     """Blocks of whole lines joined by LF, or a single record of the damage."""
     try:

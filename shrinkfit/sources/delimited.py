@@ -87,8 +87,6 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
 
 
 def _named_lines(text: DataFrame, folder: str) -> DataFrame:
-    depth = len([part for part in Location(text.sparkSession, folder).uri().split("/") if part])
-    escaped_name = F.get(F.split("_metadata.file_path", "/+"), depth)
-    # In a path, a plus sign stands for itself and not for a space.
-    file_name = F.url_decode(F.replace(escaped_name, F.lit("+"), F.lit("%2B")))
+    below = Location(text.sparkSession, folder).parts_below(F.col("_metadata.file_path"))
+    file_name = F.coalesce(F.get(below, 0), "_metadata.file_name")
     return text.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))

@@ -6,7 +6,8 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -27,6 +28,13 @@ class Location:
         """The path with special characters escaped, as Spark reports it in a file's `_metadata`."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
+    def parts_below(self, uri: Column) -> Column:
+        """The unescaped names on the way from this folder down to a file in it."""
+        depth = len([part for part in self.uri().split("/") if part])
+        # In a path, a plus sign stands for itself and not for a space.
+        parts = F.split(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/+")
+        return F.slice(parts, depth + 1, F.size(parts))
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

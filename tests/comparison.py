@@ -43,3 +43,8 @@ def _sorted(table: pa.Table) -> pa.Table:
     rounded = {name: pc.round(table[name], 6) for name in table.column_names if name not in exact}
     keys = pa.table(exact | rounded)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """All rows as plain tuples, sorted with nulls first."""
+    return sorted(map(tuple, rows.collect()), key=lambda row: [(value is not None, value) for value in row])
