@@ -45,7 +45,7 @@ def hold_out(rows: DataFrame, outcome: str, tickets: Column, share: float, colum
     """Draw a stratified share of the rows, and divide the drawn rows by whether the undrawn ones cover them."""
     drawn = draw(rows, outcome, tickets, {"_is_candidate": share})
     flags = _flag_names(columns)
-    flagged = _flag_cold(drawn.where("_is_candidate"), drawn, flags)
+    flagged = materialize(_flag_cold(drawn.where("_is_candidate").select(*map(quoted, rows.columns)), drawn, flags))
     parts = drawn.where("NOT _is_candidate"), flagged.where(~any_of(flags)), flagged.where(any_of(flags))
     return Holdout(*[part.select(*map(quoted, rows.columns)) for part in parts])
 
@@ -65,4 +65,4 @@ def _flag_cold(candidates: DataFrame, both: DataFrame, flags: Mapping[str, str])
         return materialize(levels.where(quoted(flag))), [flags[flag]]
 
     tables = map_concurrently(candidates.sparkSession, cold_levels, flags)
-    return lookup_all(candidates, tables, reuse=True).fillna(False, list(flags))
+    return lookup_all(candidates, tables).fillna(False, list(flags))

@@ -162,6 +162,10 @@ class Trainer:
         """SQL for a row's outcome minus the training mean."""
         return f"double({quoted(self.outcome)}) - {double(self.mean(subset))}"
 
+    def prepare(self, effects: Iterable[Effect]) -> None:
+        """Fit the effects now, so that later calls find them."""
+        self._level_sums(effects)
+
     def attach(
         self, rows: DataFrame, effects: Iterable[Effect], reuse: bool = False
     ) -> tuple[DataFrame, dict[Effect, str]]:

@@ -24,7 +24,7 @@ QUARTILES = tuple(Fraction(quarter, 4) for quarter in range(5))
 _BUCKET = ("stratum", "_prefix")
 
 # A bucket of at most this many rows is ranked by a single task.
-MAX_ROWS_PER_TASK = 1_000_000
+MAX_ROWS_PER_TASK = 50_000
 
 
 class _Place(NamedTuple):

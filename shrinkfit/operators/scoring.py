@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import double, quoted
 from shrinkfit.operators.effects import Factor
-from shrinkfit.operators.fitting import ALL_ROWS, Residual, Trainer, residual_of
+from shrinkfit.operators.fitting import ALL_ROWS, Effect, Residual, Trainer, residual_of
 from shrinkfit.operators.joins import lookup_all
+from shrinkfit.session import run_concurrently
 from shrinkfit.sources.scratch import materialize
 
 
@@ -83,39 +85,43 @@ class HoldoutScorer:
         self._cells: list[tuple[DataFrame, dict[Residual, int]]] = []
 
     def rmse(self, candidates: Sequence[Sequence[Factor]]) -> list[float | None]:
-        """Each candidate's root mean squared error, or None if no test row is covered."""
+        """Each candidate's root mean squared error, or None if no test row is covered. All have the same factors."""
         trainer = self.trainer
         residuals = [residual_of(factors) for factors in candidates]
-        cells, slots = self._summarize([trainer.within_cells(residual) for residual in residuals])
-        cells, effect_sql = trainer.attach(cells, [e for r in residuals for e in trainer.between_cells(r)])
+        within = [trainer.within_cells(residual) for residual in residuals]
+        between = [trainer.between_cells(residual) for residual in residuals]
+        cells, slots = self._test_cells(within, meanwhile_fit=list(chain(*between)))
+        cells, effect_sql = trainer.attach(cells, chain(*between))
         squares = []
-        for residual in residuals:
-            slot = slots[trainer.within_cells(residual)]
-            mean_error = " - ".join([f"_mean{slot}", *(effect_sql[e] for e in trainer.between_cells(residual))])
+        for slot, effects in zip(map(slots.get, within), between):
+            mean_error = " - ".join([f"_mean{slot}", *map(effect_sql.get, effects)])
             squares.append(f"_spread{slot} + _n * pow({mean_error}, 2)")
-        n, *totals = cells.selectExpr(
-            f"sum(if(isnull({squares[0]}), 0, _n))", *(f"sum({square})" for square in squares)
-        ).first()
+        n_covered = f"sum(if(isnull({squares[0]}), 0, _n))"
+        n, *totals = cells.selectExpr(n_covered, *(f"sum({square})" for square in squares)).first()
         return [_root_mean(total, n) for total in totals]
 
-    def _summarize(self, residuals: Sequence[Residual]) -> tuple[DataFrame, dict[Residual, int]]:
+    def _test_cells(
+        self, residuals: Sequence[Residual], meanwhile_fit: Sequence[Effect]
+    ) -> tuple[DataFrame, dict[Residual, int]]:
+        """Per cell, the count `_n`, and for the residual in each slot its `_mean` and its sum of squares `_spread`."""
         for cells, slots in self._cells:
             if all(residual in slots for residual in residuals):
                 return cells, slots
+        trainer = self.trainer
         slots = {residual: slot for slot, residual in enumerate(dict.fromkeys(residuals))}
         effects = [effect for residual in slots for effect in residual.effects]
-        self._test = self.trainer.attach_first_factor(self._test, effects)
-        rows, effect_sql = self.trainer.attach(self._test, effects)
+        self._test = trainer.attach_first_factor(self._test, effects)
+        rows, effect_sql = trainer.attach(self._test, effects)
 
-        keys = [quoted(key) for key in self.trainer.cell_keys]
+        keys = [quoted(key) for key in trainer.cell_keys]
         values, aggregates = [], ["count(_r0) AS _n"]
         for residual, slot in slots.items():
-            value = " - ".join([self.trainer.centred_sql(), *(effect_sql[effect] for effect in residual.effects)])
-            values.append(f"{value} AS _r{slot}")
+            values.append(" - ".join([trainer.centred_sql(), *map(effect_sql.get, residual.effects)]) + f" AS _r{slot}")
             mean = f"sum(_r{slot}) / count(_r0)"
             aggregates.append(f"{mean} AS _mean{slot}")
             aggregates.append(f"sum(_r{slot} * _r{slot}) - sum(_r{slot}) * ({mean}) AS _spread{slot}")
-        cells = materialize(rows.selectExpr(*keys, *values).groupBy(*keys).agg(*map(F.expr, aggregates)))
+        summary = rows.selectExpr(*keys, *values).groupBy(*keys).agg(*map(F.expr, aggregates))
+        cells, _ = run_concurrently(trainer.spark, lambda: materialize(summary), lambda: trainer.prepare(meanwhile_fit))
         self._cells.append((cells, slots))
         return cells, slots
 

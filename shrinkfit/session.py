@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +19,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,3 +40,8 @@ def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
         # Each call is wrapped on its own, which gives it a private copy of the caller's job group and scratch scope.
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Like `map_concurrently`, for jobs of different kinds."""
+    return map_concurrently(spark, lambda job: job(), jobs)
