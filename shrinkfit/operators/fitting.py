@@ -181,7 +181,8 @@ class Trainer:
             needed = {name for e in effects if e.column == column for name in level.columns(e.fitted_to)}
             if needed := needed.union(level.attributes) - present:
                 lookups.append((level.table.selectExpr(quoted(column), *sorted(needed)), [column]))
-        return lookup_all(rows, lookups, reuse=reuse), {e: sums[e.column].effect_sql(e) for e in effects}
+        before_any_join = self.inputs[0] if rows is self._rows else None
+        return lookup_all(rows, lookups, reuse=reuse, like=before_any_join), {e: sums[e.column].effect_sql(e) for e in effects}
 
     def effect_arrays(self, effects: Sequence[Effect], name: str) -> DataFrame:
         """Fit several effects of one factor: a table of its levels, each with an array of those effects."""

@@ -39,9 +39,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def lookup_all(
-    rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "left", reuse: bool = False
+    rows: DataFrame,
+    tables: Iterable[tuple[DataFrame, Sequence[str]]],
+    how: str = "left",
+    reuse: bool = False,
+    like: DataFrame | None = None,
 ) -> DataFrame:
-    """Like `lookup`, for several tables that are each joined on their own keys of `rows`."""
+    """Like `lookup`, for several tables that are each joined on their own keys of `rows`.
+
+    `like` may name rows with the same keys that are cheaper to read. Hot keys are then looked for there.
+    """
     joined, shuffled = rows, False
     for table, keys in tables:
         aliases = [f"_key_{index}" for index in range(len(keys))]
@@ -51,10 +58,11 @@ def lookup_all(
             renamed = F.broadcast(renamed)
         else:
             shuffled = True
-            hot_keys = _hot_keys(rows, keys)
+            row_keys = (like if like is not None and set(keys) <= set(like.columns) else rows).select(*map(quoted, keys))
+            hot_keys = _hot_keys(row_keys)
             if hot_keys is not None:
                 joined = _spread_rows(joined, keys, hot_keys)
-                renamed = _copy_per_salt(renamed, aliases, rows.select(*map(quoted, keys)), hot_keys)
+                renamed = _copy_per_salt(renamed, aliases, row_keys, hot_keys)
                 matches.append("_row_salt = _table_salt")
         joined = joined.join(renamed, F.expr(" AND ".join(matches)), how).drop(*aliases, "_row_salt", "_table_salt")
     return materialize(joined) if reuse and shuffled else joined
@@ -65,10 +73,10 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _hot_keys(keys: DataFrame) -> DataFrame | None:
     """The hash of each key that would fill over half a shuffle partition, and how many salts it needs."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(*map(quoted, keys)).alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = keys.select(F.xxhash64("*").alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.rollup("digest").count().orderBy(F.desc("count")).take(min(2 * partitions, _MAX_HOT_KEYS) + 1)
     total = max((count for _, count in counts), default=0)
     hot = [
@@ -76,7 +84,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         for digest, count in counts
         if digest is not None and count >= max(_MIN_SAMPLED_ROWS, total / (2 * partitions))
     ]
-    return F.broadcast(small_table(rows.sparkSession, hot, "_hot_digest bigint, _salts int")) if hot else None
+    return F.broadcast(small_table(keys.sparkSession, hot, "_hot_digest bigint, _salts int")) if hot else None
 
 
 def _with_salts(rows: DataFrame, digest: Column, hot_keys: DataFrame) -> DataFrame:
