@@ -30,5 +30,5 @@ def is_finite(value: Column) -> Column:
 
 
 def ranking_score(score: Column) -> Column:
-    """A score at the precision that rankings compare."""
-    return F.round(score, RANKING_DECIMALS)
+    """A sort key for a score rounded to that precision. `round` would do too, but goes through decimal text."""
+    return F.rint(score * 10**RANKING_DECIMALS)

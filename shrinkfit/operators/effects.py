@@ -7,19 +7,15 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shrinkfit.functions.sql_text import double, quoted
 from shrinkfit.operators.joins import lookup_all, union_all
-from shrinkfit.session import map_concurrently
 from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.tables import small_table
 
 MEAN_FACTOR = "mu"
 MODEL_TABLE = "model"
 
-_MODEL_FILE = "model.json"
-
 
 @dataclass(frozen=True)
 class Factor:
@@ -122,31 +118,13 @@ class EffectsModel:
 
     def save(self, folder: OutputFolder, name: str = MODEL_TABLE) -> EffectsModel:
         """Publish the model as one new version and return it as stored. Earlier versions stay usable."""
-        tables = [self.tables[factor.name] for factor in self.factors]
-        description = {
-            "mean": self.mean,
-            "n_rows": self.n_rows,
-            "factors": [asdict(factor) for factor in self.factors],
-            "schemas": [table.schema.jsonValue() for table in tables],
-        }
-        with folder.new_version(name) as version:
-            paths = [f"{version}/{_table_folder(position)}" for position in range(len(tables))]
-            map_concurrently(folder.spark, lambda job: job[0].write.parquet(job[1]), zip(tables, paths))
-            (version / _MODEL_FILE).write_json(description)
+        details = {"mean": self.mean, "n_rows": self.n_rows, "factors": [asdict(factor) for factor in self.factors]}
+        folder.publish_bundle(name, {factor.name: self.tables[factor.name] for factor in self.factors}, details)
         return EffectsModel.load(folder, name)
 
     @staticmethod
     def load(folder: OutputFolder, name: str = MODEL_TABLE) -> EffectsModel:
         """The current version of a saved model."""
-        version = folder.current_version(name)
-        description = (version / _MODEL_FILE).read_json()
-        factors = tuple(Factor(**{**fields, "ignores": tuple(fields["ignores"])}) for fields in description["factors"])
-        tables = {
-            factor.name: folder.spark.read.schema(StructType.fromJson(schema)).parquet(f"{version}/{_table_folder(i)}")
-            for i, (factor, schema) in enumerate(zip(factors, description["schemas"]))
-        }
-        return EffectsModel(factors, description["mean"], description["n_rows"], tables)
-
-
-def _table_folder(position: int) -> str:
-    return f"factor-{position + 1}"
+        tables, details = folder.read_bundle(name)
+        factors = tuple(Factor(**{**fields, "ignores": tuple(fields["ignores"])}) for fields in details["factors"])
+        return EffectsModel(factors, details["mean"], details["n_rows"], tables)

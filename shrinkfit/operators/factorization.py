@@ -18,7 +18,8 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from shrinkfit.functions.sql_text import quoted
 from shrinkfit.operators.joins import lookup, lookup_all
-from shrinkfit.sources.scratch import materialize
+from shrinkfit.sources.outputs import OutputFolder
+from shrinkfit.sources.scratch import ScratchSlot, materialize
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,17 @@ class Factorization:
             for side, (key, table) in enumerate(self.vectors.items())
         ]
         product = " + ".join(f"_vector0[{i}] * _vector1[{i}]" for i in range(self.rank))
-        return lookup_all(rows, tables).withColumn(name, F.expr(f"coalesce({product}, 0D)")).drop("_vector0", "_vector1")
+        return lookup_all(rows, tables).selectExpr(*map(quoted, rows.columns), f"coalesce({product}, 0D) AS {name}")
+
+    def save(self, folder: OutputFolder, name: str = "vectors") -> Factorization:
+        """Publish both sides' vectors as one new version and return them as stored."""
+        folder.publish_bundle(name, self.vectors, self.rank)
+        return Factorization.load(folder, name)
+
+    @staticmethod
+    def load(folder: OutputFolder, name: str = "vectors") -> Factorization:
+        vectors, rank = folder.read_bundle(name)
+        return Factorization(rank, vectors)
 
 
 def factorize(
@@ -61,9 +72,11 @@ def factorize(
     rows = rows.select(quoted(left), quoted(right), F.col(quoted(value)).alias("_value"))
     start = [f"xxhash64({quoted(right)}, {i}, {settings.seed}) / pow(2, 64)" for i in range(settings.rank)]
     vectors = {right: materialize(rows.groupBy(quoted(right)).agg(F.expr(f"array({', '.join(start)}) AS vector")))}
+    slots = {left: ScratchSlot(), right: ScratchSlot()}
     for _ in range(settings.iterations):
         for solved, fixed in ((left, right), (right, left)):
-            vectors[solved] = materialize(_best_vectors(lookup(rows, vectors[fixed], [fixed]), solved, settings))
+            best = _best_vectors(lookup(rows, vectors[fixed], [fixed]), solved, settings)
+            vectors[solved] = slots[solved].replace(best)
     return Factorization(settings.rank, vectors)
 
 

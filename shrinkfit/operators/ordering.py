@@ -7,6 +7,7 @@ total per run is carried over to the next.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import accumulate
 
@@ -33,12 +34,23 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place", place).where(F.col("place") <= k)
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number all rows from 0 in the given order. Tied rows get different positions and may span many tasks."""
+def with_position(
+    rows: DataFrame, order: Sequence[Column | str], name: str = "position", groups: Sequence[str] = ()
+) -> DataFrame:
+    """Number rows from 0 in the given order. Tied rows get different positions and may span many tasks.
+
+    Numbering restarts for each value of the `groups` columns. Groups may be of any size, but must be few and not null.
+    """
     distinct_rows = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-    runs = _sorted_runs(distinct_rows, [*order, "_copy"])
-    numbered = runs.join(_run_extents(runs, F.lit(1)), "_run")
-    return numbered.select(*map(quoted, rows.columns), (F.col("_start") + F.col("_index")).alias(name))
+    runs = _sorted_runs(distinct_rows, [*groups, *order, "_copy"])
+    pieces = runs.groupBy(*groups, "_run").agg(F.min("_index").alias("_offset"), F.count("*").alias("_size"))
+    offsets, numbered = [], Counter()
+    for *group, run, first_index, size in sorted(pieces.collect()):
+        offsets.append((*group, run, numbered[tuple(group)] - first_index))
+        numbered[tuple(group)] += size
+    shifts = small_table(rows.sparkSession, offsets, pieces.drop("_size").schema.toDDL())
+    position = (F.col("_index") + F.col("_offset")).alias(name)
+    return runs.join(F.broadcast(shifts), [*groups, "_run"]).select(*map(quoted, rows.columns), position)
 
 
 def with_running_totals(
@@ -79,17 +91,18 @@ def order_statistics(
         ends = list(accumulate(count for _, count in lowest))
         return ends[-1], {rank: lowest[bisect_right(ends, rank)].value for rank in choose_ranks(ends[-1])}
 
-    runs = _sorted_runs(histogram, ["value"])
-    extents = _run_extents(runs, F.col("count"))
-    n = max(extent["_end"] for extent in extents.collect())
-    wanted = extents.withColumn("rank", F.explode(F.lit(sorted(set(choose_ranks(n))))))
-    end = F.col("_start") + F.sum("count").over(Window.partitionBy("rank").orderBy("_index"))
+    runs = _sorted_runs(materialize(histogram), ["value"])
+    run_ids, sizes = zip(*sorted(runs.groupBy("_run").sum("count").collect()))
+    starts = [0, *accumulate(sizes)]
+    places = {rank: bisect_right(starts, rank) - 1 for rank in choose_ranks(starts[-1])}
+    wanted = [(run_ids[place], rank, starts[place]) for rank, place in places.items()]
+    end = F.col("start") + F.sum("count").over(Window.partitionBy("rank").orderBy("_index"))
     found = (
-        runs.join(wanted.where("rank >= _start AND rank < _end"), "_run")
+        runs.join(F.broadcast(small_table(rows.sparkSession, wanted, "_run bigint, rank bigint, start bigint")), "_run")
         .withColumn("end", end)
         .where("rank >= end - count AND rank < end")
     )
-    return n, dict(found.select("rank", "value").collect())
+    return starts[-1], dict(found.select("rank", "value").collect())
 
 
 def _sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -97,11 +110,3 @@ def _sorted_runs(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     stored = materialize(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
     run, index = F.shiftright("_slot", _INDEX_BITS), F.col("_slot") % (1 << _INDEX_BITS)
     return stored.withColumns({"_run": run, "_index": index}).drop("_slot")
-
-
-def _run_extents(runs: DataFrame, weight: Column) -> DataFrame:
-    """One row per run, that is per partition, with the total weight before it and up to its end."""
-    sizes = sorted(runs.groupBy("_run").agg(F.sum(weight)).collect())
-    ends = accumulate(size for _, size in sizes)
-    extents = [(run, end - size, end) for (run, size), end in zip(sizes, ends)]
-    return F.broadcast(small_table(runs.sparkSession, extents, "_run bigint, _start bigint, _end bigint"))

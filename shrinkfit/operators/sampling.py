@@ -111,8 +111,8 @@ def assign_folds(rows: DataFrame, outcome: str, tickets: Column, folds: int) ->
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")
     stratum = stratum_of(outcome, quartile_breaks(rows, outcome))
     ticketed = rows.withColumns({"_stratum": stratum, "_ticket": F.unhex(tickets)})
-    ranked = _rank_in_large_groups(ticketed, ["_stratum"], ["_ticket", quoted(outcome)])
-    return materialize(ranked.select(*map(quoted, rows.columns), (F.col("_rank") % folds).cast("int").alias("fold")))
+    ranked = with_position(ticketed, ["_ticket", quoted(outcome)], "_rank", groups=["_stratum"])
+    return ranked.select(*map(quoted, rows.columns), (F.col("_rank") % folds).cast("int").alias("fold"))
 
 
 def _last_drawn(sizes: Mapping[tuple[int, str], int], share: float) -> list[_Place]:
@@ -136,7 +136,7 @@ def _sort_keys_at(rows: DataFrame, places: set[_Place], order: Sequence[Column],
     in_bucket = {place: f"stratum = {place.stratum} AND _prefix = '{place.prefix}'" for place in places}
     candidates = rows.where(" OR ".join(in_bucket.values())).select(*_BUCKET, F.struct(*order).alias("sort_key"))
     if is_large:
-        ranked = _rank_in_large_groups(candidates, _BUCKET, ["sort_key"])
+        ranked = with_position(candidates, ["sort_key"], "_rank", groups=_BUCKET)
     else:
         ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(*_BUCKET).orderBy("sort_key")) - 1)
     wanted = ranked.where(" OR ".join(f"{bucket} AND _rank = {place.rank}" for place, bucket in in_bucket.items()))
@@ -155,11 +155,3 @@ def _up_to(last_rows: Mapping[_Place, tuple], order: Sequence[Column]) -> Column
     prefix, last_prefix = F.col("_prefix"), F.expr(f"CASE stratum {prefixes} END")
     within_bucket = F.struct(*order) <= F.expr(f"CASE stratum {sort_keys} END")
     return F.when(prefix == last_prefix, within_bucket).otherwise(prefix < last_prefix)
-
-
-def _rank_in_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add a 0-based `_rank` within each stratum or bucket. There are few of those, and each may be of any size."""
-    numbered = with_position(rows, [*group, *order], "_position")
-    starts = numbered.groupBy(*group).agg(F.min("_position").alias("_first"))
-    ranked = numbered.join(F.broadcast(starts), list(group)).withColumn("_rank", F.col("_position") - F.col("_first"))
-    return ranked.drop("_position", "_first")

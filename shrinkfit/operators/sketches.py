@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
 from shrinkfit.operators.joins import lookup_all
-from shrinkfit.session import map_concurrently
 from shrinkfit.sources.outputs import OutputFolder
 
 # Twenty bits per level, in blocks of eight 64-bit words, wrongly pass about three unknown levels in ten thousand.
 _BITS_PER_LEVEL = 20
 _WORDS_PER_BLOCK = 8
-_FILTER_FILE = "filter.json"
 
 # Sketches are first merged in this many groups, so that no task has to merge one from every input partition.
 _MERGE_GROUPS = 256
@@ -62,18 +60,13 @@ class LevelFilter:
 
     def save(self, folder: OutputFolder, name: str = "level_filter") -> LevelFilter:
         """Publish the filter as one new version and return it as stored."""
-        with folder.new_version(name) as version:
-            paths = [f"{version}/column-{position}" for position in range(len(self.tables))]
-            map_concurrently(folder.spark, lambda job: job[0].write.parquet(job[1]), zip(self.tables.values(), paths))
-            (version / _FILTER_FILE).write_json({column: self.n_blocks[column] for column in self.tables})
+        folder.publish_bundle(name, self.tables, self.n_blocks)
         return LevelFilter.load(folder, name)
 
     @staticmethod
     def load(folder: OutputFolder, name: str = "level_filter") -> LevelFilter:
-        version = folder.current_version(name)
-        n_blocks = (version / _FILTER_FILE).read_json()
-        reader = folder.spark.read.schema(", ".join(["block bigint", *(f"word{i} bigint" for i in range(_WORDS_PER_BLOCK))]))
-        return LevelFilter(n_blocks, {column: reader.parquet(f"{version}/column-{i}") for i, column in enumerate(n_blocks)})
+        tables, n_blocks = folder.read_bundle(name)
+        return LevelFilter(n_blocks, tables)
 
 
 def _hashes(column: str, n_blocks: int, prefix: str) -> dict[str, Column]:

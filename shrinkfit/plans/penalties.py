@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shrinkfit.functions.statistics import root_mean_square
 from shrinkfit.operators.fitting import Trainer
 from shrinkfit.operators.scoring import HoldoutScorer
 from shrinkfit.operators.tuning import CURVE_SCHEMA, PenaltySearch, Step, first_best, sweep, unshrunk_after
@@ -85,16 +84,30 @@ def sweep_penalty(scorer: HoldoutScorer, factor: str, grid: Sequence[float] | No
     return small_table(scorer.trainer.spark, curve.rows(), CURVE_SCHEMA)
 
 
-def joint_penalty_grid(scorer: HoldoutScorer, penalties: Sequence[int] = range(11)) -> DataFrame:
-    """The error of the movie and user effects alone, for every pair of whole-number penalties."""
-    movie, user, _, weekday, _ = FACTORS
-    pairs = list(product(sorted(penalties), repeat=2))
+def joint_penalty_grid(trainer: Trainer, test: DataFrame, penalties: Sequence[int] = range(11)) -> DataFrame:
+    """The error of the movie and user effects alone, for every pair of whole-number penalties.
+
+    One fit per movie penalty is enough, since a user penalty p merely scales the unshrunk effect by n / (n + p).
+    """
+    movie, user, _, weekday, _ = NAIVE_FACTORS
+    penalties = sorted(penalties)
     # The weekday has no effect here, but an untrained one still keeps a row out of the test set.
-    no_weekday = replace(weekday, penalty=math.inf, ignores=(movie.name, user.name))
-    errors = scorer.rmse([[movie.with_penalty(first), user.with_penalty(second), no_weekday] for first, second in pairs])
-    best = first_best(errors)
-    rows = [] if best is None else [(*pair, errors[index], index == best) for index, pair in enumerate(pairs)]
-    return small_table(scorer.trainer.spark, rows, "movie_penalty int, user_penalty int, rmse double, chosen boolean")
+    models = {"by_weekday": [weekday]}
+    for penalty in penalties:
+        models[f"movie{penalty}"] = [movie.with_penalty(penalty)]
+        models[f"both{penalty}"] = [movie.with_penalty(penalty), user]
+    fits = ", ".join(f"{penalty}, movie{penalty} - {OUTCOME}, both{penalty} - movie{penalty}" for penalty in penalties)
+    table = (
+        trainer.predict(test, models)
+        .where(f"by_weekday + both{penalties[0]} IS NOT NULL")
+        .selectExpr("n_user", f"stack({len(penalties)}, {fits}) AS (movie_penalty, error, effect)")
+        .groupBy("movie_penalty")
+        .agg(*[root_mean_square(F.expr(f"error + effect * n_user / (n_user + {penalty})")) for penalty in penalties])
+    )
+    grid = [(first, *point) for first, *errors in sorted(table.collect()) for point in zip(penalties, errors)]
+    best = first_best([rmse for _, _, rmse in grid])
+    rows = [(*point, index == best) for index, point in enumerate(grid)]
+    return small_table(trainer.spark, rows, "movie_penalty int, user_penalty int, rmse double, chosen boolean")
 
 
 def tune_coarse_to_fine(scorer: HoldoutScorer, output: str, rounds: int = 3, points: int = 11) -> DataFrame:

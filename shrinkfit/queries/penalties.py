@@ -134,7 +134,7 @@ SWEEP_GENRE_PENALTY_SQL = curve_sql(sql.TRAINING_AND_PROBES, "genres", (0, 1, 10
 
 def joint_penalty_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The test error of the movie and user effects for all 121 pairs of their penalties."""
-    return penalties.joint_penalty_grid(inputs.probe_scorer(spark, folder))
+    return penalties.joint_penalty_grid(inputs.trainer(spark, folder), inputs.probe_rows(spark, folder))
 
 
 _PAIR_COPIES = f"""(

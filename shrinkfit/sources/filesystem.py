@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, SparkSession
@@ -15,17 +16,24 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._text = str(path)
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self}/{name}")
+        return Location(self._spark, f"{self._text.rstrip('/')}/{name}")
 
     def __str__(self) -> str:
-        return self._fs.makeQualified(self._path).toString()
+        return self._text
+
+    @cached_property
+    def _path(self) -> Any:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _fs(self) -> Any:
+        return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The path with special characters escaped, as Spark reports it in a file's `_metadata`."""
+        """The full path with special characters escaped, as Spark reports it in a file's `_metadata`."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
     def parts_below(self, uri: Column) -> Column:

@@ -15,6 +15,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from shrinkfit.sources.filesystem import Location
 _VERSION = re.compile(r"v(\d+)")
 _BATCH = re.compile(r"batch=(\d+)")
 _SCHEMA_FILE = "_schema.json"
+_BUNDLE_FILE = "_bundle.json"
 _RUN_FILE = "_run.json"
 
 
@@ -54,6 +56,20 @@ class OutputFolder:
         """The current version of a table."""
         return self._read([self.current_version(name)])
 
+    def publish_bundle(self, name: str, tables: Mapping[str, DataFrame], details: object) -> None:
+        """Store tables that only make sense together, and some JSON-like details, as one next version."""
+        with self.new_version(name) as folder:
+            parts = [(rows, folder / f"part{position}") for position, rows in enumerate(tables.values())]
+            map_concurrently(self.spark, lambda part: _write(*part), parts)
+            (folder / _BUNDLE_FILE).write_json({"tables": list(tables), "details": details})
+
+    def read_bundle(self, name: str) -> tuple[dict[str, DataFrame], Any]:
+        """The tables and details of a bundle's current version."""
+        folder = self.current_version(name)
+        bundle = (folder / _BUNDLE_FILE).read_json()
+        tables = {table: self._read([folder / f"part{position}"]) for position, table in enumerate(bundle["tables"])}
+        return tables, bundle["details"]
+
     def stage(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
         """Publish the result of `compute`, unless this run has already done so."""
         return self.read(name) if self.is_finished(name) else self.publish(name, compute())

@@ -47,10 +47,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     so later steps read only the columns they use, and its measured size tells whether it may be broadcast.
     Scratch tables last until the application, or the enclosing `scratch_scope`, ends.
     """
-    spark = rows.sparkSession
-    path = f"{_scoped_folder.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _current_folder(rows.sparkSession))
+
+
+class ScratchSlot:
+    """A scratch table that an iteration keeps replacing, so that it takes the space of two rounds and not of all."""
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`. The rows may come from the slot's last table, which can't be read afterwards."""
+        folder = TemporaryFolder(rows.sparkSession, _current_folder(rows.sparkSession))
+        stored = _store(rows, str(folder))
+        if self._folder is not None:
+            self._folder.remove()
+        self._folder = folder
+        return stored
 
 
 @contextmanager
@@ -68,7 +81,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    if scoped := _scoped_folder.get():
+        return scoped
     with _application_lock:
         owner = (spark.sparkContext.applicationId, shared_folder(spark))
         if owner not in _application_folders:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -26,7 +27,9 @@ SCHEMAS = {
     "rating_archives": "archive_id bigint, file_name string, zip_bytes binary",
 }
 
-_MIN_BYTES_PER_TASK = 256 * 1024
+# By default Spark cuts no file into pieces smaller than the first size, though a task pays off from the second.
+_MIN_BYTES_PER_SPLIT = 4 << 20
+_MIN_BYTES_PER_TASK = 256 << 10
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -41,8 +44,9 @@ def read_table_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     A large table has enough partitions of its own and is never shuffled here.
     """
     table = read_table(spark, folder, name)
-    tasks = min(spark.sparkContext.defaultParallelism, stored_bytes(table) // _MIN_BYTES_PER_TASK)
-    if tasks <= 2 or tasks <= 2 * table.rdd.getNumPartitions():
+    size = stored_bytes(table)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+    if tasks <= 2 * math.ceil(size / _MIN_BYTES_PER_SPLIT) or tasks <= 2 * len(table.inputFiles()):
         return table
     return table.repartition(tasks, F.expr("_metadata.row_index div 1024"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,12 @@ from shrinkfit.streaming.runner import RunningTotals, start
 _MOVIE_TOTALS = RunningTotals(
     "movie_totals", "movie_id bigint, n bigint, stars double", keys=("movie_id",), combine={"n": "max", "stars": "max"}
 )
+_USER_TOTALS = RunningTotals(
+    "user_totals",
+    "user_id bigint, n_streamed bigint, streamed double, latest struct<arrived_at timestamp, feed_id bigint>",
+    keys=("user_id",),
+    combine={"n_streamed": "sum", "streamed": "sum", "latest": "max"},
+)
 _PREDICTIONS_TABLE = "online_predictions"
 _ARRIVAL_ORDER = ("arrived_at", "feed_id")
 
@@ -54,20 +60,17 @@ def start_online_user_effects(
     penalty = double(next(factor.penalty for factor in model.factors if factor.name == "user"))
 
     def predict(batch: DataFrame, number: int) -> None:
-        pending = materialize(_with_saved_history(model, with_levels(batch, movies, reuse=True), penalty))
-        columns = pending.columns
-        if number > 0:
-            pending = _with_streamed_history(pending, folder.read_batches(_PREDICTIONS_TABLE, range(number)))
-        else:
-            pending = pending.selectExpr("*", "true AS is_first", "0L AS n_streamed", "0D AS streamed")
-        running = {"n_batch": F.lit(1), "batch_total": F.col("residual")}
+        new = materialize(_with_saved_history(model, with_levels(batch, movies, reuse=True), penalty))
+        running = {"n_pending": F.lit(1), "pending": F.col("residual")}
+        effect = f"coalesce(try_divide(saved + streamed + pending, n_history + {penalty}), 0)"
         predictions = (
-            with_running_totals(pending, ["user_id"], _ARRIVAL_ORDER, running)
-            .selectExpr("*", "n_saved + n_streamed + n_batch AS n_history")
-            .selectExpr("*", f"coalesce(try_divide(saved + streamed + batch_total, n_history + {penalty}), 0) AS user_effect")
-            .selectExpr(*columns, "is_first", f"{number}L AS revision", "n_history", "user_effect", "fixed + user_effect AS pred")
+            with_running_totals(_with_streamed_history(new, folder, number), ["user_id"], _ARRIVAL_ORDER, running)
+            .selectExpr("*", f"{number}L AS revision", "n_saved + n_streamed + n_pending AS n_history")
+            .selectExpr(*new.columns, "is_first", "revision", "n_history", f"{effect} AS user_effect")
+            .selectExpr("*", "fixed + user_effect AS pred")
         )
         folder.append(_PREDICTIONS_TABLE, predictions, number)
+        _USER_TOTALS.add(folder, _user_totals(new), number)
 
     return start(valid(feed), folder, predict, interval)
 
@@ -93,12 +96,32 @@ def _with_saved_history(model: EffectsModel, deliveries: DataFrame, penalty: str
     return described.where("fixed IS NOT NULL")
 
 
-def _with_streamed_history(new: DataFrame, predicted: DataFrame) -> DataFrame:
-    """The new deliveries and the old ones that they precede, each with its user's totals over the other old ones."""
-    arrival = F.struct(*_ARRIVAL_ORDER)
-    firsts = materialize(new.groupBy("user_id").agg(F.min(arrival).alias("first_new")))
-    old = materialize(lookup(predicted.where("is_first").select(*new.columns), firsts, ["user_id"], how="inner"))
-    is_settled = arrival < F.col("first_new")
-    settled = old.where(is_settled).groupBy("user_id").agg(F.expr("count(*) AS n_streamed"), F.expr("sum(residual) AS streamed"))
-    pending = new.selectExpr("*", "true AS is_first").union(old.where(~is_settled).selectExpr(*new.columns, "false"))
-    return lookup(pending, materialize(settled), ["user_id"], reuse=True).fillna(0, ["n_streamed", "streamed"])
+def _with_streamed_history(new: DataFrame, folder: OutputFolder, batch: int) -> DataFrame:
+    """The deliveries that this batch must predict, each with its user's totals over all streamed ones before those.
+
+    Normally these are just the new deliveries, and the running totals per user suffice. The earlier deliveries
+    themselves are read only if a new one belongs before some of them.
+    """
+    pending = new.withColumn("is_first", F.lit(True))
+    if batch == 0:
+        return pending.selectExpr("*", "0L AS n_streamed", "0D AS streamed")
+    firsts = materialize(new.groupBy("user_id").agg(F.min(_arrival()).alias("first_new")))
+    totals = materialize(_USER_TOTALS.read(folder, batch - 1).join(firsts, "user_id"))
+    if not totals.where("latest > first_new").isEmpty():
+        predicted = folder.read_batches(_PREDICTIONS_TABLE, range(batch)).where("is_first").select(*new.columns)
+        old = materialize(lookup(predicted, firsts, ["user_id"], how="inner"))
+        is_settled = _arrival() < F.col("first_new")
+        totals = materialize(_user_totals(old.where(is_settled)))
+        pending = pending.union(old.where(~is_settled).select(*new.columns, F.lit(False)))
+    histories = totals.select("user_id", "n_streamed", "streamed")
+    return lookup(pending, histories, ["user_id"], reuse=True).fillna(0, ["n_streamed", "streamed"])
+
+
+def _user_totals(deliveries: DataFrame) -> DataFrame:
+    return deliveries.groupBy("user_id").agg(
+        F.count("*").alias("n_streamed"), F.sum("residual").alias("streamed"), F.max(_arrival()).alias("latest")
+    )
+
+
+def _arrival() -> Column:
+    return F.struct(*_ARRIVAL_ORDER)

@@ -55,11 +55,13 @@ class RunningTotals:
             figures = self._combined(self._since_snapshot(folder, batch - 1).unionByName(figures))
         folder.append(self.name, figures, batch)
 
-    def read(self, folder: OutputFolder) -> DataFrame:
-        batches = folder.batches(self.name)
-        if not batches:
+    def read(self, folder: OutputFolder, last_batch: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood after the given batch."""
+        if last_batch is None:
+            last_batch = max(folder.batches(self.name), default=-1)
+        if last_batch < 0:
             return small_table(folder.spark, [], self.schema)
-        return self._combined(self._since_snapshot(folder, batches[-1]))
+        return self._combined(self._since_snapshot(folder, last_batch))
 
     def _since_snapshot(self, folder: OutputFolder, last: int) -> DataFrame:
         return folder.read_batches(self.name, range(last - last % self.batches_per_snapshot, last + 1))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shrinkfit.session import map_concurrently
 from shrinkfit.sources.outputs import OutputFolder, resumable_folder
-from shrinkfit.sources.scratch import materialize, scratch_scope
+from shrinkfit.sources.scratch import ScratchSlot, materialize, scratch_scope
 from shrinkfit.sources.tables import read_table, read_table_spread
 from tests.comparison import assert_same_rows, tuples
 
@@ -75,6 +75,15 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_slot_keeps_only_its_latest_table(spark):
+    slot = ScratchSlot()
+    first = slot.replace(spark.range(2))
+    old_files = files(first)
+    second = slot.replace(first.selectExpr("id + 1 AS id"))
+    assert tuples(second) == [(1,), (2,)]
+    assert old_files and not any(path.exists() for path in old_files)
+
+
 def test_spreading_a_table_keeps_its_rows(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     assert_same_rows(read_table_spread(spark, folder, "ratings"), read_table(spark, folder, "ratings"))

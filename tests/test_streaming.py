@@ -31,15 +31,17 @@ def forget_last_commit(output):
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def deliver_in_pieces(spark, source, tmp_path, tables, start):
-    """Run `start(*streams, output)` once after each of several random pieces of the tables has landed."""
+def deliver_in_pieces(spark, source, tmp_path, tables, start, in_order=False):
+    """Run `start(*streams, output)` once after each of several pieces of the tables has landed."""
     output = tmp_path / "out"
     for piece in range(PIECES):
         for name in tables:
             rows = pq.read_table(f"{source}/{name}.parquet")
-            shuffled = random.Random(name).sample(range(len(rows)), len(rows))
+            shuffled = rows.take(random.Random(name).sample(range(len(rows)), len(rows)))
+            queue = rows.sort_by([("arrived_at", "ascending"), ("feed_id", "ascending")]) if in_order else shuffled
+            size = len(rows) // PIECES + 1
             (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(rows.take(shuffled[piece::PIECES]), tmp_path / f"{name}.parquet" / f"{piece}.parquet")
+            pq.write_table(queue.slice(piece * size, size), tmp_path / f"{name}.parquet" / f"{piece}.parquet")
         for replay in range(2 if piece == 1 else 1):
             if replay:
                 forget_last_commit(output)
@@ -86,6 +88,17 @@ def test_batches_and_restarts_do_not_change_the_result(spark, awkward_tables, mo
     assert_same_rows(read(spark, output), run_sql(awkward_tables, expected))
 
 
+def test_an_orderly_feed_is_predicted_only_once(spark, awkward_tables, model_folder, tmp_path):
+    def start(feed, output):
+        movies = read_table(spark, awkward_tables, "movies")
+        return learning.start_online_user_effects(feed, movies, model_folder, output)
+
+    output = deliver_in_pieces(spark, awkward_tables, tmp_path, ["rating_feed"], start, in_order=True)
+    expected = run_sql(awkward_tables, streams.STREAM_ONLINE_USER_EFFECTS_SQL)
+    written = OutputFolder(spark, output).read_batches("online_predictions")
+    assert_same_rows(written.select(expected.column_names), expected)
+
+
 def test_movie_effects_end_up_as_a_batch_fit(spark, awkward_tables, tmp_path):
     output = deliver_in_pieces(spark, awkward_tables, tmp_path, ["rating_feed"], learning.start_movie_effects)
     assert_same_rows(learning.read_movie_effects(spark, output), run_sql(awkward_tables, streams.STREAM_MOVIE_EFFECTS_SQL))
