@@ -68,7 +68,8 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     factors = [factor.with_penalty(penalty) for factor, penalty in zip(FACTORS, arguments.penalties)]
-    return training.train_model(*inputs.log_and_catalogue(spark, arguments.tables), arguments.output, factors).describe()
+    ratings, movies = inputs.log_and_catalogue(spark, arguments.tables)
+    return training.train_model(ratings, movies, arguments.output, factors).describe()
 
 
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

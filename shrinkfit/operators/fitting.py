@@ -182,7 +182,8 @@ class Trainer:
             if needed := needed.union(level.attributes) - present:
                 lookups.append((level.table.selectExpr(quoted(column), *sorted(needed)), [column]))
         before_any_join = self.inputs[0] if rows is self._rows else None
-        return lookup_all(rows, lookups, reuse=reuse, like=before_any_join), {e: sums[e.column].effect_sql(e) for e in effects}
+        attached = lookup_all(rows, lookups, reuse=reuse, like=before_any_join)
+        return attached, {effect: sums[effect.column].effect_sql(effect) for effect in effects}
 
     def effect_arrays(self, effects: Sequence[Effect], name: str) -> DataFrame:
         """Fit several effects of one factor: a table of its levels, each with an array of those effects."""
@@ -213,8 +214,10 @@ class Trainer:
             if stored.keys == keys and all(residual in stored.totals for residual in residuals):
                 return stored
         self._measure(residual.subset for residual in residuals)
-        from_cells = set(keys) < set(self.cell_keys)
-        source, count_sql, total_sql = self._cell_summands(residuals) if from_cells else self._row_summands(keys, residuals)
+        if set(keys) < set(self.cell_keys):
+            source, count_sql, total_sql = self._cell_summands(residuals)
+        else:
+            source, count_sql, total_sql = self._row_summands(keys, residuals)
 
         counts = {subset: f"_n{len(self._stored)}_{i}" for i, subset in enumerate(count_sql)}
         totals = {residual: f"_s{len(self._stored)}_{i}" for i, residual in enumerate(total_sql)}

@@ -58,7 +58,8 @@ def lookup_all(
             renamed = F.broadcast(renamed)
         else:
             shuffled = True
-            row_keys = (like if like is not None and set(keys) <= set(like.columns) else rows).select(*map(quoted, keys))
+            source = like if like is not None and set(keys) <= set(like.columns) else rows
+            row_keys = source.select(*map(quoted, keys))
             hot_keys = _hot_keys(row_keys)
             if hot_keys is not None:
                 joined = _spread_rows(joined, keys, hot_keys)

@@ -140,11 +140,12 @@ def _sort_keys_at(rows: DataFrame, places: set[_Place], order: Sequence[Column],
     else:
         ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(*_BUCKET).orderBy("sort_key")) - 1)
     wanted = ranked.where(" OR ".join(f"{bucket} AND _rank = {place.rank}" for place, bucket in in_bucket.items()))
-    return {_Place(*place): tuple(sort_key) for *place, sort_key in wanted.select(*_BUCKET, "_rank", "sort_key").collect()}
+    found = wanted.select(*_BUCKET, "_rank", "sort_key").collect()
+    return {_Place(*place): tuple(sort_key) for *place, sort_key in found}
 
 
 def _up_to(last_rows: Mapping[_Place, tuple], order: Sequence[Column]) -> Column:
-    """Whether a row comes no later than its stratum's last drawn row. Only in that row's bucket is a ticket computed."""
+    """Whether a row comes no later than its stratum's last drawn row. Only its bucket needs tickets."""
     if not last_rows:
         return F.lit(False)
     prefixes = " ".join(f"WHEN {place.stratum} THEN '{place.prefix}'" for place in last_rows)

@@ -44,7 +44,7 @@ class TrialErrors(NamedTuple):
 def run_trials(trainer: Trainer, rows: DataFrame, trials: Sequence[Trial]) -> list[TrialErrors]:
     """Fit and test models that differ in their training or test rows, such as the folds of a cross-validation.
 
-    All trials have the same factors in the same order. A row is joined once and then scored for each trial that tests it.
+    All trials have the same factors in the same order. A row is joined once, however many trials test it.
     """
     if not trials:
         return []

@@ -104,13 +104,10 @@ def heavy_hitters(rows: DataFrame, factors: Mapping[str, str], share: float) ->
             ],
         )
     )
+    tops = [F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {reported})") for name in sketches]
     # Grouping on a constant gives no row for an empty table, where there is no sketch to merge.
     merged = partial.groupBy(F.lit(True)).agg(
-        F.expr("sum(n) AS n_total"),
-        F.map_from_arrays(
-            F.lit(list(factors)),
-            F.array(*[F.expr(f"approx_top_k_estimate(approx_top_k_combine({s}, {tracked}), {reported})") for s in sketches]),
-        ).alias("tops"),
+        F.sum("n").alias("n_total"), F.map_from_arrays(F.lit(list(factors)), F.array(*tops)).alias("tops")
     )
     levels = merged.selectExpr("n_total", "explode(tops) AS (factor, top)").selectExpr("*", "inline(top)")
     return levels.where(F.col("count") >= share * F.col("n_total")).selectExpr(

@@ -88,6 +88,10 @@ class Step:
     changed: bool
     factors: tuple[Factor, ...]
 
+    @property
+    def stage(self) -> int:
+        return self.position + 1
+
     @property
     def factor(self) -> Factor:
         return self.factors[self.position]

@@ -57,7 +57,8 @@ def audit_splits(outer: Split, inner: Split) -> DataFrame:
 
 def rating_graph_components(ratings: DataFrame) -> DataFrame:
     """The groups of users and movies that share no rating. Effects can't be compared across such groups."""
-    return component_sizes(valid(ratings), "user_id", "movie_id").toDF("first_user_id", "n_users", "n_movies", "n_ratings")
+    components = component_sizes(valid(ratings), "user_id", "movie_id")
+    return components.toDF("first_user_id", "n_users", "n_movies", "n_ratings")
 
 
 def _audit_split(split: Split, names: Sequence[str]) -> DataFrame:

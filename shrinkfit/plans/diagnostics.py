@@ -69,8 +69,13 @@ def cold_start_errors(model: EffectsModel, test: DataFrame) -> DataFrame:
 
 def errors_by_level(model: EffectsModel, test: DataFrame) -> DataFrame:
     """The bias and the error for each level of each factor."""
-    figures = F.count("*").alias("n"), F.avg("error").alias("mean_error"), root_mean_square(F.col("error")).alias("rmse")
-    return by_level(scored(model, test), FACTOR_COLUMNS, *figures)
+    return by_level(
+        scored(model, test),
+        FACTOR_COLUMNS,
+        F.count("*").alias("n"),
+        F.avg("error").alias("mean_error"),
+        root_mean_square(F.col("error")).alias("rmse"),
+    )
 
 
 def calibration(model: EffectsModel, test: DataFrame, buckets_per_star: int = 4) -> DataFrame:

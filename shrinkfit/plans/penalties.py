@@ -54,12 +54,16 @@ class GreedyTuning:
 
     def publish_penalties(self) -> DataFrame:
         """Each stage's winner. One at the edge of its grid suggests that the grid should be moved."""
-        rows = [(s.position + 1, s.factor.name, s.curve.penalty, s.curve.rmse, s.curve.at_grid_edge) for s in self.steps()]
-        return self._publish("penalties", rows, "stage int, factor string, penalty double, rmse double, at_grid_edge boolean")
+        rows = [
+            (step.stage, step.factor.name, step.curve.penalty, step.curve.rmse, step.curve.at_grid_edge)
+            for step in self.steps()
+        ]
+        schema = "stage int, factor string, penalty double, rmse double, at_grid_edge boolean"
+        return self._publish("penalties", rows, schema)
 
     def publish_curves(self) -> DataFrame:
         """The error of every candidate: the data behind the charts of error against penalty."""
-        rows = [(s.position + 1, index, s.factor.name, *point) for s in self.steps() for index, *point in s.curve.rows()]
+        rows = [(step.stage, grid_idx, step.factor.name, *point) for step in self.steps() for grid_idx, *point in step.curve.rows()]
         schema = "stage int, grid_idx int, factor string, penalty double, rmse double, chosen boolean"
         return self._publish("tuning_curves", rows, schema)
 
@@ -114,10 +118,10 @@ def tune_coarse_to_fine(scorer: HoldoutScorer, output: str, rounds: int = 3, poi
     """Narrow each penalty's wide range round by round, so that nobody has to choose narrow grids by hand."""
     ranges = {name: (grid[0], grid[-1]) for name, grid in WIDE_GRIDS.items()}
     folder = resumable_folder(output, scorer.inputs, ("coarse to fine", FACTORS, ranges, rounds, points))
-    rows = [
-        (s.position + 1, s.round_no, s.factor.name, s.curve.penalties[0], s.curve.penalties[-1], s.curve.penalty, s.curve.rmse)
-        for s in PenaltySearch(scorer, folder).coarse_to_fine(FACTORS, ranges, rounds, points)
-    ]
+    rows = []
+    for step in PenaltySearch(scorer, folder).coarse_to_fine(FACTORS, ranges, rounds, points):
+        low, *_, high = step.curve.penalties
+        rows.append((step.stage, step.round_no, step.factor.name, low, high, step.curve.penalty, step.curve.rmse))
     schema = "stage int, round_no int, factor string, range_low double, range_high double, penalty double, rmse double"
     return folder.publish("rounds", small_table(folder.spark, rows, schema))
 

@@ -26,7 +26,7 @@ class UnscoredRowsError(RuntimeError):
 
 
 def log_trainer(ratings: DataFrame, movies: DataFrame) -> Trainer:
-    """A trainer over all valid ratings of a log. It needs no modelling table, and so joins the log to movies only once."""
+    """A trainer over all valid ratings of a log. It needs no modelling table and shuffles by movie only once."""
     return Trainer(with_weekday(valid(ratings)), OUTCOME, FACTORS, keep=["rated_at"], attributes=movie_levels(movies))
 
 

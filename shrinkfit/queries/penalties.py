@@ -38,9 +38,10 @@ _GRIDS = {
     "genres": (0, 0.5, 31),
 }
 _WINNERS = {name: f"SELECT penalty FROM {name}_curve WHERE chosen" for name in _GRIDS}
+_CURVES = {name: curve_sql("inner_split", name, grid, _WINNERS) for name, grid in _GRIDS.items()}
 _TUNING = f"""
     WITH inner_split AS MATERIALIZED (FROM {sql.INNER_SPLIT}),
-    {", ".join(f"{name}_curve AS MATERIALIZED ({curve_sql('inner_split', name, _GRIDS[name], _WINNERS)})" for name in _GRIDS)},
+    {", ".join(f"{name}_curve AS MATERIALIZED ({curve})" for name, curve in _CURVES.items())},
     stages AS (SELECT unnest({list(_GRIDS)}) AS factor, unnest(range(1, 6))::INT AS stage),
     curves AS (
         FROM ({" UNION ALL ".join(f"SELECT *, '{name}' AS factor FROM {name}_curve" for name in _GRIDS)})

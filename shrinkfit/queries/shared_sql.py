@@ -22,7 +22,8 @@ def integer(text: str) -> str:
 
 
 def decimal(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+(\.[0-9]+)? *') THEN try_cast(trim({text}, ' ') AS DOUBLE) END"
+    shape = r" *[+-]?[0-9]+(\.[0-9]+)? *"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast(trim({text}, ' ') AS DOUBLE) END"
 
 
 def year(title: str) -> str:
@@ -34,7 +35,8 @@ def weekday(seconds: str) -> str:
 
 
 def date(seconds: str) -> str:
-    return f"CASE WHEN {seconds} BETWEEN -2208988800 AND 253402300799 THEN DATE '1970-01-01' + floor({seconds} / 86400)::INT END"
+    day = f"DATE '1970-01-01' + floor({seconds} / 86400)::INT"
+    return f"CASE WHEN {seconds} BETWEEN -2208988800 AND 253402300799 THEN {day} END"
 
 
 def single_genres(genres: str) -> str:

@@ -38,7 +38,8 @@ STRATIFIED_SPLIT_SQL = f"""
 def holdout_return_cold(spark: SparkSession, folder: str) -> DataFrame:
     """The 90/10 split into training and validation, in which unscorable rows return to training."""
     rows = inputs.stored_training_rows(spark, folder, title=True)
-    return splits.publish_outer_split(rows, fresh_folder(spark, "outer-split")).select(*RATING_COLUMNS, "split", "returned")
+    labelled = splits.publish_outer_split(rows, fresh_folder(spark, "outer-split"))
+    return labelled.select(*RATING_COLUMNS, "split", "returned")
 
 
 HOLDOUT_RETURN_COLD_SQL = f"""
@@ -79,7 +80,8 @@ def filter_covered(spark: SparkSession, folder: str) -> DataFrame:
     return splits.covered(probes, train).select("probe_id", "user_id", "movie_id", "rating", "year_of_release", "rateday", "genres")
 
 
-FILTER_COVERED_SQL = f"SELECT probe_id, user_id, movie_id, rating, year_of_release, rateday, genres FROM {sql.COVERED_PROBES}"
+FILTER_COVERED_SQL = f"""
+    SELECT probe_id, user_id, movie_id, rating, year_of_release, rateday, genres FROM {sql.COVERED_PROBES}"""
 
 
 def find_uncovered(spark: SparkSession, folder: str) -> DataFrame:

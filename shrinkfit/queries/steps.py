@@ -78,7 +78,8 @@ def scan_movies(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.dropna(subset="movie_id").select("line_id", *MOVIE_COLUMNS)
 
 
-SCAN_MOVIES_SQL = f"SELECT line_id, movie_id, title, genres FROM {sql.movie_fields('movie_lines')} WHERE movie_id IS NOT NULL"
+SCAN_MOVIES_SQL = f"""
+    SELECT line_id, movie_id, title, genres FROM {sql.movie_fields("movie_lines")} WHERE movie_id IS NOT NULL"""
 
 # Deriving features
 

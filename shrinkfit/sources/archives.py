@@ -79,8 +79,8 @@ def unpack(
 ) -> UnpackedArchives:
     """Read the members with the given base names, in whichever folder of the archive, as numbered lines.
 
-    `archives` holds an `archive_id` of any type, and `zip_bytes` or a `uri`. An archive is all or nothing: if it isn't a
-    complete zip file, or a wanted member fails its checksum, it is listed as damaged and gives no lines.
+    `archives` holds an `archive_id` of any type, and `zip_bytes` or a `uri`. An archive is all or nothing: if it
+    isn't a complete zip file, or a wanted member fails its checksum, it is listed as damaged and gives no lines.
     Lines end at LF, CRLF or CR, and bytes that aren't UTF-8 become U+FFFD.
     """
     schema = StructType([archives.schema["archive_id"], *StructType.fromDDL(_BLOCK_COLUMNS)])

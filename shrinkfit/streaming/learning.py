@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +38,7 @@ def start_movie_effects(feed: DataFrame, output: str, interval: str | None = Non
     """Keep each movie's count and sum of ratings, from which `read_movie_effects` works after any batch."""
     folder = OutputFolder(feed.sparkSession, output)
     totals = valid(feed).groupBy("movie_id").agg(F.count("*").alias("n"), F.sum(OUTCOME).alias("stars"))
-    return start(totals, folder, lambda batch, number: _MOVIE_TOTALS.add(folder, batch, number), interval, stateful=True)
+    return start(totals, folder, partial(_MOVIE_TOTALS.add, folder), interval, stateful=True)
 
 
 def read_movie_effects(spark: SparkSession, output: str, penalty: float = PENALTIES["movie"]) -> DataFrame:

@@ -67,4 +67,5 @@ class RunningTotals:
         return folder.read_batches(self.name, range(last - last % self.batches_per_snapshot, last + 1))
 
     def _combined(self, figures: DataFrame) -> DataFrame:
-        return figures.groupBy(*self.keys).agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in self.combine.items()])
+        aggregates = [F.expr(f"{how}({name}) AS {name}") for name, how in self.combine.items()]
+        return figures.groupBy(*self.keys).agg(*aggregates)

@@ -118,7 +118,8 @@ def tables() -> dict[str, pa.Table]:
             time = chance.choice([None, 0, -1, start * 1000, LARGEST, SMALLEST])
         return user, movie, stars, time
 
-    log = [rating() for _ in range(1000)] + [(2, 3, 4.0, start)] * 500 + [(500 + n, 500 + n // 2, 3.0, start) for n in range(12)]
+    log = [rating() for _ in range(1000)] + [(2, 3, 4.0, start)] * 500
+    log += [(500 + n, 500 + n // 2, 3.0, start) for n in range(12)]
     chance.shuffle(log)
     deliveries = [rating(3) for _ in range(200)] + log[:30] + [(2, 3, 4.5, start + 604_800)] * 60
     feed_ids = chance.sample(range(-50, 1000), len(deliveries))

@@ -21,7 +21,8 @@ class Ratings:
 
     def __init__(self, folder: str):
         levels = ", ".join(f"{column}::VARCHAR AS \"{name}\"" for name, column in sql.COLUMNS.items())
-        query = f"SELECT rating, is_train, probe_id, pred, {levels} FROM {sql.fitted(sql.TRAINING_AND_PROBES)} WHERE pred IS NOT NULL"
+        fit = sql.fitted(sql.TRAINING_AND_PROBES)
+        query = f"SELECT rating, is_train, probe_id, pred, {levels} FROM {fit} WHERE pred IS NOT NULL"
         self.rows = run_sql(folder, query).to_pandas()
         self.train = self.rows.is_train.to_numpy()
         self.codes = {name: pd.factorize(self.rows[name], use_na_sentinel=False)[0] for name in NAMES}

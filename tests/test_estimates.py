@@ -36,7 +36,9 @@ def test_level_counts_are_within_five_percent(spark, folder):
 
 
 def test_heavy_levels_are_all_found_and_light_ones_never(spark, folder):
-    exact = f"SELECT factor, level, count(*) AS n FROM {sql.each_level(sql.TRAINING)} WHERE factor IN ('movie', 'user') GROUP BY ALL"
+    exact = f"""
+        SELECT factor, level, count(*) AS n FROM {sql.each_level(sql.TRAINING)}
+        WHERE factor IN ('movie', 'user') GROUP BY ALL"""
     counts = {(row["factor"], int(row["level"])): row["n"] for row in run_sql(folder, exact).to_pylist()}
     total = sum(counts.values()) // 2
     found = {row[:2]: row for row in exploration.approx_heavy_levels(spark, folder).collect()}
@@ -88,7 +90,8 @@ def test_the_coverage_screen_never_loses_a_covered_row(spark, folder):
 def test_a_saved_level_filter_is_small_and_rarely_wrong(spark, tmp_path):
     LevelFilter.build(spark.range(100_000).selectExpr("nullif(id, 5) AS x"), ["x"]).save(OutputFolder(spark, tmp_path))
     candidates = spark.range(200_000).selectExpr("int(nullif(id, 5)) AS x", "id < 100000 AS known")
-    passed = dict(LevelFilter.load(OutputFolder(spark, tmp_path)).screen(candidates).where("maybe_covered").groupBy("known").count().collect())
+    screened = LevelFilter.load(OutputFolder(spark, tmp_path)).screen(candidates)
+    passed = dict(screened.where("maybe_covered").groupBy("known").count().collect())
     assert passed[True] == 100_000
     assert passed.get(False, 0) < 100
     assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 3.5 * 100_000

@@ -62,16 +62,21 @@ def test_cyclic_tuning_equals_one_fit_per_candidate(spark, tables):
     assert {row[:2]: row[2:] for row in penalties.cyclic_penalty_tuning(spark, tables).collect()} == expected
 
 
-SEARCHES = {
-    "greedy": lambda spark, folder, out: GreedyTuning.resume(inputs.probe_split(spark, folder), out, SHORT_GRIDS).publish_curves(),
-    "coarse to fine": lambda spark, folder, out: tune_coarse_to_fine(inputs.probe_scorer(spark, folder), out, rounds=1, points=2),
-    "cyclic": lambda spark, folder, out: tune_cyclically(inputs.probe_scorer(spark, folder), out, SHORT_GRIDS, max_passes=1),
-}
+def greedy(spark, folder, output):
+    return GreedyTuning.resume(inputs.probe_split(spark, folder), output, SHORT_GRIDS).publish_curves()
 
 
-@pytest.mark.parametrize("search", SEARCHES)
+def coarse_to_fine(spark, folder, output):
+    return tune_coarse_to_fine(inputs.probe_scorer(spark, folder), output, rounds=1, points=2)
+
+
+def cyclic(spark, folder, output):
+    return tune_cyclically(inputs.probe_scorer(spark, folder), output, SHORT_GRIDS, max_passes=1)
+
+
+@pytest.mark.parametrize("search", [greedy, coarse_to_fine, cyclic])
 def test_a_stopped_search_resumes_at_its_first_unfinished_sweep(spark, tables, tmp_path, monkeypatch, search):
-    expected = SEARCHES[search](spark, tables, str(tmp_path / "undisturbed"))
+    expected = search(spark, tables, str(tmp_path / "undisturbed"))
     sweep, swept = tuning.sweep, []
 
     def stop_once(scorer, factors, position, grid):
@@ -82,6 +87,6 @@ def test_a_stopped_search_resumes_at_its_first_unfinished_sweep(spark, tables, t
 
     monkeypatch.setattr(tuning, "sweep", stop_once)
     with pytest.raises(InterruptedError):
-        SEARCHES[search](spark, tables, str(tmp_path / "stopped"))
-    assert_same_rows(SEARCHES[search](spark, tables, str(tmp_path / "stopped")), expected)
+        search(spark, tables, str(tmp_path / "stopped"))
+    assert_same_rows(search(spark, tables, str(tmp_path / "stopped")), expected)
     assert swept == [0, 1, 2, 2, 3, 4]
