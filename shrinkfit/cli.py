@@ -29,7 +29,9 @@ from shrinkfit.sources.tables import read_table
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_QUERY_MODULES = (exploration, splits, models, penalties, diagnostics, experiments, recommendations, maintenance, streams, steps)
+_QUERY_MODULES = (
+    exploration, splits, models, penalties, diagnostics, experiments, recommendations, maintenance, streams, steps
+)
 _GRIDS = {"narrow": NARROW_GRIDS, "wide": WIDE_GRIDS}
 
 

@@ -53,7 +53,11 @@ def component_sizes(links: DataFrame, left: str, right: str) -> DataFrame:
         )
         renamed = lookup_all(edges, [(names.toDF("a", "new_a"), ["a"]), (names.toDF("b", "new_b"), ["b"])])
         edges = _simple_edges(renamed, "coalesce(new_a, a)", "coalesce(new_b, b)")
-        tallies = lookup(tallies, names, ["node"], reuse=True).withColumn("node", F.coalesce("name", "node")).drop("name")
+        tallies = (
+            lookup(tallies, names, ["node"], reuse=True)
+            .withColumn("node", F.coalesce("name", "node"))
+            .drop("name")
+        )
 
     sizes = [F.sum(name).alias(name) for name in ("n_left", "n_right", "n_links")]
     return tallies.groupBy("node").agg(F.min("first_left").alias("first_left"), *sizes).drop("node")

@@ -138,7 +138,8 @@ def _sort_keys_at(rows: DataFrame, places: set[_Place], order: Sequence[Column],
     if is_large:
         ranked = with_position(candidates, ["sort_key"], "_rank", groups=_BUCKET)
     else:
-        ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(*_BUCKET).orderBy("sort_key")) - 1)
+        bucket_in_order = Window.partitionBy(*_BUCKET).orderBy("sort_key")
+        ranked = candidates.withColumn("_rank", F.row_number().over(bucket_in_order) - 1)
     wanted = ranked.where(" OR ".join(f"{bucket} AND _rank = {place.rank}" for place, bucket in in_bucket.items()))
     found = wanted.select(*_BUCKET, "_rank", "sort_key").collect()
     return {_Place(*place): tuple(sort_key) for *place, sort_key in found}

@@ -49,7 +49,9 @@ def run_trials(trainer: Trainer, rows: DataFrame, trials: Sequence[Trial]) -> li
     if not trials:
         return []
     per_factor = list(zip(*(residual_of(trial.factors, trial.train).effects for trial in trials), strict=True))
-    tables = [(trainer.effect_arrays(effects, f"_effects{i}"), [effects[0].column]) for i, effects in enumerate(per_factor)]
+    tables = [
+        (trainer.effect_arrays(effects, f"_effects{i}"), [effects[0].column]) for i, effects in enumerate(per_factor)
+    ]
     effects = [f"_effects{i}[_trial]" for i in range(len(tables))]
     tested = ", ".join(f"if({trial.test}, {number}, NULL)" for number, trial in enumerate(trials))
     means = ", ".join(double(trainer.mean(trial.train)) for trial in trials)

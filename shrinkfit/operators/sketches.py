@@ -115,7 +115,9 @@ def heavy_hitters(rows: DataFrame, factors: Mapping[str, str], share: float) ->
     )
 
 
-def bootstrap_rmse(rows: DataFrame, key: str, error: str, resamples: int, confidence: float, seed: int = 1) -> DataFrame:
+def bootstrap_rmse(
+    rows: DataFrame, key: str, error: str, resamples: int, confidence: float, seed: int = 1
+) -> DataFrame:
     """One row with `n`, the exact `rmse`, and the percentile interval `rmse_low` to `rmse_high`.
 
     In each resample a row counts a Poisson number of times, decided by a hash of its unique key. That is drawing

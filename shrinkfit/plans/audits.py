@@ -37,7 +37,9 @@ def audit_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.sum(F.when(F.isnull("listed"), F.col("rows"))).alias("unlisted_movie"),
         F.count_if(F.isnull("rows")).alias("unrated_movie"),
     )
-    findings = [F.struct(F.lit(name).alias("finding"), F.coalesce(name, F.lit(0)).alias("n")) for name in totals.columns]
+    findings = [
+        F.struct(F.lit(name).alias("finding"), F.coalesce(name, F.lit(0)).alias("n")) for name in totals.columns
+    ]
     return totals.select(F.inline(F.array(*findings)))
 
 
@@ -63,7 +65,9 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
 
 def _audit_split(split: Split, names: Sequence[str]) -> DataFrame:
     """Both sides of one split, from a single aggregate by pair and not from a join of the sides."""
-    sides = union_all(rows.select("user_id", "movie_id", "rating", F.lit(i).alias("side")) for i, rows in enumerate(split))
+    sides = union_all(
+        rows.select("user_id", "movie_id", "rating", F.lit(i).alias("side")) for i, rows in enumerate(split)
+    )
     pairs = sides.groupBy("user_id", "movie_id").agg(
         *[F.expr(f"count_if(side = {side}) AS n{side}") for side in (0, 1)],
         *[F.expr(f"sum(if(side = {side}, rating, 0)) AS stars{side}") for side in (0, 1)],

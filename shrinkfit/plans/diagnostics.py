@@ -93,7 +93,9 @@ def calibration(model: EffectsModel, test: DataFrame, buckets_per_star: int = 4)
     )
 
 
-def error_quantiles(model: EffectsModel, test: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 95, 99)) -> DataFrame:
+def error_quantiles(
+    model: EffectsModel, test: DataFrame, percents: Sequence[int] = (25, 50, 75, 90, 95, 99)
+) -> DataFrame:
     """Estimated percentiles of the absolute error, from one mergeable sketch."""
     estimates = F.percentile_approx(F.abs("error"), [percent / 100 for percent in percents], _PERCENTILE_ACCURACY)
     summary = scored(model, test).agg(F.count("*").alias("n"), estimates.alias("estimates"))

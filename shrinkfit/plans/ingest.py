@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.operators.merging import greatest_per_key
-from shrinkfit.plans.modelling_table import ENRICHED_TABLE, INVALID_TABLE, invalid, valid, with_levels, with_release_year
+from shrinkfit.plans.modelling_table import (
+    ENRICHED_TABLE,
+    INVALID_TABLE,
+    invalid,
+    valid,
+    with_levels,
+    with_release_year,
+)
 from shrinkfit.sources.archives import base_name, read_archives, unpack
 from shrinkfit.sources.delimited import MOVIE_COLUMNS, RATING_COLUMNS, parse_movie_lines, parse_rating_lines, read_lines
 from shrinkfit.sources.outputs import OutputFolder

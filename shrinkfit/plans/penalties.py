@@ -63,7 +63,11 @@ class GreedyTuning:
 
     def publish_curves(self) -> DataFrame:
         """The error of every candidate: the data behind the charts of error against penalty."""
-        rows = [(step.stage, grid_idx, step.factor.name, *point) for step in self.steps() for grid_idx, *point in step.curve.rows()]
+        rows = [
+            (step.stage, grid_idx, step.factor.name, *point)
+            for step in self.steps()
+            for grid_idx, *point in step.curve.rows()
+        ]
         schema = "stage int, grid_idx int, factor string, penalty double, rmse double, chosen boolean"
         return self._publish("tuning_curves", rows, schema)
 

@@ -40,7 +40,9 @@ def fit_joint_model(rows: DataFrame, tolerance: float = 0.004, max_rounds: int =
     return fit_jointly(rows, OUTCOME, FACTORS, {"movie": ("year", "genres")}, tolerance, max_rounds)
 
 
-def train_model(ratings: DataFrame, movies: DataFrame, output: str, factors: Sequence[Factor] = FACTORS) -> EffectsModel:
+def train_model(
+    ratings: DataFrame, movies: DataFrame, output: str, factors: Sequence[Factor] = FACTORS
+) -> EffectsModel:
     """Fit the model to all valid ratings and save it in the output folder."""
     return log_trainer(ratings, movies).fit(factors).save(OutputFolder(ratings.sparkSession, output))
 

@@ -25,9 +25,10 @@ def effect_ladder_rmse(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.effect_ladder(*_model_and_probes(spark, folder))
 
 
+_TERMS = ["mu", *(f"b_{name}" for name in sql.COLUMNS)]
 EFFECT_LADDER_RMSE_SQL = f"WITH test AS MATERIALIZED {sql.COVERED_PROBES} " + " UNION ALL ".join(
     f"""SELECT {step} AS step, '{added}' AS added, count(*) AS n_test,
-               sqrt(avg((list_sum([mu, b_movie, b_user, b_year, b_weekday, b_genres][:{step + 1}]) - rating) ** 2)) AS rmse
+               sqrt(avg(({" + ".join(_TERMS[: step + 1])} - rating) ** 2)) AS rmse
         FROM test"""
     for step, added in enumerate(["mu", *sql.COLUMNS])
 )

@@ -90,7 +90,8 @@ VARIANCE_BY_FACTOR_SQL = f"""
                sum(n * (mean - (SELECT avg(rating) FROM {sql.valid("ratings")})) ** 2) AS b
         FROM levels GROUP BY factor),
     variances AS (
-        SELECT *, w / nullif(total - k, 0) AS inside, (b - (k - 1) * inside) / nullif(total - sizes / total, 0) AS across
+        SELECT *, w / nullif(total - k, 0) AS inside,
+               (b - (k - 1) * inside) / nullif(total - sizes / total, 0) AS across
         FROM squares)
     SELECT factor, coalesce(k, 0) AS n_levels, b / nullif(b + w, 0) AS explained_share,
            CASE WHEN across > 0 THEN inside / across END AS suggested_penalty

@@ -26,7 +26,8 @@ def merge_rating_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MERGE_RATING_FEED_SQL = f"""
-    SELECT {sql.RATING}, CASE WHEN logged THEN 'kept' WHEN bool_or(logged) OVER pair THEN 'updated' ELSE 'inserted' END AS outcome
+    SELECT {sql.RATING},
+           CASE WHEN logged THEN 'kept' WHEN bool_or(logged) OVER pair THEN 'updated' ELSE 'inserted' END AS outcome
     FROM (SELECT {sql.RATING}, true AS logged FROM {sql.valid("ratings")}
           UNION ALL SELECT {sql.RATING}, false FROM {sql.valid("rating_feed")})
     WINDOW pair AS (PARTITION BY user_id, movie_id)

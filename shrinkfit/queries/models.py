@@ -51,7 +51,8 @@ def fit_effects_any_table(spark: SparkSession, folder: str) -> DataFrame:
 
 FIT_EFFECTS_ANY_TABLE_SQL = """
     WITH centred AS (SELECT *, l_quantity - avg(l_quantity) OVER () AS r FROM lineitem WHERE isfinite(l_quantity)),
-    parts AS (SELECT *, sum(r) OVER w / (count(*) OVER w + 3.85) AS a FROM centred WINDOW w AS (PARTITION BY l_partkey)),
+    parts AS (
+        SELECT *, sum(r) OVER w / (count(*) OVER w + 3.85) AS a FROM centred WINDOW w AS (PARTITION BY l_partkey)),
     fit AS (SELECT *, sum(r - a) OVER w / (count(*) OVER w + 4.8) AS b FROM parts WINDOW w AS (PARTITION BY l_suppkey))
     SELECT 'mu' AS factor, NULL::VARCHAR AS level, count(*) AS n, avg(l_quantity) AS effect FROM fit HAVING count(*) > 0
     UNION ALL SELECT 'l_partkey', l_partkey::VARCHAR, count(*), any_value(a) FROM fit GROUP BY l_partkey
@@ -62,7 +63,9 @@ FIT_EFFECTS_ANY_TABLE_SQL = """
 def predict_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """A saved model's prediction for each request, or null where it lacks a level."""
     requests, movies = read_table(spark, folder, "score_requests"), read_table(spark, folder, "movies")
-    return training.predict_requests(requests, movies, inputs.saved_model(spark, folder), fresh_folder(spark, "predictions"))
+    return training.predict_requests(
+        requests, movies, inputs.saved_model(spark, folder), fresh_folder(spark, "predictions")
+    )
 
 
 PREDICT_RATINGS_SQL = f"SELECT request_id, pred FROM {sql.SCORED_REQUESTS}"
@@ -93,7 +96,9 @@ FINAL_HOLDOUT_RMSE_SQL = f"""
 def refresh_effects_model(spark: SparkSession, folder: str) -> DataFrame:
     """A saved model brought up to date with the feed, next to its old effects."""
     ratings, movies = inputs.log_and_catalogue(spark, folder)
-    return training.refresh_model(ratings, read_table(spark, folder, "rating_feed"), movies, inputs.saved_model(spark, folder))
+    return training.refresh_model(
+        ratings, read_table(spark, folder, "rating_feed"), movies, inputs.saved_model(spark, folder)
+    )
 
 
 _LOG_AND_FEED = f"(FROM {sql.TRAINING} UNION ALL SELECT *, true FROM {sql.enriched(sql.NEW_RATINGS)})"

@@ -25,9 +25,9 @@ def curve_sql(rows: str, factor: str, grid: tuple[float, float, int], earlier: M
         WITH curve AS MATERIALIZED (
             SELECT grid_idx, penalty, {sql.RMSE} AS rmse
             FROM {sql.fitted(copies, chosen, full_residual=factor != "genres", per="grid_idx")}
-            WHERE NOT is_train AND pred IS NOT NULL GROUP BY ALL)
-        SELECT *, grid_idx = (SELECT min(grid_idx) FROM curve WHERE rmse <= (SELECT min(rmse) FROM curve) + 1e-12) AS chosen
-        FROM curve"""
+            WHERE NOT is_train AND pred IS NOT NULL GROUP BY ALL),
+        best AS (SELECT min(grid_idx) FROM curve WHERE rmse <= (SELECT min(rmse) FROM curve) + 1e-12)
+        SELECT *, grid_idx = (FROM best) AS chosen FROM curve"""
 
 
 _GRIDS = {

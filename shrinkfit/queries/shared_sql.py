@@ -55,7 +55,9 @@ def enriched(rows: str, time: str = "rated_at") -> str:
 
 def each_level(rows: str) -> str:
     """Each row once per factor, with `factor` and `level`."""
-    copies = (f"SELECT *, '{name}' AS factor, {column}::VARCHAR AS level FROM source" for name, column in COLUMNS.items())
+    copies = (
+        f"SELECT *, '{name}' AS factor, {column}::VARCHAR AS level FROM source" for name, column in COLUMNS.items()
+    )
     return f"(WITH source AS MATERIALIZED (FROM {rows}) {' UNION ALL '.join(copies)})"
 
 
@@ -83,7 +85,8 @@ def stratified(rows: str) -> str:
     return f"""(
         WITH source AS MATERIALIZED (FROM {rows})
         SELECT *, greatest(1, len([b FOR b IN breaks IF b < rating]))::INT AS stratum
-        FROM (SELECT *, (SELECT list_sort(list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]))) FROM source) AS breaks
+        FROM (SELECT *,
+               (SELECT list_sort(list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]))) FROM source) AS breaks
               FROM source))"""
 
 
@@ -101,7 +104,8 @@ def held_out(rows: str, seed: str, percent: int) -> str:
     covered = " AND ".join(f"bool_or(NOT drawn) OVER (PARTITION BY {column})" for column in COLUMNS.values())
     return f"""(
         SELECT *, {covered} AS covered
-        FROM (SELECT rated_at, {LEVELS}, turn * 100 < stratum_size * {percent} AS drawn FROM {ordered_by_ticket(rows, seed)}))"""
+        FROM (SELECT rated_at, {LEVELS}, turn * 100 < stratum_size * {percent} AS drawn
+              FROM {ordered_by_ticket(rows, seed)}))"""
 
 
 def fitted(

@@ -21,7 +21,8 @@ def outcome_strata(spark: SparkSession, folder: str) -> DataFrame:
 
 
 OUTCOME_STRATA_SQL = f"""
-    SELECT stratum, breaks[stratum] AS lower_break, coalesce(breaks[stratum + 1], breaks[1]) AS upper_break, count(*) AS n
+    SELECT stratum, breaks[stratum] AS lower_break, coalesce(breaks[stratum + 1], breaks[1]) AS upper_break,
+           count(*) AS n
     FROM {sql.stratified(sql.valid("ratings"))} GROUP BY ALL"""
 
 
@@ -43,7 +44,8 @@ def holdout_return_cold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HOLDOUT_RETURN_COLD_SQL = f"""
-    SELECT {sql.RATING}, if(is_train, 'train', 'validation') AS split, drawn AND is_train AS returned FROM {sql.OUTER_SPLIT}"""
+    SELECT {sql.RATING}, if(is_train, 'train', 'validation') AS split, drawn AND is_train AS returned
+    FROM {sql.OUTER_SPLIT}"""
 
 
 def holdout_drop_cold(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +79,9 @@ AUDIT_SPLITS_SQL = f"""
 def filter_covered(spark: SparkSession, folder: str) -> DataFrame:
     """The test ratings whose five levels all occur in training."""
     train, probes = inputs.probe_split(spark, folder)
-    return splits.covered(probes, train).select("probe_id", "user_id", "movie_id", "rating", "year_of_release", "rateday", "genres")
+    return splits.covered(probes, train).select(
+        "probe_id", "user_id", "movie_id", "rating", "year_of_release", "rateday", "genres"
+    )
 
 
 FILTER_COVERED_SQL = f"""

@@ -98,7 +98,8 @@ def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 EPOCH_TO_TIMESTAMP_SQL = """
-    SELECT *, CASE WHEN rated_at BETWEEN -2208988800 AND 253402300799 THEN make_timestamp(rated_at * 1000000) END AS rated_utc
+    SELECT *, CASE WHEN rated_at BETWEEN -2208988800 AND 253402300799
+           THEN make_timestamp(rated_at * 1000000) END AS rated_utc
     FROM ratings"""
 
 
@@ -181,7 +182,8 @@ def shrunken_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SHRUNKEN_MEAN_SQL = f"""
-    SELECT user_id, avg(residual) AS plain, sum(residual) / (count(*) + 4.8) AS shrunken FROM {_CENTRED} GROUP BY user_id"""
+    SELECT user_id, avg(residual) AS plain, sum(residual) / (count(*) + 4.8) AS shrunken FROM {_CENTRED}
+    GROUP BY user_id"""
 
 
 def penalty_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,11 +279,14 @@ EXTRACT_COLUMN_SQL = f"SELECT probe_id, pred FROM {sql.SCORED_PROBES}"
 
 def residual_math(spark: SparkSession, folder: str) -> DataFrame:
     """The signed, absolute and squared error of each covered test rating."""
-    return _scored_probes(spark, folder).selectExpr("probe_id", "error", "abs(error) AS absolute", "error * error AS squared")
+    return _scored_probes(spark, folder).selectExpr(
+        "probe_id", "error", "abs(error) AS absolute", "error * error AS squared"
+    )
 
 
 RESIDUAL_MATH_SQL = f"""
-    SELECT probe_id, pred - rating AS error, abs(error) AS absolute, error * error AS squared FROM {sql.COVERED_PROBES}"""
+    SELECT probe_id, pred - rating AS error, abs(error) AS absolute, error * error AS squared
+    FROM {sql.COVERED_PROBES}"""
 
 
 def rmse(spark: SparkSession, folder: str) -> DataFrame:
@@ -299,7 +304,8 @@ def best_penalty(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BEST_PENALTY_SQL = f"""
-    SELECT grid_idx, penalty, rmse FROM ({curve_sql(sql.TRAINING_AND_PROBES, "movie", (3.4, 0.05, 17), {})}) WHERE chosen"""
+    SELECT grid_idx, penalty, rmse FROM ({curve_sql(sql.TRAINING_AND_PROBES, "movie", (3.4, 0.05, 17), {})})
+    WHERE chosen"""
 
 
 def write_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +319,8 @@ def write_results(spark: SparkSession, folder: str) -> DataFrame:
 
 WRITE_RESULTS_SQL = f"""
     SELECT unnest(['alpha', 'lambda', 'delta', 'kappa', 'omega', 'mu', 'rmse']) AS metric,
-           unnest([3.85, 4.8, 37, 176000, 6.5, (SELECT mu FROM ({GLOBAL_MEAN_SQL})), (SELECT rmse FROM ({RMSE_SQL}))]) AS value"""
+           unnest([3.85, 4.8, 37, 176000, 6.5, (SELECT mu FROM ({GLOBAL_MEAN_SQL})),
+                  (SELECT rmse FROM ({RMSE_SQL}))]) AS value"""
 
 
 def _centred(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,7 +61,8 @@ STREAM_REQUEST_OUTCOMES_SQL = f"""
 
 def stream_daily_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """The deployed model's error on the feed, per day of rating."""
-    return monitoring.read_daily_errors(spark, _run_with_model(spark, folder, monitoring.start_daily_errors, "rating_feed"))
+    output = _run_with_model(spark, folder, monitoring.start_daily_errors, "rating_feed")
+    return monitoring.read_daily_errors(spark, output)
 
 
 STREAM_DAILY_RMSE_SQL = f"""
@@ -93,7 +94,8 @@ def stream_online_user_effects(spark: SparkSession, folder: str) -> DataFrame:
 STREAM_ONLINE_USER_EFFECTS_SQL = f"""
     WITH learned AS (
         SELECT *, count(*) OVER history AS n_history,
-               coalesce(sum(rating - mu - coalesce(b_movie, 0)) OVER history, 0) / (count(*) OVER history + 4.8) AS user_effect
+               coalesce(sum(rating - mu - coalesce(b_movie, 0)) OVER history, 0)
+                   / (count(*) OVER history + 4.8) AS user_effect
         FROM {sql.fitted(sql.with_training(sql.enriched(sql.valid("rating_feed"))))}
         WINDOW history AS (
             PARTITION BY user_id ORDER BY is_train DESC, arrived_at, feed_id

@@ -45,7 +45,9 @@ def read_movie_effects(spark: SparkSession, output: str, penalty: float = PENALT
     """The mean and each movie's shrunken effect. The mean is applied here, so it is current for every movie."""
     totals = _MOVIE_TOTALS.read(OutputFolder(spark, output))
     mean = double(totals.selectExpr("sum(stars) / sum(n)").first()[0])
-    return totals.selectExpr("movie_id", "n", f"{mean} AS mu", f"(stars - n * {mean}) / (n + {double(penalty)}) AS effect")
+    return totals.selectExpr(
+        "movie_id", "n", f"{mean} AS mu", f"(stars - n * {mean}) / (n + {double(penalty)}) AS effect"
+    )
 
 
 def start_online_user_effects(

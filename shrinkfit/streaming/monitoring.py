@@ -49,7 +49,9 @@ def start_daily_errors(
 
 def read_daily_errors(spark: SparkSession, output: str, target: float = TARGET_RMSE) -> DataFrame:
     """For each day so far: the scored and unscored deliveries, the error, and whether it meets the target."""
-    days = _DAILY_ERRORS.read(OutputFolder(spark, output)).withColumn("rmse", F.sqrt(F.try_divide("squares", "n_scored")))
+    days = _DAILY_ERRORS.read(OutputFolder(spark, output)).withColumn(
+        "rmse", F.sqrt(F.try_divide("squares", "n_scored"))
+    )
     return days.selectExpr("rated_on", "n_scored", "n_unscored", "rmse", f"rmse < {double(target)} AS meets_target")
 
 

@@ -137,7 +137,9 @@ def tables() -> dict[str, pa.Table]:
         "probe_ratings": table({"probe_id": pa.int64(), **RATING_FIELDS}, [(i, *rating(3)) for i in range(300)]),
         "score_requests": table(REQUEST_FIELDS, [(i, *request) for i, request in enumerate(requests)]),
         "rating_feed": table(FEED_FIELDS, [(i, *row, at) for i, row, at in zip(feed_ids, deliveries, arrivals)]),
-        "rating_lines": table(LINE_FIELDS, [(i, ["a.dat", "_b é/+.dat", ""][i % 3], x) for i, x in enumerate(RATING_LINES * 2)]),
+        "rating_lines": table(
+            LINE_FIELDS, [(i, ["a.dat", "_b é/+.dat", ""][i % 3], x) for i, x in enumerate(RATING_LINES * 2)]
+        ),
         "movie_lines": table(LINE_FIELDS, [(i, "movies.dat", line) for i, line in enumerate(MOVIE_LINES)]),
         "rating_archives": table(
             {"archive_id": pa.int64(), "file_name": pa.string(), "zip_bytes": pa.binary()},
@@ -146,7 +148,12 @@ def tables() -> dict[str, pa.Table]:
         "lineitem": table(
             {"l_quantity": pa.float64(), "l_partkey": pa.int64(), "l_suppkey": pa.int64(), "l_returnflag": pa.string()},
             [
-                (chance.choice(quantities), chance.choice([None, 0, 1, 2]), chance.choice([None, 0, 5]), chance.choice(GENRES))
+                (
+                    chance.choice(quantities),
+                    chance.choice([None, 0, 1, 2]),
+                    chance.choice([None, 0, 5]),
+                    chance.choice(GENRES),
+                )
                 for _ in range(200)
             ],
         ),
@@ -155,12 +162,22 @@ def tables() -> dict[str, pa.Table]:
 
 def _archives(log: Sequence[tuple]) -> list[bytes | None]:
     lines = ["::".join("" if value is None else str(value) for value in row) for row in log]
-    stored = zipped(("ratings.dat", b"1::1::5::1\n"), ("movies.dat", b"1::Lost (1900)::Ghost\n"), compression=zipfile.ZIP_STORED)
+    stored = zipped(
+        ("ratings.dat", b"1::1::5::1\n"), ("movies.dat", b"1::Lost (1900)::Ghost\n"), compression=zipfile.ZIP_STORED
+    )
     return [
-        zipped(("export/ratings.dat", "\n".join(lines[:900]).encode()), ("export/movies.dat", b"2::Oldest (1970)::Road\n")),
-        zipped(("ratings.dat", "\r\n".join([*lines[900:], *RATING_LINES]).encode()), ("old_ratings.dat", b"9::9::1::1")),
+        zipped(
+            ("export/ratings.dat", "\n".join(lines[:900]).encode()), ("export/movies.dat", b"2::Oldest (1970)::Road\n")
+        ),
+        zipped(
+            ("ratings.dat", "\r\n".join([*lines[900:], *RATING_LINES]).encode()), ("old_ratings.dat", b"9::9::1::1")
+        ),
         zipped(("b/movies.dat", "\r".join(MOVIE_LINES).encode()), ("a/movies.dat", b"1::Earlier (1901)::Road")),
-        zipped(("movies.dat", b"4::Replaced (1984)::Spy"), ("movies.dat", b"4::Latin \xe9 (1985)::Spy\n"), ("ratings.dat", b"")),
+        zipped(
+            ("movies.dat", b"4::Replaced (1984)::Spy"),
+            ("movies.dat", b"4::Latin \xe9 (1985)::Spy\n"),
+            ("ratings.dat", b""),
+        ),
         zipped(("Ratings.dat", b"1::1::1::1")),
         stored.replace(b"Lost", b"Lust"),
         stored[:-30],

@@ -75,16 +75,17 @@ def component_sizes(links: Sequence[tuple[int, int]]) -> list[tuple[int, int, in
     groups: dict = {}
     for link in links:
         groups.setdefault(root(("user", link[0])), []).append(link)
-    return sorted(
-        (min(users), len(set(users)), len(set(movies)), len(users)) for users, movies in (zip(*g) for g in groups.values())
-    )
+    sides = [zip(*group) for group in groups.values()]
+    return sorted((min(users), len(set(users)), len(set(movies)), len(users)) for users, movies in sides)
 
 
 def archive_lines(content: bytes | None) -> list[tuple[str, int, str]] | None:
     """The member, number and text of an archive's lines, or None if it is damaged."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content or b""))
-        members = {name: archive.read(name) for name in archive.namelist() if re.search(r"(^|/)(ratings|movies)\.dat$", name)}
+        members = {
+            name: archive.read(name) for name in archive.namelist() if re.search(r"(^|/)(ratings|movies)\.dat$", name)
+        }
     except zipfile.BadZipFile:
         return None
     return [

@@ -22,17 +22,21 @@ def run_sql(folder: str | Path, query: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = TOLERANCE) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = TOLERANCE
+) -> None:
     """Both tables have the same columns, types and rows, repeats included."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     actual, expected = _sorted(actual), _sorted(expected)
     for field in actual.schema:
         ours, theirs = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert ours.is_null().equals(theirs.is_null()), f"nulls differ in {field.name}"
-            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-12, atol=tolerance, err_msg=field.name)
+            np.testing.assert_allclose(
+                ours.to_numpy(), theirs.to_numpy(), rtol=1e-12, atol=tolerance, err_msg=field.name
+            )
         elif not ours.equals(theirs):
             row = next(i for i, (a, b) in enumerate(zip(ours, theirs)) if a != b)
             raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")

@@ -13,7 +13,9 @@ from tests.brute_force import NAMES, Ratings
 from tests.comparison import assert_same_rows, run_sql, tuples
 
 
-@pytest.mark.parametrize(("session", "data", "rounds"), [("spark", "tables", 10), ("no_broadcast", "awkward_tables", 2)])
+@pytest.mark.parametrize(
+    ("session", "data", "rounds"), [("spark", "tables", 10), ("no_broadcast", "awkward_tables", 2)]
+)
 def test_each_round_equals_refitting_row_by_row(request, session, data, rounds):
     session, folder = request.getfixturevalue(session), request.getfixturevalue(data)
     ratings, effects, expected = Ratings(folder), dict.fromkeys(NAMES, 0.0), []
@@ -23,7 +25,9 @@ def test_each_round_equals_refitting_row_by_row(request, session, data, rounds):
             others = sum(effects.values()) - effects[name]
             effects[name] = ratings.effect(name, ratings.centred - others, DEFAULT_PENALTIES[name])
         change = max(np.abs(effects[name] - before[name]).max() for name in NAMES)
-        expected.append(pytest.approx((round_no, ratings.rmse(effects, train=True), ratings.rmse(effects), change), abs=1e-9))
+        expected.append(
+            pytest.approx((round_no, ratings.rmse(effects, train=True), ratings.rmse(effects), change), abs=1e-9)
+        )
     assert tuples(backfit_rounds(inputs.probe_split(session, folder), rounds)) == expected
 
 
@@ -35,7 +39,9 @@ def test_no_effect_of_the_joint_fit_would_move_if_refitted(spark, request, data)
     fitted = {(row["factor"], row["level"]): row["effect"] for row in result.to_pylist()}
     effects = {name: np.array([fitted[name, level] for level in ratings.rows[name]]) for name in NAMES}
     for name in NAMES:
-        refitted = ratings.effect(name, ratings.centred - sum(effects.values()) + effects[name], DEFAULT_PENALTIES[name])
+        refitted = ratings.effect(
+            name, ratings.centred - sum(effects.values()) + effects[name], DEFAULT_PENALTIES[name]
+        )
         assert np.abs(refitted - effects[name]).max() <= 0.005
 
 
@@ -53,7 +59,9 @@ SALES_FACTORS = [Factor("shop", "shop", 8), Factor("town", "town", 20), Factor("
 def test_the_joint_fit_reaches_the_closed_form_ridge_solution(sales):
     frame = sales.toPandas()
     design = np.hstack([np.eye(size)[frame[name]] for name, size in (("shop", 6), ("town", 3), ("day", 3))])
-    expected = np.linalg.solve(design.T @ design + np.diag([8] * 6 + [20] * 3 + [40] * 3), design.T @ (frame.y - frame.y.mean()))
+    expected = np.linalg.solve(
+        design.T @ design + np.diag([8] * 6 + [20] * 3 + [40] * 3), design.T @ (frame.y - frame.y.mean())
+    )
     model = fit_jointly(sales, "y", SALES_FACTORS, {"shop": ["town"]}, tolerance=1e-6)
     effects = [effect for factor in SALES_FACTORS for _, _, effect in tuples(model.tables[factor.name])]
     assert effects == pytest.approx(expected, abs=1e-5)

@@ -7,7 +7,8 @@ from tests.comparison import assert_same_rows, run_sql
 
 def test_list_describes_every_query_on_one_line(capsys):
     main(["list"])
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.endswith(".")] == list(available_queries())
+    described = [line.split()[0] for line in capsys.readouterr().out.splitlines() if line.endswith(".")]
+    assert described == list(available_queries())
 
 
 def test_train_then_predict(spark, tables, tmp_path):

@@ -29,7 +29,9 @@ def test_level_counts_are_within_five_percent(spark, folder):
         FROM (FROM {sql.each_level(sql.TRAINING)} UNION ALL SELECT *, 'all', NULL FROM {sql.TRAINING})
         WHERE factor NOT IN ('movie', 'user') GROUP BY ALL"""
     expected = {
-        (row["factor"], row["level"]): (row["n"], *(pytest.approx(row[name], rel=0.05, abs=3) for name in ("users", "movies")))
+        (row["factor"], row["level"]): (
+            row["n"], *(pytest.approx(row[name], rel=0.05, abs=3) for name in ("users", "movies"))
+        )
         for row in run_sql(folder, exact).to_pylist()
     }
     assert {row[:2]: row[2:] for row in exploration.approx_level_counts(spark, folder).collect()} == expected
@@ -49,7 +51,9 @@ def test_heavy_levels_are_all_found_and_light_ones_never(spark, folder):
 
 
 def test_heavy_hitters_stand_out_among_more_levels_than_a_sketch_holds(spark):
-    rows = spark.range(400_000, numPartitions=300).selectExpr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 40 = 1 THEN -2 ELSE id END AS x")
+    rows = spark.range(400_000, numPartitions=300).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 40 = 1 THEN -2 ELSE id END AS x"
+    )
     found = {row.level_id: row.approx_n for row in heavy_hitters(rows, {"x": "x"}, share=0.01).collect()}
     assert found == pytest.approx({-1: 133_334, -2: 6_667}, abs=400_000 * 0.01 / 3)
 
@@ -69,7 +73,9 @@ def test_the_bootstrap_interval_agrees_with_the_normal_approximation(spark, fold
     spread = np.std(errors**2) / (2 * rmse * np.sqrt(len(errors)))
     result = diagnostics.bootstrap_rmse_interval(spark, folder).first()
     assert (result.n, result.rmse) == (len(errors), pytest.approx(rmse, abs=1e-9))
-    assert (result.rmse_low, result.rmse_high) == pytest.approx((rmse - 1.96 * spread, rmse + 1.96 * spread), abs=spread)
+    assert (result.rmse_low, result.rmse_high) == pytest.approx(
+        (rmse - 1.96 * spread, rmse + 1.96 * spread), abs=spread
+    )
 
 
 def test_the_bootstrap_does_not_depend_on_partitioning(spark):
@@ -107,7 +113,8 @@ def test_principal_components_match_numpy(spark, folder):
 
 def test_regression_weights_match_numpy(spark, folder):
     ratings = Ratings(folder)
-    design = np.column_stack([np.ones(len(ratings.train)), *ratings.one_pass(sql.DEFAULT_PENALTIES).values()])[~ratings.train]
+    effects = ratings.one_pass(sql.DEFAULT_PENALTIES).values()
+    design = np.column_stack([np.ones(len(ratings.train)), *effects])[~ratings.train]
     stars = ratings.test_rows.rating.to_numpy()
     weights = np.linalg.lstsq(design, stars)[0]
     fit = len(stars), pytest.approx(root_mean_square(design @ weights - stars), abs=1e-9)

@@ -30,7 +30,9 @@ def archive_folder(landing):
 
 def expected_lines(folder):
     archives = pq.read_table(f"{folder}/rating_archives.parquet").to_pylist()
-    return sorted((a["archive_id"], *line) for a in archives for line in brute_force.archive_lines(a["zip_bytes"]) or [])
+    return sorted(
+        (a["archive_id"], *line) for a in archives for line in brute_force.archive_lines(a["zip_bytes"]) or []
+    )
 
 
 def test_lines_are_named_after_their_file_or_their_folder_of_parts(spark, landing):
@@ -50,7 +52,9 @@ def test_rating_files_load_once_however_often_the_job_runs(spark, landing, tmp_p
     for _ in range(2):
         ingest.load_rating_files(spark, str(landing), str(tmp_path / "out"))
     output = OutputFolder(spark, tmp_path / "out")
-    assert tuples(output.read("ratings")) == [("r.dat", 1, 2, 3.5, 4), ("r.dat", 1, 2, 3.5, 4), ("r.dat", 5, 6, None, None)]
+    assert tuples(output.read("ratings")) == [
+        ("r.dat", 1, 2, 3.5, 4), ("r.dat", 1, 2, 3.5, 4), ("r.dat", 5, 6, None, None)
+    ]
     assert tuples(output.read("bad_lines")) == [
         ("r.dat", "bad_number", "1::2::x::4"),
         ("r.dat", "blank", " "),
@@ -59,7 +63,9 @@ def test_rating_files_load_once_however_often_the_job_runs(spark, landing, tmp_p
 
 
 def test_movie_files_keep_their_titles_exactly(spark, landing, tmp_path):
-    (landing / "m.dat").write_text('6::"Quoted" Café, The (1999)::Drama\n7::Odd::Name (2000)::Drama\n11::"Open (1991)\nx\n')
+    (landing / "m.dat").write_text(
+        '6::"Quoted" Café, The (1999)::Drama\n7::Odd::Name (2000)::Drama\n11::"Open (1991)\nx\n'
+    )
     assert tuples(ingest.load_movie_files(spark, str(landing), str(tmp_path / "out")).drop("file_name")) == [
         (None, "", "", None),
         (6, '"Quoted" Café, The (1999)', "Drama", 1999),
@@ -76,19 +82,25 @@ def test_archive_lines_match_the_standard_library(spark, request, data):
 
 @pytest.mark.parametrize("block_characters", [1, 50])
 def test_block_size_does_not_change_the_lines(spark, awkward_tables, block_characters):
-    unpacked = unpack(read_table(spark, awkward_tables, "rating_archives"), ["ratings.dat", "movies.dat"], block_characters)
+    unpacked = unpack(
+        read_table(spark, awkward_tables, "rating_archives"), ["ratings.dat", "movies.dat"], block_characters
+    )
     assert tuples(unpacked.lines) == expected_lines(awkward_tables)
     assert [archive_id for archive_id, _ in tuples(unpacked.damaged)] == [2, 3, 4, 5, 6]
 
 
 def test_archives_too_large_for_a_row_are_read_in_place(spark, archive_folder):
-    inline, in_place = (unpack(read_archives(spark, archive_folder, limit), ["ratings.dat", "movies.dat"]) for limit in (10**6, 0))
+    inline, in_place = (
+        unpack(read_archives(spark, archive_folder, limit), ["ratings.dat", "movies.dat"]) for limit in (10**6, 0)
+    )
     assert_same_rows(in_place.lines, inline.lines)
     assert_same_rows(in_place.damaged.select("archive_id"), inline.damaged.select("archive_id"))
     assert not inline.lines.isEmpty()
 
 
-def test_archive_folder_becomes_one_table_and_every_line_is_accounted_for(spark, awkward_tables, archive_folder, tmp_path):
+def test_archive_folder_becomes_one_table_and_every_line_is_accounted_for(
+    spark, awkward_tables, archive_folder, tmp_path
+):
     fields = {"archive_id": "int64", "member": "string", "line_no": "int64", "raw_line": "string"}
     lines = expected_lines(awkward_tables)
     awkward_data.write(tmp_path, {"lines": awkward_data.table(fields, lines)})

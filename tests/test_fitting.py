@@ -105,7 +105,9 @@ def test_an_unseen_level_gives_no_prediction_and_fails_validation(spark, trainer
         checked_rmse(scored)
 
 
-@pytest.mark.parametrize("coarse", [(), ("genres",), ("movie", "weekday"), ("movie", "user", "year", "weekday", "genres")])
+@pytest.mark.parametrize(
+    "coarse", [(), ("genres",), ("movie", "weekday"), ("movie", "user", "year", "weekday", "genres")]
+)
 def test_neither_cells_nor_the_late_catalogue_join_change_the_model(spark, trainer, coarse):
     factors = [replace(factor, coarse=factor.name in coarse) for factor in SHRUNK]
     expected = trainer.fit(SHRUNK).describe()

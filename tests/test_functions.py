@@ -34,7 +34,8 @@ CASES = {
     "bracketed years": (
         text.ends_in_bracketed_year,
         "string",
-        {"Ulba (1995)": True, "(0000)": True} | dict.fromkeys(["(1995)\n", "(1995) ", "(199)", "(１９９５)", "", None], False),
+        {"Ulba (1995)": True, "(0000)": True}
+        | dict.fromkeys(["(1995)\n", "(1995) ", "(199)", "(１９９５)", "", None], False),
     ),
     "single genres": (
         text.single_genres,
@@ -44,7 +45,8 @@ CASES = {
     "weekdays": (
         calendar.utc_weekday,
         "bigint",
-        {-1: 3, 0: 4, 1000684799: 7, 1000684800: 1, None: None} | {t: (t // 86400 + 3) % 7 + 1 for t in (2**63 - 1, -(2**63))},
+        {-1: 3, 0: 4, 1000684799: 7, 1000684800: 1, None: None}
+        | {extreme: (extreme // 86400 + 3) % 7 + 1 for extreme in (2**63 - 1, -(2**63))},
     ),
     "dates": (
         calendar.utc_date,

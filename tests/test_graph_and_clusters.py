@@ -29,10 +29,10 @@ def test_a_long_chain_is_one_component(spark):
 @pytest.mark.parametrize("data", ["tables", "larger_tables", "awkward_tables"])
 def test_movie_clusters_are_nested_and_tight(spark, request, data):
     folder = request.getfixturevalue(data)
-    stars = inputs.valid_ratings(spark, folder).select("movie_id", "rating").toArrow().to_pandas().groupby("movie_id").rating
+    stars = inputs.valid_ratings(spark, folder).toPandas().groupby("movie_id").rating
     features = stars.agg(mean="mean", spread=lambda x: x.std(ddof=0), log_n=lambda x: np.log(len(x)))
     features = (features - features.mean()) / features.std(ddof=0)
-    labels = exploration.hierarchical_movie_clusters(spark, folder).toArrow().to_pandas().set_index("movie_id").sort_index()
+    labels = exploration.hierarchical_movie_clusters(spark, folder).toPandas().set_index("movie_id").sort_index()
 
     assert labels.index.equals(features.index)
     for clusters, allowed in ((2, 0.85), (4, 0.6), (8, 0.4), (16, 0.3)):

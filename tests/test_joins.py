@@ -30,7 +30,9 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, hot):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     joined = lookup(*skewed(session, hot), ["key"])
-    sizes = [row.n for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("value")).collect()]
+    sizes = [
+        row.n for row in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.max("value")).collect()
+    ]
     assert sum(sizes) == 60_000
     assert max(sizes) < 60_000 / 10
 
@@ -38,6 +40,8 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, hot):
 def test_only_a_table_within_the_session_limit_is_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
-    small, large = (materialize(session.range(n, numPartitions=1).selectExpr("xxhash64(id) AS key")) for n in (10, 10_000))
+    small, large = (
+        materialize(session.range(n, numPartitions=1).selectExpr("xxhash64(id) AS key")) for n in (10, 10_000)
+    )
     assert fits_broadcast(small)
     assert not fits_broadcast(large)

@@ -27,9 +27,13 @@ def error_ratio(rows):
 def test_factorization_fills_the_gaps_of_a_low_rank_matrix(spark):
     chance = np.random.default_rng(1)
     matrix = chance.normal(size=(50, 2)) @ chance.normal(size=(2, 40))
-    cells = [(2**40 + row, f"c{column}", value, chance.random() < 0.8) for (row, column), value in np.ndenumerate(matrix)]
+    cells = [
+        (2**40 + row, f"c{column}", value, chance.random() < 0.8) for (row, column), value in np.ndenumerate(matrix)
+    ]
     rows = small_table(spark, [*cells, (7, "unknown", 0.0, False)], "r bigint, c string, value double, known boolean")
-    vectors = factorize(rows.where("known"), "r", "c", "value", FactorizationSettings(rank=2, penalty=1e-6, iterations=6))
+    vectors = factorize(
+        rows.where("known"), "r", "c", "value", FactorizationSettings(rank=2, penalty=1e-6, iterations=6)
+    )
     assert vectors.predict(rows.where("NOT known")).selectExpr("max(abs(value - interaction))").first()[0] < 1e-3
 
 

@@ -32,7 +32,9 @@ def test_merging_in_pieces_and_again_gives_the_same_ratings(awkward_tables, log_
         merged = maintenance.merge_rating_feed(log, delivery, str(tmp_path))
 
     assert tuples(merged.select("outcome").distinct()) == [("kept",)]
-    assert_same_rows(merged.drop("outcome"), run_sql(awkward_tables, queries.MERGE_RATING_FEED_SQL).drop_columns("outcome"))
+    assert_same_rows(
+        merged.drop("outcome"), run_sql(awkward_tables, queries.MERGE_RATING_FEED_SQL).drop_columns("outcome")
+    )
 
 
 def test_merging_the_same_catalogue_lines_again_changes_nothing(spark, awkward_tables, tmp_path):
@@ -41,7 +43,8 @@ def test_merging_the_same_catalogue_lines_again_changes_nothing(spark, awkward_t
 
     assert tuples(second.select("outcome").distinct()) == [("kept",)]
     assert_same_rows(second.drop("outcome"), first.drop("outcome"))
-    assert tuples(OutputFolder(spark, tmp_path).read_batches(maintenance.REJECTED_LINES_TABLE).select("raw_line", "reason")) == [
+    rejected = OutputFolder(spark, tmp_path).read_batches(maintenance.REJECTED_LINES_TABLE)
+    assert tuples(rejected.select("raw_line", "reason")) == [
         ("", "bad_movie_id"),
         ("900::::Road", "empty_title"),
         ("901", "empty_title"),

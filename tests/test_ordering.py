@@ -24,9 +24,13 @@ def test_positions_are_dense_and_ordered_even_among_copies(many_runs):
 
 
 def test_running_totals_equal_a_window_per_group(many_runs):
-    rows = many_runs.range(3000).selectExpr("if(id % 2 = 0, 20, id % 41) AS key", "hash(id) AS time", "id % 7 AS amount")
+    rows = many_runs.range(3000).selectExpr(
+        "if(id % 2 = 0, 20, id % 41) AS key", "hash(id) AS time", "id % 7 AS amount"
+    )
     earlier = Window.partitionBy("key").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
-    expected = rows.withColumns({"n": F.count("*").over(earlier), "total": F.coalesce(F.sum("amount").over(earlier), F.lit(0))})
+    expected = rows.withColumns(
+        {"n": F.count("*").over(earlier), "total": F.coalesce(F.sum("amount").over(earlier), F.lit(0))}
+    )
     assert_same_rows(with_running_totals(rows, ["key"], ["time"], {"n": F.lit(1), "total": F.col("amount")}), expected)
 
 

@@ -21,11 +21,16 @@ def tickets():
     return ticket("seed", F.col("id"))
 
 
+def ticket_order(row):
+    identity, outcome = row
+    return hashlib.md5(f"seed|{'' if identity is None else identity}".encode()).hexdigest(), outcome
+
+
 def sorted_strata(rows):
     """Each stratum's rows in ticket order."""
     inner_breaks = np.unique(np.quantile([y for _, y in rows], [0, 0.25, 0.5, 0.75, 1]))[1:-1]
     strata = {}
-    for row in sorted(rows, key=lambda r: (hashlib.md5(f"seed|{'' if r[0] is None else r[0]}".encode()).hexdigest(), r[1])):
+    for row in sorted(rows, key=ticket_order):
         strata.setdefault(1 + int((inner_breaks < row[1]).sum()), []).append(row)
     return strata
 
@@ -40,7 +45,11 @@ def expected_draw(rows, share):
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(
-    rows=st.lists(st.tuples(st.none() | st.integers(-3, 300), st.sampled_from([0.5, 2.0, 3.5, 4.25, 5.0])), min_size=1, max_size=80),
+    rows=st.lists(
+        st.tuples(st.none() | st.integers(-3, 300), st.sampled_from([0.5, 2.0, 3.5, 4.25, 5.0])),
+        min_size=1,
+        max_size=80,
+    ),
     share=st.sampled_from([0, 0.1, 0.5, 0.99, 1]),
 )
 def test_a_draw_takes_the_lowest_tickets_of_each_stratum(spark, rows, share):
@@ -52,7 +61,9 @@ def test_a_draw_takes_the_lowest_tickets_of_each_stratum(spark, rows, share):
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_a_quota_can_run_out_among_identical_copies(spark, partitions, max_rows_per_task):
     rows = [(1, 3.0)] * 2000 + [(i, float(i % 5)) for i in range(1000)]
-    drawn = draw(small_table(spark, rows, SCHEMA).repartition(partitions), "y", tickets(), {"drawn": 0.5}, max_rows_per_task)
+    drawn = draw(
+        small_table(spark, rows, SCHEMA).repartition(partitions), "y", tickets(), {"drawn": 0.5}, max_rows_per_task
+    )
     assert Counter(tuples(drawn)) == expected_draw(rows, 0.5)
 
 

@@ -101,15 +101,18 @@ def test_an_orderly_feed_is_predicted_only_once(spark, awkward_tables, model_fol
 
 def test_movie_effects_end_up_as_a_batch_fit(spark, awkward_tables, tmp_path):
     output = deliver_in_pieces(spark, awkward_tables, tmp_path, ["rating_feed"], learning.start_movie_effects)
-    assert_same_rows(learning.read_movie_effects(spark, output), run_sql(awkward_tables, streams.STREAM_MOVIE_EFFECTS_SQL))
+    assert_same_rows(
+        learning.read_movie_effects(spark, output), run_sql(awkward_tables, streams.STREAM_MOVIE_EFFECTS_SQL)
+    )
 
 
 def test_redeliveries_are_dropped_across_batches(spark, awkward_tables, tmp_path):
-    movies = read_table(spark, awkward_tables, "movies")
-    output = deliver_in_pieces(
-        spark, awkward_tables, tmp_path, ["rating_feed"], lambda feed, to: intake.start_dropping_redeliveries(feed, movies, to)
-    )
-    assert_same_rows(intake.read_distinct_ratings(spark, output), run_sql(awkward_tables, streams.STREAM_DROP_REDELIVERIES_SQL))
+    def start(feed, output):
+        return intake.start_dropping_redeliveries(feed, read_table(spark, awkward_tables, "movies"), output)
+
+    output = deliver_in_pieces(spark, awkward_tables, tmp_path, ["rating_feed"], start)
+    expected = run_sql(awkward_tables, streams.STREAM_DROP_REDELIVERIES_SQL)
+    assert_same_rows(intake.read_distinct_ratings(spark, output), expected)
     quarantined = OutputFolder(spark, output).read_batches(INVALID_DELIVERIES_TABLE)
     assert_same_rows(quarantined, invalid(read_table(spark, awkward_tables, "rating_feed")))
 

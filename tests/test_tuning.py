@@ -34,7 +34,8 @@ def test_the_first_of_tied_candidates_wins(errors, winner):
 
 
 def test_a_winner_at_either_end_is_flagged():
-    assert [Curve((1, 2, 3), errors).at_grid_edge for errors in [(1, 2, 3), (2, 1, 3), (3, 2, 1)]] == [True, False, True]
+    curves = [Curve((1, 2, 3), errors) for errors in [(1, 2, 3), (2, 1, 3), (3, 2, 1)]]
+    assert [curve.at_grid_edge for curve in curves] == [True, False, True]
 
 
 def test_coarse_to_fine_equals_one_fit_per_candidate(spark, tables):

@@ -21,4 +21,5 @@ def test_result_without_training_rows(spark, untrained_tables, name):
 
 
 def test_nothing_is_covered_without_training_rows(spark, untrained_tables):
-    assert tuples(QUERIES["approx_coverage_filter"](spark, untrained_tables).select("maybe_covered").distinct()) == [(False,)]
+    screened = QUERIES["approx_coverage_filter"](spark, untrained_tables)
+    assert tuples(screened.select("maybe_covered").distinct()) == [(False,)]
