@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
-from shrinkfit.sources.scratch import materialize
-from shrinkfit.sources.tables import small_table, stored_bytes
+from shrinkfit.sources.scratch import materialize, stored_bytes
+from shrinkfit.sources.tables import small_table
 
 # Hot keys are found in a sample. The sample only decides how rows are spread, never which rows are joined.
 _SAMPLE_FRACTION = 0.01

@@ -11,8 +11,8 @@ from shrinkfit.plans import splits, training
 from shrinkfit.plans.modelling_table import modelling_rows, valid, with_levels
 from shrinkfit.plans.splits import Split
 from shrinkfit.settings import FACTORS
-from shrinkfit.sources.scratch import fresh_folder, materialize
-from shrinkfit.sources.tables import read_table, read_table_spread
+from shrinkfit.sources.scratch import fresh_folder, materialize, spread
+from shrinkfit.sources.tables import read_table
 
 
 def log_and_catalogue(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -23,15 +23,15 @@ def valid_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return valid(read_table(spark, folder, "ratings"))
 
 
-def training_rows(spark: SparkSession, folder: str) -> DataFrame:
+def training_rows(spark: SparkSession, folder: str, title: bool = False) -> DataFrame:
     """All valid ratings of the log with their levels, for a query that reads them once."""
-    return with_levels(valid_ratings(spark, folder), read_table(spark, folder, "movies"))
+    ratings, movies = log_and_catalogue(spark, folder)
+    return with_levels(valid(spread(ratings)), movies, title=title)
 
 
 def stored_training_rows(spark: SparkSession, folder: str, title: bool = False) -> DataFrame:
     """The same rows, for a query that reads them many times."""
-    ratings = valid(read_table_spread(spark, folder, "ratings"))
-    return materialize(with_levels(ratings, read_table(spark, folder, "movies"), title=title))
+    return materialize(training_rows(spark, folder, title))
 
 
 def probe_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +57,9 @@ def trainer(spark: SparkSession, folder: str) -> Trainer:
 
 
 def probe_scorer(spark: SparkSession, folder: str) -> HoldoutScorer:
-    return HoldoutScorer(trainer(spark, folder), probe_rows(spark, folder))
+    """A scorer of candidates that are fitted to the whole log."""
+    ratings, movies = log_and_catalogue(spark, folder)
+    return HoldoutScorer(training.log_trainer(spread(ratings, reuse=True), movies), probe_rows(spark, folder))
 
 
 def fitted_model(spark: SparkSession, folder: str) -> EffectsModel:

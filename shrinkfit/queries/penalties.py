@@ -10,7 +10,7 @@ from shrinkfit.plans import analysis, penalties
 from shrinkfit.plans.penalties import GreedyTuning
 from shrinkfit.queries import inputs
 from shrinkfit.queries import shared_sql as sql
-from shrinkfit.sources.scratch import fresh_folder
+from shrinkfit.sources.scratch import fresh_folder, spread
 
 
 def curve_sql(rows: str, factor: str, grid: tuple[float, float, int], earlier: Mapping[str, object]) -> str:
@@ -83,7 +83,8 @@ COMPARE_MODELS_SQL = f"""{_TUNING}
 
 def tuned_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """Split, tune, refit and validate; the chosen penalties and every error along the way."""
-    return analysis.analyse_tables(*inputs.log_and_catalogue(spark, folder), fresh_folder(spark, "analysis"))
+    ratings, movies = inputs.log_and_catalogue(spark, folder)
+    return analysis.analyse_tables(spread(ratings, reuse=True), movies, fresh_folder(spark, "analysis"))
 
 
 TUNED_MODEL_REPORT_SQL = f"""{_TUNING}

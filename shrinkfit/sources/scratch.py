@@ -10,11 +10,16 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shrinkfit.sources.filesystem import TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark reads a file of up to about this size in one task, though costly work pays off in far smaller tasks.
+_BYTES_PER_SPLIT = 16 << 20
+_MIN_BYTES_PER_TASK = 256 << 10
+
 _application_folders: dict[tuple[str, str], str] = {}
 _application_lock = threading.Lock()
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -50,6 +55,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _current_folder(rows.sparkSession))
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the columns read from a table's files. For rows that aren't stored, Spark's high estimate."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(table: DataFrame, reuse: bool = False) -> DataFrame:
+    """Deal a Parquet table out to all cores if Spark would leave it to a few, ahead of costly work per row.
+
+    With `reuse`, the dealt rows are stored. A large table has enough partitions of its own and is returned as it is.
+    """
+    size = stored_bytes(table)
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
+    if tasks <= 2 * max(len(table.inputFiles()), size // _BYTES_PER_SPLIT):
+        return table
+    dealt = table.repartition(tasks, F.expr("_metadata.row_index div 1024"))
+    return materialize(dealt) if reuse else dealt
+
+
 class ScratchSlot:
     """A scratch table that an iteration keeps replacing, so that it takes the space of two rounds and not of all."""
 

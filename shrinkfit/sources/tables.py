@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,10 +25,6 @@ SCHEMAS = {
     "rating_archives": "archive_id bigint, file_name string, zip_bytes binary",
 }
 
-# By default Spark cuts no file into pieces smaller than the first size, though a task pays off from the second.
-_MIN_BYTES_PER_SPLIT = 4 << 20
-_MIN_BYTES_PER_TASK = 256 << 10
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<folder>/<name>.parquet`, a file or a folder of files. Other tables bring their own schema."""
@@ -38,24 +32,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{name}.parquet")
 
 
-def read_table_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like `read_table`, for costly work per row: a table that Spark would leave to a few cores is dealt out to all.
-
-    A large table has enough partitions of its own and is never shuffled here.
-    """
-    table = read_table(spark, folder, name)
-    size = stored_bytes(table)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-    if tasks <= 2 * math.ceil(size / _MIN_BYTES_PER_SPLIT) or tasks <= 2 * len(table.inputFiles()):
-        return table
-    return table.repartition(tasks, F.expr("_metadata.row_index div 1024"))
-
-
-def stored_bytes(table: DataFrame) -> int:
-    """The size of the columns read from a table's files. For rows that aren't stored, Spark's high estimate."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read `<folder>/<name>.parquet` as a stream, in which each new file is a delivery."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shrinkfit.session import map_concurrently
 from shrinkfit.sources.outputs import OutputFolder, resumable_folder
-from shrinkfit.sources.scratch import ScratchSlot, materialize, scratch_scope
-from shrinkfit.sources.tables import read_table, read_table_spread
+from shrinkfit.sources.scratch import ScratchSlot, materialize, scratch_scope, spread
+from shrinkfit.sources.tables import read_table
 from tests.comparison import assert_same_rows, tuples
 
 
@@ -85,5 +85,5 @@ def test_a_slot_keeps_only_its_latest_table(spark):
 
 
 def test_spreading_a_table_keeps_its_rows(spark):
-    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
-    assert_same_rows(read_table_spread(spark, folder, "ratings"), read_table(spark, folder, "ratings"))
+    ratings = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", "ratings")
+    assert_same_rows(spread(ratings), ratings)
