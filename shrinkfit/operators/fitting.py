@@ -188,7 +188,9 @@ class Trainer:
     def effect_arrays(self, effects: Sequence[Effect], name: str) -> DataFrame:
         """Fit several effects of one factor: a table of its levels, each with an array of those effects."""
         [(column, level)] = self._level_sums(effects).items()
-        return level.table.selectExpr(quoted(column), f"array({', '.join(map(level.effect_sql, effects))}) AS {name}")
+        array = f"array({', '.join(map(level.effect_sql, effects))}) AS {name}"
+        # Spark reckons an array as one element. The sums stay in the table so that its size isn't underrated.
+        return level.table.selectExpr(quoted(column), array, *level.totals.values())
 
     def attach_first_factor(self, rows: DataFrame, effects: Iterable[Effect]) -> DataFrame:
         """Join the sums that no penalty changes for good, so that later passes over the rows skip that shuffle."""
