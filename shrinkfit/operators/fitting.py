@@ -1,91 +1,18 @@
-"""Fitting additive models in one forward pass, many at a time.
-
-Each factor is fitted to what the earlier ones leave:
-
-    effect[level] = sum over the level's n rows of (outcome - mean - earlier effects) / (n + penalty)
-
-Three things keep this cheap:
-
-* Only a level's count and residual sum are stored. They don't depend on the factor's own penalty, so every
-  candidate penalty shares them, and so does every later model that starts the same way.
-* Models that are fitted together become extra columns of the same aggregate. A hundred candidates or ten folds
-  take as many passes and shuffles as one model, and no row is ever copied per model.
-* Coarse factors are fitted on cells, the combinations of their levels, and not on the rows.
-"""
+"""Fitting additive models in one forward pass, in which each factor is fitted to what the earlier ones leave."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import double, quoted
-from shrinkfit.functions.statistics import is_finite
 from shrinkfit.operators.effects import EffectsModel, Factor, check_factors
-from shrinkfit.operators.joins import lookup_all
-from shrinkfit.sources.scratch import materialize
-
-ALL_ROWS = "true"
-
-
-@dataclass(frozen=True)
-class Residual:
-    """The outcome minus its mean and some effects, all fitted on the training rows that meet an SQL condition."""
-
-    subset: str
-    effects: tuple[Effect, ...] = ()
-
-
-@dataclass(frozen=True)
-class Effect:
-    """All that determines a factor's fitted effects. Equal descriptions are computed once."""
-
-    column: str
-    penalty: float
-    fitted_to: Residual
-
-
-def residual_of(factors: Sequence[Factor], subset: str = ALL_ROWS) -> Residual:
-    """What a model leaves unexplained if its factors are fitted in this order on this subset."""
-    check_factors(factors)
-    effects: dict[str, Effect] = {}
-    for factor in factors:
-        earlier = tuple(effect for name, effect in effects.items() if name not in factor.ignores)
-        effects[factor.name] = Effect(factor.column, factor.penalty, Residual(subset, earlier))
-    return Residual(subset, tuple(effects.values()))
-
-
-@dataclass(frozen=True)
-class _Sums:
-    """A stored table with, per key, a column of row counts for each subset and of sums for each residual."""
-
-    table: DataFrame
-    keys: tuple[str, ...]
-    counts: dict[str, str]
-    totals: dict[Residual, str]
-    attributes: tuple[str, ...]
-
-    def columns(self, residual: Residual) -> tuple[str, str]:
-        return self.counts[residual.subset], self.totals[residual]
-
-    def effect_sql(self, effect: Effect) -> str:
-        count, total = self.columns(effect.fitted_to)
-        return f"{total} / ({count} + {double(effect.penalty)})"
-
-
-class _Summands(NamedTuple):
-    """Rows or cells, and SQL for what each adds to every subset's count and to every residual's sum."""
-
-    source: DataFrame
-    counts: dict[str, str]
-    totals: dict[Residual, str]
+from shrinkfit.operators.residual_sums import ALL_ROWS, Effect, ResidualSums, effects_in, residual_of
 
 
 class Trainer:
-    """Fits any number of models with the given factors' columns to one table, and remembers what they share."""
+    """Fits any number of models over the given factors' columns to one table, and remembers what they share."""
 
     def __init__(
         self,
@@ -95,189 +22,65 @@ class Trainer:
         keep: Sequence[str] = (),
         attributes: DataFrame | None = None,
     ):
-        """`keep` names further columns, for the conditions of training subsets or for `fitted_rows`.
+        """The rows are read several times, so they should be stored or cheap to compute.
 
-        `attributes` is a table with at most one row per level of the first factor, which supplies columns that the
-        rows lack. It reaches them together with that factor's sums, which saves a whole shuffle of the rows.
+        `keep` names further columns, for the conditions of training subsets or for `fitted_rows`. `attributes` is a
+        table with at most one row per level of the first factor, which supplies factor columns that the rows lack.
         """
         check_factors(factors)
         self.spark = rows.sparkSession
         self.outcome = outcome
         self.columns = (*(factor.column for factor in factors), outcome)
-        self.cell_keys = tuple(factor.column for factor in factors if factor.coarse)
-        self._kept = [quoted(column) for column in dict.fromkeys([*self.columns, *keep])]
-        self._rows = rows.selectExpr(*(column for column in map(quoted, rows.columns) if column in self._kept))
-        self._attributes = attributes
-        self.inputs = [self._rows] if attributes is None else [self._rows, attributes]
-        self._sizes: dict[str, int] = {}
-        self._means: dict[str, float | None] = {}
-        self._stored: list[_Sums] = []
+        self._kept = list(dict.fromkeys([*self.columns, *keep]))
+        rows = rows.selectExpr(*(quoted(column) for column in rows.columns if column in self._kept))
+        self.inputs = [rows] if attributes is None else [rows, attributes]
+        if missing := set(self._kept).difference(*(table.columns for table in self.inputs)):
+            raise ValueError(f"the training rows lack the factor or outcome columns {sorted(missing)}")
+        self.sums = ResidualSums(rows, outcome, factors, attributes)
 
     def fit(self, factors: Sequence[Factor]) -> EffectsModel:
         """Fit one model to all rows."""
         effects = residual_of(factors).effects
-        sums = self._level_sums(effects)
+        by_column = self.sums.tables_for(effects)
         tables = {}
         for factor, effect in zip(factors, effects):
-            level = sums[factor.column]
-            tables[factor.name] = level.table.selectExpr(
-                quoted(factor.column), f"{level.counts[ALL_ROWS]} AS n", f"{level.effect_sql(effect)} AS effect"
+            sums = by_column[factor.column]
+            tables[factor.name] = sums.table.selectExpr(
+                quoted(factor.column), f"{sums.counts[ALL_ROWS]} AS n", f"{sums.effect_sql(effect)} AS effect"
             )
-        return EffectsModel(tuple(factors), self.mean(), self.size(), tables)
+        return EffectsModel(tuple(factors), self.sums.mean(), self.sums.size(), tables)
 
     def predict(self, rows: DataFrame, models: Mapping[str, Sequence[Factor]]) -> DataFrame:
         """Add each model's prediction under its name, and each level's number of training rows as `n_<factor>`."""
-        effects = {name: residual_of(factors).effects for name, factors in models.items()}
-        every_effect = [effect for chain in effects.values() for effect in chain]
-        attached, effect_sql = self.attach(rows, every_effect)
-        sums = self._level_sums(every_effect)
-        added = {name: " + ".join([double(self.mean()), *map(effect_sql.get, effects[name])]) for name in models}
-        added |= {f.count_column: sums[f.column].counts[ALL_ROWS] for factors in models.values() for f in factors}
-        named = [f"{sql} AS {quoted(name)}" for name, sql in added.items()]
-        return attached.selectExpr(*map(quoted, rows.columns), *named)
+        residuals = {name: residual_of(factors) for name, factors in models.items()}
+        effects = effects_in(residuals.values())
+        attached, effect_sql = self.sums.attach(rows, effects)
+        added = {name: self._prediction_sql(residual.effects, effect_sql) for name, residual in residuals.items()}
+        added |= self._counts_sql([factor for factors in models.values() for factor in factors], effects)
+        return _select(attached, rows.columns, added)
 
     def fitted_rows(self, factors: Sequence[Factor], reuse: bool = False) -> DataFrame:
         """The training rows with a model's `b_<factor>` and `n_<factor>`, its `pred`, and the `residual` left over."""
         effects = residual_of(factors).effects
-        rows, effect_sql = self._attach_to_own_rows(effects, self.columns, reuse)
-        sums = self._level_sums(effects)
-        prediction = " + ".join([double(self.mean()), *map(effect_sql.get, effects)])
-        return rows.selectExpr(
-            *self._kept,
-            *(f"{effect_sql[effect]} AS {quoted(factor.effect_column)}" for factor, effect in zip(factors, effects)),
-            *(f"{sums[factor.column].counts[ALL_ROWS]} AS {quoted(factor.count_column)}" for factor in factors),
-            f"{prediction} AS pred",
-            f"{quoted(self.outcome)} - ({prediction}) AS residual",
-        )
-
-    def size(self, subset: str = ALL_ROWS) -> int:
-        self._measure([subset])
-        return self._sizes[subset]
-
-    def mean(self, subset: str = ALL_ROWS) -> float | None:
-        self._measure([subset])
-        return self._means[subset]
-
-    def centred_sql(self, subset: str = ALL_ROWS) -> str:
-        """SQL for a row's outcome minus the training mean."""
-        return f"double({quoted(self.outcome)}) - {double(self.mean(subset))}"
-
-    def prepare(self, effects: Iterable[Effect]) -> None:
-        """Fit the effects now, so that later calls find them."""
-        self._level_sums(effects)
-
-    def attach(
-        self, rows: DataFrame, effects: Iterable[Effect], reuse: bool = False
-    ) -> tuple[DataFrame, dict[Effect, str]]:
-        """Fit the effects and join what they need to the rows, with one join per factor.
-
-        Returns the widened rows and each effect as SQL over them, which is null for an untrained level.
-        """
-        effects = list(dict.fromkeys(effects))
-        sums = self._level_sums(effects)
-        present = set(rows.columns)
-        lookups = []
-        for column, level in sums.items():
-            needed = {name for e in effects if e.column == column for name in level.columns(e.fitted_to)}
-            if needed := needed.union(level.attributes) - present:
-                lookups.append((level.table.selectExpr(quoted(column), *sorted(needed)), [column]))
-        before_any_join = self.inputs[0] if rows is self._rows else None
-        attached = lookup_all(rows, lookups, reuse=reuse, like=before_any_join)
-        return attached, {effect: sums[effect.column].effect_sql(effect) for effect in effects}
-
-    def effect_arrays(self, effects: Sequence[Effect], name: str) -> DataFrame:
-        """Fit several effects of one factor: a table of its levels, each with an array of those effects."""
-        [(column, level)] = self._level_sums(effects).items()
-        array = f"array({', '.join(map(level.effect_sql, effects))}) AS {name}"
-        # Spark reckons an array as one element. The sums stay in the table so that its size isn't underrated.
-        return level.table.selectExpr(quoted(column), array, *level.totals.values())
-
-    def attach_first_factor(self, rows: DataFrame, effects: Iterable[Effect]) -> DataFrame:
-        """Join the sums that no penalty changes for good, so that later passes over the rows skip that shuffle."""
-        return self.attach(rows, [effect for effect in effects if not effect.fitted_to.effects], reuse=True)[0]
+        attached, effect_sql = self.sums.attach_to_training_rows(effects, self._kept, reuse)
+        prediction = self._prediction_sql(effects, effect_sql)
+        added = {factor.effect_column: effect_sql[effect] for factor, effect in zip(factors, effects)}
+        added |= self._counts_sql(factors, effects)
+        added |= {"pred": prediction, "residual": f"{quoted(self.outcome)} - ({prediction})"}
+        return _select(attached, self._kept, added)
 
-    def within_cells(self, residual: Residual) -> Residual:
-        """The part of a residual that differs between the rows of a cell."""
-        return Residual(residual.subset, tuple(e for e in residual.effects if e.column not in self.cell_keys))
+    def _prediction_sql(self, effects: Sequence[Effect], effect_sql: Mapping[Effect, str]) -> str:
+        return " + ".join([double(self.sums.mean()), *(effect_sql[effect] for effect in effects)])
 
-    def between_cells(self, residual: Residual) -> tuple[Effect, ...]:
-        """The effects of a residual that all rows of a cell share."""
-        return tuple(effect for effect in residual.effects if effect.column in self.cell_keys)
-
-    def _level_sums(self, effects: Iterable[Effect]) -> dict[str, _Sums]:
-        wanted: dict[str, list[Residual]] = {}
-        for effect in effects:
-            wanted.setdefault(effect.column, []).append(effect.fitted_to)
-        return {column: self._sums((column,), residuals) for column, residuals in wanted.items()}
-
-    def _sums(self, keys: tuple[str, ...], residuals: Iterable[Residual]) -> _Sums:
-        residuals = list(dict.fromkeys(residuals))
-        for stored in self._stored:
-            if stored.keys == keys and all(residual in stored.totals for residual in residuals):
-                return stored
-        self._measure(residual.subset for residual in residuals)
-        if set(keys) < set(self.cell_keys):
-            source, count_sql, total_sql = self._cell_summands(residuals)
-        else:
-            source, count_sql, total_sql = self._row_summands(keys, residuals)
-
-        counts = {subset: f"_n{len(self._stored)}_{i}" for i, subset in enumerate(count_sql)}
-        totals = {residual: f"_s{len(self._stored)}_{i}" for i, residual in enumerate(total_sql)}
-        table = source.groupBy(*map(quoted, keys)).agg(
-            *[F.expr(f"sum({count_sql[subset]}) AS {name}") for subset, name in counts.items()],
-            *[F.expr(f"sum({total_sql[residual]}) AS {name}") for residual, name in totals.items()],
-        )
-        attributes = ()
-        if self._attributes is not None and keys == self.columns[:1]:
-            table = table.join(self._attributes, list(keys), "left")
-            attributes = tuple(column for column in self._attributes.columns if column not in keys)
-        self._stored.append(_Sums(materialize(table), keys, counts, totals, attributes))
-        return self._stored[-1]
-
-    def _attach_to_own_rows(
-        self, effects: Sequence[Effect], columns: Iterable[str], reuse: bool = False
-    ) -> tuple[DataFrame, dict[Effect, str]]:
-        """Like `attach` for the training rows, which first get their attributes if they lack one of the columns."""
-        if {*columns, *(effect.column for effect in effects)} - set(self._rows.columns):
-            self._rows = self.attach_first_factor(self._rows, [Effect(self.columns[0], 0.0, Residual(ALL_ROWS))])
-        self._rows = self.attach_first_factor(self._rows, effects)
-        return self.attach(self._rows, effects, reuse)
-
-    def _row_summands(self, keys: Sequence[str], residuals: Sequence[Residual]) -> _Summands:
-        rows, effect_sql = self._attach_to_own_rows([e for residual in residuals for e in residual.effects], keys)
-        counts, totals = {}, {}
-        for residual in residuals:
-            value = " - ".join([self.centred_sql(residual.subset), *(effect_sql[e] for e in residual.effects)])
-            counts[residual.subset] = f"if({residual.subset}, 1L, NULL)"
-            totals[residual] = f"if({residual.subset}, {value}, NULL)"
-        return _Summands(rows, counts, totals)
-
-    def _cell_summands(self, residuals: Sequence[Residual]) -> _Summands:
-        cells = self._sums(self.cell_keys, map(self.within_cells, residuals))
-        rows, effect_sql = self.attach(cells.table, [e for residual in residuals for e in self.between_cells(residual)])
-        counts, totals = {}, {}
-        for residual in residuals:
-            count, total = cells.columns(self.within_cells(residual))
-            shared = " + ".join(effect_sql[effect] for effect in self.between_cells(residual))
-            counts[residual.subset] = count
-            totals[residual] = f"{total} - {count} * ({shared})" if shared else total
-        return _Summands(rows, counts, totals)
-
-    def _measure(self, subsets: Iterable[str]) -> None:
-        new = [subset for subset in dict.fromkeys(subsets) if subset not in self._sizes]
-        if not new:
-            return
-        outcome = quoted(self.outcome)
-        unusable, *figures = self._rows.agg(
-            F.count_if(~is_finite(F.col(outcome))),
-            *[F.expr(f"struct(count_if({subset}), avg(if({subset}, double({outcome}), NULL)))") for subset in new],
-        ).first()
-        if unusable:
-            raise ValueError(f"the outcome {self.outcome!r} is null, NaN or infinite in {unusable} training rows")
-        for subset, (size, mean) in zip(new, figures):
-            self._sizes[subset], self._means[subset] = size, mean
+    def _counts_sql(self, factors: Sequence[Factor], attached: Sequence[Effect]) -> dict[str, str]:
+        by_column = self.sums.tables_for(attached)
+        return {factor.count_column: by_column[factor.column].counts[ALL_ROWS] for factor in factors}
 
 
 def fit_effects(rows: DataFrame, outcome: str, factors: Sequence[Factor]) -> EffectsModel:
     """Fit one model. The order of the factors matters, since each is fitted once to what the earlier ones leave."""
     return Trainer(rows, outcome, factors).fit(factors)
+
+
+def _select(rows: DataFrame, kept: Sequence[str], added: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*map(quoted, kept), *(f"{sql} AS {quoted(name)}" for name, sql in added.items()))

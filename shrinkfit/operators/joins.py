@@ -1,7 +1,12 @@
 """Joins of many rows to a keyed table that stay balanced when one key holds a large share of the rows.
 
-A table whose size is within the session's `spark.sql.autoBroadcastJoinThreshold` is broadcast. Any other is joined
-through a shuffle in which the rows of each hot key are spread over many tasks. Null keys match each other.
+There are three ways, chosen by size against the session's `spark.sql.autoBroadcastJoinThreshold`:
+
+* A small table is broadcast.
+* For few rows, such as a batch of a stream, a large table is first cut down to their keys, and never shuffled.
+* Otherwise both sides are shuffled, and the rows of each hot key are salted so that they reach many tasks.
+
+Null keys match each other.
 """
 
 from __future__ import annotations
@@ -10,13 +15,16 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
-from shrinkfit.sources.scratch import materialize, stored_bytes
+from shrinkfit.sources.scratch import materialize, source_bytes, stored_bytes
 from shrinkfit.sources.tables import small_table
 
+# Rows that are read from at most this many times the broadcast limit may well have keys that fit within it.
+_FEW_ROWS_IN_LIMITS = 4
+
 # Hot keys are found in a sample. The sample only decides how rows are spread, never which rows are joined.
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 5
@@ -25,15 +33,14 @@ _MAX_HOT_KEYS = 10_000
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within the session's broadcast limit. For a stored table, Spark measures its files."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return stored_bytes(table) <= limit
+    return stored_bytes(table) <= _broadcast_limit(table.sparkSession)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", reuse: bool = False) -> DataFrame:
     """Join `table` to `rows` on equally named keys. `how` is 'left', 'inner', 'semi' or 'anti'.
 
-    Pass `reuse=True` if the result will be read more than once. It is then stored if it took a shuffle;
-    a broadcast join is cheaper to repeat than to store.
+    Pass `reuse=True` if the result will be read more than once. It is then stored if the table is large;
+    a plain broadcast join is cheaper to repeat than to store.
     """
     return lookup_all(rows, [(table, keys)], how, reuse)
 
@@ -49,24 +56,14 @@ def lookup_all(
 
     `like` may name rows with the same keys that are cheaper to read. Hot keys are then looked for there.
     """
-    joined, shuffled = rows, False
+    joined, costly = rows, False
     for table, keys in tables:
-        aliases = [f"_key_{index}" for index in range(len(keys))]
-        matches = [f"{quoted(key)} <=> {alias}" for key, alias in zip(keys, aliases)]
-        renamed = table.withColumnsRenamed(dict(zip(keys, aliases)))
         if fits_broadcast(table):
-            renamed = F.broadcast(renamed)
+            joined = _join(joined, F.broadcast(table), keys, how)
         else:
-            shuffled = True
             source = like if like is not None and set(keys) <= set(like.columns) else rows
-            row_keys = source.select(*map(quoted, keys))
-            hot_keys = _hot_keys(row_keys)
-            if hot_keys is not None:
-                joined = _spread_rows(joined, keys, hot_keys)
-                renamed = _copy_per_salt(renamed, aliases, row_keys, hot_keys)
-                matches.append("_row_salt = _table_salt")
-        joined = joined.join(renamed, F.expr(" AND ".join(matches)), how).drop(*aliases, "_row_salt", "_table_salt")
-    return materialize(joined) if reuse and shuffled else joined
+            joined, costly = _join_large(joined, table, source.select(*map(quoted, keys)), how), True
+    return materialize(joined) if reuse and costly else joined
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -74,6 +71,31 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
+    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+
+
+def _join_large(rows: DataFrame, table: DataFrame, row_keys: DataFrame, how: str) -> DataFrame:
+    keys = row_keys.columns
+    if source_bytes(row_keys) <= _FEW_ROWS_IN_LIMITS * _broadcast_limit(rows.sparkSession):
+        wanted = materialize(row_keys.distinct())
+        if fits_broadcast(wanted):
+            table = materialize(_join(table, F.broadcast(wanted), keys, "semi"))
+        if fits_broadcast(table):
+            return _join(rows, F.broadcast(table), keys, how)
+    hot_keys = _hot_keys(row_keys)
+    if hot_keys is None:
+        return _join(rows, table, keys, how)
+    salted = _join(_spread_rows(rows, keys, hot_keys), _copy_per_salt(table, row_keys, hot_keys), [*keys, "_salt"], how)
+    return salted.drop("_salt")
+
+
 def _hot_keys(keys: DataFrame) -> DataFrame | None:
     """The hash of each key that would fill over half a shuffle partition, and how many salts it needs."""
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -99,11 +121,11 @@ def _spread_rows(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> D
     exact = [quoted(name) for name, kind in rows.dtypes if kind in ("int", "bigint")]
     spread = F.xxhash64(F.spark_partition_id(), *exact)
     salted = _with_salts(rows, F.xxhash64(*map(quoted, keys)), hot_keys)
-    return salted.withColumn("_row_salt", F.pmod(spread, F.col("_salts")).cast("int")).drop("_salts")
+    return salted.withColumn("_salt", F.pmod(spread, F.col("_salts")).cast("int")).drop("_salts")
 
 
-def _copy_per_salt(table: DataFrame, keys: Sequence[str], row_keys: DataFrame, hot_keys: DataFrame) -> DataFrame:
+def _copy_per_salt(table: DataFrame, row_keys: DataFrame, hot_keys: DataFrame) -> DataFrame:
     # Equal numbers of different types hash differently, so the keys are hashed in the types that the rows use.
-    digest = F.xxhash64(*[F.col(key).try_cast(field.dataType) for key, field in zip(keys, row_keys.schema)])
+    digest = F.xxhash64(*[F.col(quoted(key.name)).try_cast(key.dataType) for key in row_keys.schema])
     salted = _with_salts(table, digest, hot_keys)
-    return salted.withColumn("_table_salt", F.explode(F.expr("sequence(0, _salts - 1)"))).drop("_salts")
+    return salted.withColumn("_salt", F.explode(F.expr("sequence(0, _salts - 1)"))).drop("_salts")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,8 +11,9 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import double, quoted
 from shrinkfit.operators.effects import Factor
-from shrinkfit.operators.fitting import ALL_ROWS, Effect, Residual, Trainer, residual_of
+from shrinkfit.operators.fitting import Trainer
 from shrinkfit.operators.joins import lookup_all
+from shrinkfit.operators.residual_sums import ALL_ROWS, Effect, Residual, effects_in, residual_of
 from shrinkfit.session import run_concurrently
 from shrinkfit.sources.scratch import materialize
 
@@ -48,31 +48,41 @@ def run_trials(trainer: Trainer, rows: DataFrame, trials: Sequence[Trial]) -> li
     """
     if not trials:
         return []
-    per_factor = list(zip(*(residual_of(trial.factors, trial.train).effects for trial in trials), strict=True))
-    tables = [
-        (trainer.effect_arrays(effects, f"_effects{i}"), [effects[0].column]) for i, effects in enumerate(per_factor)
-    ]
-    effects = [f"_effects{i}[_trial]" for i in range(len(tables))]
-    tested = ", ".join(f"if({trial.test}, {number}, NULL)" for number, trial in enumerate(trials))
-    means = ", ".join(double(trainer.mean(trial.train)) for trial in trials)
-    error = " - ".join([quoted(trainer.outcome), f"array({means})[_trial]", *(f"coalesce({e}, 0D)" for e in effects)])
-    groups = (
-        lookup_all(rows, tables)
-        .selectExpr("*", f"stack({len(trials)}, {tested}) AS _trial")
-        .where("_trial IS NOT NULL")
-        .groupBy("_trial", F.expr(f"isnull({' + '.join(effects)})"))
-        .agg(F.expr("count(*)"), F.expr(f"sum(pow({error}, 2))"))
-    )
-    totals = {(number, is_cold): (n, squares) for number, is_cold, n, squares in groups.collect()}
+    groups = _trial_errors(trainer, rows, trials).groupBy("trial", "is_cold")
+    summary = groups.agg(F.count("*"), F.expr("sum(error * error)")).collect()
+    totals = {(number, is_cold): (n, squares) for number, is_cold, n, squares in summary}
     results = []
     for number, trial in enumerate(trials):
         (n_covered, covered), (n_cold, cold) = (totals.get((number, is_cold), (0, 0.0)) for is_cold in (False, True))
-        n_train, n_test = trainer.size(trial.train), n_covered + n_cold
+        n_train, n_test = trainer.sums.size(trial.train), n_covered + n_cold
         overall = _root_mean(covered + cold, n_test) if n_train else None
         results.append(TrialErrors(n_train, n_test, n_cold, _root_mean(covered, n_covered), overall))
     return results
 
 
+def _trial_errors(trainer: Trainer, rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """The `trial`, `error` and `is_cold` of each row in each trial that tests it.
+
+    A level brings its effects for all trials as one array, which keeps the generated code small.
+    """
+    lookups, effects = [], []
+    for factor, per_trial in enumerate(zip(*(residual_of(t.factors, t.train).effects for t in trials), strict=True)):
+        [(column, sums)] = trainer.sums.tables_for(per_trial).items()
+        array = f"array({', '.join(map(sums.effect_sql, per_trial))}) AS _effects{factor}"
+        # Spark reckons an array as one element. The sums stay in the table so that its size isn't underrated.
+        lookups.append((sums.table.selectExpr(quoted(column), array, *sums.totals.values()), [column]))
+        effects.append(f"_effects{factor}[_trial]")
+    tested = ", ".join(f"if({trial.test}, {number}, NULL)" for number, trial in enumerate(trials))
+    means = ", ".join(double(trainer.sums.mean(trial.train)) for trial in trials)
+    error = " - ".join([quoted(trainer.outcome), f"array({means})[_trial]", *(f"coalesce({e}, 0D)" for e in effects)])
+    return (
+        lookup_all(rows, lookups)
+        .selectExpr("*", f"stack({len(trials)}, {tested}) AS _trial")
+        .where("_trial IS NOT NULL")
+        .selectExpr("_trial AS trial", f"{error} AS error", f"isnull({' + '.join(effects)}) AS is_cold")
+    )
+
+
 class HoldoutScorer:
     """Scores candidate models on the rows of one test set that the trainer's rows cover.
 
@@ -88,15 +98,14 @@ class HoldoutScorer:
 
     def rmse(self, candidates: Sequence[Sequence[Factor]]) -> list[float | None]:
         """Each candidate's root mean squared error, or None if no test row is covered. All have the same factors."""
-        trainer = self.trainer
+        sums = self.trainer.sums
         residuals = [residual_of(factors) for factors in candidates]
-        within = [trainer.within_cells(residual) for residual in residuals]
-        between = [trainer.between_cells(residual) for residual in residuals]
-        cells, slots = self._test_cells(within, meanwhile_fit=list(chain(*between)))
-        cells, effect_sql = trainer.attach(cells, chain(*between))
+        within, between = list(map(sums.within_cells, residuals)), list(map(sums.between_cells, residuals))
+        cells, slots = self._test_cells(within, meanwhile_fit=effects_in(between))
+        cells, effect_sql = sums.attach(cells, effects_in(between))
         squares = []
-        for slot, effects in zip(map(slots.get, within), between):
-            mean_error = " - ".join([f"_mean{slot}", *map(effect_sql.get, effects)])
+        for slot, shared in zip(map(slots.get, within), between):
+            mean_error = " - ".join([f"_mean{slot}", *map(effect_sql.get, shared.effects)])
             squares.append(f"_spread{slot} + _n * pow({mean_error}, 2)")
         n_covered = f"sum(if(isnull({squares[0]}), 0, _n))"
         n, *totals = cells.selectExpr(n_covered, *(f"sum({square})" for square in squares)).first()
@@ -109,21 +118,23 @@ class HoldoutScorer:
         for cells, slots in self._cells:
             if all(residual in slots for residual in residuals):
                 return cells, slots
-        trainer = self.trainer
+        sums = self.trainer.sums
         slots = {residual: slot for slot, residual in enumerate(dict.fromkeys(residuals))}
-        effects = [effect for residual in slots for effect in residual.effects]
-        self._test = trainer.attach_first_factor(self._test, effects)
-        rows, effect_sql = trainer.attach(self._test, effects)
+        effects = effects_in(slots)
+        self._test = sums.attach_first_factor(self._test, effects)
+        rows, effect_sql = sums.attach(self._test, effects)
 
-        keys = [quoted(key) for key in trainer.cell_keys]
+        keys = [quoted(key) for key in sums.cell_keys]
         values, aggregates = [], ["count(_r0) AS _n"]
         for residual, slot in slots.items():
-            values.append(" - ".join([trainer.centred_sql(), *map(effect_sql.get, residual.effects)]) + f" AS _r{slot}")
+            values.append(" - ".join([sums.centred_sql(), *map(effect_sql.get, residual.effects)]) + f" AS _r{slot}")
             mean = f"sum(_r{slot}) / count(_r0)"
             aggregates.append(f"{mean} AS _mean{slot}")
             aggregates.append(f"sum(_r{slot} * _r{slot}) - sum(_r{slot}) * ({mean}) AS _spread{slot}")
         summary = rows.selectExpr(*keys, *values).groupBy(*keys).agg(*map(F.expr, aggregates))
-        cells, _ = run_concurrently(trainer.spark, lambda: materialize(summary), lambda: trainer.prepare(meanwhile_fit))
+        cells, _ = run_concurrently(
+            self.trainer.spark, lambda: materialize(summary), lambda: sums.tables_for(meanwhile_fit)
+        )
         self._cells.append((cells, slots))
         return cells, slots
 

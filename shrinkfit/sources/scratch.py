@@ -60,6 +60,12 @@ def stored_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The total size of all tables that the rows are computed from."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def spread(table: DataFrame, reuse: bool = False) -> DataFrame:
     """Deal a Parquet table out to all cores if Spark would leave it to a few, ahead of costly work per row.
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from shrinkfit.operators import fitting
+from shrinkfit.operators import residual_sums
 from shrinkfit.operators.effects import EffectsModel, Factor
 from shrinkfit.operators.fitting import Trainer, fit_effects
 from shrinkfit.plans.modelling_table import modelling_rows
@@ -128,7 +128,9 @@ def test_fitted_rows_agree_with_the_model(spark, trainer):
 
 def test_changing_the_last_penalty_reads_no_rows(trainer, monkeypatch):
     trainer.fit(SHRUNK)
-    monkeypatch.setattr(fitting, "materialize", lambda rows: pytest.fail("the stored sums should have been reused"))
+    monkeypatch.setattr(
+        residual_sums, "materialize", lambda rows: pytest.fail("the stored sums should have been reused")
+    )
     trainer.fit([*SHRUNK[:-1], SHRUNK[-1].with_penalty(99)])
 
 

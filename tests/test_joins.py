@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from shrinkfit.operators.joins import fits_broadcast, lookup
 from shrinkfit.sources.scratch import materialize
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, tuples
 
 
 def skewed(session, hot):
@@ -45,3 +45,15 @@ def test_only_a_table_within_the_session_limit_is_broadcast(spark):
     )
     assert fits_broadcast(small)
     assert not fits_broadcast(large)
+
+
+@pytest.mark.parametrize("how", ["left", "anti"])
+def test_a_few_rows_do_not_shuffle_a_large_table(spark, capsys, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    table = materialize(session.range(50_000, numPartitions=2).selectExpr("nullif(id, 7) AS key", "-id AS value"))
+    rows = materialize(session.createDataFrame([(3,), (3,), (7,), (None,)], "key bigint"))
+    joined = lookup(rows, table, ["key"], how)
+    joined.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert tuples(joined) == ([(None, -7), (3, -3), (3, -3), (7, None)] if how == "left" else [(7,)])
