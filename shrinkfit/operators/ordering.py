@@ -39,10 +39,11 @@ def with_position(
 ) -> DataFrame:
     """Number rows from 0 in the given order. Tied rows get different positions and may span many tasks.
 
-    Numbering restarts for each value of the `groups` columns. Groups may be of any size, but must be few and not null.
+    Numbering restarts for each value of the `groups` columns, whose rows the order must keep together. Groups may be of
+    any size, but must be few and not null.
     """
     distinct_rows = materialize(rows.withColumn("_copy", F.monotonically_increasing_id()))
-    runs = _sorted_runs(distinct_rows, [*groups, *order, "_copy"])
+    runs = _sorted_runs(distinct_rows, [*order, "_copy"])
     pieces = runs.groupBy(*groups, "_run").agg(F.min("_index").alias("_offset"), F.count("*").alias("_size"))
     offsets, numbered = [], Counter()
     for *group, run, first_index, size in sorted(pieces.collect()):
@@ -82,17 +83,22 @@ def with_running_totals(
 def order_statistics(
     rows: DataFrame, column: str, choose_ranks: Callable[[int], Iterable[int]], small_histogram: int = SMALL_HISTOGRAM
 ) -> tuple[int, dict[int, object]]:
-    """The row count n, and the exact values of a column at the 0-based sorted positions `choose_ranks(n)`."""
+    """The row count n, and the exact values of a column at the 0-based sorted positions `choose_ranks(n)`.
+
+    For a column that is known to have many different values, `small_histogram=0` saves a pass.
+    """
     histogram = rows.groupBy(F.col(quoted(column)).alias("value")).count()
-    lowest = histogram.orderBy("value").take(small_histogram + 1)
-    if not lowest:
-        return 0, {}
-    if len(lowest) <= small_histogram:
-        ends = list(accumulate(count for _, count in lowest))
-        return ends[-1], {rank: lowest[bisect_right(ends, rank)].value for rank in choose_ranks(ends[-1])}
+    if small_histogram:
+        lowest = histogram.orderBy("value").take(small_histogram + 1)
+        if 0 < len(lowest) <= small_histogram:
+            ends = list(accumulate(count for _, count in lowest))
+            return ends[-1], {rank: lowest[bisect_right(ends, rank)].value for rank in choose_ranks(ends[-1])}
 
     runs = _sorted_runs(materialize(histogram), ["value"])
-    run_ids, sizes = zip(*sorted(runs.groupBy("_run").sum("count").collect()))
+    totals = sorted(runs.groupBy("_run").sum("count").collect())
+    if not totals:
+        return 0, {}
+    run_ids, sizes = zip(*totals)
     starts = [0, *accumulate(sizes)]
     places = {rank: bisect_right(starts, rank) - 1 for rank in choose_ranks(starts[-1])}
     wanted = [(run_ids[place], rank, starts[place]) for rank, place in places.items()]

@@ -110,8 +110,10 @@ def assign_folds(rows: DataFrame, outcome: str, tickets: Column, folds: int) ->
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")
     stratum = stratum_of(outcome, quartile_breaks(rows, outcome))
-    ticketed = rows.withColumns({"_stratum": stratum, "_ticket": F.unhex(tickets)})
-    ranked = with_position(ticketed, ["_ticket", quoted(outcome)], "_rank", groups=["_stratum"])
+    # Spark sorts fast only if the first eight bytes of the first key tell rows apart, so stratum and ticket share one.
+    sort_key = F.unhex(F.concat(F.lit("0"), stratum.cast("string"), tickets))
+    ticketed = rows.withColumns({"_stratum": stratum, "_sort_key": sort_key})
+    ranked = with_position(ticketed, ["_sort_key", quoted(outcome)], "_rank", groups=["_stratum"])
     return ranked.select(*map(quoted, rows.columns), (F.col("_rank") % folds).cast("int").alias("fold"))
 
 
@@ -136,7 +138,7 @@ def _sort_keys_at(rows: DataFrame, places: set[_Place], order: Sequence[Column],
     in_bucket = {place: f"stratum = {place.stratum} AND _prefix = '{place.prefix}'" for place in places}
     candidates = rows.where(" OR ".join(in_bucket.values())).select(*_BUCKET, F.struct(*order).alias("sort_key"))
     if is_large:
-        ranked = with_position(candidates, ["sort_key"], "_rank", groups=_BUCKET)
+        ranked = with_position(candidates, [*_BUCKET, "sort_key"], "_rank", groups=_BUCKET)
     else:
         bucket_in_order = Window.partitionBy(*_BUCKET).orderBy("sort_key")
         ranked = candidates.withColumn("_rank", F.row_number().over(bucket_in_order) - 1)

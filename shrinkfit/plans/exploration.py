@@ -12,8 +12,9 @@ from shrinkfit.operators.clustering import bisecting_hierarchy
 from shrinkfit.operators.joins import lookup, lookup_all
 from shrinkfit.operators.levels import OVERALL, by_level, profile
 from shrinkfit.operators.linear import principal_variances
+from shrinkfit.plans.modelling_table import with_levels, with_weekday
 from shrinkfit.session import map_concurrently
-from shrinkfit.settings import FACTOR_COLUMNS, FACTORS, OUTCOME
+from shrinkfit.settings import FACTOR_COLUMNS, OUTCOME
 from shrinkfit.sources.scratch import materialize
 from shrinkfit.sources.tables import small_table
 
@@ -47,16 +48,21 @@ def level_statistics(rows: DataFrame) -> DataFrame:
     )
 
 
-def approximate_level_counts(rows: DataFrame) -> DataFrame:
-    """About how many different users and movies stand behind each level of the coarse factors."""
-    return by_level(
-        rows,
-        {factor.name: factor.column for factor in FACTORS if factor.coarse},
-        F.count("*").alias("n"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS)).alias("approx_users"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("movie_id", _SKETCH_BITS)).alias("approx_movies"),
-        overall=True,
-    )
+def approximate_level_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """About how many different users and movies stand behind each release year, weekday and genre combination.
+
+    Sketches merge without loss, so each rating is sketched only by year and genres together, and by weekday.
+    """
+    sketches = [F.hll_sketch_agg(f"{kind}_id", _SKETCH_BITS).alias(kind) for kind in ("user", "movie")]
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(kind)).alias(f"approx_{kind}s") for kind in ("user", "movie")]
+
+    def counts(rows: DataFrame, names: list[str], overall: bool) -> DataFrame:
+        factors = {name: FACTOR_COLUMNS[name] for name in names}
+        cells = rows.groupBy(*factors.values()).agg(F.count("*").alias("n"), *sketches)
+        return by_level(cells, factors, F.sum("n").alias("n"), *estimates, overall=overall)
+
+    by_movie_levels = counts(with_levels(ratings, movies), ["year", "genres"], overall=False)
+    return by_movie_levels.union(counts(with_weekday(ratings), ["weekday"], overall=True))
 
 
 def variance_by_factor(rows: DataFrame) -> DataFrame:
