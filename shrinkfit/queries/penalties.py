@@ -63,7 +63,7 @@ TUNE_PENALTIES_SQL = f"""{_TUNING}
 
 
 def tuning_curves(spark: SparkSession, folder: str) -> DataFrame:
-    """The error of all 111 candidates of that pass."""
+    """The error of all 111 candidates of the greedy tuning pass."""
     return _greedy_tuning(spark, folder).publish_curves()
 
 

@@ -89,7 +89,7 @@ FILTER_COVERED_SQL = f"""
 
 
 def find_uncovered(spark: SparkSession, folder: str) -> DataFrame:
-    """The other test ratings, and which of their levels are untrained."""
+    """The test ratings that can't be scored, and which of their levels are untrained."""
     train, probes = inputs.probe_split(spark, folder)
     return splits.uncovered(probes, train).select("probe_id", *(f"cold_{name}" for name in FACTOR_COLUMNS))
 

@@ -46,7 +46,7 @@ NAME_COLUMNS_SQL = f"""
 
 
 def cast_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Those fields as numbers, with null for each one that isn't, which shows what spoils a bad line."""
+    """The four fields of each rating line as numbers, where a null shows which field spoils a bad line."""
     parsers = {name: text.parse_decimal if name == OUTCOME else text.parse_integer for name in RATING_COLUMNS}
     return name_columns(spark, folder).withColumns({name: parse(F.col(name)) for name, parse in parsers.items()})
 
@@ -130,7 +130,7 @@ SELECT_SAMPLED_SQL = f"SELECT {sql.RATING} FROM ({STRATIFIED_SPLIT_SQL}) WHERE i
 
 
 def select_complement(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid ratings that it leaves."""
+    """The nine tenths of the valid ratings that the outer draw leaves."""
     return splits.stratified_split(inputs.valid_ratings(spark, folder)).where("NOT is_test").select(*RATING_COLUMNS)
 
 

@@ -13,13 +13,16 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Settings that make the jobs faster. No result depends on them.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these settings. The first group can only be given when Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.files.openCostInBytes": "1m",
@@ -28,16 +31,20 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _MAX_CONCURRENT_JOBS = 6
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings, overridden by `settings`."""
-    builder = SparkSession.builder.appName("shrinkfit").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session. A recommended setting applies unless `settings` or the cluster's configuration gives one."""
+    builder = SparkSession.builder.appName("shrinkfit").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.conf.getAll
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in configured:
+            spark.conf.set(name, value)
+    return spark
 
 
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -157,5 +157,6 @@ def _checksum(rows: DataFrame) -> tuple:
 
 
 def _write(rows: DataFrame, folder: Location) -> None:
-    rows.write.parquet(str(folder))
+    # A few figures that were computed in Python stay in one file and in their order.
+    (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(str(folder))
     (folder / _SCHEMA_FILE).write_json(rows.schema.jsonValue())

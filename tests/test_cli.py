@@ -1,6 +1,7 @@
 from shrinkfit.cli import available_queries, main
 from shrinkfit.plans.training import load_model
 from shrinkfit.queries.models import PREDICT_RATINGS_SQL
+from shrinkfit.session import RECOMMENDED_SETTINGS, build_session
 from shrinkfit.sources.outputs import OutputFolder
 from tests.comparison import assert_same_rows, run_sql
 
@@ -25,3 +26,13 @@ def test_a_query_is_printed_and_published(spark, tables, tmp_path, capsys):
     main(["query", "audit_ratings", "--tables", tables, "--output", str(tmp_path)])
     assert "repeated_row" in capsys.readouterr().out
     assert OutputFolder(spark, tmp_path).read("audit_ratings").count() == 8
+
+
+def test_recommended_settings_give_way_to_configured_ones(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    assert spark.conf.get(name) == RECOMMENDED_SETTINGS[name]
+    spark.conf.set(name, "5m")
+    try:
+        assert build_session().conf.get(name) == "5m"
+    finally:
+        spark.conf.set(name, RECOMMENDED_SETTINGS[name])

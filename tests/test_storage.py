@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -7,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shrinkfit.session import map_concurrently
 from shrinkfit.sources.outputs import OutputFolder, resumable_folder
-from shrinkfit.sources.scratch import ScratchSlot, materialize, scratch_scope, spread
-from shrinkfit.sources.tables import read_table
+from shrinkfit.sources.scratch import ScratchSlot, materialize, scratch_scope, shared_folder, spread
+from shrinkfit.sources.tables import read_table, small_table
 from tests.comparison import assert_same_rows, tuples
 
 
@@ -24,6 +25,11 @@ def test_publishing_replaces_a_table_but_keeps_its_old_version_readable(spark, t
     assert tuples(old) == [(0,), (1,)]
 
 
+def test_a_small_report_keeps_its_order(spark, tmp_path):
+    rows = [(number,) for number in (5, 3, 9, 1, 7, 2, 8, 4, 6)]
+    assert OutputFolder(spark, tmp_path).publish("report", small_table(spark, rows, "x int")).collect() == rows
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     output = OutputFolder(spark, tmp_path)
     output.publish("numbers", spark.range(1))
@@ -66,6 +72,13 @@ def test_scratch_tables_lie_in_the_configured_checkpoint_folder(spark):
     assert all(path.is_relative_to(shared) for path in files(materialize(spark.range(3))))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     outside = materialize(spark.range(3))
     with scratch_scope(spark):
