@@ -9,29 +9,34 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from itertools import groupby
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shrinkfit.functions.sql_text import double, quoted
+from shrinkfit.functions.sql_text import quoted
 from shrinkfit.operators.ordering import order_statistics, with_position
 from shrinkfit.sources.scratch import materialize
 
 QUARTILES = tuple(Fraction(quarter, 4) for quarter in range(5))
 
-# A bucket is the rows of one stratum whose tickets start with the same two digits.
-_BUCKET = ("stratum", "_prefix")
-
 # A bucket of at most this many rows is ranked by a single task.
 MAX_ROWS_PER_TASK = 50_000
 
+# A row's lot is one number that sorts as its stratum and ticket do: the stratum, then the ticket's first 60 bits.
+# A bucket is the lots that share the stratum and the ticket's first 8 bits.
+_TICKET_BITS = 60
+_BUCKET_BITS = 8
+_BUCKET = f"shiftright(_lot, {_TICKET_BITS - _BUCKET_BITS})"
+
 
 class _Place(NamedTuple):
     """A row's bucket and its 0-based rank in there."""
 
-    stratum: int
-    prefix: str
+    bucket: int
     rank: int
 
 
@@ -91,71 +96,74 @@ def draw(
     """
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError(f"shares must lie from 0 to 1, got {dict(shares)}")
-    stratum = stratum_of(outcome, quartile_breaks(rows, outcome))
-    helpers = {"_prefix": F.substring(tickets, 1, 2), "_copy_no": F.monotonically_increasing_id()}
-    stored = materialize(rows.withColumns({"stratum": stratum, **helpers}))
-    sizes = {(stratum, prefix): n for stratum, prefix, n in sorted(stored.groupBy(*_BUCKET).count().collect())}
+    stored = materialize(_with_lots(rows, outcome, tickets).withColumn("_copy_no", F.monotonically_increasing_id()))
+    sizes = dict(sorted(stored.groupBy(F.expr(_BUCKET)).count().collect()))
     last_places = {name: _last_drawn(sizes, share) for name, share in shares.items()}
 
     places = {place for per_stratum in last_places.values() for place in per_stratum}
-    is_large = any(sizes[place.stratum, place.prefix] > max_rows_per_task for place in places)
-    order = [tickets, F.col(quoted(outcome)).cast("double"), F.col("_copy_no")]
-    sort_keys = _sort_keys_at(stored, places, order, is_large)
-    flags = {name: _up_to({p: sort_keys[p] for p in per_stratum}, order) for name, per_stratum in last_places.items()}
-    return stored.withColumns(flags).drop(*helpers)
+    tie_break = F.struct(tickets, F.col(quoted(outcome)).cast("double"), "_copy_no")
+    is_large = any(sizes[place.bucket] > max_rows_per_task for place in places)
+    up_to = _conditions_up_to(stored, places, tie_break, is_large)
+    flags = {name: reduce(or_, map(up_to.get, lasts), F.lit(False)) for name, lasts in last_places.items()}
+    return stored.withColumns(flags).drop("_lot", "_copy_no")
 
 
 def assign_folds(rows: DataFrame, outcome: str, tickets: Column, folds: int) -> DataFrame:
     """Add a `fold` from 0 to folds - 1, dealt in turn to each stratum's rows in ticket order."""
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, got {folds}")
-    stratum = stratum_of(outcome, quartile_breaks(rows, outcome))
-    # Spark sorts fast only if the first eight bytes of the first key tell rows apart, so stratum and ticket share one.
-    sort_key = F.unhex(F.concat(F.lit("0"), stratum.cast("string"), tickets))
-    ticketed = rows.withColumns({"_stratum": stratum, "_sort_key": sort_key})
-    ranked = with_position(ticketed, ["_sort_key", quoted(outcome)], "_rank", groups=["_stratum"])
+    ticketed = _with_lots(rows.withColumn("_ticket", tickets), outcome, F.col("_ticket"))
+    compact = ticketed.withColumn("_ticket", F.unhex("_ticket"))
+    ranked = with_position(compact, ["_lot", "_ticket", quoted(outcome)], "_rank", groups=["stratum"])
     return ranked.select(*map(quoted, rows.columns), (F.col("_rank") % folds).cast("int").alias("fold"))
 
 
-def _last_drawn(sizes: Mapping[tuple[int, str], int], share: float) -> list[_Place]:
+def _with_lots(rows: DataFrame, outcome: str, tickets: Column) -> DataFrame:
+    stratified = rows.withColumn("stratum", stratum_of(outcome, quartile_breaks(rows, outcome)))
+    leading_bits = F.conv(F.substring(tickets, 1, _TICKET_BITS // 4), 16, 10).cast("bigint")
+    return stratified.withColumn("_lot", F.shiftleft(F.col("stratum").cast("bigint"), _TICKET_BITS) + leading_bits)
+
+
+def _last_drawn(sizes: Mapping[int, int], share: float) -> list[_Place]:
     """Where each stratum's quota runs out, given the sizes of all buckets in ascending order."""
     places = []
-    for stratum in sorted({stratum for stratum, _ in sizes}):
-        buckets = {prefix: n for (owner, prefix), n in sizes.items() if owner == stratum}
+    for _, members in groupby(sizes, lambda bucket: bucket >> _BUCKET_BITS):
+        buckets = list(members)
         # In floating point 30 * 0.1 exceeds 3 and would be rounded up to 4.
-        quota = math.ceil(sum(buckets.values()) * Fraction(str(share)))
-        for prefix, n in buckets.items():
-            if 0 < quota <= n:
-                places.append(_Place(stratum, prefix, quota - 1))
-            quota -= n
+        quota = math.ceil(sum(map(sizes.get, buckets)) * Fraction(str(share)))
+        for bucket in buckets:
+            if 0 < quota <= sizes[bucket]:
+                places.append(_Place(bucket, quota - 1))
+            quota -= sizes[bucket]
     return places
 
 
-def _sort_keys_at(rows: DataFrame, places: set[_Place], order: Sequence[Column], is_large: bool) -> dict[_Place, tuple]:
-    """The values of `order` in the rows at the given places."""
+def _conditions_up_to(rows: DataFrame, places: set[_Place], tie_break: Column, is_large: bool) -> dict[_Place, Column]:
+    """For each place, the condition that a row lies in its stratum and comes no later than the row at that place."""
+    following = {place: _Place(place.bucket, place.rank + 1) for place in places}
+    found = _rows_at(rows, places.union(following.values()), tie_break, is_large)
+    conditions = {}
+    for place in places:
+        last, successor = found[place], found.get(following[place])
+        first_lot = last["_lot"] >> _TICKET_BITS << _TICKET_BITS
+        conditions[place] = F.col("_lot").between(first_lot, last["_lot"])
+        if successor is not None and successor["_lot"] == last["_lot"]:
+            last_ticket, outcome, copy_no = map(F.lit, last["tie_break"])
+            is_early = tie_break <= F.struct(last_ticket, outcome, copy_no.cast("bigint"))
+            conditions[place] &= F.when(F.col("_lot") == last["_lot"], is_early).otherwise(True)
+    return conditions
+
+
+def _rows_at(rows: DataFrame, places: set[_Place], tie_break: Column, is_large: bool) -> dict[_Place, Row]:
+    """The `_lot` and `tie_break` of the rows at those of the places that exist."""
     if not places:
         return {}
-    in_bucket = {place: f"stratum = {place.stratum} AND _prefix = '{place.prefix}'" for place in places}
-    candidates = rows.where(" OR ".join(in_bucket.values())).select(*_BUCKET, F.struct(*order).alias("sort_key"))
+    bucketed = rows.select(F.expr(_BUCKET).alias("bucket"), "_lot", tie_break.alias("tie_break"))
+    candidates = bucketed.where(F.col("bucket").isin(sorted({place.bucket for place in places})))
+    order = ["_lot", "tie_break"]
     if is_large:
-        ranked = with_position(candidates, [*_BUCKET, "sort_key"], "_rank", groups=_BUCKET)
+        ranked = with_position(candidates, order, "rank", groups=["bucket"])
     else:
-        bucket_in_order = Window.partitionBy(*_BUCKET).orderBy("sort_key")
-        ranked = candidates.withColumn("_rank", F.row_number().over(bucket_in_order) - 1)
-    wanted = ranked.where(" OR ".join(f"{bucket} AND _rank = {place.rank}" for place, bucket in in_bucket.items()))
-    found = wanted.select(*_BUCKET, "_rank", "sort_key").collect()
-    return {_Place(*place): tuple(sort_key) for *place, sort_key in found}
-
-
-def _up_to(last_rows: Mapping[_Place, tuple], order: Sequence[Column]) -> Column:
-    """Whether a row comes no later than its stratum's last drawn row. Only its bucket needs tickets."""
-    if not last_rows:
-        return F.lit(False)
-    prefixes = " ".join(f"WHEN {place.stratum} THEN '{place.prefix}'" for place in last_rows)
-    sort_keys = " ".join(
-        f"WHEN {place.stratum} THEN struct('{last_ticket}', {double(value)}, {copy_no}L)"
-        for place, (last_ticket, value, copy_no) in last_rows.items()
-    )
-    prefix, last_prefix = F.col("_prefix"), F.expr(f"CASE stratum {prefixes} END")
-    within_bucket = F.struct(*order) <= F.expr(f"CASE stratum {sort_keys} END")
-    return F.when(prefix == last_prefix, within_bucket).otherwise(prefix < last_prefix)
+        ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*order)) - 1)
+    wanted = ranked.where(" OR ".join(f"bucket = {bucket} AND rank = {rank}" for bucket, rank in places))
+    return {_Place(row["bucket"], row["rank"]): row for row in wanted.collect()}

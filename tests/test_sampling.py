@@ -67,6 +67,13 @@ def test_a_quota_can_run_out_among_identical_copies(spark, partitions, max_rows_
     assert Counter(tuples(drawn)) == expected_draw(rows, 0.5)
 
 
+def test_tickets_that_differ_only_in_their_last_digits_are_still_told_apart(spark):
+    rows = spark.range(100).selectExpr("id", "1.0D AS y")
+    nearly_equal = F.lpad(F.lower(F.hex(99 - F.col("id"))), 32, "0")
+    assert tuples(draw(rows, "y", nearly_equal, {"drawn": 0.03}).where("drawn").select("id")) == [(97,), (98,), (99,)]
+    assert all(row.fold == (99 - row.id) % 7 for row in assign_folds(rows, "y", nearly_equal, 7).collect())
+
+
 def test_a_quota_is_not_inflated_by_floating_point(spark):
     rows = small_table(spark, [(i, 1.0) for i in range(30)], SCHEMA)
     assert draw(rows, "y", tickets(), {"drawn": 0.1}).where("drawn").count() == 3
