@@ -38,7 +38,8 @@ PROFILE_TABLE_SQL = "WITH joined AS (FROM ratings LEFT JOIN movies USING (movie_
                replace(lower(typeof(min({name}))), 'varchar', 'string') AS data_type, count(*) AS n_rows,
                count(*) - count({name}) AS n_null, count(DISTINCT {name}) AS n_distinct,
                concat_ws(' | ', min(shown), nullif(max(shown), min(shown))) AS examples
-        FROM (SELECT *, regexp_replace({name}::VARCHAR, '^nan$', 'NaN') AS shown FROM joined)"""
+        FROM (SELECT *, regexp_replace(regexp_replace({name}::VARCHAR, '^nan$', 'NaN'), '^inf$', 'Infinity') AS shown
+              FROM joined)"""
     for ordinal, name in enumerate(["user_id", "movie_id", "rating", "rated_at", "title", "genres"], start=1)
 )
 
