@@ -1,4 +1,4 @@
-"""Factorization and the random forest, judged by their accuracy on held-out ratings."""
+"""Factorization and the random forest, measured by their accuracy on held-out ratings."""
 
 import numpy as np
 import pytest

@@ -106,6 +106,18 @@ def test_movie_effects_end_up_as_a_batch_fit(spark, awkward_tables, tmp_path):
     )
 
 
+def test_a_backlog_is_worked_off_in_many_small_batches(spark, awkward_tables, tmp_path):
+    feed = read_table(spark, awkward_tables, "rating_feed")
+    feed.repartition(18).write.parquet(str(tmp_path / "rating_feed.parquet"))
+    backlog, output = stream_table(spark, str(tmp_path), "rating_feed", files_per_batch=1), str(tmp_path / "out")
+
+    learning.start_movie_effects(backlog, output).awaitTermination()
+
+    assert OutputFolder(spark, output).batches("movie_totals") == list(range(18))
+    expected = run_sql(awkward_tables, streams.STREAM_MOVIE_EFFECTS_SQL)
+    assert_same_rows(learning.read_movie_effects(spark, output), expected)
+
+
 def test_redeliveries_are_dropped_across_batches(spark, awkward_tables, tmp_path):
     def start(feed, output):
         return intake.start_dropping_redeliveries(feed, read_table(spark, awkward_tables, "movies"), output)
