@@ -31,10 +31,12 @@ def test_each_round_equals_refitting_row_by_row(request, session, data, rounds):
     assert tuples(backfit_rounds(inputs.probe_split(session, folder), rounds)) == expected
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables"])
-def test_no_effect_of_the_joint_fit_would_move_if_refitted(spark, request, data):
-    folder = request.getfixturevalue(data)
-    result, ratings = joint_ridge_effects(spark, folder).toArrow(), Ratings(folder)
+@pytest.mark.parametrize(
+    ("session", "data"), [("spark", "tables"), ("spark", "awkward_tables"), ("no_broadcast", "awkward_tables")]
+)
+def test_no_effect_of_the_joint_fit_would_move_if_refitted(request, session, data):
+    session, folder = request.getfixturevalue(session), request.getfixturevalue(data)
+    result, ratings = joint_ridge_effects(session, folder).toArrow(), Ratings(folder)
     assert_same_rows(result.drop_columns("effect"), run_sql(folder, FIT_EFFECTS_MODEL_SQL).drop_columns("effect"))
     fitted = {(row["factor"], row["level"]): row["effect"] for row in result.to_pylist()}
     effects = {name: np.array([fitted[name, level] for level in ratings.rows[name]]) for name in NAMES}
