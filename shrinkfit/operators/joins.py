@@ -2,24 +2,25 @@
 
 There are three ways, chosen by size against the session's `spark.sql.autoBroadcastJoinThreshold`:
 
-* A small table is broadcast.
+* A table that is small once decoded is broadcast.
 * For few rows, such as a batch of a stream, a large table is first cut down to their keys, and never shuffled.
 * Otherwise both sides are shuffled, and the rows of each hot key are salted so that they reach many tasks.
 
-Null keys match each other.
+Null keys match each other. A key that is never null in the table is compared with plain equality, which is faster.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
-from shrinkfit.sources.scratch import materialize, source_bytes, stored_bytes
+from shrinkfit.sources.scratch import materialize
+from shrinkfit.sources.sizes import columns_with_nulls, measure, source_bytes, stored_bytes
 from shrinkfit.sources.tables import small_table
 
 # Rows that are read from at most this many times the broadcast limit may well have keys that fit within it.
@@ -32,8 +33,9 @@ _MAX_HOT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's broadcast limit. For a stored table, Spark measures its files."""
-    return stored_bytes(table) <= _broadcast_limit(table.sparkSession)
+    """Whether a table's decoded rows are within the session's broadcast limit. Only one with small files is read."""
+    limit = _broadcast_limit(table.sparkSession)
+    return stored_bytes(table) <= limit and measure(table).decoded_bytes <= limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", reuse: bool = False) -> DataFrame:
@@ -59,7 +61,7 @@ def lookup_all(
     joined, costly = rows, False
     for table, keys in tables:
         if fits_broadcast(table):
-            joined = _join(joined, F.broadcast(table), keys, how)
+            joined = _join_small(joined, table, keys, how)
         else:
             source = like if like is not None and set(keys) <= set(like.columns) else rows
             joined, costly = _join_large(joined, table, source.select(*map(quoted, keys)), how), True
@@ -75,25 +77,33 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, with_nulls: Container[str]) -> DataFrame:
     aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
-    condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
+    condition = " AND ".join(f"{quoted(key)} {'<=>' if key in with_nulls else '='} {aliases[key]}" for key in keys)
     return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def _join_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return _join(rows, F.broadcast(table), keys, how, measure(table).columns_with_nulls)
+
+
 def _join_large(rows: DataFrame, table: DataFrame, row_keys: DataFrame, how: str) -> DataFrame:
-    keys = row_keys.columns
-    if source_bytes(row_keys) <= _FEW_ROWS_IN_LIMITS * _broadcast_limit(rows.sparkSession):
+    keys, limit = row_keys.columns, _broadcast_limit(rows.sparkSession)
+    if source_bytes(row_keys) <= min(_FEW_ROWS_IN_LIMITS * limit, source_bytes(table) // 2):
         wanted = materialize(row_keys.distinct())
         if fits_broadcast(wanted):
-            table = materialize(_join(table, F.broadcast(wanted), keys, "semi"))
+            table = materialize(_join_small(table, wanted, keys, "semi"))
         if fits_broadcast(table):
-            return _join(rows, F.broadcast(table), keys, how)
-    hot_keys = _hot_keys(row_keys)
-    if hot_keys is None:
-        return _join(rows, table, keys, how)
-    salted = _join(_spread_rows(rows, keys, hot_keys), _copy_per_salt(table, row_keys, hot_keys), [*keys, "_salt"], how)
-    return salted.drop("_salt")
+            return _join_small(rows, table, keys, how)
+
+    with_nulls = columns_with_nulls(table, [key.name for key in row_keys.schema if key.nullable])
+    if (hot_keys := _hot_keys(row_keys)) is not None:
+        rows, table = _spread_rows(rows, keys, hot_keys), _copy_per_salt(table, row_keys, hot_keys)
+        keys = [*keys, "_salt"]
+    # Left to itself, Spark would broadcast a side whose files are small, however large it is once decoded.
+    if stored_bytes(table) <= limit or (how == "inner" and stored_bytes(rows) <= limit):
+        table = table.hint("merge")
+    return _join(rows, table, keys, how, with_nulls).drop("_salt")
 
 
 def _hot_keys(keys: DataFrame) -> DataFrame | None:

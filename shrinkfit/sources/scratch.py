@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.sources.filesystem import TemporaryFolder
+from shrinkfit.sources.sizes import stored_bytes
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,15 +56,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _store(rows, _current_folder(rows.sparkSession))
 
 
-def stored_bytes(table: DataFrame) -> int:
-    """The size of the columns read from a table's files. For rows that aren't stored, Spark's high estimate."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def source_bytes(rows: DataFrame) -> int:
-    """The total size of all tables that the rows are computed from."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize` for what `build` returns, and remove the scratch tables that it made on the way."""
+    folder = _current_folder(spark)
+    with scratch_scope(spark):
+        return _store(build(), folder)
 
 
 def spread(table: DataFrame, reuse: bool = False) -> DataFrame:

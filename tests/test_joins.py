@@ -1,8 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shrinkfit.operators.joins import fits_broadcast, lookup
 from shrinkfit.sources.scratch import materialize
+from shrinkfit.sources.sizes import measure, stored_bytes
 from tests.comparison import assert_same_rows, tuples
 
 
@@ -57,3 +60,31 @@ def test_a_few_rows_do_not_shuffle_a_large_table(spark, capsys, how):
     joined.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert tuples(joined) == ([(None, -7), (3, -3), (3, -3), (7, None)] if how == "left" else [(7,)])
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_long_repetitive_titles_take_the_salted_shuffle(spark, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    titles = materialize(session.range(1000).selectExpr("id AS key", "repeat('The Sequel ', 500) AS title"))
+    assert stored_bytes(titles) < 1 << 20 and not fits_broadcast(titles)
+    assert fits_broadcast(titles.select("key"))
+
+    joined = lookup(materialize(skewed(session, hot="7")[0]), titles, ["key"], how).agg(F.sum(F.length("title")))
+    assert joined.collect()[0][0] == 60_000 * 5_500
+    final_plan = joined._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search(r"SortMergeJoin.*_salt", final_plan)
+
+
+@pytest.mark.parametrize("session", ["spark", "no_broadcast"])
+def test_keys_without_nulls_in_the_table_are_joined_by_plain_equality(request, session):
+    rows, table = skewed(request.getfixturevalue(session), hot="NULL")
+    for own, null_safe in ((table, True), (materialize(table.dropna()), False)):
+        plan = lookup(rows, own, ["key"])._jdf.queryExecution().optimizedPlan().toString()
+        assert ("<=> " in plan) == null_safe
+
+
+def test_nested_values_count_toward_the_decoded_size(spark):
+    nested = spark.range(10).selectExpr("map(1, array(named_struct('a b', repeat('x', 1000)))) AS value", "NULL AS gap")
+    size, with_nulls = measure(nested)
+    assert 10_000 < size < 12_000 and with_nulls == {"gap"}
