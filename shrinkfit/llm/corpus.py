@@ -23,13 +23,13 @@ class Corpus:
     def __init__(self, docs: DataFrame):
         doc, text = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID)), F.col("text").cast("string")
         n_rows, n_ids, n_bytes = docs.agg(F.count("*"), F.count_distinct(doc), F.sum(F.octet_length(text))).first()
-        ids_tie = n_ids < n_rows
-        variant = F.xxhash64(text) if ids_tie else F.lit(0).cast("bigint")
+        self.ids_tie: bool = n_ids < n_rows
+        variant = F.xxhash64(text) if self.ids_tie else F.lit(0).cast("bigint")
 
         self.n_bytes: int = n_bytes or 0
         self.rows = set_aside(docs, doc=doc, variant=variant, text=text)
         texts = self.rows.select(*KEY, "text")
-        self.texts = texts.distinct() if ids_tie else texts
+        self.texts = texts.distinct() if self.ids_tie else texts
 
     def rows_with(self, findings: DataFrame) -> DataFrame:
         """Every input row, with the columns of a table that has at most one row per document."""

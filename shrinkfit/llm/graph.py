@@ -30,6 +30,12 @@ def lowest_connected(n_nodes: int, one_end: np.ndarray, other_end: np.ndarray) -
     return roots
 
 
+def with_more_links(roots: np.ndarray, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
+    """Update the result of `lowest_connected` for further links, so that the links needn't be kept."""
+    apart = roots[one_end] != roots[other_end]
+    return lowest_connected(len(roots), roots[one_end[apart]], roots[other_end[apart]])[roots] if apart.any() else roots
+
+
 def label_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
     """For each `node` in links of two columns, a `label` that it shares with exactly the nodes connected to it.
 

@@ -60,24 +60,22 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), li
     document and get the same result.
     """
     join = _Join(docs, similarity, limits)
-    links = store(join.compare(join.blocks(), spanning=True))
-    labels = label_components(links)
-    if not join.large_venues.isEmpty():
-        guests = store(with_labels(join.large_venues, labels))
-        main = guests.groupBy("venue", "label").count().groupBy("venue").agg(F.max_by("label", "count").alias("label"))
-        outsiders = store(lookup(guests, main, ["venue", "label"], "anti"))
-        if not outsiders.isEmpty():
-            labels = label_components(labels.union(join.compare(join.tiles(outsiders), spanning=True)))
 
     def count_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"size": np.diff(similarity.sets(batch["text"]).offsets)})
 
-    firsts = with_least_of_component(join.nodes.select("node", "digest", "first"), labels, "first")
     sized = join.corpus.rows.withColumn("n_shingles", computed(count_shingles, "size bigint", "text")["size"])
-    rows = join.rows_with_first(sized, firsts)
+    rows = join.rows_with_first(sized, join.groups())
     return restore(rows, "n_shingles", component_id=_id_of("first"), is_first=F.col("first") == F.struct(*KEY))
 
 
+def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), limits: Limits = Limits()) -> DataFrame:
+    """Keep one row of each group that `group_near_copies` finds: its first document, once even if the row repeats."""
+    join = _Join(docs, similarity, limits)
+    kept = join.rows_with_first(join.corpus.rows, join.groups()).where(F.col("first") == F.struct(*KEY))
+    return restore(kept.dropDuplicates(KEY) if join.corpus.ids_tie else kept)
+
+
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), limits: Limits = Limits()) -> SimilarPairs:
     """Every link between different sets, where `group_near_copies` looks only for enough to connect the groups."""
     join = _Join(docs, similarity, limits)
@@ -113,6 +111,18 @@ class _Join:
         self.guests = store(lookup(seats, venues.where("meets"), ["venue"], "inner").distinct())
         self.large_venues = self.guests.where("blocks > 1")
 
+    def groups(self) -> DataFrame:
+        """The nodes, each with the `first` document of its component."""
+        labels = label_components(self.compare(self.blocks(), spanning=True))
+        if not self.large_venues.isEmpty():
+            guests = store(with_labels(self.large_venues, labels))
+            sizes = guests.groupBy("venue", "label").count()
+            main = sizes.groupBy("venue").agg(F.max_by("label", F.struct("count", "label")).alias("label"))
+            outsiders = store(lookup(guests, main, ["venue", "label"], "anti"))
+            if not outsiders.isEmpty():
+                labels = label_components(labels.union(self.compare(self.tiles(outsiders), spanning=True)))
+        return with_least_of_component(self.nodes.select("node", "digest", "first"), labels, "first")
+
     def blocks(self) -> DataFrame:
         """Deal the guests of a large venue out to blocks twice over, and put its smallest set in each of them."""
         dealt = self.guests.withColumn("row", F.explode(F.expr("sequence(0, least(blocks - 1, 1))")))

@@ -1,24 +1,60 @@
-"""Each operator with its production settings on a whole table of a folder, reporting digests in place of texts."""
+"""Each operator with its production settings on a whole table of a folder, reporting digests in place of texts.
+
+A constant ending in `_SQL` states the result of the query of that name in DuckDB's SQL.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shrinkfit.llm import bpe, mixing
+from shrinkfit.llm.embedding_dedup import group_near_vectors
 from shrinkfit.llm.jaccard_join import group_near_copies
+from shrinkfit.llm.language_id import identify_languages, train_language_models
 from shrinkfit.llm.substring_dedup import remove_repeated_words
 from shrinkfit.llm.suffix_dedup import remove_repeated_bytes
 from shrinkfit.llm.texts import SPACES
+from shrinkfit.llm.toxicity import score_toxicity, train_toxicity_model
+from shrinkfit.llm.url_filter import judge_urls
 from shrinkfit.sources.tables import read_table
 
+RECIPE = mixing.Recipe(weights=(5, 2, 1), share=1.0, max_epochs=3)
+TOKENIZER_FILE = "word_bpe_49k.json"
+URL_RULES = """
+    VALUES ('net', '/', 'block'),
+           ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'),
+           ('org', '/fr/', 'allow') AS rules(host, path, verdict)
+"""
+
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 20-word runs that occur earlier."""
     cleaned = remove_repeated_words(_texts(spark, folder), window=20)
-    kept_words = F.trim(F.regexp_replace("text", f"[{SPACES}]+", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), f"[{SPACES}]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+SUBSTRING_DEDUP_SQL = f"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^{SPACES}]+') AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS run, count(*) OVER ahead = 20 AS is_whole FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)),
+repeats AS (
+    SELECT *, is_whole AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS is_later FROM windows),
+judged AS (
+    SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed FROM repeats)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
+
+
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies, at a Jaccard similarity of 0.75 on 5-word shingles."""
     return group_near_copies(_texts(spark, folder)).select("doc_id", "n_shingles", "component_id")
@@ -31,5 +67,71 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned without the labels of a held-out fifth."""
+    docs, held_out = _texts(spark, folder), _in_fold(0, of=5)
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix with the source weights 5, 2, 1, 5, ... takes from each document."""
+    allotted = mixing.allot(read_table(spark, folder, "documents").select("doc_id", "text", "source"), RECIPE)
+    return allotted.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learned without a held-out quarter."""
+    held_out = _in_fold(2, of=4)
+    models = train_language_models(read_table(spark, folder, "documents").where(~held_out))
+    identified = identify_languages(_texts(spark, folder), models)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def url_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the longest rule that fits them, and whether it is allowed or blocked."""
+    judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), spark.sql(URL_RULES))
+    return judged.drop("url")
+
+
+URL_FILTER_SQL = """
+WITH rules(site, prefix, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
+           ('org', '/fr/', 'allow')),
+urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM pages)
+SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
+FROM urls LEFT JOIN LATERAL (
+    SELECT site || prefix AS rule, verdict FROM rules
+    WHERE ends_with('.' || host, '.' || site) AND starts_with(path, prefix) ORDER BY length(rule) DESC LIMIT 1) ON true
+"""
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its token ids and of the text that they decode to."""
+    encoded = bpe.round_trip(_texts(spark, folder), tokenizer_path())
+    digests = F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", "n_tokens", *digests)
+
+
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links and group at a cosine of 0.95, and whether it is the one that the group keeps."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return group_near_vectors(vectors, threshold=0.95).drop("embedding")
+
+
+def tokenizer_path(folder: str | None = None) -> Path:
+    """The production tokenizer in a folder, by default the one that the environment variable TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document's id falls in one of some equal folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
