@@ -14,10 +14,10 @@ from shrinkfit.plans.modelling_table import (
     with_levels,
     with_release_year,
 )
-from shrinkfit.sources.archives import base_name, read_archives, unpack
+from shrinkfit.sources.archives import UnpackedArchives, base_name, read_archives, unpack
 from shrinkfit.sources.delimited import MOVIE_COLUMNS, RATING_COLUMNS, parse_movie_lines, parse_rating_lines, read_lines
 from shrinkfit.sources.outputs import OutputFolder
-from shrinkfit.sources.scratch import materialize
+from shrinkfit.sources.scratch import materialize, scratch_scope
 
 # The members of a downloaded archive that hold data.
 RATINGS_MEMBER = "ratings.dat"
@@ -65,7 +65,11 @@ def ingest_archives(archives: DataFrame, output: OutputFolder) -> DataFrame:
 
     A movie may be listed in any archive. Of several lines for one movie, the last one wins.
     """
-    unpacked = unpack(archives, [RATINGS_MEMBER, MOVIES_MEMBER])
+    with scratch_scope(output.spark):
+        return _publish_members(unpack(archives, [RATINGS_MEMBER, MOVIES_MEMBER]), output)
+
+
+def _publish_members(unpacked: UnpackedArchives, output: OutputFolder) -> DataFrame:
     member = base_name(F.col("member"))
     rating_lines = parse_rating_lines(unpacked.lines.where(member == RATINGS_MEMBER))
     movie_lines = parse_movie_lines(unpacked.lines.where(member == MOVIES_MEMBER))

@@ -13,23 +13,23 @@ import zipfile
 import zlib
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+from tempfile import SpooledTemporaryFile
 from typing import IO
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shrinkfit.sources.filesystem import Location
+from shrinkfit.sources.filesystem import Location, listed_files
 from shrinkfit.sources.scratch import materialize
-from shrinkfit.sources.tables import small_table
 
 BLOCK_CHARACTERS = 1 << 20
-MAX_INLINE_BYTES = 256 << 20
+MAX_BUFFERED_BYTES = 64 << 20
 
-_READ_BYTES = 8 << 20
 _BLOCK_COLUMNS = "member string, first_line_no bigint, text string, damage string"
 
 # What the standard library raises for truncated, corrupt, encrypted or unsupported archives.
@@ -53,33 +53,41 @@ class UnpackedArchives:
     """`archive_id` and `damage` for every other archive."""
 
 
-def read_archives(spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
-    """One row per file in a folder. Its path in there is its `archive_id`, so later names are later archives.
+def list_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The `archive_id` of each file in a folder, and unless it is empty its `length` and `modified_at`."""
+    root, files = Location(spark, folder), spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    archive_id = root.path_below(F.col("_metadata.file_path")).alias("archive_id")
+    described = files.select(archive_id, "length", F.col("modificationTime").alias("modified_at"))
+    return _archive_ids(files, root).join(described, "archive_id", "left")
 
-    A file comes as `zip_bytes`. One that is too large for a row comes as a `uri`, which `unpack` opens with PyArrow.
-    """
-    root = Location(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
 
-    def named(rows: DataFrame, uri: str) -> DataFrame:
-        return rows.withColumn("archive_id", F.array_join(root.parts_below(F.col(uri)), "/"))
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a folder in pieces, for `unpack`. A file's path in there is its `archive_id`.
 
-    described = named(files.select("*", "_metadata.file_path"), "file_path")
-    common = "archive_id", "length", "modificationTime AS modified_at"
-    inline = described.where(F.col("length") <= max_inline_bytes).selectExpr(*common, "content AS zip_bytes")
-    large = described.where(F.col("length") > max_inline_bytes).selectExpr(*common, "file_path AS uri")
+    A row can't hold a file of any size. Spark's text reader, though, streams whatever the session's file systems can
+    reach and leaves the bytes between two line feeds as they are, so it serves to cut the files up.
+    """
+    root, files = Location(spark, folder), spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    pieces = files.select(
+        root.path_below(F.col("_metadata.file_path")).alias("archive_id"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("piece"),
+        F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("zip_bytes"),
+        F.col("_metadata.file_size").alias("length"),
+    )
     # Spark lists empty files but never reads them, and a download that came out empty must not go unnoticed.
-    listed = named(small_table(spark, [(uri,) for uri in files.inputFiles()], "uri string"), "uri")
-    empty = listed.select("archive_id").join(described, "archive_id", "anti")
-    return inline.unionByName(large, allowMissingColumns=True).unionByName(empty, allowMissingColumns=True)
+    return pieces.unionByName(_archive_ids(files, root), allowMissingColumns=True)
 
 
 def unpack(
-    archives: DataFrame, member_names: Collection[str], block_characters: int = BLOCK_CHARACTERS
+    archives: DataFrame,
+    member_names: Collection[str],
+    block_characters: int = BLOCK_CHARACTERS,
+    max_buffered_bytes: int = MAX_BUFFERED_BYTES,
 ) -> UnpackedArchives:
     """Read the members with the given base names, in whichever folder of the archive, as numbered lines.
 
-    `archives` holds an `archive_id` of any type, and `zip_bytes` or a `uri`. An archive is all or nothing: if it
+    `archives` comes from `read_archives`, or has one row per archive with a unique `archive_id` and its `zip_bytes`.
+    A task spills an archive beyond `max_buffered_bytes` while it works on it. An archive is all or nothing: if it
     isn't a complete zip file, or a wanted member fails its checksum, it is listed as damaged and gives no lines.
     Lines end at LF, CRLF or CR, and bytes that aren't UTF-8 become U+FFFD.
     """
@@ -88,23 +96,29 @@ def unpack(
     wanted = frozenset(member_names)
 
     def unpack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks, characters = [], 0
-            for block in _blocks_of_archives(batch, wanted, block_characters):
-                blocks.append(block)
+        blocks, characters = [], 0
+        for archive_id, content in _whole_archives(batches, max_buffered_bytes):
+            for block in _blocks(content, wanted, block_characters):
+                blocks.append({"archive_id": archive_id, **block})
                 characters += len(block.get("text", ""))
                 if characters >= BLOCK_CHARACTERS:
                     yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
                     blocks, characters = [], 0
-            yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
+        yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
 
-    uri = "uri" if "uri" in archives.columns else "string(NULL) AS uri"
-    blocks = archives.selectExpr("archive_id", "zip_bytes", uri).mapInArrow(unpack_partition, schema)
+    if "piece" in archives.columns:
+        archives = archives.repartition("archive_id").sortWithinPartitions("archive_id", "piece")
+    else:
+        archives = archives.withColumn("length", F.length("zip_bytes"))
+    blocks = archives.select("archive_id", "zip_bytes", "length").mapInArrow(unpack_partition, schema)
     blocks = materialize(blocks.repartition("archive_id", "member", "first_line_no"))
-    lines = blocks.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "raw_line")).selectExpr(
+    # A checksum fails only at a member's end, when its lines are already out.
+    damaged = materialize(blocks.where("damage IS NOT NULL").select("archive_id", "damage"))
+    intact = blocks.join(damaged, "archive_id", "anti")
+    lines = intact.select("*", F.posexplode(F.split("text", "\n")).alias("offset", "raw_line")).selectExpr(
         "archive_id", "member", "first_line_no + offset AS line_no", "raw_line"
     )
-    return UnpackedArchives(lines, blocks.where("damage IS NOT NULL").select("archive_id", "damage"))
+    return UnpackedArchives(lines, damaged)
 
 
 def base_name(member: Column) -> Column:
@@ -112,52 +126,32 @@ def base_name(member: Column) -> Column:
     return F.substring_index(member, "/", -1)
 
 
-def _blocks_of_archives(archives: pa.RecordBatch, wanted: frozenset[str], block_characters: int) -> Iterator[dict]:
-    for archive_id, zip_bytes, uri in zip(*archives.columns):
-        with _open(uri.as_py()) if uri.is_valid else io.BytesIO(zip_bytes.as_py() or b"") as content:
-            for block in _blocks(content, wanted, block_characters):
-                yield {"archive_id": archive_id.as_py(), **block}
-
-
-class _StorageError(Exception):
-    """Reading from storage failed. That is no damage to the archive, so the task must fail and be tried again."""
-
-
-class _StoredFile(io.BufferedReader):
-    def read(self, size: int | None = -1) -> bytes:
-        try:
-            return super().read(size)
-        except OSError as error:
-            raise _StorageError(str(error)) from error
+def _archive_ids(files: DataFrame, root: Location) -> DataFrame:
+    return listed_files(files).select(root.path_below(F.col("uri")).alias("archive_id"))
 
 
-def _open(uri: str) -> IO[bytes]:
-    # Hadoop and PyArrow name the S3 scheme differently.
-    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return _StoredFile(file_system.open_input_file(path), _READ_BYTES)
+def _whole_archives(batches: Iterator[pa.RecordBatch], max_buffered_bytes: int) -> Iterator[tuple[object, IO[bytes]]]:
+    """Put consecutive pieces together again, since a zip file is read from its end."""
+    pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for archive_id, own in groupby(pieces, itemgetter(0)):
+        with SpooledTemporaryFile(max_buffered_bytes) as content:
+            for _, data, length in own:
+                if data:
+                    content.write(data[: length - content.tell()])
+            yield archive_id, content
 
 
 def _blocks(content: IO[bytes], wanted: frozenset[str], block_characters: int) -> Iterator[dict]:
-    """Blocks of whole lines joined by LF, or a single record of the damage."""
+    """Blocks of whole lines joined by LF, and after them a record of the damage if there is any."""
     try:
         archive = zipfile.ZipFile(content)
         members = {entry.filename: entry for entry in archive.infolist() if entry.filename.split("/")[-1] in wanted}
-        for entry in members.values():
-            _verify(archive, entry)
+        for member, entry in members.items():
+            line_no = 1
+            with io.TextIOWrapper(archive.open(entry), encoding="utf-8", errors="replace") as text:
+                while block := text.read(block_characters) + text.readline():
+                    block = block.removesuffix("\n")
+                    yield {"member": member, "first_line_no": line_no, "text": block}
+                    line_no += block.count("\n") + 1
     except _UNPACK_ERRORS as error:
         yield {"damage": f"{type(error).__name__}: {error}"}
-        return
-    for member, entry in members.items():
-        line_no = 1
-        with io.TextIOWrapper(archive.open(entry), encoding="utf-8", errors="replace") as text:
-            while block := text.read(block_characters) + text.readline():
-                block = block.removesuffix("\n")
-                yield {"member": member, "first_line_no": line_no, "text": block}
-                line_no += block.count("\n") + 1
-
-
-def _verify(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
-    """Read a member to its end, where its checksum is tested, without keeping it."""
-    with archive.open(entry) as member:
-        while member.read(BLOCK_CHARACTERS):
-            pass

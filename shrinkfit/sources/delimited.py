@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     """The `file_name` and `raw_line` of every line in a folder of UTF-8 text files.
 
     Lines end at LF, CRLF or CR unless `line_end` says otherwise. Large files are split between tasks.
-    A subfolder counts as one file delivered in parts.
+    A file in a subfolder is named by its path within the folder.
     """
     return _named_lines(spark.read.text(folder, lineSep=line_end, recursiveFileLookup=True), folder)
 
@@ -87,6 +87,5 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
 
 
 def _named_lines(text: DataFrame, folder: str) -> DataFrame:
-    below = Location(text.sparkSession, folder).parts_below(F.col("_metadata.file_path"))
-    file_name = F.coalesce(F.get(below, 0), "_metadata.file_name")
+    file_name = Location(text.sparkSession, folder).path_below(F.col("_metadata.file_path"))
     return text.select(file_name.alias("file_name"), F.col("value").alias("raw_line"))

@@ -7,7 +7,7 @@ import uuid
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -36,12 +36,12 @@ class Location:
         """The full path with special characters escaped, as Spark reports it in a file's `_metadata`."""
         return self._fs.makeQualified(self._path).toUri().toString()
 
-    def parts_below(self, uri: Column) -> Column:
-        """The unescaped names on the way from this folder down to a file in it."""
+    def path_below(self, uri: Column) -> Column:
+        """The unescaped path from this folder down to a file in it, or the file's name if this is the file."""
         depth = len([part for part in self.uri().split("/") if part])
         # In a path, a plus sign stands for itself and not for a space.
         parts = F.split(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/+")
-        return F.slice(parts, depth + 1, F.size(parts))
+        return F.array_join(F.slice(parts, F.least(F.lit(depth + 1), F.size(parts)), F.size(parts)), "/")
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -89,3 +89,11 @@ class TemporaryFolder(Location):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def listed_files(files: DataFrame) -> DataFrame:
+    """The `uri` of every file that Spark has listed for a table, empty ones included. The list stays in the JVM."""
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("uri")

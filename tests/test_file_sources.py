@@ -1,5 +1,8 @@
 """Reading text files and zip archives. The broken lines and archives are made up for the tests."""
 
+import random
+import zipfile
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,9 +10,10 @@ from shrinkfit.plans import ingest
 from shrinkfit.queries import shared_sql as sql
 from shrinkfit.queries.exploration import scan_zip_member
 from shrinkfit.sources.archives import read_archives, unpack
-from shrinkfit.sources.delimited import read_lines
+from shrinkfit.sources.delimited import read_lines, stream_lines
 from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.tables import read_table
+from shrinkfit.streaming import intake
 from tests import awkward_data, brute_force
 from tests.comparison import assert_same_rows, run_sql, tuples
 
@@ -35,16 +39,30 @@ def expected_lines(folder):
     )
 
 
-def test_lines_are_named_after_their_file_or_their_folder_of_parts(spark, landing):
+def test_lines_are_named_after_their_path_within_the_folder(spark, landing):
     (landing / "a+b é%20.dat").write_bytes(b"one\r\n\rthree")
-    (landing / "large.dat").mkdir()
-    (landing / "large.dat" / "part-1").write_text("four\n")
+    (landing / "large").mkdir()
+    (landing / "large" / "part-1").write_text("four\n")
     assert tuples(read_lines(spark, str(landing))) == [
         ("a+b é%20.dat", ""),
         ("a+b é%20.dat", "one"),
         ("a+b é%20.dat", "three"),
-        ("large.dat", "four"),
+        ("large/part-1", "four"),
     ]
+    assert tuples(read_lines(spark, str(landing / "large" / "part-1"))) == [("part-1", "four")]
+
+
+def test_files_in_one_subfolder_keep_their_own_names_in_quarantine_and_account(spark, landing, tmp_path):
+    names = ["2021/01/a.dat", "2021/01/b.dat"]
+    (landing / "2021" / "01").mkdir(parents=True)
+    for name in names:
+        (landing / name).write_text("broken\n")
+    ingest.load_rating_files(spark, str(landing), str(tmp_path / "batch"))
+    intake.start_loading_files(stream_lines(spark, str(landing)), str(tmp_path / "stream")).awaitTermination()
+
+    quarantine = OutputFolder(spark, tmp_path / "batch").read("bad_lines")
+    for table in (quarantine, intake.read_file_accounts(spark, str(tmp_path / "stream"))):
+        assert [name for name, *_ in tuples(table)] == names
 
 
 def test_rating_files_load_once_however_often_the_job_runs(spark, landing, tmp_path):
@@ -89,13 +107,22 @@ def test_block_size_does_not_change_the_lines(spark, awkward_tables, block_chara
     assert [archive_id for archive_id, _ in tuples(unpacked.damaged)] == [2, 3, 4, 5, 6]
 
 
-def test_archives_too_large_for_a_row_are_read_in_place(spark, archive_folder):
-    inline, in_place = (
-        unpack(read_archives(spark, archive_folder, limit), ["ratings.dat", "movies.dat"]) for limit in (10**6, 0)
-    )
-    assert_same_rows(in_place.lines, inline.lines)
-    assert_same_rows(in_place.damaged.select("archive_id"), inline.damaged.select("archive_id"))
-    assert not inline.lines.isEmpty()
+def test_small_and_large_archives_are_read_alike_from_a_mounted_store(spark, landing):
+    lines = [random.Random(number).randbytes(20).hex() for number in range(20_000)]
+    for name, count in (("small.zip", 2), ("large.zip", len(lines))):
+        with zipfile.ZipFile(landing / name, "w", zipfile.ZIP_DEFLATED) as archive:
+            archive.writestr("ratings.dat", "\n".join(lines[:count]))
+            archive.comment = b"ends in a line feed\n"
+    (landing / "empty.zip").touch()
+    session = spark.newSession()
+    session._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./in", landing.parent.as_uri())
+    session.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+
+    pieces = read_archives(session, f"viewfs://archives/in/{landing.name}")
+    unpacked = unpack(pieces, ["ratings.dat"], max_buffered_bytes=100_000)
+
+    assert [line for *_, line in tuples(unpacked.lines)] == lines + lines[:2]
+    assert [name for name, _ in tuples(unpacked.damaged)] == ["empty.zip"]
 
 
 def test_archive_folder_becomes_one_table_and_every_line_is_accounted_for(
