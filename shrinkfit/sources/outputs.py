@@ -120,14 +120,15 @@ class OutputFolder:
 
     def read_batches(self, name: str, batches: Sequence[int] | None = None) -> DataFrame:
         """The given batches of a growing table, or all that it holds now."""
-        batches = self.batches(name) if batches is None else batches
-        if not batches:
+        numbers = self.batches(name) if batches is None else batches
+        if not numbers:
             raise FileNotFoundError(f"nothing has been appended at {self.path(name)}")
-        return self._read([self._batch(name, batch) for batch in batches])
+        if batches is not None:
+            return self._read([self._batch(name, batch) for batch in batches])
+        return self.spark.read.schema(_schema(self._batch(name, numbers[-1]))).parquet(self.path(name)).drop("batch")
 
     def _read(self, folders: Sequence[Location]) -> DataFrame:
-        schema = StructType.fromJson((folders[-1] / _SCHEMA_FILE).read_json())
-        return self.spark.read.schema(schema).parquet(*map(str, folders))
+        return self.spark.read.schema(_schema(folders[-1])).parquet(*map(str, folders))
 
     def _numbered(self, name: str, pattern: re.Pattern) -> list[int]:
         matches = map(pattern.fullmatch, (self._root / name).children())
@@ -156,6 +157,10 @@ def _checksum(rows: DataFrame) -> tuple:
     return tuple(digests.selectExpr("count(*)", "bit_xor(digest)", "sum(shiftright(digest, 46))").first())
 
 
+def _schema(folder: Location) -> StructType:
+    return StructType.fromJson((folder / _SCHEMA_FILE).read_json())
+
+
 def _write(rows: DataFrame, folder: Location) -> None:
     # A few figures that were computed in Python stay in one file and in their order.
     (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(str(folder))

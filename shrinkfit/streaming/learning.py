@@ -18,6 +18,7 @@ from shrinkfit.plans.training import load_model
 from shrinkfit.settings import OUTCOME, PENALTIES
 from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.scratch import materialize
+from shrinkfit.streaming.history import History
 from shrinkfit.streaming.runner import RunningTotals, start
 
 # A batch reports a movie's totals since the start. Ratings are positive, so the largest totals are the latest.
@@ -30,6 +31,7 @@ _USER_TOTALS = RunningTotals(
     keys=("user_id",),
     combine={"n_streamed": "sum", "streamed": "sum", "latest": "max"},
 )
+_DELIVERIES = History("learned_deliveries", key="arrival_micros")
 _PREDICTIONS_TABLE = "online_predictions"
 _ARRIVAL_ORDER = ("arrived_at", "feed_id")
 
@@ -64,13 +66,14 @@ def start_online_user_effects(
     penalty = double(next(factor.penalty for factor in model.factors if factor.name == "user"))
 
     def predict(batch: DataFrame, number: int) -> None:
-        new = materialize(_with_saved_history(model, with_levels(batch, movies, reuse=True), penalty))
+        described = _with_saved_history(model, with_levels(batch, movies, reuse=True), penalty)
+        new = _DELIVERIES.add(folder, described.withColumn(_DELIVERIES.key, F.unix_micros("arrived_at")), number)
         running = {"n_pending": F.lit(1), "pending": F.col("residual")}
         effect = f"coalesce(try_divide(saved + streamed + pending, n_history + {penalty}), 0)"
         predictions = (
             with_running_totals(_with_streamed_history(new, folder, number), ["user_id"], _ARRIVAL_ORDER, running)
             .selectExpr("*", f"{number}L AS revision", "n_saved + n_streamed + n_pending AS n_history")
-            .selectExpr(*new.columns, "is_first", "revision", "n_history", f"{effect} AS user_effect")
+            .selectExpr("feed_id", "user_id", "fixed", "revision", "n_history", f"{effect} AS user_effect")
             .selectExpr("*", "fixed + user_effect AS pred")
         )
         folder.append(_PREDICTIONS_TABLE, predictions, number)
@@ -103,20 +106,21 @@ def _with_saved_history(model: EffectsModel, deliveries: DataFrame, penalty: str
 def _with_streamed_history(new: DataFrame, folder: OutputFolder, batch: int) -> DataFrame:
     """The deliveries that this batch must predict, each with its user's totals over all streamed ones before those.
 
-    Normally these are just the new deliveries, and the running totals per user suffice. The earlier deliveries
-    themselves are read only if a new one belongs before some of them.
+    Normally these are just the new deliveries, and the running totals of their users suffice. If a new one belongs
+    before some earlier ones, the history is read from its arrival on, and what follows it is taken out of the totals.
     """
-    pending = new.withColumn("is_first", F.lit(True))
     if batch == 0:
-        return pending.selectExpr("*", "0L AS n_streamed", "0D AS streamed")
+        return new.selectExpr("*", "0L AS n_streamed", "0D AS streamed")
     firsts = materialize(new.groupBy("user_id").agg(F.min(_arrival()).alias("first_new")))
-    totals = materialize(_USER_TOTALS.read(folder, batch - 1).join(firsts, "user_id"))
-    if not totals.where("latest > first_new").isEmpty():
-        predicted = folder.read_batches(_PREDICTIONS_TABLE, range(batch)).where("is_first").select(*new.columns)
-        old = materialize(lookup(predicted, firsts, ["user_id"], how="inner"))
-        is_settled = _arrival() < F.col("first_new")
-        totals = materialize(_user_totals(old.where(is_settled)))
-        pending = pending.union(old.where(~is_settled).select(*new.columns, F.lit(False)))
+    totals = materialize(_USER_TOTALS.read_for(folder, batch - 1, firsts.select("user_id")).join(firsts, "user_id"))
+    overtaken, pending = totals.where("latest > first_new").select("user_id", "first_new"), new
+    if (since := overtaken.agg(F.unix_micros(F.min("first_new.arrived_at"))).first()[0]) is not None:
+        recent = _DELIVERIES.before(folder, batch).where(F.col(_DELIVERIES.key) >= since)
+        again = lookup(recent, overtaken, ["user_id"], how="inner").where(_arrival() >= F.col("first_new"))
+        again = materialize(again.drop("first_new"))
+        both = totals.select("user_id", "n_streamed", "streamed").union(again.selectExpr("user_id", "-1", "-residual"))
+        totals = both.groupBy("user_id").agg(*[F.sum(name).alias(name) for name in ("n_streamed", "streamed")])
+        pending = new.union(again)
     histories = totals.select("user_id", "n_streamed", "streamed")
     return lookup(pending, histories, ["user_id"], reuse=True).fillna(0, ["n_streamed", "streamed"])
 

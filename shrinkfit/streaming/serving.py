@@ -11,16 +11,21 @@ from shrinkfit.operators.effects import EffectsModel
 from shrinkfit.operators.joins import lookup, union_all
 from shrinkfit.plans.modelling_table import valid, with_levels
 from shrinkfit.plans.training import load_model
+from shrinkfit.session import map_concurrently
 from shrinkfit.sources.outputs import OutputFolder
+from shrinkfit.streaming.history import History, covering_filter
 from shrinkfit.streaming.runner import start
 
 _PREDICTIONS_TABLE = "predictions"
 _OUTCOMES_TABLE = "request_outcomes"
-_REQUESTS_TABLE = "served_requests"
-_DELIVERIES_TABLE = "deliveries"
+_REQUESTS = History("served_requests", key="slot")
+_DELIVERIES = History("deliveries", key="slot")
 
 _PAIR = ("user_id", "movie_id")
 
+# A slot is a period and a share of the pairs, so that a few late rows don't make a batch read whole periods.
+_SLOT = f"greatest(-{2**40}, least(period, {2**40})) * 4096 + pmod(xxhash64(bigint(user_id), bigint(movie_id)), 4096)"
+
 
 def answer(model: EffectsModel, requests: DataFrame, movies: DataFrame) -> DataFrame:
     """Add to each request a `pred` in which unseen levels count as 0, and the number of those as `n_unseen`."""
@@ -60,31 +65,29 @@ def start_matching_outcomes(
 
     Either side may arrive first and any time late, so neither can ever be forgotten. Both are kept as tables and
     not in the state store, where they would fill the executors and where a hot pair couldn't be split. A batch reads
-    only the periods of the other side that its own times can match.
+    only the slots of the other side that its own rows can match.
     """
     model = load_model(requests.sparkSession, model_folder)
     folder = OutputFolder(requests.sparkSession, output)
     asked = requests.select("request_id", *_PAIR, "requested_at").dropna()
     rated = valid(feed).select("feed_id", *_PAIR, "rating", "rated_at").dropna()
 
-    def with_period(rows: DataFrame, time: str) -> DataFrame:
-        return rows.selectExpr("*", f"{time} div {max_wait + 1} AS period")
-
-    def earlier(table: str, number: int, partners: DataFrame) -> DataFrame:
-        first, last = partners.selectExpr("min(period) - 1", "max(period) + 1").first()
-        return folder.read_batches(table, range(number)).where(F.col("period").between(first, last))
+    def with_slot(rows: DataFrame, time: str) -> DataFrame:
+        return rows.selectExpr("*", f"{time} div {max_wait + 1} AS period").selectExpr("*", f"{_SLOT} AS slot")
 
     def match(batch: DataFrame, number: int) -> None:
         served = answer(model, batch.select(*asked.columns).dropna(), movies)
         sides = {
-            _REQUESTS_TABLE: with_period(served, "requested_at"),
-            _DELIVERIES_TABLE: with_period(batch.select(*rated.columns).dropna(), "rated_at"),
+            _REQUESTS: with_slot(served, "requested_at"),
+            _DELIVERIES: with_slot(batch.select(*rated.columns).dropna(), "rated_at"),
         }
-        new_requests, new_ratings = folder.append_all(sides, number)
-        pairs = [_pairs(new_ratings, new_requests, max_wait)]
+        stored = map_concurrently(folder.spark, lambda history: history.add(folder, sides[history], number), sides)
+        new_requests, new_ratings = map(_in_partner_periods, stored)
+        pairs = [_pairs(stored[1], new_requests, max_wait)]
         if number > 0:
-            pairs.append(_pairs(earlier(_DELIVERIES_TABLE, number, new_requests), new_requests, max_wait))
-            pairs.append(_pairs(earlier(_REQUESTS_TABLE, number, new_ratings), new_ratings, max_wait))
+            for history, new in ((_DELIVERIES, new_requests), (_REQUESTS, new_ratings)):
+                within_reach = covering_filter(new.selectExpr(f"{_SLOT} AS slot"))
+                pairs.append(_pairs(history.before(folder, number).where(within_reach), new, max_wait))
         folder.append(_OUTCOMES_TABLE, union_all(pairs), number)
 
     return start(asked.unionByName(rated, allowMissingColumns=True), folder, match, interval)
@@ -94,11 +97,14 @@ def read_outcomes(spark: SparkSession, output: str) -> DataFrame:
     return OutputFolder(spark, output).read_batches(_OUTCOMES_TABLE)
 
 
-def _pairs(side: DataFrame, new: DataFrame, max_wait: int) -> DataFrame:
-    """Match one side with a new batch of the other. A rating falls in its request's period or in the next one."""
+def _in_partner_periods(new: DataFrame) -> DataFrame:
+    """Each row once for each period in which it can be matched. A rating falls in its request's period or the next."""
     reach = 1 if "request_id" in new.columns else -1
-    nearby = new.withColumn("period", F.explode(F.array("period", F.col("period") + reach)))
-    candidates = lookup(side, nearby, [*_PAIR, "period"], how="inner").selectExpr(
+    return new.drop("slot").withColumn("period", F.explode(F.array("period", F.col("period") + reach)))
+
+
+def _pairs(side: DataFrame, partners: DataFrame, max_wait: int) -> DataFrame:
+    candidates = lookup(side, partners, [*_PAIR, "period"], how="inner").selectExpr(
         "request_id", "feed_id", "pred", "rating", "try_subtract(rated_at, requested_at) AS wait_seconds"
     )
     return candidates.where(F.col("wait_seconds").between(0, max_wait))

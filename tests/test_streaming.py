@@ -1,7 +1,10 @@
 """Streams are delivered out of order in several batches, with a restart that replays a finished batch."""
 
+import os
 import random
+import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +15,7 @@ from shrinkfit.sources.delimited import stream_lines
 from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.tables import read_table, small_table, stream_table
 from shrinkfit.streaming import intake, learning, monitoring, serving
+from shrinkfit.streaming.history import History, covering_filter
 from shrinkfit.streaming.runner import RunningTotals
 from tests.comparison import assert_same_rows, run_sql, tuples
 
@@ -163,3 +167,46 @@ def test_running_totals_read_only_the_batches_since_the_last_snapshot(spark, tmp
         totals.add(folder, small_table(spark, [(batch % 2, batch)], totals.schema), batch)
     assert tuples(totals.read(folder)) == [(0, 12), (1, 16)]
     assert {path.split("/")[-2] for path in totals.read(folder).inputFiles()} == {"batch=6", "batch=7"}
+
+
+def test_stray_times_do_not_make_a_batch_reread_the_history(spark, awkward_tables, model_folder, tmp_path, monkeypatch):
+    n_batches, per_batch, week = 20, 30, 604_800
+    asked = [(n, n % per_batch, 1, 10**9 + week * (n // per_batch)) for n in range(n_batches * per_batch)]
+    # Each batch rates the requests of the one before it, and also holds the times 0, -1, milliseconds and a very late one.
+    strays = {0: 0, 1: -1, 2: 10**12, 3: 10**9}
+    rated = [(n, user, movie, 3.0, strays.get(user, at - week + 5)) for n, user, movie, at in asked]
+    for name, rows in (("score_requests", asked), ("rating_feed", rated)):
+        table = pa.table(list(map(list, zip(*rows))), read_table(spark, awkward_tables, name).columns[: len(rows[0])])
+        (tmp_path / f"{name}.parquet").mkdir()
+        for batch in range(n_batches):
+            pq.write_table(table.slice(batch * per_batch, per_batch), path := tmp_path / f"{name}.parquet/{batch}.parquet")
+            os.utime(path, (time.time() - n_batches + batch,) * 2)
+
+    pairs, sides = serving._pairs, []
+    monkeypatch.setattr(serving, "_pairs", lambda side, *rest: sides.append(side) or pairs(side, *rest))
+    feeds = [stream_table(spark, str(tmp_path), name, files_per_batch=1) for name in ("score_requests", "rating_feed")]
+    movies, output = read_table(spark, awkward_tables, "movies"), str(tmp_path / "out")
+    serving.start_matching_outcomes(*feeds, movies, model_folder, output).awaitTermination()
+
+    expected = [(a[0], r[0]) for a in asked for r in rated if a[1] == r[1] and 0 <= r[4] - a[3] <= week]
+    assert tuples(serving.read_outcomes(spark, output).select("request_id", "feed_id")) == expected
+    for history in sides[-2:]:
+        assert history.count() <= 3 * per_batch
+        assert len({path.rpartition("/")[0] for path in history.inputFiles()}) <= 2 + 3
+
+
+def test_a_history_is_compacted_in_tiers_and_survives_replays(spark, tmp_path):
+    history, folder = History("numbers", key="id", fan_in=2), OutputFolder(spark, tmp_path)
+    for batch in (0, 1, 1, 2, 3, 3, 4):
+        history.add(folder, spark.range(batch, batch + 1, numPartitions=1), batch)
+    for batch in range(1, 6):
+        assert tuples(history.before(folder, batch)) == [(earlier,) for earlier in range(batch)]
+    assert sorted(path.split("/")[-3] for path in history.before(folder, 5).inputFiles()) == ["tier0", "tier2"]
+
+
+@pytest.mark.parametrize(("count", "extra"), [(0, 0), (200, 0), (150_000, 300_000)])
+def test_a_covering_filter_loses_no_value(spark, count, extra):
+    wanted = spark.range(count).selectExpr("3 * id - 100 AS id").union(spark.range(2**62, 2**62 + bool(count)))
+    within = covering_filter(wanted)
+    assert wanted.where(~within).isEmpty()
+    assert spark.range(-1000, 10**6).where(within).count() <= count + 1.01 * extra
