@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
 from shrinkfit.operators.joins import fits_broadcast, lookup
+from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.scratch import materialize
+from shrinkfit.sources.sizes import source_bytes
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -29,28 +32,62 @@ def new_rows(delivery: DataFrame, table: DataFrame) -> DataFrame:
     return verdicts.where("NOT _held").drop("_held")
 
 
-def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str], only_if_greater: bool = False) -> DataFrame:
-    """The table with the changes applied, and an `outcome` of 'inserted', 'updated' or 'kept' for every row.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table with one row per key, none null, to which a merge adds only the rows that it changes.
 
-    Both sides have one row per key, and keys aren't null. With `only_if_greater`, a change replaces a row only if
-    its other columns, in the order in which `changes` holds them, compare greater.
+    It is a published version and the batches of changes since then, of which the latest wins. Once those reach
+    `compact_at` times the version's size, or `max_batches`, the next merge first folds them into a new version. Each
+    step appears whole or not at all, so the table stays readable wherever a merge stops.
     """
-    changes = materialize(changes)
-    table = table.select(*map(quoted, changes.columns))
-    if not fits_broadcast(changes):
-        return _merge(table, changes, keys, only_if_greater)
-    changed_keys = changes.select(*map(quoted, keys))
-    untouched = lookup(table, changed_keys, keys, how="anti").withColumn("outcome", F.lit("kept"))
-    return untouched.unionByName(_merge(lookup(table, changed_keys, keys, how="semi"), changes, keys, only_if_greater))
-
-
-def _merge(table: DataFrame, changes: DataFrame, keys: Sequence[str], only_if_greater: bool) -> DataFrame:
-    values = F.struct(*[quoted(column) for column in changes.columns if column not in keys])
-    old, new = F.col("_old"), F.col("_new")
-    both = table.select(*map(quoted, keys), values.alias("_old")).join(
-        changes.select(*map(quoted, keys), values.alias("_new")), list(keys), "full"
-    )
-    winner = F.greatest(old, new) if only_if_greater else F.coalesce(new, old)
-    outcome = F.when(old.isNull(), "inserted").when(winner != old, "updated").otherwise("kept")
-    merged = both.select(*map(quoted, keys), winner.alias("_winner"), outcome.alias("outcome"))
-    return merged.select(*map(quoted, keys), "_winner.*", "outcome")
+
+    folder: OutputFolder
+    name: str
+    keys: Sequence[str]
+    compact_at: float = 0.25
+    max_batches: int = 100
+
+    def exists(self) -> bool:
+        return bool(self.folder.versions(self.name))
+
+    def start(self, rows: DataFrame) -> None:
+        self.folder.publish(self.name, rows)
+
+    def read(self) -> DataFrame:
+        """The current rows, each with the `outcome` of the latest merge for it: 'inserted', 'updated' or 'kept'."""
+        base, log = self.folder.read(self.name), self._change_log()
+        kept = base.withColumn("outcome", F.lit("kept"))
+        if not (batches := self.folder.batches(log)):
+            return kept
+        changes = self.folder.read_batches(log, batches)
+        values = [column for column in base.columns if column not in self.keys]
+        latest = greatest_per_key(changes, self.keys, ["_merge_no", "outcome", *values])
+        latest = latest.withColumn("outcome", F.expr(f"if(_merge_no = {batches[-1]}, outcome, 'kept')"))
+        untouched = lookup(kept, changes.select(*map(quoted, self.keys)), self.keys, how="anti")
+        return untouched.unionByName(latest.drop("_merge_no"))
+
+    def upsert(self, delivery: DataFrame, only_if_greater: bool = False) -> DataFrame:
+        """Apply a delivery with one row per key, and return the table as `read` does.
+
+        With `only_if_greater`, a row is replaced only if the other columns, in the delivery's order, compare greater.
+        """
+        self._compact_if_due()
+        delivery, log = materialize(delivery), self._change_log()
+        keys = list(map(quoted, self.keys))
+        values = F.struct(*[quoted(column) for column in delivery.columns if column not in self.keys])
+        held = lookup(self.read(), delivery.select(*keys), self.keys, how="semi").select(*keys, values.alias("_old"))
+        replaces = values > F.col("_old") if only_if_greater else values != F.col("_old")
+        outcome = F.when(F.isnull("_old"), "inserted").when(replaces, "updated")
+        merge_no = len(self.folder.batches(log))
+        changes = delivery.join(held, list(self.keys), "left").withColumns({"outcome": outcome, "_merge_no": F.lit(merge_no)})
+        self.folder.append(log, changes.dropna(subset="outcome").drop("_old"), merge_no)
+        return self.read()
+
+    def _change_log(self) -> str:
+        return f"{self.name}/changes-after-v{self.folder.versions(self.name)[-1]:06d}"
+
+    def _compact_if_due(self) -> None:
+        if batches := self.folder.batches(log := self._change_log()):
+            allowed = self.compact_at * source_bytes(self.folder.read(self.name))
+            if len(batches) >= self.max_batches or source_bytes(self.folder.read_batches(log, batches)) >= allowed:
+                self.start(self.read().drop("outcome"))

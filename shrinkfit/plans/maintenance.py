@@ -6,10 +6,10 @@ again: the table stays readable, and the same delivery never changes it twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shrinkfit.operators.merging import greatest_per_key, new_rows, upsert
+from shrinkfit.operators.merging import KeyedTable, greatest_per_key, new_rows
 from shrinkfit.plans.modelling_table import invalid, valid
 from shrinkfit.sources.delimited import MOVIE_COLUMNS, RATING_COLUMNS, parse_movie_lines
 from shrinkfit.sources.outputs import OutputFolder
@@ -36,30 +36,38 @@ def merge_rating_feed(first_copy: DataFrame, feed: DataFrame, output: str) -> Da
 
     The latest `rated_at` wins and then the higher rating, so the order of arrival never matters.
     """
+    table = current_ratings(feed.sparkSession, output)
+    if not table.exists():
+        table.start(_latest(valid(first_copy)).select(*RATING_COLUMNS))
+    _quarantine(table.folder, INVALID_DELIVERIES_TABLE, invalid(feed))
+    return table.upsert(_latest(valid(feed)), only_if_greater=True)
 
-    def current(ratings: DataFrame) -> DataFrame:
-        return greatest_per_key(valid(ratings), _PAIR, ["rated_at", "rating"])
 
-    folder = OutputFolder(feed.sparkSession, output)
-    table = _read_or_start(folder, CURRENT_RATINGS_TABLE, current(first_copy).select(*RATING_COLUMNS))
-    _quarantine(folder, INVALID_DELIVERIES_TABLE, invalid(feed))
-    merged = upsert(table, current(feed), _PAIR, only_if_greater=True)
-    return folder.publish(CURRENT_RATINGS_TABLE, merged.select(*RATING_COLUMNS, "outcome"))
+def current_ratings(spark: SparkSession, output: str) -> KeyedTable:
+    """The table that `merge_rating_feed` keeps in a folder."""
+    return KeyedTable(OutputFolder(spark, output), CURRENT_RATINGS_TABLE, _PAIR)
 
 
 def merge_catalogue(first_copy: DataFrame, lines: DataFrame, output: str) -> DataFrame:
     """Upsert catalogue lines into the movie table. The highest `line_id` of a movie wins; none is ever deleted."""
     folder = OutputFolder(lines.sparkSession, output)
-    table = _read_or_start(folder, CATALOGUE_TABLE, first_copy.select(*MOVIE_COLUMNS))
+    table = KeyedTable(folder, CATALOGUE_TABLE, ["movie_id"])
+    if not table.exists():
+        table.start(first_copy.select(*MOVIE_COLUMNS))
     reason = F.when(F.isnull("movie_id"), "bad_movie_id").when(F.col("title") == "", "empty_title")
     parsed = parse_movie_lines(lines).withColumn("reason", reason)
     _quarantine(folder, REJECTED_LINES_TABLE, parsed.where("reason IS NOT NULL").select(*lines.columns, "reason"))
     winners = greatest_per_key(parsed.where("reason IS NULL"), ["movie_id"], ["line_id", "title", "genres"])
-    return folder.publish(CATALOGUE_TABLE, upsert(table, winners.select(*MOVIE_COLUMNS), ["movie_id"]))
+    return table.upsert(winners.select(*MOVIE_COLUMNS))
 
 
-def _read_or_start(folder: OutputFolder, name: str, first_copy: DataFrame) -> DataFrame:
-    return folder.read(name) if folder.versions(name) else folder.publish(name, first_copy)
+def _latest(ratings: DataFrame) -> DataFrame:
+    """Each pair's valid rating with the greatest time, null lowest, and then the most stars."""
+    # One exact number for that order lets Spark aggregate by hashing, where a struct would make it sort the whole log.
+    # From 0.5 on, every double is a whole multiple of 2 ** -53.
+    time = f"coalesce(CAST(rated_at AS decimal(19)), {-(2**63) - 1})"
+    order = f"{time} * {10**17}BD + bigint(rating * {2**53})"
+    return ratings.groupBy(*_PAIR).agg(F.expr("max(rated_at) AS rated_at"), F.expr(f"max_by(rating, {order}) AS rating"))
 
 
 def _quarantine(folder: OutputFolder, name: str, rejected: DataFrame) -> None:

@@ -1,9 +1,11 @@
 import pytest
 
+from shrinkfit.operators.merging import KeyedTable
 from shrinkfit.plans import maintenance, training
 from shrinkfit.plans.modelling_table import invalid
 from shrinkfit.queries import inputs
 from shrinkfit.queries import maintenance as queries
+from shrinkfit.sources.filesystem import Location
 from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql, tuples
@@ -37,6 +39,36 @@ def test_merging_in_pieces_and_again_gives_the_same_ratings(awkward_tables, log_
     )
 
 
+def test_a_small_feed_leaves_the_stored_files_alone_even_if_it_is_stopped(spark, log_and_feed, tmp_path, monkeypatch):
+    log, feed = log_and_feed
+    before = maintenance.merge_rating_feed(log, feed.limit(0), str(tmp_path))
+    small_feed, rename = feed.where("feed_id < 20"), Location.rename
+
+    def stop_at_the_changes(source, target):
+        if "changes" in str(target).removeprefix(str(tmp_path)):
+            raise InterruptedError
+        rename(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "rename", stop_at_the_changes)
+        maintenance.merge_rating_feed(log, small_feed, str(tmp_path))
+    assert_same_rows(maintenance.current_ratings(spark, str(tmp_path)).read(), before)
+
+    after = maintenance.merge_rating_feed(log, small_feed, str(tmp_path))
+    assert set(before.inputFiles()) < set(after.inputFiles())
+    written = spark.read.parquet(*set(after.inputFiles()).difference(before.inputFiles()))
+    assert 0 < written.count() == after.where("outcome != 'kept'").count() <= small_feed.count()
+
+
+def test_changes_are_folded_into_a_new_version_once_they_pile_up(spark, tmp_path):
+    table = KeyedTable(OutputFolder(spark, tmp_path), "numbers", ["id"], compact_at=100, max_batches=2)
+    table.start(spark.range(4).selectExpr("id", "0 AS value"))
+    for value in (1, 2, 3):
+        merged = table.upsert(spark.range(value, value + 2).selectExpr("id", f"{value} AS value"))
+    assert table.folder.versions("numbers") == [1, 2]
+    assert tuples(merged) == [(0, 0, "kept"), (1, 1, "kept"), (2, 2, "kept"), (3, 3, "updated"), (4, 3, "inserted")]
+
+
 def test_merging_the_same_catalogue_lines_again_changes_nothing(spark, awkward_tables, tmp_path):
     movies, lines = read_table(spark, awkward_tables, "movies"), read_table(spark, awkward_tables, "movie_lines")
     first, second = (maintenance.merge_catalogue(movies, lines, str(tmp_path)) for _ in range(2))
