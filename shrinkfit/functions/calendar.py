@@ -12,6 +12,9 @@ SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 FIRST_CALENDAR_SECOND = -2_208_988_800
 LAST_CALENDAR_SECOND = 253_402_300_799
 
+# Spark keeps a timestamp as microseconds in 64 bits.
+LAST_TIMESTAMP_SECOND = (2**63 - 1) // 10**6
+
 # The epoch fell on a Thursday, three days after a Monday.
 _EPOCH_DAYS_AFTER_MONDAY = 3
 
@@ -27,9 +30,14 @@ def utc_date(seconds: Column) -> Column:
     return F.when(_in_calendar(seconds), F.date_from_unix_date(F.floor(seconds / SECONDS_PER_DAY).cast("int")))
 
 
-def utc_datetime(seconds: Column) -> Column:
-    """The date and time as a timestamp without a zone, or null outside the years 1900 to 9999."""
-    return F.when(_in_calendar(seconds), F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'")))
+def utc_instant_text(seconds: Column) -> Column:
+    """The instant in ISO 8601 form, such as '2020-02-29T12:00:00Z', or null beyond the range of a timestamp.
+
+    It is text because most clients, Python among them, can't hold a timestamp after the year 9999.
+    """
+    in_utc = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("string")
+    text = F.concat(F.translate(in_utc, " ", "T"), F.lit("Z"))
+    return F.when(seconds.between(-LAST_TIMESTAMP_SECOND, LAST_TIMESTAMP_SECOND), text)
 
 
 def _in_calendar(seconds: Column) -> Column:

@@ -6,8 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shrinkfit.functions.sql_text import quoted
+from shrinkfit.operators.joins import union_all
 from shrinkfit.sources.tables import small_table
 
 OVERALL = "all"
@@ -27,9 +29,14 @@ def by_level(rows: DataFrame, factors: Mapping[str, str], *aggregates: Column, o
     return grouped.select("factor", level.alias("level"), *grouped.columns[len(keys) + 1 :])
 
 
-def profile(rows: DataFrame) -> DataFrame:
-    """One row per column: its type, the table's size, exact null and distinct counts, and example values."""
-    values = by_level(rows, {name: name for name in rows.columns}, F.count("*").alias("n"))
+def profile(schema: StructType, *parts: DataFrame) -> DataFrame:
+    """One row per column of a table: its type, the table's size, exact null and distinct counts, and example values.
+
+    Each part holds some of the columns, and as `n` the number of the table's rows that each of its own stands for.
+    """
+    values = union_all(
+        by_level(part, {name: name for name in part.columns if name != "n"}, F.sum("n").alias("n")) for part in parts
+    )
     summary = values.groupBy("factor").agg(
         F.sum("n"),
         F.sum(F.when(F.isnull("level"), F.col("n")).otherwise(0)),
@@ -38,8 +45,8 @@ def profile(rows: DataFrame) -> DataFrame:
     )
     figures = {name: rest for name, *rest in summary.collect()}
     return small_table(
-        rows.sparkSession,
-        [(name, i, kind, *figures.get(name, (0, 0, 0, ""))) for i, (name, kind) in enumerate(rows.dtypes, start=1)],
+        values.sparkSession,
+        [(c.name, i, c.dataType.simpleString(), *figures.get(c.name, (0, 0, 0, ""))) for i, c in enumerate(schema, 1)],
         "column_name string, ordinal int, data_type string, n_rows bigint, n_null bigint, n_distinct bigint, "
         "examples string",
     )

@@ -6,6 +6,7 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shrinkfit.functions.calendar import utc_date
 from shrinkfit.operators.clustering import bisecting_hierarchy
@@ -23,8 +24,13 @@ _SKETCH_BITS = 14
 
 
 def profile_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Describe each column of the whole log, invalid rows included, joined to the catalogue."""
-    return profile(lookup(ratings, movies, ["movie_id"]))
+    """Describe each column of the whole log, invalid rows included, joined to the catalogue.
+
+    Titles and genres are described from one row per movie and never reach the ratings.
+    """
+    per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("n"))
+    parts = ratings.drop("movie_id").withColumn("n", F.lit(1)), lookup(per_movie, movies, ["movie_id"])
+    return profile(StructType([*ratings.schema, *movies.drop("movie_id").schema]), *parts)
 
 
 def ratings_by_day(ratings: DataFrame) -> DataFrame:

@@ -93,14 +93,15 @@ RELEASE_YEAR_SQL = f"SELECT movie_id, title, {sql.year('title')} AS year_of_rele
 
 
 def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
-    """Each logged rating with its date and time in UTC."""
-    return read_table(spark, folder, "ratings").withColumn("rated_utc", calendar.utc_datetime(F.col("rated_at")))
+    """Each logged rating with its instant as UTC text, also where the time is absurdly far off."""
+    return read_table(spark, folder, "ratings").withColumn("rated_utc", calendar.utc_instant_text(F.col("rated_at")))
 
 
-EPOCH_TO_TIMESTAMP_SQL = """
-    SELECT *, CASE WHEN rated_at BETWEEN -2208988800 AND 253402300799
-           THEN make_timestamp(rated_at * 1000000) END AS rated_utc
-    FROM ratings"""
+EPOCH_TO_TIMESTAMP_SQL = f"""
+    SELECT * EXCLUDE (instant), CASE WHEN year(instant) > 9999 THEN '+' WHEN year(instant) < 0 THEN '-' ELSE '' END
+           || printf('%04d', abs(year(instant))) || strftime(instant, '-%m-%dT%H:%M:%SZ') AS rated_utc
+    FROM (SELECT *, CASE WHEN rated_at BETWEEN -{calendar.LAST_TIMESTAMP_SECOND} AND {calendar.LAST_TIMESTAMP_SECOND}
+                    THEN make_timestamp(rated_at * 1000000) END AS instant FROM ratings)"""
 
 
 def rating_weekday(spark: SparkSession, folder: str) -> DataFrame:

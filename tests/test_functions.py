@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,9 +55,10 @@ CASES = {
         | dict.fromkeys([-2208988801, 253402300800, 2**63 - 1, None]),
     ),
     "dates and times": (
-        calendar.utc_datetime,
+        calendar.utc_instant_text,
         "bigint",
-        {-1: datetime(1969, 12, 31, 23, 59, 59), 2**32: datetime(2106, 2, 7, 6, 28, 16), 2**63 - 1: None},
+        {-1: "1969-12-31T23:59:59Z", 2**32: "2106-02-07T06:28:16Z", -(2**32): "1833-11-24T17:31:44Z"}
+        | {1_600_000_000_000: "+52671-12-25T12:26:40Z", 2**63 - 1: None, None: None},
     ),
     "finite numbers": (
         statistics.is_finite,
