@@ -13,6 +13,12 @@ from shrinkfit.session import build_session
 from tests import awkward_data
 
 
+def table_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
@@ -40,12 +46,12 @@ def no_broadcast(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def tables() -> str:
     """The smallest set of the service's tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return table_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return table_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
