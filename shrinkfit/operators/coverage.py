@@ -7,7 +7,7 @@ levels is cold. The levels need not occur together in one training row.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,7 @@ from shrinkfit.session import map_concurrently
 from shrinkfit.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class Holdout:
+class Holdout(NamedTuple):
     """Every input row is in exactly one of the three parts. The caller decides what becomes of the cold ones."""
 
     undrawn: DataFrame
@@ -45,7 +44,7 @@ def hold_out(rows: DataFrame, outcome: str, tickets: Column, share: float, colum
     """Draw a stratified share of the rows, and divide the drawn rows by whether the undrawn ones cover them."""
     drawn = draw(rows, outcome, tickets, {"_is_candidate": share})
     flags = _flag_names(columns)
-    flagged = materialize(_flag_cold(drawn.where("_is_candidate").select(*map(quoted, rows.columns)), drawn, flags))
+    flagged = _flag_cold(drawn.where("_is_candidate").select(*map(quoted, rows.columns)), drawn, flags, reuse=True)
     parts = drawn.where("NOT _is_candidate"), flagged.where(~any_of(flags)), flagged.where(any_of(flags))
     return Holdout(*[part.select(*map(quoted, rows.columns)) for part in parts])
 
@@ -58,11 +57,11 @@ def _flag_names(columns: Sequence[str]) -> dict[str, str]:
     return {f"_cold_{index}": column for index, column in enumerate(columns)}
 
 
-def _flag_cold(candidates: DataFrame, both: DataFrame, flags: Mapping[str, str]) -> DataFrame:
+def _flag_cold(candidates: DataFrame, both: DataFrame, flags: Mapping[str, str], reuse: bool = False) -> DataFrame:
     # Cold levels are far fewer than trained ones, so they can often be broadcast when the trained ones cannot.
     def cold_levels(flag: str) -> tuple[DataFrame, list[str]]:
         levels = both.groupBy(quoted(flags[flag])).agg(F.bool_and("_is_candidate").alias(flag))
         return materialize(levels.where(quoted(flag))), [flags[flag]]
 
     tables = map_concurrently(candidates.sparkSession, cold_levels, flags)
-    return lookup_all(candidates, tables).fillna(False, list(flags))
+    return lookup_all(candidates, tables, reuse=reuse).fillna(False, list(flags))

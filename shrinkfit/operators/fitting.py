@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shrinkfit.functions.sql_text import double, quoted
 from shrinkfit.operators.effects import EffectsModel, Factor, check_factors
-from shrinkfit.operators.residual_sums import ALL_ROWS, Effect, ResidualSums, effects_in, residual_of
+from shrinkfit.operators.residual_sums import ALL_ROWS, Effect, Residual, ResidualSums, effects_in, residual_of
 
 
 class Trainer:
@@ -55,26 +55,41 @@ class Trainer:
         residuals = {name: residual_of(factors) for name, factors in models.items()}
         effects = effects_in(residuals.values())
         attached, effect_sql = self.sums.attach(rows, effects)
-        added = {name: self._prediction_sql(residual.effects, effect_sql) for name, residual in residuals.items()}
-        added |= self._counts_sql([factor for factors in models.values() for factor in factors], effects)
+        added = {name: self._prediction_sql(residual, effect_sql) for name, residual in residuals.items()}
+        added |= self._counts_sql([factor for factors in models.values() for factor in factors], effects, ALL_ROWS)
         return _select(attached, rows.columns, added)
 
     def fitted_rows(self, factors: Sequence[Factor], reuse: bool = False) -> DataFrame:
         """The training rows with a model's `b_<factor>` and `n_<factor>`, its `pred`, and the `residual` left over."""
         effects = residual_of(factors).effects
         attached, effect_sql = self.sums.attach_to_training_rows(effects, self._kept, reuse)
-        prediction = self._prediction_sql(effects, effect_sql)
-        added = {factor.effect_column: effect_sql[effect] for factor, effect in zip(factors, effects)}
-        added |= self._counts_sql(factors, effects)
-        added |= {"pred": prediction, "residual": f"{quoted(self.outcome)} - ({prediction})"}
-        return _select(attached, self._kept, added)
+        return _select(attached, self._kept, self._fit_sql(factors, ALL_ROWS, effect_sql))
 
-    def _prediction_sql(self, effects: Sequence[Effect], effect_sql: Mapping[Effect, str]) -> str:
-        return " + ".join([double(self.sums.mean()), *(effect_sql[effect] for effect in effects)])
+    def out_of_fold_rows(self, factors: Sequence[Factor], fold: str, n_folds: int) -> DataFrame:
+        """Like `fitted_rows`, but each row gets a model that was fitted without its fold, given as SQL from 0 on.
 
-    def _counts_sql(self, factors: Sequence[Factor], attached: Sequence[Effect]) -> dict[str, str]:
+        The figures then know nothing of the row's own outcome. Those of a level that no other fold has are null.
+        """
+        subsets = [f"({fold}) != {number}" for number in range(n_folds)]
+        effects = effects_in(residual_of(factors, subset) for subset in subsets)
+        attached, effect_sql = self.sums.attach_to_training_rows(effects, self._kept)
+        fits = [self._fit_sql(factors, subset, effect_sql) for subset in subsets]
+        cases = {name: " ".join(f"WHEN {at} THEN {fit[name]}" for at, fit in enumerate(fits)) for name in fits[0]}
+        return _select(attached, self._kept, {name: f"CASE {fold} {whens} END" for name, whens in cases.items()})
+
+    def _fit_sql(self, factors: Sequence[Factor], subset: str, effect_sql: Mapping[Effect, str]) -> dict[str, str]:
+        residual = residual_of(factors, subset)
+        prediction = self._prediction_sql(residual, effect_sql)
+        added = {factor.effect_column: effect_sql[effect] for factor, effect in zip(factors, residual.effects)}
+        added |= self._counts_sql(factors, list(effect_sql), subset)
+        return added | {"pred": prediction, "residual": f"{quoted(self.outcome)} - ({prediction})"}
+
+    def _prediction_sql(self, residual: Residual, effect_sql: Mapping[Effect, str]) -> str:
+        return " + ".join([double(self.sums.mean(residual.subset)), *map(effect_sql.get, residual.effects)])
+
+    def _counts_sql(self, factors: Sequence[Factor], attached: Sequence[Effect], subset: str) -> dict[str, str]:
         by_column = self.sums.tables_for(attached)
-        return {factor.count_column: by_column[factor.column].counts[ALL_ROWS] for factor in factors}
+        return {factor.count_column: by_column[factor.column].counts[subset] for factor in factors}
 
 
 def fit_effects(rows: DataFrame, outcome: str, factors: Sequence[Factor]) -> EffectsModel:

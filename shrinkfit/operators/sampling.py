@@ -90,22 +90,27 @@ def draw(
 ) -> DataFrame:
     """Add the `stratum` and, for each named share p, a flag on the ceil(n * p) lowest tickets of each stratum.
 
-    The table is never sorted. Counting rows per bucket shows in which bucket each quota runs out, ranking only that
-    bucket finds the last row to be drawn, and the flag is a comparison with that row. Rows with equal tickets and
-    outcomes are taken to be interchangeable, and the quota may divide them.
+    The table is stored once, with each row's bucket, so it should be narrow. It is never sorted. Counting rows per
+    bucket shows in which bucket each quota runs out, ranking only that bucket finds the last row to be drawn, and only
+    there are tickets needed again. Rows with equal tickets and outcomes are taken to be interchangeable, and the quota
+    may divide them.
     """
     if not all(0 <= share <= 1 for share in shares.values()):
         raise ValueError(f"shares must lie from 0 to 1, got {dict(shares)}")
-    stored = materialize(_with_lots(rows, outcome, tickets).withColumn("_copy_no", F.monotonically_increasing_id()))
-    sizes = dict(sorted(stored.groupBy(F.expr(_BUCKET)).count().collect()))
+    bucketed = _with_lots(rows, outcome, tickets).withColumn("_bucket", F.expr(f"int({_BUCKET})"))
+    stored = materialize(bucketed.drop("stratum", "_lot"))
+    sizes = dict(sorted(stored.groupBy("_bucket").count().collect()))
     last_places = {name: _last_drawn(sizes, share) for name, share in shares.items()}
 
     places = {place for per_stratum in last_places.values() for place in per_stratum}
-    tie_break = F.struct(tickets, F.col(quoted(outcome)).cast("double"), "_copy_no")
+    # Identical rows are told apart by where they are stored.
+    located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
+    turn = F.struct(tickets, F.col(quoted(outcome)).cast("double"), "_file", "_row")
     is_large = any(sizes[place.bucket] > max_rows_per_task for place in places)
-    up_to = _conditions_up_to(stored, places, tie_break, is_large)
-    flags = {name: reduce(or_, map(up_to.get, lasts), F.lit(False)) for name, lasts in last_places.items()}
-    return stored.withColumns(flags).drop("_lot", "_copy_no")
+    last_turns = _turns_at(located.select("_bucket", turn.alias("turn")), places, is_large)
+    flags = {name: _up_to({last.bucket: last_turns[last] for last in own}, turn) for name, own in last_places.items()}
+    stratum = F.shiftright("_bucket", _BUCKET_BITS)
+    return located.withColumns({"stratum": stratum, **flags}).drop("_bucket", "_file", "_row")
 
 
 def assign_folds(rows: DataFrame, outcome: str, tickets: Column, folds: int) -> DataFrame:
@@ -138,32 +143,23 @@ def _last_drawn(sizes: Mapping[int, int], share: float) -> list[_Place]:
     return places
 
 
-def _conditions_up_to(rows: DataFrame, places: set[_Place], tie_break: Column, is_large: bool) -> dict[_Place, Column]:
-    """For each place, the condition that a row lies in its stratum and comes no later than the row at that place."""
-    following = {place: _Place(place.bucket, place.rank + 1) for place in places}
-    found = _rows_at(rows, places.union(following.values()), tie_break, is_large)
-    conditions = {}
-    for place in places:
-        last, successor = found[place], found.get(following[place])
-        first_lot = last["_lot"] >> _TICKET_BITS << _TICKET_BITS
-        conditions[place] = F.col("_lot").between(first_lot, last["_lot"])
-        if successor is not None and successor["_lot"] == last["_lot"]:
-            last_ticket, outcome, copy_no = map(F.lit, last["tie_break"])
-            is_early = tie_break <= F.struct(last_ticket, outcome, copy_no.cast("bigint"))
-            conditions[place] &= F.when(F.col("_lot") == last["_lot"], is_early).otherwise(True)
-    return conditions
-
-
-def _rows_at(rows: DataFrame, places: set[_Place], tie_break: Column, is_large: bool) -> dict[_Place, Row]:
-    """The `_lot` and `tie_break` of the rows at those of the places that exist."""
+def _up_to(last_turns: Mapping[int, Row], turn: Column) -> Column:
+    """Whether a row comes no later than the last one drawn in its stratum, which is given by bucket and turn."""
+    earlier = (F.col("_bucket").between(last >> _BUCKET_BITS << _BUCKET_BITS, last - 1) for last in last_turns)
+    is_drawn = reduce(or_, earlier, F.lit(False))
+    for bucket, (*values, row) in last_turns.items():
+        is_early = turn <= F.struct(*map(F.lit, values), F.lit(row).cast("bigint"))
+        is_drawn = F.when(F.col("_bucket") == bucket, is_early).otherwise(is_drawn)
+    return is_drawn
+
+
+def _turns_at(turns: DataFrame, places: set[_Place], is_large: bool) -> dict[_Place, Row]:
     if not places:
         return {}
-    bucketed = rows.select(F.expr(_BUCKET).alias("bucket"), "_lot", tie_break.alias("tie_break"))
-    candidates = bucketed.where(F.col("bucket").isin(sorted({place.bucket for place in places})))
-    order = ["_lot", "tie_break"]
+    candidates = turns.where(F.col("_bucket").isin(sorted({place.bucket for place in places})))
     if is_large:
-        ranked = with_position(candidates, order, "rank", groups=["bucket"])
+        ranked = with_position(candidates, ["_bucket", "turn"], "rank", groups=["_bucket"])
     else:
-        ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*order)) - 1)
-    wanted = ranked.where(" OR ".join(f"bucket = {bucket} AND rank = {rank}" for bucket, rank in places))
-    return {_Place(row["bucket"], row["rank"]): row for row in wanted.collect()}
+        ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("_bucket").orderBy("turn")) - 1)
+    wanted = ranked.where(" OR ".join(f"_bucket = {bucket} AND rank = {rank}" for bucket, rank in places))
+    return {_Place(row["_bucket"], row["rank"]): row["turn"] for row in wanted.collect()}

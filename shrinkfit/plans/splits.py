@@ -1,24 +1,29 @@
-"""The two hold-out splits of the modelling table.
+"""The two hold-out splits of the valid ratings.
 
 The outer split keeps a validation set that is scored only once, at the very end. The inner split divides the
-outer training set again, so that penalties can be tuned without touching validation.
+outer training set again, so that penalties can be tuned without touching validation. Both need only the four columns of
+the log; the catalogue is joined afterwards, where a side is published or used.
 """
 
 from __future__ import annotations
 
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.operators.coverage import Holdout, any_of, flag_cold, hold_out, keep_covered
-from shrinkfit.operators.joins import union_all
 from shrinkfit.operators.sampling import draw, ticket
+from shrinkfit.plans.modelling_table import with_levels, with_weekday
 from shrinkfit.settings import FACTOR_COLUMNS, INNER_DRAW, OUTCOME, OUTER_DRAW, Draw
+from shrinkfit.sources.delimited import RATING_COLUMNS
 from shrinkfit.sources.outputs import OutputFolder
+from shrinkfit.sources.scratch import scratch_scope
 
 OUTER_TABLES = ("outer_train", "validation")
 INNER_TABLES = ("inner_train", "inner_test")
+DROPPED_TABLE = "inner_dropped"
 
 # Year and genres follow from the movie, so a row whose movie is trained has a trained year and genres too.
 _INDEPENDENT_COLUMNS = ("movie_id", "user_id", "rateday")
@@ -28,6 +33,9 @@ class Split(NamedTuple):
     train: DataFrame
     test: DataFrame
 
+    def with_levels(self, movies: DataFrame, title: bool = False, reuse: bool = False) -> Split:
+        return Split(*(with_levels(side, movies, title=title, reuse=reuse) for side in self))
+
 
 def rating_ticket(seed: str) -> Column:
     """A rating's place in a draw. The stars enter as whole half steps, since decimals print differently by system."""
@@ -39,9 +47,9 @@ def stratified_split(ratings: DataFrame, settings: Draw = OUTER_DRAW) -> DataFra
     return draw(ratings, OUTCOME, rating_ticket(settings.seed), {"is_test": settings.share})
 
 
-def outer_split(rows: DataFrame, settings: Draw = OUTER_DRAW) -> Split:
+def outer_split(ratings: DataFrame, settings: Draw = OUTER_DRAW) -> Split:
     """Training and validation. Drawn rows with an untrained level go back to training, flagged as `returned`."""
-    parts = _hold_out(rows, settings)
+    parts = _hold_out(ratings, settings)
     train = parts.undrawn.withColumn("returned", F.lit(False)).union(parts.cold.withColumn("returned", F.lit(True)))
     return Split(train, parts.covered)
 
@@ -52,19 +60,24 @@ def inner_split(outer_train: DataFrame, settings: Draw = INNER_DRAW) -> Split:
     return Split(parts.undrawn, parts.covered)
 
 
-def publish_outer_split(rows: DataFrame, output: str, settings: Draw = OUTER_DRAW) -> DataFrame:
+def publish_outer_split(ratings: DataFrame, movies: DataFrame, output: str, settings: Draw = OUTER_DRAW) -> DataFrame:
     """Publish the outer split's two tables; return all rows with their `split` and whether they were `returned`."""
-    tables = dict(zip(OUTER_TABLES, outer_split(rows, settings)))
-    train, validation = OutputFolder(rows.sparkSession, output).publish_all(tables)
+    with scratch_scope(ratings.sparkSession):
+        tables = dict(zip(OUTER_TABLES, outer_split(ratings, settings).with_levels(movies, title=True)))
+        train, validation = OutputFolder(ratings.sparkSession, output).publish_all(tables)
     return _labelled(train=train, validation=validation.withColumn("returned", F.lit(False)))
 
 
-def publish_inner_split(outer_train: DataFrame, output: str, settings: Draw = INNER_DRAW) -> DataFrame:
-    """Publish the inner split's two tables; return all rows with a `split` of 'train', 'test' or 'dropped'."""
-    parts = _hold_out(outer_train, settings)
-    tables = dict(zip(INNER_TABLES, (parts.undrawn, parts.covered)))
-    train, test = OutputFolder(outer_train.sparkSession, output).publish_all(tables)
-    return _labelled(train=train, test=test, dropped=parts.cold)
+def publish_inner_split(
+    outer_train: DataFrame, movies: DataFrame, output: str, settings: Draw = INNER_DRAW
+) -> DataFrame:
+    """Publish the inner split's two tables and its dropped rows; return all with a `split` that says which they are."""
+    with scratch_scope(outer_train.sparkSession):
+        parts = _hold_out(outer_train, settings)
+        sides = Split(parts.undrawn, parts.covered).with_levels(movies, title=True)
+        tables = dict(zip(INNER_TABLES, sides)) | {DROPPED_TABLE: parts.cold}
+        train, test, dropped = OutputFolder(outer_train.sparkSession, output).publish_all(tables)
+    return _labelled(train=train, test=test, dropped=dropped)
 
 
 def covered(candidates: DataFrame, train: DataFrame) -> DataFrame:
@@ -78,9 +91,12 @@ def uncovered(candidates: DataFrame, train: DataFrame) -> DataFrame:
     return flag_cold(candidates, train, flags).where(any_of(flags))
 
 
-def _hold_out(rows: DataFrame, settings: Draw) -> Holdout:
-    return hold_out(rows.drop("returned"), OUTCOME, rating_ticket(settings.seed), settings.share, _INDEPENDENT_COLUMNS)
+def _hold_out(ratings: DataFrame, settings: Draw) -> Holdout:
+    rows = with_weekday(ratings.select(*RATING_COLUMNS))
+    parts = hold_out(rows, OUTCOME, rating_ticket(settings.seed), settings.share, _INDEPENDENT_COLUMNS)
+    return Holdout(*(part.select(*RATING_COLUMNS) for part in parts))
 
 
 def _labelled(**parts: DataFrame) -> DataFrame:
-    return union_all(rows.withColumn("split", F.lit(name)) for name, rows in parts.items())
+    labelled = [rows.withColumn("split", F.lit(name)) for name, rows in parts.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

@@ -75,17 +75,19 @@ def checked_rmse(predictions: DataFrame) -> tuple[int, float | None]:
     return n, rmse
 
 
-def holdout_error(split: Split, factors: Sequence[Factor]) -> DataFrame:
+def holdout_error(split: Split, movies: DataFrame, factors: Sequence[Factor]) -> DataFrame:
     """Fit on one side of a split and score the other: one row of `n_train`, `n_test`, `mu` and `rmse`."""
-    model = fit_model(split.train, factors)
-    n_test, rmse = checked_rmse(model.predict(split.test))
+    model = log_trainer(split.train, movies).fit(factors)
+    n_test, rmse = checked_rmse(model.predict(with_levels(split.test, movies)))
     schema = "n_train bigint, n_test bigint, mu double, rmse double"
     return small_table(split.train.sparkSession, [(model.n_rows, n_test, model.mean, rmse)], schema)
 
 
-def validate(outer: Split, output: str, factors: Sequence[Factor] = FACTORS, target: float = TARGET_RMSE) -> DataFrame:
+def validate(
+    outer: Split, movies: DataFrame, output: str, factors: Sequence[Factor] = FACTORS, target: float = TARGET_RMSE
+) -> DataFrame:
     """Refit with known penalties, score validation once, and publish the error and whether it `meets_target`."""
-    result = holdout_error(outer, factors).withColumnRenamed("n_test", "n_validation")
+    result = holdout_error(outer, movies, factors).withColumnRenamed("n_test", "n_validation")
     verdict = result.withColumn("meets_target", F.col("rmse") < target)
     return OutputFolder(result.sparkSession, output).publish("validation_error", verdict)
 

@@ -8,7 +8,7 @@ from shrinkfit.operators.sketches import heavy_hitters
 from shrinkfit.plans import audits, exploration, ingest, modelling_table
 from shrinkfit.queries import inputs
 from shrinkfit.queries import shared_sql as sql
-from shrinkfit.sources.scratch import fresh_folder, spread
+from shrinkfit.sources.scratch import fresh_folder
 from shrinkfit.sources.tables import read_table
 
 # Midway between a thousandth of all ratings, which is not worth reporting, and two thousandths, which always is.
@@ -70,7 +70,7 @@ FACTOR_LEVEL_STATS_SQL = f"""
 def approx_level_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated numbers of users and movies behind each release year, weekday and genre combination."""
     ratings, movies = inputs.log_and_catalogue(spark, folder)
-    return exploration.approximate_level_counts(modelling_table.valid(spread(ratings)), movies)
+    return exploration.approximate_level_counts(modelling_table.valid(ratings), movies)
 
 
 def approx_heavy_levels(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from shrinkfit.plans import splits, training
 from shrinkfit.plans.modelling_table import modelling_rows, valid, with_levels
 from shrinkfit.plans.splits import Split
 from shrinkfit.settings import FACTORS
-from shrinkfit.sources.scratch import fresh_folder, materialize, spread
+from shrinkfit.sources.scratch import fresh_folder, materialize
 from shrinkfit.sources.tables import read_table
 
 
@@ -23,15 +23,18 @@ def valid_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return valid(read_table(spark, folder, "ratings"))
 
 
-def training_rows(spark: SparkSession, folder: str, title: bool = False) -> DataFrame:
+def catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "movies")
+
+
+def training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All valid ratings of the log with their levels, for a query that reads them once."""
-    ratings, movies = log_and_catalogue(spark, folder)
-    return with_levels(valid(spread(ratings)), movies, title=title)
+    return with_levels(valid_ratings(spark, folder), catalogue(spark, folder))
 
 
-def stored_training_rows(spark: SparkSession, folder: str, title: bool = False) -> DataFrame:
+def reusable_training_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The same rows, for a query that reads them many times."""
-    return materialize(training_rows(spark, folder, title))
+    return modelling_rows(*log_and_catalogue(spark, folder))
 
 
 def probe_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,17 +43,22 @@ def probe_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def probe_split(spark: SparkSession, folder: str) -> Split:
-    return Split(stored_training_rows(spark, folder), probe_rows(spark, folder))
+    return Split(reusable_training_rows(spark, folder), probe_rows(spark, folder))
 
 
-def outer_split(spark: SparkSession, folder: str, title: bool = False) -> Split:
-    return splits.outer_split(stored_training_rows(spark, folder, title))
+def outer_split(spark: SparkSession, folder: str) -> Split:
+    return splits.outer_split(valid_ratings(spark, folder))
 
 
 def inner_split(spark: SparkSession, folder: str) -> Split:
     return splits.inner_split(outer_split(spark, folder).train)
 
 
+def tuning_split(spark: SparkSession, folder: str) -> Split:
+    """The inner split with its levels."""
+    return inner_split(spark, folder).with_levels(catalogue(spark, folder), reuse=True)
+
+
 def trainer(spark: SparkSession, folder: str) -> Trainer:
     """A trainer over the whole log."""
     return training.log_trainer(*log_and_catalogue(spark, folder))
@@ -58,8 +66,7 @@ def trainer(spark: SparkSession, folder: str) -> Trainer:
 
 def probe_scorer(spark: SparkSession, folder: str) -> HoldoutScorer:
     """A scorer of candidates that are fitted to the whole log."""
-    ratings, movies = log_and_catalogue(spark, folder)
-    return HoldoutScorer(training.log_trainer(spread(ratings, reuse=True), movies), probe_rows(spark, folder))
+    return HoldoutScorer(trainer(spark, folder), probe_rows(spark, folder))
 
 
 def fitted_model(spark: SparkSession, folder: str) -> EffectsModel:

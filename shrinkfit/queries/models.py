@@ -40,7 +40,7 @@ NAIVE_EFFECTS_SQL = f"FROM {sql.described(sql.fitted(sql.TRAINING, sql.NO_PENALT
 
 def joint_ridge_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The five effects at their joint penalized least-squares optimum."""
-    return training.fit_joint_model(inputs.stored_training_rows(spark, folder)).describe()
+    return training.fit_joint_model(inputs.reusable_training_rows(spark, folder)).describe()
 
 
 def fit_effects_any_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ PREDICT_RATINGS_SQL = f"SELECT request_id, pred FROM {sql.SCORED_REQUESTS}"
 
 def naive_model_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """The error of the unshrunk model on the inner split."""
-    return training.holdout_error(inputs.inner_split(spark, folder), NAIVE_FACTORS)
+    return training.holdout_error(inputs.inner_split(spark, folder), inputs.catalogue(spark, folder), NAIVE_FACTORS)
 
 
 NAIVE_MODEL_RMSE_SQL = f"""
@@ -84,7 +84,8 @@ NAIVE_MODEL_RMSE_SQL = f"""
 
 def final_holdout_rmse(spark: SparkSession, folder: str) -> DataFrame:
     """The validation error with the default penalties, and whether it meets the target."""
-    return training.validate(inputs.outer_split(spark, folder), fresh_folder(spark, "validation"))
+    outer, movies = inputs.outer_split(spark, folder), inputs.catalogue(spark, folder)
+    return training.validate(outer, movies, fresh_folder(spark, "validation"))
 
 
 FINAL_HOLDOUT_RMSE_SQL = f"""

@@ -10,7 +10,7 @@ from shrinkfit.plans import analysis, penalties
 from shrinkfit.plans.penalties import GreedyTuning
 from shrinkfit.queries import inputs
 from shrinkfit.queries import shared_sql as sql
-from shrinkfit.sources.scratch import fresh_folder, spread
+from shrinkfit.sources.scratch import fresh_folder
 
 
 def curve_sql(rows: str, factor: str, grid: tuple[float, float, int], earlier: Mapping[str, object]) -> str:
@@ -84,7 +84,7 @@ COMPARE_MODELS_SQL = f"""{_TUNING}
 def tuned_model_report(spark: SparkSession, folder: str) -> DataFrame:
     """Split, tune, refit and validate; the chosen penalties and every error along the way."""
     ratings, movies = inputs.log_and_catalogue(spark, folder)
-    return analysis.analyse_tables(spread(ratings, reuse=True), movies, fresh_folder(spark, "analysis"))
+    return analysis.analyse_tables(ratings, movies, fresh_folder(spark, "analysis"))
 
 
 TUNED_MODEL_REPORT_SQL = f"""{_TUNING}
@@ -163,4 +163,4 @@ def cyclic_penalty_tuning(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _greedy_tuning(spark: SparkSession, folder: str) -> GreedyTuning:
-    return GreedyTuning.resume(inputs.inner_split(spark, folder), fresh_folder(spark, "tuning"))
+    return GreedyTuning.resume(inputs.tuning_split(spark, folder), fresh_folder(spark, "tuning"))

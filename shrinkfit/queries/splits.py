@@ -38,8 +38,8 @@ STRATIFIED_SPLIT_SQL = f"""
 
 def holdout_return_cold(spark: SparkSession, folder: str) -> DataFrame:
     """The 90/10 split into training and validation, in which unscorable rows return to training."""
-    rows = inputs.stored_training_rows(spark, folder, title=True)
-    labelled = splits.publish_outer_split(rows, fresh_folder(spark, "outer-split"))
+    ratings, movies = inputs.valid_ratings(spark, folder), inputs.catalogue(spark, folder)
+    labelled = splits.publish_outer_split(ratings, movies, fresh_folder(spark, "outer-split"))
     return labelled.select(*RATING_COLUMNS, "split", "returned")
 
 
@@ -50,8 +50,9 @@ HOLDOUT_RETURN_COLD_SQL = f"""
 
 def holdout_drop_cold(spark: SparkSession, folder: str) -> DataFrame:
     """The 50/50 split of the outer training set, in which unscorable rows are dropped."""
-    rows = inputs.outer_split(spark, folder, title=True).train
-    return splits.publish_inner_split(rows, fresh_folder(spark, "inner-split")).select(*RATING_COLUMNS, "split")
+    ratings, movies = inputs.outer_split(spark, folder).train, inputs.catalogue(spark, folder)
+    labelled = splits.publish_inner_split(ratings, movies, fresh_folder(spark, "inner-split"))
+    return labelled.select(*RATING_COLUMNS, "split")
 
 
 HOLDOUT_DROP_COLD_SQL = f"""

@@ -10,17 +10,11 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shrinkfit.sources.filesystem import TemporaryFolder
-from shrinkfit.sources.sizes import stored_bytes
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Spark reads a file of up to about this size in one task, though costly work pays off in far smaller tasks.
-_BYTES_PER_SPLIT = 16 << 20
-_MIN_BYTES_PER_TASK = 256 << 10
-
 _application_folders: dict[tuple[str, str], str] = {}
 _application_lock = threading.Lock()
 _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
@@ -29,21 +23,24 @@ _scoped_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=No
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in one process may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {_CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shrinkfit-"))
     return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, for the output of a job whose caller names none."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, for the output of a job whose caller names none.
+
+    It lasts until the application ends.
+    """
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,19 +60,6 @@ def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
         return _store(build(), folder)
 
 
-def spread(table: DataFrame, reuse: bool = False) -> DataFrame:
-    """Deal a Parquet table out to all cores if Spark would leave it to a few, ahead of costly work per row.
-
-    With `reuse`, the dealt rows are stored. A large table has enough partitions of its own and is returned as it is.
-    """
-    size = stored_bytes(table)
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_TASK)
-    if tasks <= 2 * max(len(table.inputFiles()), size // _BYTES_PER_SPLIT):
-        return table
-    dealt = table.repartition(tasks, F.expr("_metadata.row_index div 1024"))
-    return materialize(dealt) if reuse else dealt
-
-
 class ScratchSlot:
     """A scratch table that an iteration keeps replacing, so that it takes the space of two rounds and not of all."""
 
@@ -114,8 +98,10 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _current_folder(spark: SparkSession) -> str:
-    if scoped := _scoped_folder.get():
-        return scoped
+    return _scoped_folder.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> str:
     with _application_lock:
         owner = (spark.sparkContext.applicationId, shared_folder(spark))
         if owner not in _application_folders:

@@ -76,4 +76,4 @@ def test_a_factor_that_is_no_attribute_is_noticed(sales):
 
 def test_running_out_of_rounds_is_an_error(spark, tables):
     with pytest.raises(NotConvergedError, match="after 1 rounds"):
-        fit_joint_model(inputs.stored_training_rows(spark, tables), max_rounds=1)
+        fit_joint_model(inputs.reusable_training_rows(spark, tables), max_rounds=1)

@@ -4,10 +4,15 @@ import numpy as np
 import pytest
 
 from shrinkfit.operators.factorization import FactorizationSettings, factorize
-from shrinkfit.plans.latent_factors import tune_vectors
+from shrinkfit.plans import forest
+from shrinkfit.plans.latent_factors import recommend_with_vectors, train_vectors, tune_vectors, tuned_settings
+from shrinkfit.plans.splits import Split
+from shrinkfit.plans.training import log_trainer
 from shrinkfit.queries import inputs, recommendations
+from shrinkfit.settings import FACTORS
 from shrinkfit.sources.tables import read_table, small_table
 from tests.brute_force import NAMES, Ratings, root_mean_square
+from tests.comparison import assert_same_rows
 
 
 def against_truth(query, spark, folder):
@@ -53,12 +58,29 @@ def test_the_correction_depends_only_on_user_and_movie(no_broadcast, awkward_tab
 
 
 def test_tuning_shows_that_a_light_penalty_overtrains(spark, tables, tmp_path):
-    light, heavy = sorted(tune_vectors(inputs.inner_split(spark, tables), str(tmp_path), [4], [1.0, 20.0]).collect())
+    light, heavy = sorted(tune_vectors(inputs.tuning_split(spark, tables), str(tmp_path), [4], [1.0, 20.0]).collect())
     assert light.train_rmse < heavy.train_rmse
     assert light.gap > heavy.gap
     assert (light.chosen, heavy.chosen) == (False, True)
 
 
+def test_tuning_finds_a_planted_rank_and_its_winner_drives_the_lists(spark, tmp_path):
+    chance = np.random.default_rng(0)
+    tastes = 0.6 * chance.choice([-1, 1], size=(120, 2)) @ chance.choice([-1, 1], size=(2, 60))
+    cells = [(*pair, 2.75 + taste + chance.normal(0, 0.45), chance.integers(3)) for pair, taste in np.ndenumerate(tastes)]
+    ratings = small_table(spark, cells, "user_id bigint, movie_id bigint, rating double, rated_at bigint")
+    movies = spark.range(60).selectExpr("id AS movie_id", "'Film (2000)' AS title", "'Drama' AS genres")
+    split = Split(ratings.where("rated_at > 0"), ratings.where("rated_at = 0"))
+
+    tune_vectors(split.with_levels(movies), str(tmp_path), ranks=[1, 2, 5], penalties=[1.0])
+    settings, trainer = tuned_settings(spark, str(tmp_path)), log_trainer(split.train, movies)
+    assert settings.rank == 2
+
+    vectors = train_vectors(trainer, str(tmp_path), settings)
+    lists = recommend_with_vectors(trainer.fit(FACTORS), vectors, split.train, movies, str(tmp_path), k=1)
+    assert np.mean([tastes[row.user_id, row.movie_id] for row in lists.collect()]) > 1.1
+
+
 def test_personal_lists_hold_unrated_listed_movies_best_first(spark, tables):
     lists = recommendations.factorization_recommendations(spark, tables).toPandas().sort_values(["user_id", "place"])
     rated = inputs.valid_ratings(spark, tables).toPandas()
@@ -77,3 +99,21 @@ def test_the_forest_is_about_as_good_as_the_additive_model(spark, request, data)
     assert error_ratio(rows) <= 1.05
     assert rows.pred.between(0.5, 5).all()
     assert rows.groupby(NAMES, dropna=False).pred.nunique().eq(1).all()
+
+
+def test_out_of_fold_effects_know_nothing_of_the_rows_own_fold(spark, tables):
+    ratings, movies = inputs.valid_ratings(spark, tables), inputs.catalogue(spark, tables)
+    fold = "pmod(hash(user_id, movie_id), 3)"
+    altered = ratings.selectExpr("user_id", "movie_id", f"if({fold} = 1, 5D, rating) AS rating", "rated_at")
+    before, after = (log_trainer(rows, movies).out_of_fold_rows(FACTORS, fold, 3) for rows in (ratings, altered))
+    assert_same_rows(*(rows.where(f"{fold} = 1").drop("rating", "residual") for rows in (before, after)))
+
+
+def test_the_forest_does_not_depend_on_the_partitioning(spark, tables, tmp_path):
+    ratings, movies = inputs.log_and_catalogue(spark, tables)
+
+    def predictions(rows):
+        forest.train_forest(log_trainer(rows, movies), str(tmp_path), trees=4)
+        return forest.predict_with_forest(inputs.probe_rows(spark, tables), str(tmp_path), "probe_id").toArrow()
+
+    assert_same_rows(predictions(ratings), predictions(ratings.repartition(5, "rated_at")))

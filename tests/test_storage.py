@@ -1,4 +1,3 @@
-import os
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -8,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shrinkfit.session import map_concurrently
 from shrinkfit.sources.outputs import OutputFolder, resumable_folder
-from shrinkfit.sources.scratch import ScratchSlot, materialize, scratch_scope, shared_folder, spread
-from shrinkfit.sources.tables import read_table, small_table
-from tests.comparison import assert_same_rows, tuples
+from shrinkfit.sources.scratch import ScratchSlot, distil, materialize, scratch_scope, shared_folder
+from shrinkfit.sources.tables import small_table
+from tests.comparison import tuples
 
 
 def files(rows):
@@ -72,9 +71,10 @@ def test_scratch_tables_lie_in_the_configured_checkpoint_folder(spark):
     assert all(path.is_relative_to(shared) for path in files(materialize(spark.range(3))))
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
 
@@ -97,6 +97,12 @@ def test_a_slot_keeps_only_its_latest_table(spark):
     assert old_files and not any(path.exists() for path in old_files)
 
 
-def test_spreading_a_table_keeps_its_rows(spark):
-    ratings = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1", "ratings")
-    assert_same_rows(spread(ratings), ratings)
+def test_distilling_keeps_only_the_result(spark):
+    steps = []
+
+    def build():
+        steps.extend(files(step := materialize(spark.range(2))))
+        return step.selectExpr("id + 1 AS id")
+
+    assert tuples(distil(spark, build)) == [(1,), (2,)]
+    assert steps and not any(path.exists() for path in steps)
