@@ -79,8 +79,8 @@ class KeyedTable:
         replaces = values > F.col("_old") if only_if_greater else values != F.col("_old")
         outcome = F.when(F.isnull("_old"), "inserted").when(replaces, "updated")
         merge_no = len(self.folder.batches(log))
-        changes = delivery.join(held, list(self.keys), "left").withColumns({"outcome": outcome, "_merge_no": F.lit(merge_no)})
-        self.folder.append(log, changes.dropna(subset="outcome").drop("_old"), merge_no)
+        changes = delivery.join(held, list(self.keys), "left").withColumn("outcome", outcome).dropna(subset="outcome")
+        self.folder.append(log, changes.drop("_old").withColumn("_merge_no", F.lit(merge_no)), merge_no)
         return self.read()
 
     def _change_log(self) -> str:

@@ -66,8 +66,8 @@ def _latest(ratings: DataFrame) -> DataFrame:
     # One exact number for that order lets Spark aggregate by hashing, where a struct would make it sort the whole log.
     # From 0.5 on, every double is a whole multiple of 2 ** -53.
     time = f"coalesce(CAST(rated_at AS decimal(19)), {-(2**63) - 1})"
-    order = f"{time} * {10**17}BD + bigint(rating * {2**53})"
-    return ratings.groupBy(*_PAIR).agg(F.expr("max(rated_at) AS rated_at"), F.expr(f"max_by(rating, {order}) AS rating"))
+    order = F.expr(f"{time} * {10**17}BD + bigint(rating * {2**53})")
+    return ratings.groupBy(*_PAIR).agg(F.max("rated_at").alias("rated_at"), F.max_by("rating", order).alias("rating"))
 
 
 def _quarantine(folder: OutputFolder, name: str, rejected: DataFrame) -> None:

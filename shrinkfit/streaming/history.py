@@ -20,8 +20,8 @@ _MAX_RANGES = 256
 class History:
     """A growing table that is sorted by `key` within segments, so that Parquet's statistics prune a filter on the key.
 
-    Each batch is a segment of tier 0, and every `fan_in` segments of a tier are compacted into one of the next. A reader
-    thus opens fewer than `fan_in` segments per tier, and the tiers grow with the logarithm of the number of batches.
+    Each batch is a segment of tier 0, and every `fan_in` segments of a tier are compacted into one of the next. A
+    reader thus opens fewer than `fan_in` segments per tier, and the tiers grow with the logarithm of the batches.
     Which segments make up the table follows from the batch number alone, so a batch can safely be run again.
     """
 

@@ -1,6 +1,7 @@
 """Reports on tables so small that their results can be worked out on paper."""
 
 import math
+from itertools import product
 
 import pytest
 
@@ -61,7 +62,7 @@ def test_learning_curve(run):
 
 def test_knn_predictions(run):
     # Six users like either movies 1 and 2 or movies 3 and 4. All effects are 0, and the similarity is 6 / (6 + 50).
-    ratings = [(user, movie, 4.0 if (user % 2) == (movie > 2) else 2.0, 0) for user in range(6) for movie in range(1, 5)]
+    ratings = [(user, movie, 3.0 + (-1) ** (user + (movie > 2)), 0) for user, movie in product(range(6), range(1, 5))]
     probes = [(1, 0, 1, 1.0, 0), (2, 0, 3, 1.0, 0)]
     assert run(recommendations.knn_predictions, ratings, probes) == [(1, 3, 1, 3 + 3 / 31), (2, 3, 1, 3 - 3 / 31)]
 
@@ -83,7 +84,8 @@ def test_audit_of_ratings(run):
 def test_audit_of_release_years(run):
     movies = [(1, "Ulba 3092", None), (2, "Regular (1999)", None), (3, None, None)]
     ratings = [*TWO_BY_TWO, (3, 1, 99.0, 0)]
-    assert run(exploration.audit_release_years, ratings, movies=movies) == [(1, "Ulba 3092", 309, 2), (3, None, None, 0)]
+    expected = [(1, "Ulba 3092", 309, 2), (3, None, None, 0)]
+    assert run(exploration.audit_release_years, ratings, movies=movies) == expected
 
 
 def test_audit_of_splits(run):

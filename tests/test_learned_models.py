@@ -67,7 +67,7 @@ def test_tuning_shows_that_a_light_penalty_overtrains(spark, tables, tmp_path):
 def test_tuning_finds_a_planted_rank_and_its_winner_drives_the_lists(spark, tmp_path):
     chance = np.random.default_rng(0)
     tastes = 0.6 * chance.choice([-1, 1], size=(120, 2)) @ chance.choice([-1, 1], size=(2, 60))
-    cells = [(*pair, 2.75 + taste + chance.normal(0, 0.45), chance.integers(3)) for pair, taste in np.ndenumerate(tastes)]
+    cells = [(*pair, stars, chance.integers(3)) for pair, stars in np.ndenumerate(chance.normal(2.75 + tastes, 0.45))]
     ratings = small_table(spark, cells, "user_id bigint, movie_id bigint, rating double, rated_at bigint")
     movies = spark.range(60).selectExpr("id AS movie_id", "'Film (2000)' AS title", "'Drama' AS genres")
     split = Split(ratings.where("rated_at > 0"), ratings.where("rated_at = 0"))

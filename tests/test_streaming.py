@@ -172,14 +172,15 @@ def test_running_totals_read_only_the_batches_since_the_last_snapshot(spark, tmp
 def test_stray_times_do_not_make_a_batch_reread_the_history(spark, awkward_tables, model_folder, tmp_path, monkeypatch):
     n_batches, per_batch, week = 20, 30, 604_800
     asked = [(n, n % per_batch, 1, 10**9 + week * (n // per_batch)) for n in range(n_batches * per_batch)]
-    # Each batch rates the requests of the one before it, and also holds the times 0, -1, milliseconds and a very late one.
+    # Each batch rates the requests of the one before, and holds the times 0, -1, milliseconds and a very late one.
     strays = {0: 0, 1: -1, 2: 10**12, 3: 10**9}
     rated = [(n, user, movie, 3.0, strays.get(user, at - week + 5)) for n, user, movie, at in asked]
     for name, rows in (("score_requests", asked), ("rating_feed", rated)):
         table = pa.table(list(map(list, zip(*rows))), read_table(spark, awkward_tables, name).columns[: len(rows[0])])
         (tmp_path / f"{name}.parquet").mkdir()
         for batch in range(n_batches):
-            pq.write_table(table.slice(batch * per_batch, per_batch), path := tmp_path / f"{name}.parquet/{batch}.parquet")
+            path = tmp_path / f"{name}.parquet/{batch}.parquet"
+            pq.write_table(table.slice(batch * per_batch, per_batch), path)
             os.utime(path, (time.time() - n_batches + batch,) * 2)
 
     pairs, sides = serving._pairs, []
