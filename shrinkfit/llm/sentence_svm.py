@@ -4,11 +4,14 @@ A sentence is as toxic as its worst word, and a word's margin is a weighted sum
 landmark words (the Nyström approximation). The training examples are sentences. All those of a clean text are clean. A
 toxic text has at least one toxic sentence, and training alternates between fitting the machine and choosing those
 sentences and their worst words anew, as in Andrews et al., "Support vector machines for multiple-instance learning",
-2002. A logistic model then turns the margins of a text's sentences into a probability.
+2002. Toxic sentences also enter with their worst word disguised, which keeps the margin wide in that direction. A
+logistic model then turns the margins of a text's sentences into a probability.
 """
 
 from __future__ import annotations
 
+import random
+import string
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -20,11 +23,12 @@ from shrinkfit.llm.arrays import owners_at, owners_of, run_heads
 from shrinkfit.llm.string_kernel import SubsequenceKernel
 from shrinkfit.llm.texts import Texts
 
-_ROUNDS = 5
-_HARD_EXAMPLES_PER_ROUND = 1500
+_ROUNDS = 6
+_EXAMPLES_PER_ROUND = 1500
 _SVM_PENALTY = 0.5
 _CALIBRATION_PENALTY = 0.1
 _NEWTON_STEPS = 30
+_TOLERANCE = 1e-3
 # A word is first suspected if chance would put it in this many toxic texts with a probability below exp(-this).
 _SURPRISE = 7.0
 
@@ -43,7 +47,8 @@ class Sentences(NamedTuple):
         texts = Texts.of(values)
         starts, stops, text_offsets = texts.words()
         opens = np.ones(len(starts) + 1, bool)
-        opens[1:] = np.isin(texts.data[stops - 1], list(b".!?")) | np.isin(texts.data.take(stops, mode="clip"), list(b"\r\n"))
+        opens[1:] = np.isin(texts.data[stops - 1], list(b".!?"))
+        opens[1:] |= np.isin(texts.data.take(stops, mode="clip"), list(b"\r\n"))
         opens[text_offsets] = True
 
         # Three or more single characters in a row are a word that was spelled out with spaces.
@@ -74,7 +79,7 @@ class Sentences(NamedTuple):
         word_offsets, flags = self.offsets[self.text_offsets], np.clip(word_margins + 0.5, 0, 1)[self.words]
         flagged = np.flatnonzero(flags)
         count = np.bincount(owners_at(word_offsets, flagged), flags[flagged], len(worst))
-        return np.column_stack((worst, np.log1p(count), np.minimum(count, 1) * np.log1p(np.diff(word_offsets) / 100)))
+        return np.column_stack((worst, np.log1p(count), np.minimum(count, 1) * np.log1p(np.diff(word_offsets) / 10)))
 
 
 class ToxicityModel(NamedTuple):
@@ -98,53 +103,65 @@ class ToxicityModel(NamedTuple):
         return score
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, kernel: SubsequenceKernel, n_landmarks: int) -> ToxicityModel:
+def fit(
+    texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, kernel: SubsequenceKernel, n_landmarks: int
+) -> ToxicityModel:
     """Fit to labelled texts, each of which stands for `weights` texts of the corpus.
 
-    Unless both labels have a text with words, every text scores about the share of toxic ones, and 0 if there are none.
+    If no word sets the toxic texts apart, every text scores about the share of toxic ones, and 0 if there are none.
     """
     sentences = Sentences.of(texts)
-    text_of = owners_of(sentences.text_offsets)
-    in_toxic_text, vocabulary = toxic[text_of], sentences.vocabulary
-    if in_toxic_text.all() or not in_toxic_text.any():
+    in_clean_text, vocabulary = ~toxic[owners_of(sentences.text_offsets)], sentences.vocabulary
+    in_toxic_texts, in_clean_texts = _document_frequencies(sentences, toxic), _document_frequencies(sentences, ~toxic)
+    surprise = _surprise(in_toxic_texts, in_clean_texts, (toxic.sum() + 0.5) / (len(toxic) + 1))
+    if not (surprise.any() and in_clean_texts.any()):
         odds = (weights[toxic].sum() + 1e-9) / (weights[~toxic].sum() + 1e-3)
         return ToxicityModel(kernel, vocabulary[:0], np.empty(0), -1.0, np.array([0, 0, 0, np.log(odds)]))
 
-    word_margins = _surprise(sentences, toxic) / _SURPRISE - 1
-    in_clean_texts = np.bincount(sentences.words[~np.repeat(in_toxic_text, np.diff(sentences.offsets))], minlength=len(vocabulary))
-    clean = _highest(in_clean_texts, in_clean_texts > 0, _HARD_EXAMPLES_PER_ROUND)
+    word_margins = surprise / _SURPRISE - 1
+    clean = _highest(in_clean_texts, in_clean_texts > 0, _EXAMPLES_PER_ROUND)
     for _ in range(_ROUNDS):
-        margins, worst = sentences.margins(word_margins), sentences.worst_words(word_margins)
-        leading = np.flatnonzero(margins == sentences.highest_by_text(margins)[text_of])
-        chosen = margins > 0
-        chosen[leading[run_heads(text_of[leading])]] = True
-        n_toxic = _texts_per_word(worst[in_toxic_text & chosen], text_of[in_toxic_text & chosen], len(vocabulary))
-        n_clean = _texts_per_word(worst[~in_toxic_text], text_of[~in_toxic_text], len(vocabulary))
-        clean = np.union1d(clean, _highest(word_margins, n_clean > 0, _HARD_EXAMPLES_PER_ROUND))
-
-        offending = _highest(n_toxic, n_toxic > 0, _HARD_EXAMPLES_PER_ROUND)
-        hardest = clean[np.argsort(-word_margins[clean], kind="stable")]
+        n_toxic = _witness_counts(sentences, np.where(surprise > 0, word_margins, -np.inf), toxic)
+        offending = _highest(n_toxic, n_toxic > 0, _EXAMPLES_PER_ROUND)
+        is_hard = np.bincount(sentences.worst_words(word_margins)[in_clean_text], minlength=len(vocabulary)) > 0
+        is_hard[clean] = False
+        clean = np.append(clean, _highest(word_margins, is_hard, _EXAMPLES_PER_ROUND))
+
+        hardest = clean[np.argsort(-(word_margins[clean] + 1.1) * in_clean_texts[clean], kind="stable")]
         landmarks = vocabulary.take(np.unique(np.append(offending[: n_landmarks // 2], hardest)[:n_landmarks]))
-        examples = vocabulary.take(np.append(offending, clean))
-        signs = np.repeat([1.0, -1.0], [len(offending), len(clean)])
-        counts = np.append(n_toxic[offending], np.maximum(n_clean[clean], 1))
-        coefficients, bias = _fit_machine(kernel, examples, landmarks, signs, counts)
+        disguises, fragments = _variants(vocabulary.take(offending), n_toxic[offending], vocabulary)
+        examples = pa.concat_arrays([vocabulary.take(offending), disguises, fragments, vocabulary.take(clean)])
+        votes = n_toxic[offending], np.ones(len(disguises)), -np.ones(len(fragments)), -in_clean_texts[clean]
+        coefficients, bias = _fit_machine(kernel, examples, landmarks, np.concatenate(votes))
         word_margins = kernel.against(vocabulary, kernel.expand(landmarks, coefficients)) + bias
 
-    return ToxicityModel(kernel, landmarks, coefficients, bias, _calibrate(sentences.evidence(word_margins), toxic, weights))
+    calibration = _calibrate(sentences.evidence(word_margins), toxic, weights)
+    return ToxicityModel(kernel, landmarks, coefficients, bias, calibration)
+
+
+def _witness_counts(sentences: Sentences, word_margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """In how many toxic texts each word is the worst of a toxic sentence: the text's worst, or one over the margin."""
+    margins, text_of = sentences.margins(word_margins), owners_of(sentences.text_offsets)
+    leading = np.flatnonzero((margins == sentences.highest_by_text(margins)[text_of]) & np.isfinite(margins))
+    chosen = np.union1d(leading[run_heads(text_of[leading])], np.flatnonzero(margins > 0))
+    chosen = chosen[toxic[text_of[chosen]]]
+    return _texts_per_word(sentences.worst_words(word_margins)[chosen], text_of[chosen], len(word_margins))
 
 
 def _texts_per_word(words: np.ndarray, texts: np.ndarray, n_words: int) -> np.ndarray:
     return np.bincount(pc.unique(texts * n_words + words).to_numpy() % n_words, minlength=n_words)
 
 
-def _surprise(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
-    """For each word, the log-likelihood ratio of its leaning toward toxic texts, or 0 if it leans the other way."""
-    texts, n_words = owners_of(sentences.offsets[sentences.text_offsets]), len(sentences.vocabulary)
-    hits, misses = (_texts_per_word(sentences.words[side], texts[side], n_words) for side in (toxic[texts], ~toxic[texts]))
-    share, expected = hits / (hits + misses), toxic.mean()
-    terms = [n * np.log(np.maximum(seen, 1e-12) / due) for n, seen, due in ((hits, share, expected), (misses, 1 - share, 1 - expected))]
-    return sum(terms) * (share > (1 + expected) / 2)
+def _document_frequencies(sentences: Sentences, chosen: np.ndarray) -> np.ndarray:
+    texts = owners_of(sentences.offsets[sentences.text_offsets])
+    return _texts_per_word(sentences.words[chosen[texts]], texts[chosen[texts]], len(sentences.vocabulary))
+
+
+def _surprise(hits: np.ndarray, misses: np.ndarray, expected: float) -> np.ndarray:
+    """The log-likelihood ratio of each word's leaning toward toxic texts, or 0 if it doesn't lean far."""
+    share = np.clip(hits / (hits + misses), 1e-12, 1 - 1e-12)
+    ratio = hits * np.log(share / expected) + misses * np.log((1 - share) / (1 - expected))
+    return ratio * (share > (1 + expected) / 2)
 
 
 def _highest(values: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray:
@@ -152,34 +169,70 @@ def _highest(values: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray
     return candidates[np.argsort(-values[candidates], kind="stable")[:count]]
 
 
+def _variants(words: pa.Array, counts: np.ndarray, vocabulary: pa.Array) -> list[pa.Array]:
+    """Of words drawn by how often they recur, disguises with characters inserted or replaced, and mere halves.
+
+    Variants that are words of the sample are left out.
+    """
+    rng, spellings, disguises, halves = random.Random(0), words.to_pylist(), [], []
+    recurrences = np.repeat(np.arange(len(words)), counts - 1).tolist() * 4
+    for number in rng.sample(recurrences, min(len(recurrences), _EXAMPLES_PER_ROUND)):
+        word = spellings[number]
+        halves.append(rng.choice([word[: (len(word) + 1) // 2], word[len(word) // 2 :]]))
+        for replaced in rng.choice([[0], [0], [0, 0], [1]]):
+            at = rng.randrange(1, max(len(word), 2))
+            word = word[:at] + rng.choice(string.ascii_lowercase + string.digits) + word[at + replaced :]
+        disguises.append(word)
+    both = pa.array(disguises, pa.string()), pa.array(halves, pa.string())
+    return [variants.filter(pc.invert(pc.is_in(variants, vocabulary))) for variants in both]
+
+
 def _fit_machine(
-    kernel: SubsequenceKernel, examples: pa.Array, landmarks: pa.Array, signs: np.ndarray, counts: np.ndarray
+    kernel: SubsequenceKernel, examples: pa.Array, landmarks: pa.Array, votes: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """Minimize the squared hinge loss on the Nyström features. Each Newton step refits to the current support vectors."""
+    """Minimize the squared hinge loss on the Nyström features. Each Newton step refits to the support vectors."""
+    signs, counts = np.sign(votes), np.abs(votes)
     values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
     features = _with_intercept(kernel.matrix(examples, landmarks) @ whitening)
-    support = np.ones(len(signs), bool)
+
+    def loss(solution: np.ndarray) -> float:
+        return counts @ np.maximum(1 - signs * (features @ solution), 0) ** 2 + _SVM_PENALTY * solution @ solution
+
+    solution = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
+        support = signs * (features @ solution) < 1
         weighted = features[support].T * counts[support]
-        solution = np.linalg.solve(weighted @ features[support] + _SVM_PENALTY * np.eye(len(weighted)), weighted @ signs[support])
-        support, before = signs * (features @ solution) < 1, support
-        if np.array_equal(support, before):
+        curvature = weighted @ features[support] + _SVM_PENALTY * np.eye(len(solution))
+        step = np.linalg.solve(curvature, weighted @ signs[support]) - solution
+        if np.abs(step).max() < _TOLERANCE:
             break
+        solution = _best_along(solution, step, loss)
     return whitening @ solution[:-1], float(solution[-1])
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     features, weights = _with_intercept(evidence), weights / weights.mean()
+
+    def loss(solution: np.ndarray) -> float:
+        surprises = np.logaddexp(0, np.where(toxic, -1, 1) * (features @ solution))
+        return weights @ surprises + _CALIBRATION_PENALTY * solution @ solution / 2
+
     solution = np.zeros(features.shape[1])
     for _ in range(_NEWTON_STEPS):
         predicted = _logistic(features @ solution)
         slope = features.T @ (weights * (predicted - toxic)) + _CALIBRATION_PENALTY * solution
         curvature = (features.T * (weights * predicted * (1 - predicted))) @ features
-        solution -= np.linalg.solve(curvature + _CALIBRATION_PENALTY * np.eye(len(solution)), slope)
+        step = -np.linalg.solve(curvature + _CALIBRATION_PENALTY * np.eye(len(solution)), slope)
+        solution = _best_along(solution, step, loss)
     return solution
 
 
+def _best_along(start: np.ndarray, step: np.ndarray, loss: Callable[[np.ndarray], float]) -> np.ndarray:
+    """A full Newton step can overshoot and cycle, so shorter ones are tried too."""
+    return min((start + step / 2**halvings for halvings in range(8)), key=loss)
+
+
 def _with_intercept(features: np.ndarray) -> np.ndarray:
     return np.column_stack((features, np.ones(len(features))))
 

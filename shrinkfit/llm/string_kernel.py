@@ -30,9 +30,9 @@ _WORDS_PER_PRODUCT = 256
 class SubsequenceKernel:
     """Subsequences of the given `lengths` that skip at most `max_gaps` bytes in all, at a factor `decay` for each."""
 
-    lengths: tuple[int, ...] = (3, 4)
+    lengths: tuple[int, ...] = (4, 5)
     max_gaps: int = 2
-    decay: float = 0.7
+    decay: float = 0.9
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse feature map: for each occurrence of a subsequence, its word, its feature and its weight."""
@@ -88,7 +88,7 @@ class SubsequenceKernel:
         return framed, owners_of(framed.offsets), 1 / np.sqrt(np.maximum(squares, 1))
 
     def _walk(self, framed: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """For each pattern of gaps: the feature that starts at each byte, whether it fits in its word, and its weight."""
+        """For each pattern of gaps: the feature from each byte on, whether it fits in its word, and its weight."""
         symbols = framed.data.astype(np.uint32) + 1
         room = (np.repeat(framed.offsets[1:], np.diff(framed.offsets)) - np.arange(len(symbols))).astype(np.int32)
         pending = [(symbols * _GOLDEN_RATIO, 1, 0)]

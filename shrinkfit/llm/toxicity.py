@@ -19,7 +19,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_texts_per_label: int = 5_000,
     max_bytes_per_label: int = 12 << 20,
-    n_landmarks: int = 1024,
+    n_landmarks: int = 512,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
     """Fit to the texts whose `doc_id` has a `toxic` of 0 or 1 in `labels`. They may be documents or single sentences.
