@@ -47,8 +47,8 @@ def round_trip(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     def there_and_back(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = codec.encode(batch["text"])
         offsets = ids.offsets.to_numpy().astype(np.int64)
-        packed = Texts(ids.values.to_numpy().astype("<u4").view(np.uint8), 4 * offsets)
-        return pa.record_batch({"n_tokens": np.diff(offsets), "packed_ids": packed.to_arrow(), "decoded": codec.decode(ids)})
+        packed = Texts(ids.values.to_numpy().astype("<u4").view(np.uint8), 4 * offsets).to_arrow()
+        return pa.record_batch({"n_tokens": np.diff(offsets), "packed_ids": packed, "decoded": codec.decode(ids)})
 
     both = computed(there_and_back, "n_tokens bigint, packed_ids binary, decoded string", "text")
     return restore(_with_text(docs).withColumn("both", both).select("*", "both.*"), "n_tokens", "packed_ids", "decoded")

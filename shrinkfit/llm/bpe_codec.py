@@ -29,7 +29,7 @@ _BYTE_OF = dict(zip(_PRINTABLE, _PRINTABLE)) | dict(enumerate(sorted(set(range(2
 # The last byte but one of each white-space character beyond ASCII is one of these.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 # Below the combining marks, all recent Unicode versions agree on classes, cases and composition.
-_FIRST_UNSTABLE = "̀"
+_FIRST_UNSTABLE = "\u0300"
 
 _NO_MERGE = np.iinfo(np.int32).max
 _CHUNKS_PER_ROUND = 16_384
@@ -78,7 +78,7 @@ class Merges:
         return np.where(found, self.ranks.take(places, mode="clip"), _NO_MERGE)
 
     def _due(self, ranks: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """Where to merge now. Pairs further apart than the longest token can't compete, so long words advance all over."""
+        """Where to merge now. Only pairs within the longest token's reach compete, so long words merge all over."""
         blocks = run_offsets(words, np.arange(len(words)) // self.reach)
         lowest = np.minimum.reduceat(ranks, blocks[:-1])
         nearby, joined = lowest.copy(), np.flatnonzero(~run_heads(words[blocks[:-1]]))
@@ -128,7 +128,8 @@ class Codec:
             raise ValueError(f"{path} uses options that are not supported")
 
         vocabulary, self.byte_level = model["vocab"], bool(decoder)
-        self.merges = Merges(vocabulary, [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]])
+        rules = [rule.split(" ") if isinstance(rule, str) else rule for rule in model["merges"]]
+        self.merges = Merges(vocabulary, rules)
         self.split = Splitter(settings, Tokenizer.from_str(source))
         self.specials = {token["content"]: token["id"] for token in added}
         self.special_pattern = regex.compile(r"(\L<specials>)", specials=list(self.specials)) if added else None
@@ -194,8 +195,10 @@ class Codec:
 
     def _split_at_specials(self, chunk: str) -> list[str | int]:
         """The words of a chunk, with the id in place of each special token."""
-        parts = self.special_pattern.split(chunk)
-        return list(chain.from_iterable([self.specials[part]] if part in self.specials else self.split(part) for part in parts))
+        pieces = []
+        for part in self.special_pattern.split(chunk):
+            pieces += [self.specials[part]] if part in self.specials else self.split(part)
+        return pieces
 
 
 def _steps(component: dict | None, members: str) -> list[dict]:

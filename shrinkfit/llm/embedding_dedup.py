@@ -1,8 +1,8 @@
 """Exact near-duplicate groups of embeddings, by dual traversal of cover trees.
 
 The top level of the tree is shared: well-separated centres, drawn from a bounded sample, cut all vectors into cells.
-Each cell, or each block of a large cell, builds its own levels below. Pairs of cells are pruned by their covering radii,
-and each remaining pair of trees is traversed in a task. The sample affects only the speed, never the result.
+Each cell, or each block of a large cell, builds its own levels below. Pairs of cells are pruned by their covering
+radii, and each remaining pair of trees is traversed in a task. The sample affects only the speed, never the result.
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave nearly all pairs of cells, and
 the work is then quadratic, as for any exact method.
@@ -54,14 +54,14 @@ def group_near_vectors(vectors: DataFrame, threshold: float = 0.95, limits: Limi
     usable = F.forall(vector, lambda value: F.abs(value) < math.inf) & F.exists(vector, lambda value: value != 0)
     digests = {f"digest_{seed}": F.when(usable, F.xxhash64(F.lit(seed), vector)) for seed in (0, 1)}
     rows = set_aside(vectors, id=F.col("vec_id").cast("bigint"), vector=vector, **digests)
-    distinct = rows.dropna(subset=list(digests)).groupBy(*digests)
-    distinct = distinct.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+    figures = F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+    distinct = rows.dropna(subset=list(digests)).groupBy(*digests).agg(*figures)
     nodes = store(distinct.withColumns({"width": F.size("vector"), "node": F.monotonically_increasing_id()}))
 
     summary = summarise_links(nodes.drop("vector", "width"), _find_links(nodes, threshold, limits))
     joined = lookup(rows, summary.drop("node", "copies"), list(digests))
-    joined = joined.withColumns({"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "id")})
-    return restore(joined, "n_links", "component_id", kept=F.expr("id <=> component_id"))
+    n_links, lowest = F.coalesce("n_links", F.lit(0)), F.coalesce("component_id", "id")
+    return restore(joined, n_links=n_links, component_id=lowest, kept=lowest.eqNullSafe(F.col("id")))
 
 
 def _find_links(nodes: DataFrame, threshold: float, limits: Limits) -> DataFrame:
@@ -79,7 +79,8 @@ def _find_links(nodes: DataFrame, threshold: float, limits: Limits) -> DataFrame
     n_blocks = F.ceil(F.count("*") / block_vectors).alias("blocks")
     cells = store(placed.groupBy("width", "cell").agg(n_blocks, F.max("gap").alias("radius")))
     dealt = lookup(placed.drop("gap"), cells.drop("radius"), ["width", "cell"])
-    trees = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).groupBy(*_BLOCK).applyInArrow(_grow, _TREE_SCHEMA)
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    trees = dealt.groupBy(*_BLOCK).applyInArrow(_grow, _TREE_SCHEMA)
 
     visits = lookup(_meetings(cells, centres, threshold), trees, _BLOCK)
     return visits.groupBy("width", "pair").applyInArrow(lambda pair: _traverse(pair, threshold), FINDINGS_SCHEMA)
@@ -95,7 +96,8 @@ def _meetings(cells: DataFrame, centres: np.ndarray, threshold: float) -> DataFr
 
     blocks = cells.selectExpr("width", "cell", "explode(sequence(0, blocks - 1)) AS block")
     others = cells.selectExpr("width", "cell AS other_cell", "blocks")
-    partners = lookup(blocks.repartition(*_BLOCK).join(F.broadcast(close_cells), "cell"), others, ["width", "other_cell"], "inner")
+    partners = blocks.repartition(*_BLOCK).join(F.broadcast(close_cells), "cell")
+    partners = lookup(partners, others, ["width", "other_cell"], "inner")
     partners = partners.withColumn("other_block", F.explode(F.expr("sequence(0, blocks - 1)")))
     own, other = F.concat_ws(".", "cell", "block"), F.concat_ws(".", "other_cell", "other_block")
     return store(partners.select(*_BLOCK, F.concat_ws(" ", F.least(own, other), F.greatest(own, other)).alias("pair")))

@@ -108,7 +108,7 @@ def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 1_00
     share = max_nodes // max(histogram.select("lang").distinct().count(), 1)
     this_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
     affordable = store(histogram.withColumn("count", this_frequent).where(F.col("count") <= share).drop("count"))
-    kept = lookup(nodes, affordable, ["lang", "magnitude"], "semi").select("lang", "node", "n").toArrow().sort_by("node")
+    kept = lookup(nodes, affordable, ["lang", "magnitude"], "semi").drop("magnitude").toArrow().sort_by("node")
 
     def tree(lang: str) -> ContextTree:
         own = kept.filter(pc.field("lang") == lang)
@@ -137,7 +137,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
             best[judged] = weighed.argmin(axis=1)
             score[judged] = 1 / np.exp2(weighed.min(axis=1, keepdims=True) - weighed).sum(axis=1)
             rate[judged] = bits[np.arange(len(bits)), best[judged]] / pc.binary_length(texts).to_numpy()
-        return pa.record_batch({"lang_pred": names[best], "score": score, "bits_per_byte": pa.array(rate, mask=~judged)})
+        rate = pa.array(rate, mask=~judged)
+        return pa.record_batch({"lang_pred": names[best], "score": score, "bits_per_byte": rate})
 
     verdict = computed(identify, "lang_pred string, score double, bits_per_byte double", "text")
     rows = set_aside(docs, text=F.col("text").cast("string")).withColumn("verdict", verdict)

@@ -108,7 +108,8 @@ def _budgets(lots: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float]) -> DataFrame:
     if isinstance(weights, Mapping):
-        table = F.map_from_arrays(F.array(*[_label(F.lit(name)) for name in weights]), F.lit([*map(float, weights.values())]))
+        labels = F.array(*[_label(F.lit(name)) for name in weights])
+        table = F.map_from_arrays(labels, F.lit([*map(float, weights.values())]))
         return sources.withColumn("weight", F.coalesce(F.try_element_at(table, "label"), F.lit(0.0)))
     numbered = with_running_totals(sources, [], ["label"], {"number": F.lit(1)})
     turn = (F.col("number") % len(weights)).cast("int")

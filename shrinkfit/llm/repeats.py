@@ -49,7 +49,8 @@ def find_repeats(
     `first_by` it also gets `first_<name>`, the value of the occurrence that is lowest in those columns.
     """
     buckets = bucket_count(texts, expected_marks, _MARKS_PER_BUCKET)
-    own = {"key": np.uint32, "doc": np.int64, "variant": np.int64, "place": np.int32, "team": np.int32, **(fields or {})}
+    own = {"key": np.uint32, "doc": np.int64, "variant": np.int64, "place": np.int32, "team": np.int32}
+    own |= fields or {}
     question = own | {"count": np.int32}
     answer = {name: kind for name, kind in own.items() if name != "key"}
     shared = {"count": np.int64} | {f"first_{name}": own[name] for name in first_by}

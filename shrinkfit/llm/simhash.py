@@ -99,15 +99,15 @@ def _halves(fingerprint: Column) -> list[Column]:
 
 def _table_masks(radius: int) -> np.ndarray:
     """For each table, the bits of its key in the high and the low half."""
-    n_blocks = radius + _KEY_BLOCKS
-    blocks = [(1 << stop) - (1 << start) for start, stop in pairwise(BITS * at // n_blocks for at in range(n_blocks + 1))]
+    edges = [BITS * block // (radius + _KEY_BLOCKS) for block in range(radius + _KEY_BLOCKS + 1)]
+    blocks = [(1 << stop) - (1 << start) for start, stop in pairwise(edges)]
     masks = [divmod(sum(chosen), 1 << 64) for chosen in combinations(blocks, _KEY_BLOCKS)]
     return np.array(masks, np.uint64).view(np.int64)
 
 
 def _probe(tile: pa.Table, masks: np.ndarray, radius: int) -> pa.Table:
     """Compare the entries with equal keys. A pair counts only in the first table and the one tile where it meets."""
-    node, copies, table, block, other = (tile[name].to_numpy() for name in ("node", "copies", "table", "block", "other"))
+    node, copies, table, block, other = map(np.asarray, tile.select(["node", "copies", "table", "block", "other"]))
     bits = np.column_stack((tile["high"], tile["low"]))
     leading = (bits & masks[table]).view(np.uint64)
     keys = mix(mix(leading[:, 0]) + leading[:, 1]) + table.astype(np.uint64)
@@ -115,7 +115,8 @@ def _probe(tile: pa.Table, masks: np.ndarray, radius: int) -> pa.Table:
     keys, open_slots = keys[order], np.arange(len(order))
     roots, n_links = np.arange(len(order)), np.zeros(len(order), np.int64)
     for gap in count(1):
-        open_slots = open_slots[(open_slots + gap < len(keys)) & (keys[open_slots] == keys.take(open_slots + gap, mode="clip"))]
+        open_slots = open_slots[open_slots + gap < len(keys)]
+        open_slots = open_slots[keys[open_slots] == keys[open_slots + gap]]
         if not len(open_slots):
             return findings_table(node, roots, n_links)
         a, b = order[open_slots], order[open_slots + gap]

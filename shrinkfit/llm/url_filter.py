@@ -3,8 +3,8 @@
 With its labels reversed, a host is a prefix of all its subdomains, and a path is a prefix of all paths below it. The
 keys that start with a prefix form an interval, and any two such intervals are nested or apart. So one sweep over the
 sorted interval ends and URL keys, pushing a rule where it opens and popping it where it closes, has on its stack just
-the rules that fit the URL it passes. A first sweep finds the rule hosts of each URL, a second one the longest path under
-each of them. Rules are never broadcast, so there may be as many as there are URLs.
+the rules that fit the URL it passes. A first sweep finds the rule hosts of each URL, a second one the longest path
+under each of them. Rules are never broadcast, so there may be as many as there are URLs.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     urls = rows.select("host", "path").distinct().withColumn("key", _reversed("host"))
     sites = rules.select(_reversed("site").alias("prefix"), F.col("site").alias("entry")).distinct()
     within_site = F.concat(_reversed("site"), F.lit("/"), "path")
-    candidates = _sweep(urls, sites).withColumn("site", F.explode("stack")).select("host", "path", within_site.alias("key"))
+    candidates = _sweep(urls, sites).withColumn("site", F.explode("stack"))
+    candidates = candidates.select("host", "path", within_site.alias("key"))
 
     rule = F.concat("site", "path")
     ranked = F.struct(F.length(rule).alias("length"), F.length("site").alias("depth"), rule.alias("rule"), "verdict")
@@ -65,7 +66,7 @@ def _lower_case(text: Column) -> Column:
 
 
 def _reversed(host: str) -> Column:
-    """'www.example.org' as 'org.example.www.'; the last dot keeps 'examples.org' out of the interval of 'example.org'."""
+    """'www.example.org' as 'org.example.www.'; the last dot keeps 'examples.org' apart from 'example.org'."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
@@ -73,7 +74,7 @@ def _sweep(points: DataFrame, intervals: DataFrame) -> DataFrame:
     """The points whose `key` starts with the `prefix` of some intervals, with the `stack` of their `entry`s, outermost
     first. Points must be distinct and prefixes unique."""
     # UTF-8 never uses the byte FF, so an interval closes after all keys that start with its prefix.
-    ends = intervals.selectExpr("stack(2, binary(prefix), 1, concat(binary(prefix), X'FF'), -1) AS (key, step)", "entry")
+    ends = intervals.selectExpr("stack(2, binary(prefix), 1, binary(prefix) || X'FF', -1) AS (key, step)", "entry")
     ends = with_running_totals(ends, [], ["key"], {"depth": F.col("step")})
     ends = store(ends.withColumn("depth", F.expr("int(depth + step)")))
     slots = [f"slot_{depth}" for depth in range(1, (ends.agg(F.max("depth")).first()[0] or 1) + 1)]

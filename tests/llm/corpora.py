@@ -40,7 +40,7 @@ def repetitive_texts(seed: int = 0) -> list[tuple[int, str | None]]:
     bodies += [passages[3] * 3, ["ha"] * 90, ["ha", "ho"] * 60, ["x" * 700]]
     texts = ["".join(word + rng.choice([" "] * 200 + ["\n", "\t ", "\x0b\r"]) for word in body) for body in bodies]
     texts += rng.choices(texts, k=30) + [text.upper() for text in rng.choices(texts, k=5)]
-    texts += [None, None, "", "", " \n", "One", "one", "one two", "a b\x1cc", "\0" * 130, "\0" * 101 + "!"]
+    texts += [None, None, "", "", " \n", "One", "one", "one two", "a\xa0b\x1cc", "\0" * 130, "\0" * 101 + "!"]
     rng.shuffle(texts)
     return list(zip(rng.sample(range(-500, 10**12, 10**8), len(texts)), texts))
 

@@ -16,9 +16,9 @@ from tests.llm import corpora
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 FRAGMENTS = [
-    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "it's", "'LL", "!'s", "1234", "½²", "a" * 37, "=" * 70),
-    *(" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "​", "\0"),
-    *("ΟΔΟΣ", "İ", "é", "́", "ß", "한", "한", "質問", "😀", "the", "ing"),
+    *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "it's", "'LL", "!'s", "1234", "½²"),
+    *(" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "​", "\0", "a" * 37, "=" * 70),
+    *("ΟΔΟΣ", "İ", "é", "́", "ß", "한", "한", "質問", "😀", "the", "ing"),
 ]
 
 

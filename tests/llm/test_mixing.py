@@ -53,7 +53,8 @@ def test_identical_rows_share_the_last_words(spark):
 
 def test_a_very_long_text_is_counted_and_cut(spark):
     result = mix(corpus(spark, [(1, "word " * 1_000_000, "x")]), Recipe([1], share=1.5))
-    assert tuples(result.selectExpr("epoch", "n_words", "length(text)")) == [(0, 10**6, 5 * 10**6), (1, 500_000, 2_499_999)]
+    sizes = result.selectExpr("epoch", "n_words", "length(text)")
+    assert tuples(sizes) == [(0, 10**6, 5 * 10**6), (1, 500_000, 2_499_999)]
 
 
 def test_tables_without_rows_or_words(spark):

@@ -26,7 +26,8 @@ def test_held_out_languages_are_recognized(spark, larger_tables):
 
 def test_held_out_toxic_documents_are_recognized(spark, larger_tables):
     held_out = queries.toxicity(spark, larger_tables).where("held_out")
-    rates = dict(held_out.join(read_table(spark, larger_tables, "labels"), "doc_id").groupBy("toxic").avg("predicted").collect())
+    judged = held_out.join(read_table(spark, larger_tables, "labels"), "doc_id")
+    rates = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert rates[0] < 0.02 and rates[1] > 0.6
 
 

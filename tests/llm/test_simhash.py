@@ -30,8 +30,8 @@ def test_fingerprints_are_the_signs_of_weighted_votes(spark):
 
 def test_likeness_falls_as_more_of_a_long_text_changes(spark):
     words = corpora.words(random.Random(0), 400_000)
-    shifts = [0, 2_000, 100_000, 200_000]
-    rows = [(shift, " ".join(words[:200_000]), " ".join(words[: 200_000 - shift] + words[200_000:][:shift])) for shift in shifts]
+    old, other = words[:200_000], words[200_000:]
+    rows = [(n, " ".join(old), " ".join(old[: len(old) - n] + other[:n])) for n in (0, 2_000, 100_000, 200_000)]
     marked = with_fingerprints(small_table(spark, rows, "shift int, old string, new string"), a="old", b="new")
     same, near, half, other = (value for _, value in tuples(marked.select("shift", likeness(F.col("a"), F.col("b")))))
     assert same == 1 > near > 0.9 > half > other > 0.35
@@ -46,7 +46,8 @@ def test_the_tables_find_exactly_the_pairs_within_the_radius(no_broadcast, radiu
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
     lowest = brute_force.lowest_reachable(prints, links)
 
-    rows = small_table(no_broadcast, [(key, f"{bits:032x}") for key, bits in prints.items()], "doc_id int, fingerprint string")
+    in_hex = [(key, f"{bits:032x}") for key, bits in prints.items()]
+    rows = small_table(no_broadcast, in_hex, "doc_id int, fingerprint string")
     result = group_near_fingerprints(rows, radius, block_rows).drop("fingerprint")
     assert tuples(result) == [(key, sum(key in link for link in links), lowest[key]) for key in prints]
 
