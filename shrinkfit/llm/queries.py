@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from shrinkfit.llm import bpe, mixing
 from shrinkfit.llm.embedding_dedup import group_near_vectors
+from shrinkfit.llm.frames import store
 from shrinkfit.llm.jaccard_join import group_near_copies
 from shrinkfit.llm.language_id import identify_languages, train_language_models
+from shrinkfit.llm.simhash import group_near_fingerprints, with_fingerprints
 from shrinkfit.llm.substring_dedup import remove_repeated_words
 from shrinkfit.llm.suffix_dedup import remove_repeated_bytes
 from shrinkfit.llm.texts import SPACES
@@ -67,6 +69,11 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
 
 
+def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and its links and group within a Hamming radius of 6 bits in 128."""
+    return group_near_fingerprints(store(with_fingerprints(_texts(spark, folder)).drop("text")), radius=6)
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned without the labels of a held-out fifth."""
     docs, held_out = _texts(spark, folder), _in_fold(0, of=5)

@@ -30,9 +30,9 @@ _WORDS_PER_PRODUCT = 256
 class SubsequenceKernel:
     """Subsequences of the given `lengths` that skip at most `max_gaps` bytes in all, at a factor `decay` for each."""
 
-    lengths: tuple[int, ...] = (4, 5)
-    max_gaps: int = 2
-    decay: float = 0.9
+    lengths: tuple[int, ...] = (4,)
+    max_gaps: int = 3
+    decay: float = 0.8
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse feature map: for each occurrence of a subsequence, its word, its feature and its weight."""

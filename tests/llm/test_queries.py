@@ -5,6 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shrinkfit.llm import queries
+from shrinkfit.llm.__main__ import main
+from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.tables import read_table
 from tests.comparison import assert_same_rows, run_sql, tuples
 from tests.llm import corpora
@@ -43,3 +45,10 @@ def test_a_null_text_has_the_digests_of_an_empty_one(spark, tmp_path):
     assert tuples(queries.substring_dedup(spark, str(tmp_path))) == [(1, 0, 0, empty)]
     assert tuples(queries.suffix_dedup(spark, str(tmp_path))) == [(1, 0, 0, 0, empty)]
     assert tuples(queries.bpe_round_trip(spark, str(tmp_path))) == [(1, 0, empty, empty)]
+
+
+def test_the_command_line_publishes_a_result(spark, tmp_path):
+    corpora.documents(spark, [(1, "a b c"), (2, "A b c"), (3, "d")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["fingerprints", "--tables", str(tmp_path), "--output", str(tmp_path / "out")])
+    published = OutputFolder(spark, tmp_path / "out").read("fingerprints")
+    assert tuples(published.drop("fingerprint")) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
