@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shrinkfit.sources.filesystem import TemporaryFolder
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_lock = threading.Lock()
@@ -93,7 +98,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
