@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from shrinkfit.functions.sql_text import quoted
 from shrinkfit.sources.scratch import materialize
 from shrinkfit.sources.sizes import columns_with_nulls, measure, source_bytes, stored_bytes
-from shrinkfit.sources.tables import small_table
 
 # Rows that are read from at most this many times the broadcast limit may well have keys that fit within it.
 _FEW_ROWS_IN_LIMITS = 4
@@ -113,11 +112,11 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
     counts = sample.rollup("digest").count().orderBy(F.desc("count")).take(min(2 * partitions, _MAX_HOT_KEYS) + 1)
     total = max((count for _, count in counts), default=0)
     hot = [
-        (digest, math.ceil(8 * partitions * count / total))
+        f"({digest}L, {math.ceil(8 * partitions * count / total)})"
         for digest, count in counts
         if digest is not None and count >= max(_MIN_SAMPLED_ROWS, total / (2 * partitions))
     ]
-    return F.broadcast(small_table(keys.sparkSession, hot, "_hot_digest bigint, _salts int")) if hot else None
+    return F.broadcast(keys.sparkSession.sql(f"VALUES {', '.join(hot)} AS hot(_hot_digest, _salts)")) if hot else None
 
 
 def _with_salts(rows: DataFrame, digest: Column, hot_keys: DataFrame) -> DataFrame:
