@@ -25,6 +25,8 @@ from shrinkfit.llm.texts import Texts
 
 _ROUNDS = 6
 _EXAMPLES_PER_ROUND = 1500
+# Longer words are scored like any other, but would be costly to learn from.
+_MAX_EXAMPLE_BYTES = 200
 _SVM_PENALTY = 0.5
 _CALIBRATION_PENALTY = 0.1
 _NEWTON_STEPS = 30
@@ -125,7 +127,7 @@ def fit(
         offending = _highest(n_toxic, n_toxic > 0, _EXAMPLES_PER_ROUND)
         is_hard = np.bincount(sentences.worst_words(word_margins)[in_clean_text], minlength=len(vocabulary)) > 0
         is_hard[clean] = False
-        clean = np.append(clean, _highest(word_margins, is_hard, _EXAMPLES_PER_ROUND))
+        clean = np.append(clean, _highest(word_margins, is_hard & (in_clean_texts > 0), _EXAMPLES_PER_ROUND))
 
         hardest = clean[np.argsort(-(word_margins[clean] + 1.1) * in_clean_texts[clean], kind="stable")]
         landmarks = vocabulary.take(np.unique(np.append(offending[: n_landmarks // 2], hardest)[:n_landmarks]))
@@ -154,12 +156,13 @@ def _texts_per_word(words: np.ndarray, texts: np.ndarray, n_words: int) -> np.nd
 
 def _document_frequencies(sentences: Sentences, chosen: np.ndarray) -> np.ndarray:
     texts = owners_of(sentences.offsets[sentences.text_offsets])
-    return _texts_per_word(sentences.words[chosen[texts]], texts[chosen[texts]], len(sentences.vocabulary))
+    counts = _texts_per_word(sentences.words[chosen[texts]], texts[chosen[texts]], len(sentences.vocabulary))
+    return counts * (pc.binary_length(sentences.vocabulary).to_numpy() <= _MAX_EXAMPLE_BYTES)
 
 
 def _surprise(hits: np.ndarray, misses: np.ndarray, expected: float) -> np.ndarray:
     """The log-likelihood ratio of each word's leaning toward toxic texts, or 0 if it doesn't lean far."""
-    share = np.clip(hits / (hits + misses), 1e-12, 1 - 1e-12)
+    share = np.clip(hits / np.maximum(hits + misses, 1), 1e-12, 1 - 1e-12)
     ratio = hits * np.log(share / expected) + misses * np.log((1 - share) / (1 - expected))
     return ratio * (share > (1 + expected) / 2)
 

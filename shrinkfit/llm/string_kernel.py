@@ -35,11 +35,15 @@ class SubsequenceKernel:
     decay: float = 0.8
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse feature map: for each occurrence of a subsequence, its word, its feature and its weight."""
-        framed, owners, scales = self._frame(words)
-        parts = [(owners[: len(fits)][fits], features[fits], weight) for features, fits, weight in self._walk(framed)]
-        weights = [weight * scales[rows] for rows, _, weight in parts]
-        return *(np.concatenate([part[index] for part in parts]) for index in (0, 1)), np.concatenate(weights)
+        """The sparse feature map: the word, feature and weight of each different subsequence in each word."""
+        framed, scales = self._frame(words)
+        owners, cells, weights = owners_of(framed.offsets), [], []
+        for features, fits, weight in self._walk(framed):
+            cells.append((owners[: len(fits)] << FEATURE_BITS | features)[fits])
+            weights.append(np.full(len(cells[-1]), weight))
+        distinct = pa.array(np.concatenate(cells)).dictionary_encode()
+        rows, features = np.divmod(distinct.dictionary.to_numpy(), 1 << FEATURE_BITS)
+        return rows, features, np.bincount(distinct.indices.to_numpy(), np.concatenate(weights)) * scales[rows]
 
     def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
         """The kernel of each word with each landmark."""
@@ -69,15 +73,15 @@ class SubsequenceKernel:
         """The kernel of each word with an expanded sum, at a cost that doesn't depend on the number of landmarks."""
         values = [np.empty(0)]
         for first in range(0, len(words), _WORDS_PER_STEP):
-            framed, _, scales = self._frame(words[first : first + _WORDS_PER_STEP])
+            framed, scales = self._frame(words[first : first + _WORDS_PER_STEP])
             sums = np.zeros(len(framed.data), np.float32)
             for features, fits, weight in self._walk(framed):
                 sums[: len(fits)] += expanded.take(features) * fits * np.float32(weight)
             values.append(np.add.reduceat(sums, framed.offsets[:-1]) * scales)
         return np.concatenate(values)
 
-    def _frame(self, words: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray]:
-        """The framed words, each byte's word, and the scale that gives norm 1 if no subsequence occurs twice."""
+    def _frame(self, words: pa.Array) -> tuple[Texts, np.ndarray]:
+        """The framed words, and the scale that gives norm 1 if no subsequence occurs twice."""
         framed = Texts.of(pc.binary_join_element_wise(" ", words, " ", ""))
         sizes = np.diff(framed.offsets)
         squares = sum(
@@ -85,7 +89,7 @@ class SubsequenceKernel:
             for length in self.lengths
             for gaps in range(self.max_gaps + 1)
         )
-        return framed, owners_of(framed.offsets), 1 / np.sqrt(np.maximum(squares, 1))
+        return framed, 1 / np.sqrt(np.maximum(squares, 1))
 
     def _walk(self, framed: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """For each pattern of gaps: the feature from each byte on, whether it fits in its word, and its weight."""

@@ -19,7 +19,9 @@ LABELS_SCHEMA = "doc_id bigint, toxic int"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rng, rows, labels = random.Random(0), [(None, "no id"), (900, None)], [(None, 1), (900, 1), (1, None), (0, 0)]
+    rng = random.Random(0)
+    rows = [(None, "no id"), (900, None), (901, ""), (902, "a" * 200_000), (903, "b" * 200_000)]
+    labels = [(None, 1), (900, 1), (901, 1), (902, 0), (903, 1), (1, None), (0, 0)]
     for doc_id in range(300):
         sentences = [corpora.words(rng, rng.randint(2, 9)) for _ in range(rng.randint(1, 4))]
         if doc_id % 4 == 0:
