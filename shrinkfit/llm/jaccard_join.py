@@ -23,7 +23,7 @@ from shrinkfit.llm.arrays import in_long_runs, mix, owners_of, run_heads
 from shrinkfit.llm.corpus import KEY, NULL_ID, Corpus
 from shrinkfit.llm.frames import computed, restore, store
 from shrinkfit.llm.graph import label_components, lowest_connected, with_labels, with_least_of_component
-from shrinkfit.llm.repeats import find_repeats
+from shrinkfit.llm.repeats import Volume, find_repeats
 from shrinkfit.llm.signatures import SEATS_SCHEMA, SMALLEST_FIRST, PartEnum, Similarity, SingleShingles
 from shrinkfit.llm.texts import Shingles, Texts
 from shrinkfit.operators.joins import lookup, lookup_all, union_all
@@ -179,8 +179,8 @@ class _Join:
 
 
 def _find_seats(texts: DataFrame, n_bytes: int, scheme: PartEnum | SingleShingles) -> DataFrame:
-    expected, fields = n_bytes // _BYTES_PER_SIGNATURE, {"size": np.int32}
-    return store(find_repeats(texts, scheme.marks, scheme.seats, SEATS_SCHEMA, expected, fields, SMALLEST_FIRST))
+    volume, fields = Volume(n_bytes, n_bytes // _BYTES_PER_SIGNATURE), {"size": np.int32}
+    return store(find_repeats(texts, scheme.marks, scheme.seats, SEATS_SCHEMA, volume, fields, SMALLEST_FIRST))
 
 
 def _id_of(key: str) -> Column:

@@ -5,12 +5,14 @@ shuffle row holds, column by column, all marks that one batch of documents sends
 
 Equal marks within a batch form a team, and only its leader goes to the key's bucket, where the leaders of all batches
 are counted. The answers return to the batch and are passed on to the followers. A key that is in every document
-therefore adds just one mark per batch to its bucket, and no task ever holds all its occurrences.
+therefore adds just one mark per batch to its bucket, and batches and buckets are sized so that this at most doubles it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from shrinkfit.llm.arrays import in_long_runs, merge_spans, mix, run_heads, run_offsets, stable_order
 from shrinkfit.llm.corpus import KEY, KEY_SCHEMA
-from shrinkfit.llm.frames import bounded, bucket_count
+from shrinkfit.llm.frames import BATCH_BYTES, bounded, bucket_count
 from shrinkfit.llm.texts import SPANS_TYPE, Texts, span_lists
 
 Marks = dict[str, np.ndarray]
@@ -29,12 +31,19 @@ SPANS_SCHEMA = f"{KEY_SCHEMA}, spans {SPANS_TYPE}"
 _MARKS_PER_BUCKET = 400_000
 
 
+class Volume(NamedTuple):
+    """About how much text there is, and how many marks it gives. This only sizes the work."""
+
+    n_bytes: int
+    n_marks: int
+
+
 def find_repeats(
     texts: DataFrame,
     marks_of: Callable[[pa.RecordBatch], Marks],
     report: Callable[[Marks], pa.Table],
     schema: str,
-    expected_marks: int,
+    volume: Volume,
     fields: Mapping[str, type] | None = None,
     first_by: Sequence[str] = (),
 ) -> DataFrame:
@@ -48,7 +57,8 @@ def find_repeats(
     The report gets `doc`, `variant`, `place`, the fields and the mark's `count` in the corpus. For each name in
     `first_by` it also gets `first_<name>`, the value of the occurrence that is lowest in those columns.
     """
-    buckets = bucket_count(texts, expected_marks, _MARKS_PER_BUCKET)
+    growth = 1 + math.isqrt(volume.n_bytes // (BATCH_BYTES * _MARKS_PER_BUCKET))
+    buckets = bucket_count(texts, volume.n_marks, growth * _MARKS_PER_BUCKET)
     own = {"key": np.uint32, "doc": np.int64, "variant": np.int64, "place": np.int32, "team": np.int32}
     own |= fields or {}
     question = own | {"count": np.int32}
@@ -56,7 +66,8 @@ def find_repeats(
     shared = {"count": np.int64} | {f"first_{name}": own[name] for name in first_by}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for origin, batch in enumerate(bounded(batches, "text"), TaskContext.get().partitionId() << 32):
+        first_origin = TaskContext.get().partitionId() << 32
+        for origin, batch in enumerate(bounded(batches, "text", growth * BATCH_BYTES), first_origin):
             marks = marks_of(batch)
             hashes = marks.pop("hash")
             marks.setdefault("key", (hashes >> 32).astype(np.uint32))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shrinkfit.llm.arrays import mix, ranges, window_hashes
 from shrinkfit.llm.corpus import KEY, Corpus
 from shrinkfit.llm.frames import computed, restore, store
-from shrinkfit.llm.repeats import SPANS_SCHEMA, Marks, find_repeats, spans_by_document
+from shrinkfit.llm.repeats import SPANS_SCHEMA, Marks, Volume, find_repeats, spans_by_document
 from shrinkfit.llm.texts import SPANS_TYPE, Texts, span_lists, unnest
 
 # Perfect difference sets by their period. No cover of that period is smaller.
@@ -56,14 +56,14 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
     period = max(period for period in DIFFERENCE_COVERS if period <= max(1, window - _MIN_ANCHOR_WORDS + 1))
     corpus = Corpus(docs)
 
-    n_anchors = corpus.n_bytes // _BYTES_PER_WORD * len(DIFFERENCE_COVERS[period]) // period
+    volume = Volume(corpus.n_bytes, corpus.n_bytes // _BYTES_PER_WORD * len(DIFFERENCE_COVERS[period]) // period)
     anchors, reach = partial(_anchors, window=window, period=period), partial(_starts_in_reach, period=period)
-    suspects = store(find_repeats(corpus.texts, anchors, reach, SPANS_SCHEMA, n_anchors))
+    suspects = store(find_repeats(corpus.texts, anchors, reach, SPANS_SCHEMA, volume))
 
     n_windows = suspects.selectExpr("inline(spans)").selectExpr("sum(stop - start)").first()[0] or 0
     windows, later = partial(_windows, window=window), partial(_later_windows, window=window)
-    exact = {"key": np.uint64}
-    removals = store(find_repeats(corpus.texts_with(suspects), windows, later, SPANS_SCHEMA, n_windows, exact, _ORDER))
+    volume, exact = Volume(corpus.n_bytes, n_windows), {"key": np.uint64}
+    removals = store(find_repeats(corpus.texts_with(suspects), windows, later, SPANS_SCHEMA, volume, exact, _ORDER))
 
     cut = computed(_cut, f"text string, n_words bigint, n_removed bigint, spans {SPANS_TYPE}", "text", "spans")
     return restore(

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from shrinkfit.llm.arrays import merge_spans, offsets_of, owners_at, ranges, run_offsets, stable_order
 from shrinkfit.llm.corpus import KEY, KEY_SCHEMA, Corpus
 from shrinkfit.llm.frames import bounded, bucket_count, computed, restore, store
-from shrinkfit.llm.repeats import SPANS_SCHEMA, Marks, find_repeats, spans_by_document
+from shrinkfit.llm.repeats import SPANS_SCHEMA, Marks, Volume, find_repeats, spans_by_document
 from shrinkfit.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from shrinkfit.llm.texts import SPANS_TYPE, Texts, eight_bytes, lists_of, span_lists, unnest
 from shrinkfit.operators.joins import lookup
@@ -84,8 +84,8 @@ def _suspect_passages(corpus: Corpus, length: int) -> DataFrame:
     def starts_of(seeds: Marks) -> pa.Table:
         return spans_by_document(seeds, seeds["place"], seeds["place"] + seeds["n_strings"])
 
-    expected, fields = 3 * corpus.n_bytes // length, {"n_strings": np.uint16}
-    suspects = store(find_repeats(corpus.texts, seed_marks, starts_of, SPANS_SCHEMA, expected, fields))
+    volume, fields = Volume(corpus.n_bytes, 3 * corpus.n_bytes // length), {"n_strings": np.uint16}
+    suspects = store(find_repeats(corpus.texts, seed_marks, starts_of, SPANS_SCHEMA, volume, fields))
     return store(corpus.texts_with(suspects).mapInArrow(partial(_passages, length=length), _PASSAGES_SCHEMA))
 
 
