@@ -38,8 +38,9 @@ def test_hand_worked_urls(spark):
     corpora.assert_columns_survive(result, "host")
 
 
-def test_nested_rules_over_many_partitions_match_brute_force(no_broadcast):
-    session, rng = no_broadcast.newSession(), random.Random(0)
+def test_nested_rules_over_many_partitions_match_brute_force(spark):
+    session, rng = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
     def place():
