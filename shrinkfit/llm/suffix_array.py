@@ -61,8 +61,8 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, limit: int) -> np.nd
     return np.minimum(np.repeat(mismatches, np.diff(ends, prepend=-1)) - positions, limit)[suffixes]
 
 
-def merge_runs(data: np.ndarray, runs: Iterable[np.ndarray], length: int) -> np.ndarray:
-    """Merge sorted runs of different strings two at a time, and return the starts of strings that also start earlier.
+def merge_runs(data: np.ndarray, runs: Iterable[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge sorted runs of different strings two at a time. Returns the run of earliest starts, and all later starts.
 
     A run lists where its strings of `length` bytes start in `data`. Each string of the shorter run finds its place in
     the longer one by binary search.
@@ -76,7 +76,7 @@ def merge_runs(data: np.ndarray, runs: Iterable[np.ndarray], length: int) -> np.
         repeats.append(np.maximum(longer[twins], shorter[found]))
         merged[twins] = np.minimum(longer[twins], shorter[found])
         runs.append(np.insert(merged, places[~found], shorter[~found]))
-    return np.concatenate(repeats)
+    return runs[0], np.concatenate(repeats)
 
 
 def _match_lengths(data: np.ndarray, one: np.ndarray, other: np.ndarray, limit: int) -> np.ndarray:

@@ -1,12 +1,13 @@
 """Removing repeated byte strings with per-shard suffix arrays that are merged across shards.
 
-Every string has a *seed*: the third of it that a hash picks, by content alone. Equal strings have equal seeds, and
+Every string has a *seed*: the half of it that a hash picks, by content alone. Equal strings have equal seeds, and
 neighbouring strings mostly share one.
 
 1. Text whose seeds occur only once cannot repeat and is not indexed. The other passages are packed into shards, like
    ones together.
 2. Each shard gets a suffix array and its common prefixes, which show the repeats within the shard. What remains is a
-   sorted run of different strings, so a passage with millions of copies goes on just once per shard.
+   sorted run of different strings, so a passage with millions of copies goes on just once per shard. Strings whose
+   seed occurs in no other shard are finished.
 3. The runs are cut up by seed, each piece with the bytes that it needs, and the pieces of all shards are merged by
    binary search. A bucket that one very common seed overfills is cut further, by the whole string.
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -24,29 +26,31 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.arrays import merge_spans, offsets_of, owners_at, ranges, run_offsets, stable_order
+from shrinkfit.llm.arrays import merge_spans, mix, offsets_of, owners_at, ranges, run_heads, run_offsets, stable_order
 from shrinkfit.llm.corpus import KEY, KEY_SCHEMA, Corpus
 from shrinkfit.llm.frames import bounded, bucket_count, computed, restore, store
-from shrinkfit.llm.repeats import SPANS_SCHEMA, Marks, Volume, find_repeats, spans_by_document
+from shrinkfit.llm.repeats import Marks, Volume, find_repeats, number_documents
 from shrinkfit.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from shrinkfit.llm.texts import SPANS_TYPE, Texts, eight_bytes, lists_of, span_lists, unnest
 from shrinkfit.operators.joins import lookup
+from shrinkfit.sources.scratch import distil
 
 _MIN_LENGTH, _MAX_LENGTH = 16, 10_000
 _STARTS_PER_PASSAGE = 1 << 15
 _SEED_CHUNK = 1 << 15
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
-_PASSAGES_SCHEMA = f"{KEY_SCHEMA}, start bigint, text binary, likeness bigint"
+_SEEDS_SCHEMA = f"{KEY_SCHEMA}, seeds array<struct<start: int, stop: int, count: bigint>>"
+_PASSAGES_SCHEMA = f"{KEY_SCHEMA}, start bigint, text binary, seed_counts array<bigint>, likeness bigint"
 _PLACES_TYPE = "array<struct<doc: bigint, variant: bigint, start: bigint, stop: bigint>>"
 _RUNS_SCHEMA = f"bucket bigint, places {_PLACES_TYPE}, text binary, starts binary"
-_SETTLED = -1
+_SETTLED, _NO_STRING = -1, -2
 
 
 class Limits(NamedTuple):
     """How the work is cut up. Results don't depend on it."""
 
-    shard_bytes: int = 1 << 20
+    shard_bytes: int = 1 << 19
     bucket_strings: int = 500_000
 
 
@@ -63,9 +67,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, limits: Limits = L
     if not _MIN_LENGTH <= length <= _MAX_LENGTH:
         raise ValueError(f"the length must be from {_MIN_LENGTH} to {_MAX_LENGTH} bytes")
     corpus = Corpus(docs)
-    repeats = _repeated_places(_suspect_passages(corpus, length), length, limits)
-    spans = F.collect_list(F.struct("start", "stop")).alias("spans")
-    removals = store(repeats.selectExpr("inline(places)").groupBy(*KEY).agg(spans))
+    removals = distil(docs.sparkSession, lambda: _repeated_spans(_suspect_passages(corpus, length), length, limits))
 
     cut = computed(_cut, f"kept binary, n_bytes bigint, n_removed bigint, spans {SPANS_TYPE}", "text", "spans")
     return restore(
@@ -81,17 +83,14 @@ def _suspect_passages(corpus: Corpus, length: int) -> DataFrame:
     def seed_marks(batch: pa.RecordBatch) -> Marks:
         return _seeds(Texts.of(batch["text"]), length)
 
-    def starts_of(seeds: Marks) -> pa.Table:
-        return spans_by_document(seeds, seeds["place"], seeds["place"] + seeds["n_strings"])
-
-    volume, fields = Volume(corpus.n_bytes, 3 * corpus.n_bytes // length), {"n_strings": np.uint16}
-    suspects = store(find_repeats(corpus.texts, seed_marks, starts_of, SPANS_SCHEMA, volume, fields))
+    volume, fields = Volume(corpus.n_bytes, 4 * corpus.n_bytes // length), {"n_strings": np.uint16}
+    suspects = store(find_repeats(corpus.texts, seed_marks, _seeds_by_document, _SEEDS_SCHEMA, volume, fields))
     return store(corpus.texts_with(suspects).mapInArrow(partial(_passages, length=length), _PASSAGES_SCHEMA))
 
 
-def _repeated_places(passages: DataFrame, length: int, limits: Limits) -> DataFrame:
+def _repeated_spans(passages: DataFrame, length: int, limits: Limits) -> DataFrame:
     n_bytes = passages.agg(F.sum(F.length("text"))).first()[0] or 0
-    buckets = bucket_count(passages, n_bytes, limits.bucket_strings // 2)
+    buckets = bucket_count(passages, n_bytes, limits.bucket_strings)
     in_shard_order = ("likeness", *KEY, "start")
     tasks = bucket_count(passages, n_bytes, 64 * limits.shard_bytes)
     shards = passages.repartitionByRange(tasks, *in_shard_order).sortWithinPartitions(*in_shard_order)
@@ -105,8 +104,13 @@ def _repeated_places(passages: DataFrame, length: int, limits: Limits) -> DataFr
     even = lookup(runs, overfull, ["bucket"], "anti").unionByName(
         lookup(runs, overfull, ["bucket"], "inner").mapInArrow(split, _RUNS_SCHEMA)
     )
-    across = even.groupBy("bucket").applyInArrow(lambda rows: _merge(rows, length), f"places {_PLACES_TYPE}")
-    return indexed.where(F.col("bucket") == _SETTLED).select("places").unionByName(across)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _merge(batches, length, max_bytes=limits.bucket_strings * 32)
+
+    across = store(even.groupBy("bucket").applyInArrow(merge, f"places {_PLACES_TYPE}"))
+    places = indexed.where(F.col("bucket") == _SETTLED).select("places").union(across).selectExpr("inline(places)")
+    return places.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 class _Shard(NamedTuple):
@@ -157,7 +161,7 @@ class _Shard(NamedTuple):
 
 def _seeds(texts: Texts, length: int) -> Marks:
     """One mark for each run of `n_strings` strings, from `place` on, whose seed is at the same position."""
-    seed_bytes = max(8, length // 24 * 8)
+    seed_bytes = length // 16 * 8
     choices, lanes = length - seed_bytes + 1, eight_bytes(texts.data)
     n_starts = max(len(texts.data) - length + 1, 0)
     firsts, seeds = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -172,8 +176,9 @@ def _seeds(texts: Texts, length: int) -> Marks:
         firsts.append(begin + changes)
         seeds.append(begin + (best[changes] & 0xFFFF).view(np.int64))
 
+    is_new = run_heads(np.concatenate(seeds))
+    edges, seeds = np.append(np.concatenate(firsts)[is_new], n_starts), np.concatenate(seeds)[is_new]
     # Only strings that lie within the seed's own text are real.
-    edges, seeds = np.append(np.concatenate(firsts), n_starts), np.concatenate(seeds)
     rows = owners_at(texts.offsets, seeds)
     firsts = np.maximum(edges[:-1], texts.offsets[rows])
     counts = np.minimum(edges[1:], texts.offsets[rows + 1] - length + 1) - firsts
@@ -182,19 +187,35 @@ def _seeds(texts: Texts, length: int) -> Marks:
     return {"row": rows, "place": firsts - texts.offsets[rows], "hash": hashes, "n_strings": counts}
 
 
+def _seeds_by_document(shared: Marks) -> pa.Table:
+    numbers, examples = number_documents(shared)
+    order = np.lexsort((shared["place"], numbers))
+    starts, sizes, counts = (shared[name][order] for name in ("place", "n_strings", "count"))
+    seeds = lists_of(run_offsets(numbers[order]), start=starts, stop=starts + sizes, count=counts)
+    return pa.table({name: shared[name][examples] for name in KEY} | {"seeds": seeds})
+
+
 def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes of the suspect strings. Passages with much in common tend to have the same `likeness`."""
+    """The bytes of the strings with shared seeds, and how often each of their seeds occurs in the corpus.
+
+    Passages with much in common tend to have the same lowest seed, and with it the same `likeness`.
+    """
     for batch in bounded(batches, "text"):
         texts = Texts.of(batch["text"])
-        rows, starts, stops = unnest(batch["spans"])
-        pieces = -((starts - stops) // _STARTS_PER_PASSAGE)
-        rows, starts = np.repeat(rows, pieces), np.repeat(starts, pieces) + _STARTS_PER_PASSAGE * ranges(0, pieces)
-        sizes = np.minimum(np.repeat(stops, pieces) - starts, _STARTS_PER_PASSAGE) + length - 1
+        rows, starts, stops, counts = unnest(batch["seeds"])
+        cuts = run_offsets(rows, np.cumsum(starts != np.roll(stops, 1)), starts // _STARTS_PER_PASSAGE)
+        rows, starts = rows[cuts[:-1]], starts[cuts[:-1]]
+        sizes = stops[cuts[1:] - 1] - starts + length - 1
         passages = Texts(texts.data[ranges(texts.offsets[rows] + starts, sizes)], offsets_of(sizes))
-        seeds = _seeds(passages, length)
-        likeness = np.minimum.reduceat(seeds["hash"].view(np.int64), run_offsets(seeds["row"])[:-1])
-        keys = {name: batch[name].take(rows) for name in KEY}
-        yield pa.record_batch(keys | {"start": starts, "text": passages.to_arrow(), "likeness": likeness})
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(rows) for name in KEY},
+                "start": starts,
+                "text": passages.to_arrow(),
+                "seed_counts": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), counts),
+                "likeness": mix(np.minimum.reduceat(_seeds(passages, length)["hash"], cuts[:-1])).view(np.int64),
+            }
+        )
 
 
 def _index_shards(
@@ -206,17 +227,21 @@ def _index_shards(
         texts = Texts.of(batch["text"])
         shard = _Shard(texts, *(batch[name].to_numpy() for name in (*KEY, "start")))
         seeds = _seeds(texts, length)
-        bucket_at = np.full(len(texts.data), -1, np.int32)
+        _, seed_numbers, counts_here = np.unique(seeds["hash"], return_inverse=True, return_counts=True)
+        also_elsewhere = counts_here[seed_numbers] < batch["seed_counts"].flatten().to_numpy()
+        destinations = np.where(also_elsewhere, (seeds["hash"] % buckets).astype(np.int32), _SETTLED)
+        bucket_at = np.full(len(texts.data), _NO_STRING, np.int32)
         starts = ranges(texts.offsets[seeds["row"]] + seeds["place"], seeds["n_strings"])
-        bucket_at[starts] = np.repeat(seeds["hash"] % buckets, seeds["n_strings"])
+        bucket_at[starts] = np.repeat(destinations, seeds["n_strings"])
 
         suffixes = suffix_array(texts.data, length)
         string_numbers = np.cumsum(common_prefixes(texts.data, suffixes, length) < length)
-        within_passage = bucket_at[suffixes] >= 0
+        within_passage = bucket_at[suffixes] != _NO_STRING
         suffixes, groups = suffixes[within_passage], run_offsets(string_numbers[within_passage])
         run = np.minimum.reduceat(suffixes, groups[:-1])
         repeats = shard.covered_by(suffixes[suffixes != np.repeat(run, np.diff(groups))], length)
         yield pa.record_batch({"bucket": [_SETTLED], "places": repeats, "text": [b""], "starts": [b""]})
+        run = run[bucket_at[run] != _SETTLED]
         yield shard.deal(run, bucket_at[run], length)
 
 
@@ -241,9 +266,19 @@ def _split_runs(batches: Iterator[pa.RecordBatch], length: int, buckets: int) ->
             yield shard.deal(run, bucket + buckets * part, length)
 
 
-def _merge(rows: pa.Table, length: int) -> pa.Table:
-    shard, runs = _read_runs(pa.concat_batches(rows.to_batches()))
-    return pa.table({"places": shard.covered_by(merge_runs(shard.texts.data, runs, length), length)})
+def _merge(batches: Iterator[pa.RecordBatch], length: int, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Merge a bucket's runs in portions, so that a string which is in very many shards needs no more memory."""
+    portion, n_bytes = [], 0
+    for batch in chain(batches, [None]):
+        if batch is None or n_bytes > max_bytes:
+            shard, runs = _read_runs(pa.concat_batches(portion))
+            merged, later = merge_runs(shard.texts.data, runs, length)
+            yield pa.record_batch({"places": shard.covered_by(later, length)})
+            if batch is None:
+                return
+            portion, n_bytes = [shard.deal(merged, np.zeros_like(merged), length).cast(batch.schema)], 0
+        portion.append(batch)
+        n_bytes += batch.nbytes
 
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:

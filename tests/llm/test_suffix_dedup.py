@@ -42,7 +42,8 @@ def test_suffixes_are_sorted_and_their_common_prefixes_are_right(text, depth):
 def test_merging_reports_all_but_the_earliest_of_equal_strings():
     data = np.frombuffer(b"cdab" b"abef" b"efcdab", np.uint8)
     runs = [np.array([12, 10, 8]), np.array([4, 6]), np.array([2, 0])]
-    assert sorted(merge_runs(data, runs, 2)) == [4, 8, 10, 12]
+    merged, later = merge_runs(data, runs, 2)
+    assert (merged.tolist(), sorted(later)) == ([2, 0, 6], [4, 8, 10, 12])
 
 
 @pytest.mark.parametrize("length", [16, 100])
@@ -50,8 +51,11 @@ def test_removals_match_brute_force(spark, length):
     assert_matches_brute_force(spark, corpora.repetitive_texts(), length)
 
 
-def test_tiny_shards_and_overfull_buckets_give_the_same(no_broadcast):
-    assert_matches_brute_force(no_broadcast, corpora.repetitive_texts(1), 100, Limits(2_000, 400))
+def test_tiny_shards_and_overfull_buckets_give_the_same(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    assert_matches_brute_force(session, corpora.repetitive_texts(1), 100, Limits(2_000, 400))
 
 
 def test_texts_longer_than_a_shard_are_read_to_their_end(spark):
