@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
 from shrinkfit.sources.scratch import materialize
-from shrinkfit.sources.sizes import columns_with_nulls, measure, source_bytes, stored_bytes
+from shrinkfit.sources.sizes import Measurement, columns_with_nulls, measure, source_bytes, stored_bytes
 
 # Rows that are read from at most this many times the broadcast limit may well have keys that fit within it.
 _FEW_ROWS_IN_LIMITS = 4
@@ -33,8 +33,7 @@ _MAX_HOT_KEYS = 10_000
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table's decoded rows are within the session's broadcast limit. Only one with small files is read."""
-    limit = _broadcast_limit(table.sparkSession)
-    return stored_bytes(table) <= limit and measure(table).decoded_bytes <= limit
+    return _measure_if_small(table, []) is not None
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", reuse: bool = False) -> DataFrame:
@@ -59,8 +58,8 @@ def lookup_all(
     """
     joined, costly = rows, False
     for table, keys in tables:
-        if fits_broadcast(table):
-            joined = _join_small(joined, table, keys, how)
+        if small := _measure_if_small(table, keys):
+            joined = _join(joined, F.broadcast(table), keys, how, small.keys_with_nulls)
         else:
             source = like if like is not None and set(keys) <= set(like.columns) else rows
             joined, costly = _join_large(joined, table, source.select(*map(quoted, keys)), how), True
@@ -82,18 +81,21 @@ def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, with
     return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def _join_small(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return _join(rows, F.broadcast(table), keys, how, measure(table).columns_with_nulls)
+def _measure_if_small(table: DataFrame, keys: Sequence[str]) -> Measurement | None:
+    limit = _broadcast_limit(table.sparkSession)
+    if stored_bytes(table) <= limit and (measured := measure(table, keys)).decoded_bytes <= limit:
+        return measured
+    return None
 
 
 def _join_large(rows: DataFrame, table: DataFrame, row_keys: DataFrame, how: str) -> DataFrame:
     keys, limit = row_keys.columns, _broadcast_limit(rows.sparkSession)
     if source_bytes(row_keys) <= min(_FEW_ROWS_IN_LIMITS * limit, source_bytes(table) // 2):
         wanted = materialize(row_keys.distinct())
-        if fits_broadcast(wanted):
-            table = materialize(_join_small(table, wanted, keys, "semi"))
-        if fits_broadcast(table):
-            return _join_small(rows, table, keys, how)
+        if small := _measure_if_small(wanted, keys):
+            table = materialize(_join(table, F.broadcast(wanted), keys, "semi", small.keys_with_nulls))
+        if small := _measure_if_small(table, keys):
+            return _join(rows, F.broadcast(table), keys, how, small.keys_with_nulls)
 
     with_nulls = columns_with_nulls(table, [key.name for key in row_keys.schema if key.nullable])
     if (hot_keys := _hot_keys(row_keys)) is not None:

@@ -91,9 +91,15 @@ class TemporaryFolder(Location):
         self._fs.cancelDeleteOnExit(self._path)
 
 
-def listed_files(files: DataFrame) -> DataFrame:
-    """The `uri` of every file that Spark has listed for a table, empty ones included. The list stays in the JVM."""
-    spark = files.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(listing.toDF(), spark).toDF("uri")
+def file_list(table: DataFrame) -> Any:
+    """The files that Spark has listed for a table, empty ones included, as a sequence that stays in the JVM."""
+    return getattr(table.sparkSession._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(
+        table._jdf.inputFiles()
+    )
+
+
+def listed_files(table: DataFrame) -> DataFrame:
+    """The same files as a table of their `uri`s."""
+    spark = table.sparkSession
+    encoder = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(file_list(table), encoder).toDF(), spark).toDF("uri")

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shrinkfit.functions.sql_text import quoted
+from shrinkfit.sources.filesystem import file_list
 
+_FIXED_SIZE = "8"
 _SCAN_NODES = {"Project", "Filter", "Union", "LogicalRelation", "LocalRelation"}
 
 
 class Measurement(NamedTuple):
     decoded_bytes: int
-    columns_with_nulls: frozenset[str]
+    keys_with_nulls: set[str]
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -30,10 +32,15 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
-def measure(table: DataFrame) -> Measurement:
-    """Read a table with small files in one task. Repetitive values can be a thousand times larger once decoded."""
-    size, *has_nulls = _figures(_SameRows(table))
-    return Measurement(size or 0, frozenset(name for name, found in zip(table.columns, has_nulls) if found))
+def measure(table: DataFrame, keys: Sequence[str] = ()) -> Measurement:
+    """Read a table with small files in one task. Repetitive values can be a thousand times larger once decoded.
+
+    Only the keys and the columns of varying width are read, and the figures are remembered.
+    """
+    read = [c.name for c in table.schema if c.name in keys or _decoded_size("value", c.dataType) != _FIXED_SIZE]
+    n_rows, size, *has_nulls = _figures(_SameRows(table.selectExpr(*map(quoted, read))))
+    with_nulls = {name for name, found in zip(read, has_nulls) if found}
+    return Measurement((size or 0) + 8 * n_rows * (len(table.columns) - len(read)), with_nulls.intersection(keys))
 
 
 def columns_with_nulls(table: DataFrame, columns: Sequence[str]) -> frozenset[str]:
@@ -49,21 +56,21 @@ class _SameRows:
     """A table as a cache key, equal to any that computes the same from the same files."""
 
     def __init__(self, table: DataFrame):
-        self.table = table
-        self._key = table.semanticHash(), source_bytes(table), frozenset(table.inputFiles())
+        self.table, self._plan = table, _plan(table)
+        self._key = self._plan.semanticHash(), int(self._plan.stats().sizeInBytes()), file_list(table).hashCode()
 
     def __hash__(self) -> int:
         return hash(self._key)
 
     def __eq__(self, other: object) -> bool:
-        return isinstance(other, _SameRows) and self._key == other._key and self.table.sameSemantics(other.table)
+        return isinstance(other, _SameRows) and self._key == other._key and self._plan.sameResult(other._plan)
 
 
 @lru_cache(maxsize=128)
 def _figures(rows: _SameRows) -> tuple:
-    sizes = [_decoded_size(quoted(field.name), field.dataType) for field in rows.table.schema]
+    size = " + ".join(["8L", *(_decoded_size(quoted(field.name), field.dataType) for field in rows.table.schema)])
     nulls = [f"bool_or({quoted(name)} IS NULL)" for name in rows.table.columns]
-    return tuple(rows.table.coalesce(1).selectExpr(f"sum({' + '.join(['8L', *sizes])})", *nulls).collect()[0])
+    return tuple(rows.table.coalesce(1).selectExpr("count(*)", f"sum({size})", *nulls).collect()[0])
 
 
 def _decoded_size(value: str, kind: DataType) -> str:
@@ -79,7 +86,7 @@ def _decoded_size(value: str, kind: DataType) -> str:
             entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
             content = _decoded_size(f"map_entries({value})", ArrayType(entry))
         case _:
-            return "8"
+            return _FIXED_SIZE
     return f"8 + coalesce({content}, 0)"
 
 

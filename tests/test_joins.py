@@ -86,5 +86,5 @@ def test_keys_without_nulls_in_the_table_are_joined_by_plain_equality(request, s
 
 def test_nested_values_count_toward_the_decoded_size(spark):
     nested = spark.range(10).selectExpr("map(1, array(named_struct('a b', repeat('x', 1000)))) AS value", "NULL AS gap")
-    size, with_nulls = measure(nested)
+    size, with_nulls = measure(nested, ["gap"])
     assert 10_000 < size < 12_000 and with_nulls == {"gap"}
