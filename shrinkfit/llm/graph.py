@@ -43,7 +43,7 @@ def label_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) ->
     lowest fresh hash, which shrinks any graph, long chains included, by a constant factor on average. Once no more
     than `links_per_task` links are left, one task finishes.
     """
-    links, renamings = _simple(links), []
+    links, renamings = store(links.toDF("a", "b").where("a != b")), []
     for round_no in count():
         if links.count() <= links_per_task:
             break
@@ -53,7 +53,8 @@ def label_components(links: DataFrame, links_per_task: int = _LINKS_PER_TASK) ->
             .agg(F.min_by("candidate", F.xxhash64("candidate", F.lit(round_no))).alias("label"))
         )
         renamed = lookup_all(links, [(names.toDF(end, f"new_{end}"), [end]) for end in links.columns])
-        links = _simple(renamed.select("new_a", "new_b"))
+        ordered = renamed.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        links = store(ordered.where("a != b").distinct())
         renamings.append(names)
 
     labels = store(links.coalesce(1).mapInArrow(_finish, "node bigint, label bigint"))
@@ -85,7 +86,7 @@ def findings_table(nodes: np.ndarray, roots: np.ndarray, n_links: np.ndarray) ->
 
 
 def summarise_links(nodes: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add `n_links` and `component_id` to nodes that each stand for `copies` equal rows, the lowest being `first_id`."""
+    """Add `n_links` and `component_id` to nodes that stand for `copies` equal rows, the lowest id being `first_id`."""
     findings = store(findings)
     totals = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     counted = lookup(nodes, totals, ["node"]).withColumn("n_links", F.expr("coalesce(n_links, 0) + copies - 1"))
@@ -93,11 +94,6 @@ def summarise_links(nodes: DataFrame, findings: DataFrame) -> DataFrame:
     return store(with_least_of_component(counted, labels, "first_id").withColumnRenamed("first_id", "component_id"))
 
 
-def _simple(links: DataFrame) -> DataFrame:
-    ordered = links.toDF("a", "b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return store(ordered.where("a != b").distinct())
-
-
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if ends := [np.column_stack(batch.columns) for batch in batches]:
         nodes, numbers = np.unique(np.concatenate(ends), return_inverse=True)

@@ -12,6 +12,9 @@ Only the last step can be quadratic, and only in sets that are mostly the same t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.arrays import in_long_runs, mix, owners_of, run_heads
+from shrinkfit.llm.arrays import in_long_runs, mix, run_heads, run_offsets
 from shrinkfit.llm.corpus import KEY, NULL_ID, Corpus
-from shrinkfit.llm.frames import computed, restore, store
+from shrinkfit.llm.frames import bounded, computed, restore, store
 from shrinkfit.llm.graph import label_components, lowest_connected, with_labels, with_least_of_component
 from shrinkfit.llm.repeats import Volume, find_repeats
 from shrinkfit.llm.signatures import SEATS_SCHEMA, SMALLEST_FIRST, PartEnum, Similarity, SingleShingles
 from shrinkfit.llm.texts import Shingles, Texts
 from shrinkfit.operators.joins import lookup, lookup_all, union_all
+from shrinkfit.sources.scratch import distil
 
 _PAIRS_SCHEMA = "a bigint, b bigint, n_shared bigint, n_either bigint"
 _BYTES_PER_SIGNATURE = 7
@@ -59,75 +63,85 @@ def group_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), li
     null only in a group without ids. Equal ids are ordered by a hash of the text, and rows equal in both are one
     document and get the same result.
     """
-    join = _Join(docs, similarity, limits)
 
     def count_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"size": np.diff(similarity.sets(batch["text"]).offsets)})
 
-    sized = join.corpus.rows.withColumn("n_shingles", computed(count_shingles, "size bigint", "text")["size"])
-    rows = join.rows_with_first(sized, join.groups())
+    corpus = Corpus(docs)
+    firsts = distil(docs.sparkSession, lambda: _Join(corpus, similarity, limits).firsts_of_groups())
+    sized = corpus.rows.withColumn("n_shingles", computed(count_shingles, "size bigint", "text")["size"])
+    rows = _with_first(lookup_all(sized, [(firsts, KEY)], like=corpus.rows))
     return restore(rows, "n_shingles", component_id=_id_of("first"), is_first=F.col("first") == F.struct(*KEY))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), limits: Limits = Limits()) -> DataFrame:
     """Keep one row of each group that `group_near_copies` finds: its first document, once even if the row repeats."""
-    join = _Join(docs, similarity, limits)
-    kept = join.rows_with_first(join.corpus.rows, join.groups()).where(F.col("first") == F.struct(*KEY))
-    return restore(kept.dropDuplicates(KEY) if join.corpus.ids_tie else kept)
+    corpus = Corpus(docs)
+    firsts = distil(docs.sparkSession, lambda: _Join(corpus, similarity, limits).firsts_of_groups())
+    kept = _with_first(corpus.rows_with(firsts)).where(F.col("first") == F.struct(*KEY))
+    return restore(kept.dropDuplicates(KEY) if corpus.ids_tie else kept)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), limits: Limits = Limits()) -> SimilarPairs:
     """Every link between different sets, where `group_near_copies` looks only for enough to connect the groups."""
-    join = _Join(docs, similarity, limits)
-    meetings = join.blocks().unionByName(join.tiles(join.large_venues))
+    corpus = Corpus(docs)
+    join = _Join(corpus, similarity, limits)
+    meetings = join.blocks().unionByName(join.tiles(join.guests_of_large_venues))
     found = store(join.compare(meetings, spanning=False).distinct())
     ids = join.nodes.select("node", _id_of("first"))
     named = lookup_all(found, [(ids.toDF(end, f"id_{end}"), [end]) for end in "ab"])
     in_order = F.array_sort(F.array("id_a", "id_b"))
     pairs = named.select(in_order[0].alias("doc_id_a"), in_order[1].alias("doc_id_b"), "n_shared", "n_either")
-    members = restore(join.rows_with_first(join.corpus.rows, join.nodes), representative_id=_id_of("first"))
+    members = restore(_with_first(corpus.rows_with(join.firsts(join.nodes))), representative_id=_id_of("first"))
     return SimilarPairs(pairs, members)
 
 
 class _Join:
     """The different sets that may have a link (`nodes`), and the venues at which they must be compared (`guests`)."""
 
-    def __init__(self, docs: DataFrame, similarity: Similarity, limits: Limits):
-        self.corpus, self.similarity, self.limits = Corpus(docs), similarity, limits
+    def __init__(self, corpus: Corpus, similarity: Similarity, limits: Limits):
+        self.similarity, self.limits = similarity, limits
         schemes = [PartEnum(similarity, parity, limits.crowd) for parity in (0, 1)]
-        seats = union_all(_find_seats(self.corpus.texts, self.corpus.n_bytes, scheme) for scheme in schemes)
+        seats = union_all(_find_seats(corpus.texts, corpus.n_bytes, scheme) for scheme in schemes)
         crowded = F.bool_or(F.isnull("venue")).alias("crowded")
-        plans = seats.groupBy(*KEY).agg(F.collect_set("venue").alias("venues"), crowded)
+        plans = seats.groupBy(*KEY).agg(F.max("size").alias("size"), F.collect_set("venue").alias("venues"), crowded)
 
-        summary = computed(lambda batch: _summarise(similarity.sets(batch["text"])), "size bigint, digest binary", "text")
-        self.members = store(self.corpus.texts_with(plans).withColumn("set", summary).select("*", "set.*").drop("set"))
+        digest = computed(lambda batch: _digests(similarity.sets(batch["text"])), "digest binary", "text")
+        self.members = store(corpus.texts_with(plans).withColumn("digest", digest["digest"]))
         same_for_all = [F.first(name).alias(name) for name in ("text", "size", "venues", "crowded")]
         sets = self.members.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("first"), *same_for_all)
         self.nodes = store(sets.withColumn("node", F.monotonically_increasing_id()))
 
-        seats = store(self.nodes.select("node", "size", F.explode("venues").alias("venue")).union(self._crowd_seats()))
+        seats = self.nodes.select("node", "size", F.explode("venues").alias("venue")).union(self._crowd_seats())
         host = F.min_by("node", "size").alias("host")
         venues = seats.groupBy("venue").agg(self._n_blocks("blocks"), host, F.expr("min(node) < max(node) AS meets"))
-        self.guests = store(lookup(seats, venues.where("meets"), ["venue"], "inner").distinct())
-        self.large_venues = self.guests.where("blocks > 1")
+        self.venues = store(venues.where("meets").drop("meets"))
+        self.guests = store(lookup(seats, self.venues.drop("host"), ["venue"], "inner"))
+        self.guests_of_large_venues = self.guests.where("blocks > 1")
 
-    def groups(self) -> DataFrame:
-        """The nodes, each with the `first` document of its component."""
+    def firsts_of_groups(self) -> DataFrame:
+        """For each document that has a node, the key of the `first` document in its component."""
         labels = label_components(self.compare(self.blocks(), spanning=True))
-        if not self.large_venues.isEmpty():
-            guests = store(with_labels(self.large_venues, labels))
+        if self.venues.where("blocks > 1").count():
+            guests = store(with_labels(self.guests_of_large_venues, labels))
             sizes = guests.groupBy("venue", "label").count()
-            main = sizes.groupBy("venue").agg(F.max_by("label", F.struct("count", "label")).alias("label"))
-            outsiders = store(lookup(guests, main, ["venue", "label"], "anti"))
-            if not outsiders.isEmpty():
+            main = store(sizes.groupBy("venue").agg(F.max_by("label", "count").alias("label")))
+            outsiders = lookup(guests, main, ["venue", "label"], "anti", reuse=True)
+            if outsiders.count():
                 labels = label_components(labels.union(self.compare(self.tiles(outsiders), spanning=True)))
-        return with_least_of_component(self.nodes.select("node", "digest", "first"), labels, "first")
+        return self.firsts(with_least_of_component(self.nodes.select("node", "digest", "first"), labels, "first"))
+
+    def firsts(self, nodes: DataFrame) -> DataFrame:
+        """Pass the `first` of each node on to its documents."""
+        return lookup(self.members.select(*KEY, "digest"), nodes.select("digest", "first"), ["digest"]).drop("digest")
 
     def blocks(self) -> DataFrame:
         """Deal the guests of a large venue out to blocks twice over, and put its smallest set in each of them."""
-        dealt = self.guests.withColumn("row", F.explode(F.expr("sequence(0, least(blocks - 1, 1))")))
-        dealt = dealt.withColumn("column", F.pmod(F.xxhash64("node", "row"), "blocks"))
-        return dealt.select("venue", "row", "column", F.explode(F.array("node", "host")).alias("node")).distinct()
+        deals = "explode(sequence(0, least(blocks - 1, 1))) AS row"
+        guests = self.guests.selectExpr("*", deals).withColumn("column", F.pmod(F.xxhash64("node", "row"), "blocks"))
+        hosts = self.venues.where("blocks > 1").selectExpr("*", deals)
+        hosts = hosts.selectExpr("venue", "row", "explode(sequence(0, blocks - 1)) AS column", "host AS node")
+        return guests.select(*hosts.columns).union(hosts)
 
     def tiles(self, chosen: DataFrame) -> DataFrame:
         """Let each block of the chosen guests meet each block of all guests of their venue."""
@@ -135,42 +149,24 @@ class _Join:
         down = lookup(chosen, heights, ["venue"]).selectExpr(
             "venue", "pmod(xxhash64(node), rows) AS row", "explode(sequence(0, blocks - 1)) AS column", "node"
         )
-        across = lookup(self.large_venues, heights, ["venue"], "inner").selectExpr(
+        across = lookup(self.guests_of_large_venues, heights, ["venue"], "inner").selectExpr(
             "venue", "explode(sequence(0, rows - 1)) AS row", "pmod(xxhash64(node), blocks) AS column", "node"
         )
         return down.unionByName(across)
 
     def compare(self, meetings: DataFrame, spanning: bool) -> DataFrame:
         """The links within each block or tile, or with `spanning` just enough pairs to connect the same nodes."""
-        similarity = self.similarity
-
-        def verify(guests: pa.Table) -> pa.Table:
-            nodes, rows = np.unique(guests["node"].to_numpy(), return_index=True)
-            sets = similarity.sets(guests["text"].take(rows))
-            sizes, overlaps = np.diff(sets.offsets), _overlaps(sets)
-            a, b = np.nonzero(np.triu(similarity.links(overlaps, sizes[:, None] + sizes), 1))
-            if spanning:
-                roots = nodes[lowest_connected(len(nodes), a, b)]
-                return pa.table({"a": roots[roots != nodes], "b": nodes[roots != nodes]})
-            shared = overlaps[a, b]
-            return pa.table({"a": nodes[a], "b": nodes[b], "n_shared": shared, "n_either": sizes[a] + sizes[b] - shared})
-
-        guests = lookup(store(meetings), self.nodes.select("node", "text"), ["node"])
+        seats = meetings.select(F.xxhash64("venue", "row", "column").alias("meeting"), "node")
+        guests = lookup(seats, self.nodes.select("node", "text"), ["node"])
+        verify = partial(_verify, similarity=self.similarity, spanning=spanning)
         schema = "a bigint, b bigint" if spanning else _PAIRS_SCHEMA
-        return guests.groupBy("venue", "row", "column").applyInArrow(verify, schema)
-
-    def rows_with_first(self, rows: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Give each row of the corpus the `first` of its node, or its own key if it has no node."""
-        firsts = store(lookup(self.members.select(*KEY, "digest"), nodes.select("digest", "first"), ["digest"]))
-        joined = lookup_all(rows, [(firsts, KEY)], like=self.corpus.rows)
-        return joined.withColumn("first", F.coalesce("first", F.struct(*KEY)))
+        return guests.repartition("meeting").sortWithinPartitions("meeting", "node").mapInArrow(verify, schema)
 
     def _crowd_seats(self) -> DataFrame:
         crowd = self.nodes.where("crowded")
         n_bytes = crowd.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         texts = crowd.selectExpr("node AS doc", "0L AS variant", "text")
-        seats = _find_seats(texts, n_bytes, SingleShingles(self.similarity)).selectExpr("doc AS node", "venue")
-        return lookup(seats, crowd.select("node", "size"), ["node"]).select("node", "size", "venue")
+        return _find_seats(texts, n_bytes, SingleShingles(self.similarity)).select("doc", "size", "venue")
 
     def _n_blocks(self, name: str) -> Column:
         """An aggregate: into how many blocks the sets go, given that a block is limited in sets and in shingles."""
@@ -183,24 +179,57 @@ def _find_seats(texts: DataFrame, n_bytes: int, scheme: PartEnum | SingleShingle
     return store(find_repeats(texts, scheme.marks, scheme.seats, SEATS_SCHEMA, volume, fields, SMALLEST_FIRST))
 
 
+def _with_first(rows: DataFrame) -> DataFrame:
+    """A document without a node is its own first."""
+    return rows.withColumn("first", F.coalesce("first", F.struct(*KEY)))
+
+
 def _id_of(key: str) -> Column:
     return F.nullif(F.col(key)["doc"], F.lit(NULL_ID))
 
 
-def _summarise(sets: Shingles) -> pa.RecordBatch:
-    """The size and a 128-bit digest of sets that aren't empty."""
+def _digests(sets: Shingles) -> pa.RecordBatch:
+    """128-bit digests of sets that aren't empty."""
     halves = [np.add.reduceat(hashes, sets.offsets[:-1]) for hashes in (sets.hashes, mix(sets.hashes))]
     digests = Texts(np.column_stack(halves).view(np.uint8).ravel(), 16 * np.arange(len(sets.offsets)))
-    return pa.record_batch({"size": np.diff(sets.offsets), "digest": digests.to_arrow()})
-
-
-def _overlaps(sets: Shingles) -> np.ndarray:
+    return pa.record_batch({"digest": digests.to_arrow()})
+
+
+def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity, spanning: bool) -> Iterator[pa.RecordBatch]:
+    for guests in _whole_meetings(batches):
+        guests = guests.filter(run_heads(guests["meeting"].to_numpy(), guests["node"].to_numpy()))
+        sets, nodes, found = similarity.sets(guests["text"]), guests["node"].to_numpy(), []
+        sizes = np.diff(sets.offsets)
+        for first, last in pairwise(run_offsets(guests["meeting"].to_numpy())):
+            overlaps = _overlaps(sets.hashes[sets.offsets[first] : sets.offsets[last]], sizes[first:last])
+            a, b = np.nonzero(similarity.links(overlaps, sizes[first:last, None] + sizes[first:last]))
+            found.append(np.array([first + a, first + b, overlaps[a, b]])[:, a < b])
+        a, b, shared = np.hstack(found)
+        if spanning:
+            yield pa.record_batch({"a": nodes[lowest_connected(len(nodes), a, b)], "b": nodes})
+        else:
+            either = sizes[a] + sizes[b] - shared
+            yield pa.record_batch({"a": nodes[a], "b": nodes[b], "n_shared": shared, "n_either": either})
+
+
+def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted guests into small batches that don't split a meeting."""
+    held = []
+    for batch in bounded(batches, "text"):
+        batch = pa.concat_batches([*held, batch])
+        last_meeting = run_offsets(batch["meeting"].to_numpy())[-2]
+        if last_meeting:
+            yield batch.slice(0, last_meeting)
+        held = [batch.slice(last_meeting)]
+    yield from held
+
+
+def _overlaps(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How many shingles each two different sets share, as products of slices of their incidence matrix."""
-    n_sets = len(sets.offsets) - 1
-    order = np.argsort(sets.hashes, kind="stable")
-    heads = run_heads(sets.hashes[order])
+    n_sets, order = len(sizes), np.argsort(hashes, kind="stable")
+    heads = run_heads(hashes[order])
     shared = in_long_runs(heads)
-    rows, columns = owners_of(sets.offsets)[order[shared]], np.cumsum(heads[shared]) - 1
+    rows, columns = np.repeat(np.arange(n_sets), sizes)[order[shared]], np.cumsum(heads[shared]) - 1
     overlaps, width = np.zeros((n_sets, n_sets), np.int64), _MATRIX_CELLS // n_sets
     for first in range(0, columns.max(initial=-1) + 1, width):
         start, stop = np.searchsorted(columns, [first, first + width])

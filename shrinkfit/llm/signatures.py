@@ -18,7 +18,7 @@ from shrinkfit.llm.corpus import KEY, KEY_SCHEMA
 from shrinkfit.llm.repeats import Marks, number_documents
 from shrinkfit.llm.texts import Shingles, Texts
 
-SEATS_SCHEMA = f"{KEY_SCHEMA}, venue bigint"
+SEATS_SCHEMA = f"{KEY_SCHEMA}, size int, venue bigint"
 SMALLEST_FIRST = ("size", *KEY)
 
 _CELLS_PER_PART = 3
@@ -56,9 +56,9 @@ class PartEnum:
     """The scheme of Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins", 2006.
 
     Sizes are cut into bands so that linked sets lie in the same band or in neighbouring ones. For each pair of
-    neighbouring bands, the domain of shingle hashes is partitioned into parts and each part into cells. A signature is a
-    set's content in all cells of a part but one, and every such subset of cells is enumerated. It takes two differences
-    within a part to change all its signatures, and linked sets have too few differences to do that in every part.
+    neighbouring bands, the domain of shingle hashes is partitioned into parts and each part into cells. A signature is
+    a set's content in all cells of a part but one, and every such subset is enumerated. It takes two differences within
+    a part to change all its signatures, and linked sets have too few differences to do that in every part.
 
     An instance serves the pairs of bands whose upper band has the given parity, which puts every set in exactly one.
     A set that needs a signature with more than `crowd` holders gets a null venue for it.
@@ -146,6 +146,6 @@ def _seats(shared: Marks, needed: np.ndarray, unnamed: np.ndarray | None = None)
     doc, variant, host, host_variant = (shared[name][needed] for name in (*KEY, "first_doc", "first_variant"))
     venues = (mix(host.view(np.uint64)) + host_variant.view(np.uint64)).view(np.int64)
     unnamed = np.zeros(len(needed), bool) if unnamed is None else unnamed
-    seats = pa.table({"doc": doc, "variant": variant, "venue": pa.array(venues, mask=unnamed)})
+    seats = pa.table([doc, variant, shared["size"][needed], pa.array(venues, mask=unnamed)], [*KEY, "size", "venue"])
     changes = seats.filter(run_heads(doc, variant, venues, unnamed))
     return changes.group_by(seats.column_names, use_threads=False).aggregate([])
