@@ -54,8 +54,9 @@ def mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     At most one row per source has its `text` cut short, after the word that fills the budget.
     """
-    rows = _allotted(docs, recipe).where("taken > 0")
-    rows = rows.withColumn("epoch", F.explode(F.expr("sequence(0, (taken - 1) div size)")))
+    # A filter on `taken` would be pushed down and count every text's words twice more.
+    epochs = F.expr("if(taken > 0, sequence(0, (taken - 1) div size), NULL)")
+    rows = _allotted(docs, recipe).withColumn("epoch", F.explode(epochs))
     rows = rows.withColumn("n_words", F.expr("least(size, taken - epoch * size)"))
     words = F.regexp_extract_all("text", F.lit(f"\\G[{SPACES}]*+[^{SPACES}]+"), 0)
     beginning = F.array_join(F.slice(words, 1, F.col("n_words").cast("int")), "")
