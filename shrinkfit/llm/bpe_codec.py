@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from itertools import batched, chain
 from pathlib import Path
@@ -21,6 +21,8 @@ from shrinkfit.llm.texts import Texts
 # The split patterns of byte-level and of word-level BPE. Under both, white space after a word starts a new piece.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_NORMALIZERS = {"NFC": partial(unicodedata.normalize, "NFC"), "Lowercase": str.lower}
+_COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 # In a vocabulary, printable bytes stand for themselves, and the others are numbered from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -34,7 +36,7 @@ _FIRST_UNSTABLE = "\u0300"
 _NO_MERGE = np.iinfo(np.int32).max
 _CHUNKS_PER_ROUND = 16_384
 _MAX_REMEMBERED_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 100
+_BYTES_PER_ENTRY = 130
 
 
 class Merges:
@@ -99,7 +101,12 @@ class Splitter:
         if byte_level.get("add_prefix_space", True) or patterns not in ([_BYTE_LEVEL_PATTERN], [_WORD_LEVEL_PATTERN]):
             raise ValueError("this pre-tokenizer is not supported")
         self.pattern = regex.compile(patterns[0])
-        self.normalizers = [_normalizer(step) for step in _steps(settings["normalizer"], "normalizers")]
+        steps = _steps(settings["normalizer"], "normalizers")
+        # The word-level pattern drops all white space, so there is no need to collapse it first.
+        steps = [step for step in steps if step != _COLLAPSE_SPACES or patterns != [_WORD_LEVEL_PATTERN]]
+        if any(step["type"] not in _NORMALIZERS for step in steps):
+            raise ValueError("this normalizer is not supported")
+        self.normalizers = [_NORMALIZERS[step["type"]] for step in steps]
         self.library_normalizer, self.library_splitter = library.normalizer, library.pre_tokenizer
 
     def __call__(self, text: str) -> list[str]:
@@ -150,7 +157,7 @@ class Codec:
         is_cut[stops[~np.isin(texts.data[stops - 2], _WIDE_SPACE_BYTES)]] = is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = Texts(texts.data, cuts).to_arrow(pa.string()).dictionary_encode()
-        packed = Texts.of(self._packed_ids(chunks.dictionary.to_numpy(zero_copy_only=False)).take(chunks.indices))
+        packed = Texts.of(self._packed_ids(chunks.dictionary).take(chunks.indices))
         offsets = packed.offsets[np.searchsorted(cuts, texts.offsets)] // 4
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), packed.data.view(np.int32))
 
@@ -169,14 +176,19 @@ class Codec:
     def _spell(self, token: str) -> bytes:
         return token.translate(_BYTE_OF).encode("latin-1") if self.byte_level else token.encode()
 
-    def _packed_ids(self, chunks: Sequence[str]) -> pa.Array:
+    def _packed_ids(self, chunks: pa.Array) -> pa.Array:
+        """The ids of some different chunks as bytes. Only those that the task hasn't met lately are encoded."""
         if self._known_bytes > _MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        for new in batched([chunk for chunk in chunks if chunk not in self._known], _CHUNKS_PER_ROUND):
-            packed = self._encode_chunks(new)
-            self._known.update(zip(new, packed.to_numpy(zero_copy_only=False)))
-            self._known_bytes += packed.nbytes + _BYTES_PER_ENTRY * len(new)
-        return pa.array(list(map(self._known.get, chunks)), pa.binary())
+        chunks = chunks.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._known.get, chunks)), pa.binary())
+        if not known.null_count:
+            return known
+        new = chunks[known.is_null().to_numpy(zero_copy_only=False)]
+        packed = pa.concat_arrays(map(self._encode_chunks, batched(new, _CHUNKS_PER_ROUND)))
+        self._known.update(zip(new, packed.to_numpy(zero_copy_only=False)))
+        self._known_bytes += packed.nbytes + _BYTES_PER_ENTRY * len(new)
+        return pc.replace_with_mask(known, known.is_null(), packed)
 
     def _encode_chunks(self, chunks: Sequence[str]) -> pa.Array:
         has_specials = self.special_pattern and any(map("".join(chunks).__contains__, self.specials))
@@ -203,14 +215,3 @@ class Codec:
 
 def _steps(component: dict | None, members: str) -> list[dict]:
     return [] if component is None else component.get(members, [component])
-
-
-def _normalizer(step: dict) -> Callable[[str], str]:
-    match step:
-        case {"type": "NFC"}:
-            return partial(unicodedata.normalize, "NFC")
-        case {"type": "Lowercase"}:
-            return str.lower
-        case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-            return partial(regex.compile(r"\s+").sub, " ")
-    raise ValueError(f"the normalizer {step} is not supported")
