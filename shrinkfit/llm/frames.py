@@ -45,6 +45,8 @@ def bounded(batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BY
         for start, stop in pairwise(run_offsets(ends // size)):
             for first in range(start, stop, _BATCH_ROWS):
                 yield batch.slice(first, min(stop - first, _BATCH_ROWS))
+    # The worker outlives the task, and would keep Arrow's freed memory while it is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def computed(kernel: Kernel, schema: str, *columns: str, batch_bytes: int = BATCH_BYTES) -> Column:
