@@ -16,7 +16,7 @@ SLACK = 1e-6
 
 _LEAVES_PER_TWIG = 32
 _COVER_CHUNK = 256
-_PAIRS_PER_STEP = 1 << 20
+_PAIRS_PER_STEP = 1 << 22
 
 
 class CoverTree(NamedTuple):
@@ -86,10 +86,12 @@ def linked_nodes(one: CoverTree, other: CoverTree, threshold: float) -> Iterator
         if len(left) > 1 and len(left) * len(right) > _PAIRS_PER_STEP:
             pending += [(half, right) for half in np.array_split(left, 2)]
             continue
-        cosines = one.points[one.start[left]] @ other.points[other.start[right]].T
-        widest = reach + SLACK + one.radius[left] + other.radius[right].max()
-        rows, columns = np.divmod(np.flatnonzero(cosines >= (1 - widest**2 / 2)[:, None]), len(right))
-        left, right, cosines = left[rows], right[columns], cosines[rows, columns]
+        ours, theirs = one.points[one.start[left]], other.points[other.start[right]]
+        in_reach = _balls_may_meet(ours, one.radius[left] + reach + SLACK, theirs, other.radius[right])
+        rows = np.flatnonzero(in_reach.any(axis=1))
+        columns = np.flatnonzero(in_reach[rows].any(axis=0))
+        down, across = np.nonzero(in_reach[rows][:, columns])
+        left, right, cosines = left[rows[down]], right[columns[across]], (ours[rows] @ theirs[columns].T)[down, across]
 
         gap, spread = distance(cosines), one.radius[left] + other.radius[right] + SLACK
         left_leaf, right_leaf = one.stop[left] - one.start[left] == 1, other.stop[right] - other.start[right] == 1
@@ -103,6 +105,14 @@ def linked_nodes(one: CoverTree, other: CoverTree, threshold: float) -> Iterator
         pending += [pair[::-1] for pair in other.descend(right[open_right], left[open_right])]
 
 
+def _balls_may_meet(ours: np.ndarray, our_radii: np.ndarray, theirs: np.ndarray, their_radii: np.ndarray) -> np.ndarray:
+    """Whether 2 - 2 cos <= (r + s)² may hold for each pair, as one product in single precision with a safe margin."""
+    left = np.concatenate((ours, np.column_stack((our_radii, np.ones(len(ours))))), axis=1, dtype=np.float32)
+    right = np.concatenate((theirs, np.column_stack((their_radii, their_radii**2 / 2))), axis=1, dtype=np.float32)
+    margin = 16 * left.shape[1] * np.finfo(np.float32).eps
+    return left @ right.T >= (1 - our_radii**2 / 2 - margin).astype(np.float32)[:, None]
+
+
 def _greedy_cover(points: np.ndarray, radius: float) -> np.ndarray:
     """For each point, an earlier centre within the radius, or else itself as a new centre."""
     near = 1 - radius**2 / 2
