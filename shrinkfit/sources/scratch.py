@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,9 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def distil(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Like `materialize` for what `build` returns, and remove the scratch tables that it made on the way."""
-    folder = _current_folder(spark)
-    with scratch_scope(spark):
-        return _store(build(), folder)
+    return _distil(spark, build, _current_folder(spark))
 
 
 class ScratchSlot:
@@ -73,8 +72,15 @@ class ScratchSlot:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Like `materialize`. The rows may come from the slot's last table, which can't be read afterwards."""
-        folder = TemporaryFolder(rows.sparkSession, _current_folder(rows.sparkSession))
-        stored = _store(rows, str(folder))
+        return self._refill(rows.sparkSession, partial(_store, rows))
+
+    def rebuild(self, spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+        """Like `replace` for what `build` returns, and remove the scratch tables that it made on the way."""
+        return self._refill(spark, partial(_distil, spark, build))
+
+    def _refill(self, spark: SparkSession, write: Callable[[str], DataFrame]) -> DataFrame:
+        folder = TemporaryFolder(spark, _current_folder(spark))
+        stored = write(str(folder))
         if self._folder is not None:
             self._folder.remove()
         self._folder = folder
@@ -96,6 +102,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _distil(spark: SparkSession, build: Callable[[], DataFrame], folder: str) -> DataFrame:
+    with scratch_scope(spark):
+        return _store(build(), folder)
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.options(**_WRITE_OPTIONS).parquet(path)

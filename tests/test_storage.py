@@ -106,3 +106,16 @@ def test_distilling_keeps_only_the_result(spark):
 
     assert tuples(distil(spark, build)) == [(1,), (2,)]
     assert steps and not any(path.exists() for path in steps)
+
+
+def test_rebuilding_a_slot_keeps_neither_its_last_table_nor_the_steps(spark):
+    slot = ScratchSlot()
+    first = slot.replace(spark.range(2))
+    spent = files(first)
+
+    def build():
+        spent.extend(files(step := materialize(first)))
+        return step.selectExpr("id + 1 AS id")
+
+    assert tuples(slot.rebuild(spark, build)) == [(1,), (2,)]
+    assert spent and not any(path.exists() for path in spent)
