@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -61,14 +62,20 @@ def computed(kernel: Kernel, schema: str, *columns: str, batch_bytes: int = BATC
 
 
 def store(rows: DataFrame) -> DataFrame:
-    """Write a stage to a scratch table and release its shuffle files, which can be as large as the corpus."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    """Write a stage to a scratch table and release its shuffle files."""
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each query in a block release its shuffle files when it ends. They can be as large as the corpus."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def bucket_count(rows: DataFrame, total: int, per_bucket: int) -> int:
