@@ -54,10 +54,15 @@ class CoverTree(NamedTuple):
 
     @classmethod
     def from_bytes(cls, data: bytes) -> CoverTree:
-        return cls(**np.load(io.BytesIO(data)))
-
-    def to_bytes(self) -> bytes:
-        np.savez(buffer := io.BytesIO(), **self._asdict())
+        tree = cls(**np.load(io.BytesIO(data)))
+        return tree._replace(points=unit_length(tree.points.astype(np.float64)))
+
+    def to_bytes(self, vectors: np.ndarray) -> bytes:
+        """Pack the tree with the vectors that its points were scaled from, in single precision if nothing is lost."""
+        with np.errstate(over="ignore"):
+            narrow = vectors.astype(np.float32)
+        packed = self._replace(points=(narrow if np.array_equal(narrow, vectors) else vectors)[self.order])
+        np.savez(buffer := io.BytesIO(), **packed._asdict())
         return buffer.getvalue()
 
     def descend(self, nodes: np.ndarray, partners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -68,6 +73,13 @@ class CoverTree(NamedTuple):
             yield np.arange(self.children[node], self.children[node + 1]), partners[order[first:last]]
 
 
+def unit_length(vectors: np.ndarray) -> np.ndarray:
+    """The directions of some rows, none of which is zero."""
+    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
+    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def distance(cosine: np.ndarray | float) -> np.ndarray:
     """The Euclidean distance of unit vectors with a given cosine."""
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))

@@ -1,8 +1,7 @@
 """Exact near-duplicate groups of embeddings, by dual traversal of cover trees.
 
-The top level of the tree is shared: well-separated centres, drawn from a bounded sample, cut all vectors into cells.
-Each cell, or each block of a large cell, builds its own levels below. Pairs of cells are pruned by their covering
-radii, and each remaining pair of trees is traversed in a task. The sample affects only the speed, never the result.
+The upper levels of the tree are built and traversed as tables, until the cells fit in a task. Each such block builds its
+own levels below, and each pair of blocks that wasn't pruned on the way is traversed in a task.
 
 How much is pruned depends on the data. Vectors that fill many dimensions evenly leave nearly all pairs of cells, and
 the work is then quadratic, as for any exact method.
@@ -11,8 +10,6 @@ the work is then quadratic, as for any exact method.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,23 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.llm.arrays import offsets_of, ranges
-from shrinkfit.llm.cover_tree import SLACK, CoverTree, distance, linked_nodes
-from shrinkfit.llm.frames import computed, restore, set_aside, store
+from shrinkfit.llm.cover_tree import CoverTree, distance, linked_nodes, unit_length
+from shrinkfit.llm.frames import restore, set_aside, store
 from shrinkfit.llm.graph import FINDINGS_SCHEMA, findings_table, summarise_links, with_more_links
+from shrinkfit.llm.vector_cells import BLOCK, Limits, cut_into_blocks, matrix_of
 from shrinkfit.operators.joins import lookup
 
-_BLOCK = ("width", "cell", "block")
-_TREE_SCHEMA = "width int, cell bigint, block bigint, tree binary, nodes array<bigint>, copies array<bigint>"
-_MAX_BLOCK_VALUES = 1 << 20
-_MAX_SAMPLE_VALUES = 1 << 22
-
-
-class Limits(NamedTuple):
-    """How the work is cut up. Results don't depend on it."""
-
-    block_vectors: int = 4096
-    cells: int = 1024
-    sample_per_cell: int = 8
+_TREE_SCHEMA = "cell bigint, block bigint, tree binary, nodes array<bigint>, copies array<bigint>"
 
 
 def group_near_vectors(vectors: DataFrame, threshold: float = 0.95, limits: Limits = Limits()) -> DataFrame:
@@ -65,79 +52,19 @@ def group_near_vectors(vectors: DataFrame, threshold: float = 0.95, limits: Limi
 
 
 def _find_links(nodes: DataFrame, threshold: float, limits: Limits) -> DataFrame:
-    n_vectors, widest = nodes.agg(F.count("*"), F.coalesce(F.max("width"), F.lit(1))).first()
-    block_vectors = max(1, min(limits.block_vectors, _MAX_BLOCK_VALUES // widest))
-    n_cells = min(limits.cells, 1 + 5 * n_vectors // (4 * block_vectors))
-    n_sampled = max(1, min(n_cells * limits.sample_per_cell, _MAX_SAMPLE_VALUES // widest))
-    # Digests are uniform, so those below a bound are a sample, and tasks send no more than that.
-    bound = int(2**63 * min(4 * n_sampled / max(n_vectors, 1) - 1, 1)) - 1
-    sample = nodes.where(F.col("digest_0") <= bound).orderBy("digest_0").limit(n_sampled).select("vector").toArrow()
-    centres = _spread_centres(sample["vector"].combine_chunks(), n_cells)
-
-    place = computed(lambda batch: _nearest_centres(batch["vector"], centres), "cell bigint, gap double", "vector")
-    placed = store(nodes.withColumn("place", place).select("node", "copies", "vector", "width", "place.*"))
-    n_blocks = F.ceil(F.count("*") / block_vectors).alias("blocks")
-    cells = store(placed.groupBy("width", "cell").agg(n_blocks, F.max("gap").alias("radius")))
-    dealt = lookup(placed.drop("gap"), cells.drop("radius"), ["width", "cell"])
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    trees = dealt.groupBy(*_BLOCK).applyInArrow(_grow, _TREE_SCHEMA)
-
-    visits = lookup(_meetings(cells, centres, threshold), trees, _BLOCK)
-    return visits.groupBy("width", "pair").applyInArrow(lambda pair: _traverse(pair, threshold), FINDINGS_SCHEMA)
-
-
-def _meetings(cells: DataFrame, centres: np.ndarray, threshold: float) -> DataFrame:
-    """For each `pair` of blocks whose cells can hold linked vectors, a row for either block."""
-    radii = np.zeros(len(centres))
-    for cell, radius in cells.groupBy("cell").max("radius").collect():
-        radii[cell] = radius
-    within_reach = distance(centres @ centres.T) - radii[:, None] - radii <= distance(threshold) + SLACK
-    close_cells = cells.sparkSession.createDataFrame(pa.table(list(np.nonzero(within_reach)), ["cell", "other_cell"]))
-
-    blocks = cells.selectExpr("width", "cell", "explode(sequence(0, blocks - 1)) AS block")
-    others = cells.selectExpr("width", "cell AS other_cell", "blocks")
-    partners = blocks.repartition(*_BLOCK).join(F.broadcast(close_cells), "cell")
-    partners = lookup(partners, others, ["width", "other_cell"], "inner")
-    partners = partners.withColumn("other_block", F.explode(F.expr("sequence(0, blocks - 1)")))
-    own, other = F.concat_ws(".", "cell", "block"), F.concat_ws(".", "other_cell", "other_block")
-    return store(partners.select(*_BLOCK, F.concat_ws(" ", F.least(own, other), F.greatest(own, other)).alias("pair")))
-
-
-def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    points = np.ldexp(points, -np.frexp(np.abs(points).max(axis=1, keepdims=True))[1])
-    return points / np.linalg.norm(points, axis=1, keepdims=True)
-
-
-def _spread_centres(sample: pa.ListArray, count: int) -> np.ndarray:
-    """Vectors of the sample's commonest length, each as far as possible from those before it."""
-    if not len(sample):
-        return np.ones((1, 1))
-    widths = sample.value_lengths().to_numpy()
-    points = _unit_vectors(sample.filter(widths == Counter(widths).most_common(1)[0][0]))
-    chosen, closest = [0], points @ points[0]
-    while len(chosen) < count and distance(closest.min()) > SLACK:
-        chosen.append(closest.argmin())
-        closest = np.maximum(closest, points @ points[chosen[-1]])
-    return points[chosen]
-
-
-def _nearest_centres(vectors: pa.ListArray, centres: np.ndarray) -> pa.RecordBatch:
-    """Vectors of another length than the centres all go to the first cell, where they meet their like."""
-    cells, gaps = np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-    fits = vectors.value_lengths().to_numpy() == centres.shape[1]
-    if fits.any():
-        cosines = _unit_vectors(vectors.filter(fits)) @ centres.T
-        cells[fits], gaps[fits] = cosines.argmax(axis=1), distance(cosines.max(axis=1))
-    return pa.record_batch({"cell": cells, "gap": gaps})
+    blocks = cut_into_blocks(nodes, float(distance(threshold)), limits)
+    visits = lookup(blocks.meetings, blocks.members.groupBy(*BLOCK).applyInArrow(_grow, _TREE_SCHEMA), BLOCK)
+    return visits.groupBy("pair").applyInArrow(lambda pair: _traverse(pair, threshold), FINDINGS_SCHEMA)
 
 
 def _grow(block: pa.Table) -> pa.Table:
-    tree = CoverTree.build(_unit_vectors(block["vector"].combine_chunks()))
+    # The sort makes a task that runs again after a loss build the same tree.
+    block = block.sort_by("node")
+    vectors = matrix_of(block["vector"])
+    tree = CoverTree.build(unit_length(vectors))
     nodes, copies = (block[name].to_numpy()[tree.order] for name in ("node", "copies"))
-    name = {column: block[column][:1] for column in _BLOCK}
-    return pa.table(name | {"tree": [tree.to_bytes()], "nodes": [nodes], "copies": [copies]})
+    name = {column: block[column][:1] for column in BLOCK}
+    return pa.table(name | {"tree": [tree.to_bytes(vectors)], "nodes": [nodes], "copies": [copies]})
 
 
 def _traverse(pair: pa.Table, threshold: float) -> pa.Table:

@@ -3,8 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from shrinkfit.llm.cover_tree import CoverTree, distance, linked_nodes
+from shrinkfit.llm.cover_tree import CoverTree, distance, linked_nodes, unit_length
 from shrinkfit.llm.embedding_dedup import Limits, group_near_vectors
+from shrinkfit.llm.frames import store
+from shrinkfit.llm.vector_cells import BLOCK, cut_into_blocks
 from shrinkfit.sources.tables import small_table
 from tests.comparison import tuples
 from tests.llm import brute_force, corpora
@@ -40,7 +42,28 @@ def test_the_traversal_finds_each_close_pair_once(width, threshold):
     assert np.array_equal(found, one.points @ other.points.T >= threshold)
 
 
-@pytest.mark.parametrize(("width", "threshold", "limits"), [(3, 0.995, Limits(50, 12)), (32, 0.95, Limits())])
+def test_a_packed_tree_loses_nothing_and_is_smaller_for_single_precision():
+    doubles, sizes = 3 * clustered_points(64), []
+    for vectors in (doubles, doubles.astype(np.float32).astype(np.float64)):
+        tree = CoverTree.build(unit_length(vectors))
+        assert all(map(np.array_equal, CoverTree.from_bytes(tree.to_bytes(vectors)), tree))
+        sizes.append(len(tree.to_bytes(vectors)))
+    assert sizes[1] < 0.6 * sizes[0]
+
+
+def test_a_block_meets_only_its_neighbours_where_cells_are_cut_over_several_levels(spark):
+    columns = "id AS node", "1L AS copies", "array(cos(id), sin(id)) AS vector", "2 AS width"
+    circle = store(spark.range(3000).selectExpr(*columns))
+    blocks = cut_into_blocks(circle, reach=0.001, limits=Limits(block_vectors=10, children=8))
+    assert tuples(blocks.members.select("node")) == [(node,) for node in range(3000)]
+    partners = [count for *_, count in blocks.meetings.groupBy(*BLOCK).count().collect()]
+    assert len(partners) >= 300
+    assert np.mean(partners) < 15
+
+
+@pytest.mark.parametrize(
+    ("width", "threshold", "limits"), [(3, 0.995, Limits(50, 12)), (4, 0.99, Limits(25, 4, 2)), (32, 0.95, Limits())]
+)
 def test_links_and_groups_match_brute_force(no_broadcast, width, threshold, limits):
     points = clustered_points(width)
     linked = points @ points.T >= threshold
@@ -65,5 +88,12 @@ def test_odd_vectors_have_defined_results(spark):
     corpora.assert_columns_survive(result, "kept")
 
 
+def test_multiples_of_one_vector_link_across_blocks_of_which_some_are_empty(spark):
+    rows = [(key, [key + 1.0, 0.0]) for key in range(12)] + [(12, [0.0, 1.0]), (13, [1.0]), (14, [2.0])]
+    result = group_near_vectors(small_table(spark, rows, SCHEMA), limits=Limits(block_vectors=1))
+    expected = [(key, 11, 0) for key in range(12)] + [(12, 0, 12), (13, 1, 13), (14, 1, 13)]
+    assert tuples(result.select("vec_id", "n_links", "component_id")) == expected
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_vectors(small_table(spark, [], SCHEMA)).collect() == []
