@@ -70,8 +70,8 @@ def suffix_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's SimHash fingerprint, and its links and group within a Hamming radius of 6 bits in 128."""
-    return group_near_fingerprints(store(with_fingerprints(_texts(spark, folder)).drop("text")), radius=6)
+    """Each document's SimHash fingerprint, and its links and group within a Hamming radius of 24 bits in 128."""
+    return group_near_fingerprints(store(with_fingerprints(_texts(spark, folder)).drop("text")))
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:

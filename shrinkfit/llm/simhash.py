@@ -1,27 +1,38 @@
 """SimHash fingerprints of texts, and finding all fingerprints within a Hamming radius of each other.
 
-The fingerprints are Charikar's, "Similarity estimation techniques from rounding algorithms", 2002. The search is that
-of Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007.
+The fingerprints are Charikar's, "Similarity estimation techniques from rounding algorithms", 2002. The search uses the
+block tables of Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007. To reach a wide radius
+with few tables, it also looks up nearby keys, after Norouzi, Punjani and Fleet, "Fast search in Hamming space with
+multi-index hashing", 2012.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, count, pairwise
+import math
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.arrays import mix, owners_of
-from shrinkfit.llm.frames import bucket_count, computed, restore, set_aside, store
+from shrinkfit.llm.arrays import mix, offsets_of, owners_of, ranges, run_offsets, stable_order
+from shrinkfit.llm.frames import computed, restore, set_aside, store
 from shrinkfit.llm.graph import FINDINGS_SCHEMA, findings_table, summarise_links, with_more_links
 from shrinkfit.llm.texts import Texts
 from shrinkfit.operators.joins import lookup
 
 BITS = 128
-
-_KEY_BLOCKS = 2
+# Texts with a Jaccard similarity of 0.75 on 5-word shingles share 6/7 of them. The cosine of their 3-word terms is then
+# about 0.91 if the edits are scattered and 0.86 if they lie together. A bit differs with the chance acos(cosine) / pi,
+# which makes 17 to 22 bits on average. Unrelated texts come within 24 bits about twice in 10**13 pairs.
+NEAR_COPY_RADIUS = 24
+
+_KEY_BITS = 16
+_TABLES = BITS // _KEY_BITS
+_KEYS = np.arange(1 << _KEY_BITS)
+_PAIRS_PER_STEP = 1 << 16
 _MAX_RADIUS = 30
 _SIGNED_BITS = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1
 
@@ -31,6 +42,7 @@ def with_fingerprints(docs: DataFrame, term_words: int = 3, **text_columns: str)
 
     The terms are the shingles of `term_words` words, with A to Z in lower case. Each votes for or against every bit as
     its hash says, with a weight that grows by one whenever its count doubles. A bit is set if the votes for it win.
+    A hash of all the terms settles ties, which would otherwise draw unrelated short texts together.
     Equal texts get equal fingerprints, and a null text or one without words gets all zeros.
     """
     text_columns = text_columns or {"fingerprint": "text"}
@@ -48,12 +60,12 @@ def likeness(one: Column, other: Column) -> Column:
     return 1 - sum(F.bit_count(a.bitwiseXOR(b)) for a, b in zip(_halves(one), _halves(other))) / BITS
 
 
-def group_near_fingerprints(rows: DataFrame, radius: int = 6, block_rows: int = 32_000) -> DataFrame:
+def group_near_fingerprints(rows: DataFrame, radius: int = NEAR_COPY_RADIUS, block_rows: int = 250_000) -> DataFrame:
     """Link all rows whose `fingerprint`s differ in at most `radius` bits. The input is read twice.
 
-    The bits are cut into `radius + 2` blocks, so near fingerprints agree in two whole blocks. There is a table for each
-    choice of two blocks, keyed as if those were permuted to the front, and only fingerprints with equal keys are
-    compared. Equal fingerprints take part once, and a bucket of more than `block_rows` is compared in tiles.
+    The default radius aims at texts with a Jaccard similarity of 0.75 or more on 5-word shingles. Equal fingerprints
+    take part once. They are dealt into blocks of up to about `block_rows`, and each pair of blocks is searched as one
+    tile. At the default radius the tables leave one pair in 40 to compare, so the work is quadratic.
 
     Adds `n_links`, the number of other rows within the radius, and `component_id`, the lowest `doc_id` that links lead
     to, or null if none of those rows has one. Repeated rows link with each other, null fingerprints with nothing.
@@ -66,19 +78,16 @@ def group_near_fingerprints(rows: DataFrame, radius: int = 6, block_rows: int =
     distinct = distinct.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    masks = _table_masks(radius)
-    keys = ", ".join(f"xxhash64({table}, high & {a}L, low & {b}L)" for table, (a, b) in enumerate(masks.tolist()))
-    buckets = bucket_count(nodes, nodes.count() * len(masks), block_rows // 2)
-    entries = nodes.selectExpr("node", "copies", "high", "low", f"posexplode(array({keys})) AS (table, key)")
-    entries = entries.withColumn("bucket", F.pmod("key", F.lit(buckets))).drop("key")
-    sizes = store(entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
-    tiles = (
-        lookup(entries, sizes, ["bucket"])
-        .selectExpr("*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .withColumn("tile", F.expr("least(block, other) * blocks + greatest(block, other)"))
-        .drop("blocks")
-    )
-    findings = tiles.groupBy("bucket", "tile").applyInArrow(lambda tile: _probe(tile, masks, radius), FINDINGS_SCHEMA)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(math.ceil(nodes.count() / block_rows), math.isqrt(2 * partitions))
+    tiles = nodes.selectExpr(
+        *("node", "copies", "high", "low"),
+        f"pmod(xxhash64(node), {blocks}) AS block",
+        f"explode(sequence(0L, {blocks - 1}L)) AS other",
+    ).withColumn("tile", F.least("block", "other") * blocks + F.greatest("block", "other"))
+    # A tile is much work on few bytes, so Spark mustn't merge the partitions by their size.
+    tiles = tiles.repartition(blocks * blocks, "tile")
+    findings = tiles.groupBy("tile").applyInArrow(lambda tile: _probe(tile, radius), FINDINGS_SCHEMA)
 
     joined = lookup(rows, summarise_links(nodes, findings).drop("node", "copies"), ["high", "low"])
     return restore(joined, n_links=F.coalesce("n_links", F.lit(0)), component_id=F.coalesce("component_id", "id"))
@@ -90,40 +99,57 @@ def _fingerprints(texts: pa.Array, term_words: int) -> pa.Array:
     # Weights are first totalled for each value of a hash byte, which then votes on its eight bits at once.
     lanes = [lane for hashes in (terms.hashes, mix(terms.hashes)) for lane in hashes.view(np.uint8).reshape(-1, 8).T]
     votes = [np.bincount(rows + lane, weights, 256 * len(texts)).reshape(-1, 256) @ _SIGNED_BITS for lane in lanes]
-    return pa.array([bits.tobytes().hex() for bits in np.packbits(np.hstack(votes) > 0, axis=1)])
+    totals = np.zeros(len(texts), np.uint64)
+    np.add.at(totals, rows // 256, terms.hashes)
+    casting_votes = np.unpackbits(np.column_stack((mix(totals), mix(mix(totals)))).view(np.uint8), axis=1)
+    return pa.array([bits.tobytes().hex() for bits in np.packbits(np.hstack(votes) + casting_votes > 0, axis=1)])
 
 
 def _halves(fingerprint: Column) -> list[Column]:
     return [F.conv(F.substring(fingerprint, start, 16), 16, -10).cast("bigint") for start in (1, 17)]
 
 
-def _table_masks(radius: int) -> np.ndarray:
-    """For each table, the bits of its key in the high and the low half."""
-    edges = [BITS * block // (radius + _KEY_BLOCKS) for block in range(radius + _KEY_BLOCKS + 1)]
-    blocks = [(1 << stop) - (1 << start) for start, stop in pairwise(edges)]
-    masks = [divmod(sum(chosen), 1 << 64) for chosen in combinations(blocks, _KEY_BLOCKS)]
-    return np.array(masks, np.uint64).view(np.int64)
-
-
-def _probe(tile: pa.Table, masks: np.ndarray, radius: int) -> pa.Table:
-    """Compare the entries with equal keys. A pair counts only in the first table and the one tile where it meets."""
-    node, copies, table, block, other = map(np.asarray, tile.select(["node", "copies", "table", "block", "other"]))
-    bits = np.column_stack((tile["high"], tile["low"]))
-    leading = (bits & masks[table]).view(np.uint64)
-    keys = mix(mix(leading[:, 0]) + leading[:, 1]) + table.astype(np.uint64)
-    order = np.argsort(keys, kind="stable")
-    keys, open_slots = keys[order], np.arange(len(order))
-    roots, n_links = np.arange(len(order)), np.zeros(len(order), np.int64)
-    for gap in count(1):
-        open_slots = open_slots[open_slots + gap < len(keys)]
-        open_slots = open_slots[keys[open_slots] == keys[open_slots + gap]]
-        if not len(open_slots):
-            return findings_table(node, roots, n_links)
-        a, b = order[open_slots], order[open_slots + gap]
-        near = (np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).sum(axis=1) <= radius) & (other[a] == block[b])
-        a, b = a[near], b[near]
-        first_table = ((bits[a] ^ bits[b])[:, None] & masks).any(axis=2).argmin(axis=1)
-        a, b = a[first_table == table[a]], b[first_table == table[a]]
-        n_links[a] += copies[b]
-        n_links[b] += copies[a]
+def _probe(tile: pa.Table, radius: int) -> pa.Table:
+    """Find the links between the two blocks of a tile, or within its only one."""
+    node, copies, block, other = map(np.asarray, tile.select(["node", "copies", "block", "other"]))
+    bits = np.column_stack((tile["high"], tile["low"])).view(np.uint64)
+    left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
+    roots, n_links = np.arange(len(node)), np.zeros(len(node), np.int64)
+    for a, b in _near_pairs(bits, left, right, radius):
+        once = (block[a] != block[b]) | (a < b)
+        a, b = a[once], b[once]
+        np.add.at(n_links, a, copies[b])
+        np.add.at(n_links, b, copies[a])
         roots = with_more_links(roots, a, b)
+    return findings_table(node, roots, n_links)
+
+
+def _near_pairs(bits: np.ndarray, left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """In bounded steps, each pair of a left and a right row of `bits` that lie within the radius.
+
+    Every 16 bits are the key of a table, in which all keys within that table's slack are looked up. To exceed every
+    slack takes `radius + 1` differing bits, so no near pair is missed. A pair counts in the first table that finds it.
+    """
+    slacks = (radius - np.arange(_TABLES)) // _TABLES
+    for table, slack in enumerate(slacks):
+        keys = bits.view(np.uint16)[:, table].astype(np.int64)
+        left, right = left[stable_order(keys[left])], right[stable_order(keys[right])]
+        holders = np.bincount(keys[right], minlength=len(_KEYS))
+        starts, left_keys = offsets_of(holders), keys[left]
+        # The half that doesn't hold the key is enough to rule out most pairs.
+        left_half, right_half = (bits[side, int(table < _TABLES // 2)] for side in (left, right))
+        for flip in _KEYS[np.bitwise_count(_KEYS) <= slack]:
+            wanted = left_keys ^ flip
+            for a, b in _meetings(starts[wanted], holders[wanted]):
+                possible = np.flatnonzero(np.bitwise_count(left_half[a] ^ right_half[b]) <= radius)
+                a, b = left[a[possible]], right[b[possible]]
+                apart = np.bitwise_count((bits.take(a, axis=0) ^ bits.take(b, axis=0)).view(np.uint16))
+                near = np.flatnonzero(apart.sum(axis=1) <= radius)
+                new = near[(apart[near] <= slacks).argmax(axis=1) == table]
+                yield a[new], b[new]
+
+
+def _meetings(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """In bounded steps, the number of each range beside each position in it."""
+    for first, stop in pairwise(run_offsets(np.cumsum(sizes) // _PAIRS_PER_STEP)):
+        yield np.repeat(np.arange(first, stop), sizes[first:stop]), ranges(starts[first:stop], sizes[first:stop])

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shrinkfit.llm import queries
 from shrinkfit.llm.arrays import mix
 from shrinkfit.llm.simhash import group_near_fingerprints, likeness, with_fingerprints
 from shrinkfit.llm.texts import Texts
@@ -19,7 +20,9 @@ def fingerprint_by_single_votes(text):
     for first, second, count in zip(terms.hashes, mix(terms.hashes), terms.counts):
         for position, bit in enumerate(f"{int.from_bytes(first.tobytes() + second.tobytes()):0128b}"):
             votes[position] += int(count).bit_length() * (1 if bit == "1" else -1)
-    return f"{int(''.join(str(int(vote > 0)) for vote in votes), 2):032x}"
+    total = mix(terms.hashes.sum(keepdims=True))
+    on_tie = f"{int.from_bytes(total.tobytes() + mix(total).tobytes()):0128b}"
+    return f"{int(''.join(str(int(vote > 0)) if vote else bit for vote, bit in zip(votes, on_tie)), 2):032x}"
 
 
 def test_fingerprints_are_the_signs_of_weighted_votes(spark):
@@ -52,6 +55,41 @@ def test_the_tables_find_exactly_the_pairs_within_the_radius(no_broadcast, radiu
     assert tuples(result) == [(key, sum(key in link for link in links), lowest[key]) for key in prints]
 
 
+@pytest.mark.parametrize(("radius", "block_rows"), [(24, 250_000), (24, 40), (30, 250_000)])
+def test_a_wide_radius_is_searched_exactly_up_to_its_edge(spark, radius, block_rows):
+    rng = random.Random(radius)
+    flips = [rng.sample(range(128), rng.randint(8, 32)) for _ in range(200)]
+    # Differences that are spread evenly over the keys leave only one table to find a pair.
+    for first in range(8):
+        flips += [[(first + n) % 8 * 16 + n // 8 for n in range(apart)] for apart in (0, radius, radius + 1)]
+    base = rng.getrandbits(128)
+    prints = dict(enumerate(base ^ sum(1 << bit for bit in flip) for flip in flips))
+    links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= radius]
+    lowest = brute_force.lowest_reachable(prints, links)
+
+    rows = small_table(spark, [(key, f"{bits:032x}") for key, bits in prints.items()], "doc_id int, fingerprint string")
+    result = group_near_fingerprints(rows, radius, block_rows).drop("fingerprint")
+    assert tuples(result) == [(key, sum(key in link for link in links), lowest[key]) for key in prints]
+
+
+def test_planted_near_copies_share_a_component(spark, tmp_path):
+    # Made-up texts, each with a copy in which every 50th word is replaced: a Jaccard similarity of 0.82 on 5 words.
+    rng, texts = random.Random(0), []
+    for _ in range(100):
+        words = corpora.words(rng, 400)
+        texts += [" ".join(words), " ".join("edited" if at % 50 == 25 else word for at, word in enumerate(words))]
+    corpora.documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    components = dict(tuples(queries.fingerprints(spark, str(tmp_path)).select("doc_id", "component_id")))
+    assert sum(components[doc_id + 1] == doc_id for doc_id in range(0, 200, 2)) >= 97
+    assert all(component // 2 == doc_id // 2 for doc_id, component in components.items())
+
+
+def test_unrelated_short_texts_stay_apart(spark):
+    texts = ["", *(f"a{n} b{n} c{n} d{n}" for n in range(300))]
+    result = group_near_fingerprints(with_fingerprints(corpora.documents(spark, list(enumerate(texts)))))
+    assert result.where("n_links > 0").isEmpty()
+
+
 def test_nulls_repeats_clashing_columns_and_empty_tables(spark):
     docs = corpora.documents(spark, [(None, "a b"), (4, "A b"), (4, "A b"), (None, "c"), (9, "a b")])
     marked = with_fingerprints(corpora.with_clashing_columns(docs, "fingerprint", "n_links"))
