@@ -89,11 +89,11 @@ class LanguageModels(NamedTuple):
         return totals * _BIT_FRACTION
 
 
-def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 1_000_000) -> LanguageModels:
+def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int | None = None) -> LanguageModels:
     """Count the contexts in all texts that have a `lang`, with A to Z in lower case. Repeated rows count each time.
 
-    The trees travel to every task, so together they hold at most `max_nodes` nodes. A language with more than its equal
-    share loses its rarest nodes, whose bytes are then coded in shorter contexts.
+    The trees are kept whole and travel to every task. Only if `max_nodes` is given does a language with more than its
+    equal share of that many lose its rarest nodes, whose bytes are then coded in shorter contexts.
     """
     if not 0 <= order <= _MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {_MAX_ORDER}")
@@ -102,13 +102,8 @@ def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int = 1_00
     endings = F.array(*[F.col("gram") % 256**length + 256**length for length in range(1, order + 2)])
     total = F.sum("n").alias("n")
     nodes = grams.groupBy("lang", "gram").agg(total).select("lang", F.explode(endings).alias("node"), "n")
-    nodes = store(nodes.groupBy("lang", "node").agg(total).withColumn("magnitude", F.floor(F.log2("n"))))
-
-    histogram = store(nodes.groupBy("lang", "magnitude").count())
-    share = max_nodes // max(histogram.select("lang").distinct().count(), 1)
-    this_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
-    affordable = store(histogram.withColumn("count", this_frequent).where(F.col("count") <= share).drop("count"))
-    kept = lookup(nodes, affordable, ["lang", "magnitude"], "semi").drop("magnitude").toArrow().sort_by("node")
+    nodes = store(nodes.groupBy("lang", "node").agg(total))
+    kept = (nodes if max_nodes is None else _most_frequent(nodes, max_nodes)).toArrow().sort_by("node")
 
     def tree(lang: str) -> ContextTree:
         own = kept.filter(pc.field("lang") == lang)
@@ -145,6 +140,16 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     return restore(rows.select("*", "verdict.*"), "lang_pred", "score", "bits_per_byte")
 
 
+def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    """The nodes that fit in each language's equal share, taken in whole classes of counts within a power of two."""
+    nodes = nodes.withColumn("magnitude", F.floor(F.log2("n")))
+    histogram = store(nodes.groupBy("lang", "magnitude").count())
+    share = max_nodes // max(histogram.select("lang").distinct().count(), 1)
+    this_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
+    affordable = store(histogram.withColumn("count", this_frequent).where(F.col("count") <= share).drop("count"))
+    return lookup(nodes, affordable, ["lang", "magnitude"], "semi").drop("magnitude")
+
+
 def _grams(values: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """In chunks, each byte with the `order` bytes before it, and where each text starts in the chunk.
 

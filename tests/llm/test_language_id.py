@@ -1,4 +1,6 @@
 import math
+import random
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -57,6 +59,16 @@ def test_code_lengths_match_byte_by_byte_escaping(spark, order):
     np.testing.assert_allclose(train(spark, order=order).code_lengths(pa.array(texts)), expected, atol=1e-4)
 
 
+def test_a_large_tree_stays_whole_beside_rare_languages(spark):
+    # Made-up random characters, which give over a million different nodes.
+    text = "".join(random.Random(0).choices(string.ascii_lowercase + string.digits + string.punctuation, k=900_000))
+    models = train(spark, [("large", text), *((f"rare{n}", "a") for n in range(9))])
+    data = b"\xff" * 3 + text.encode()
+    nodes = {data[stop - length : stop] for stop in range(4, len(data) + 1) for length in range(1, 5)}
+    assert len(models.trees["large"].nodes) == len(nodes) > 1_000_000
+    assert len(models.trees) == 10
+
+
 def test_pruned_trees_stay_within_their_bound_and_still_sum_to_one(spark):
     models = train(spark, max_nodes=100)
     assert 0 < sum(len(tree.nodes) for tree in models.trees.values()) <= 100
