@@ -6,6 +6,7 @@ with the job. Each row is handled on its own, so ids and repeated rows play no p
 
 from __future__ import annotations
 
+from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
@@ -40,6 +41,20 @@ def decode(rows: DataFrame, tokenizer: str | Path) -> DataFrame:
     return restore(set_aside(rows, ids=F.col("token_ids").cast("array<int>")), decoded=text["text"])
 
 
+def encode_with_digest(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
+    """Like `encode`, and decode the ids in the same pass. Also adds `decoded_sha256`, the digest of that text."""
+    codec = Codec(tokenizer)
+
+    def there_and_back(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids = codec.encode(batch["text"])
+        digests = [sha256(text).hexdigest() for text in codec.decode(ids).cast(pa.binary()).to_pylist()]
+        return pa.record_batch({"token_ids": ids, "decoded_sha256": pa.array(digests, pa.string())})
+
+    both = computed(there_and_back, "token_ids array<int>, decoded_sha256 string", "text")
+    rows = _with_text(docs).withColumn("both", both).select("*", "both.*")
+    return restore(rows, "token_ids", n_tokens=F.size("token_ids").cast("bigint"), decoded_sha256=rows.decoded_sha256)
+
+
 def round_trip(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     """`encode` and `decode` in one pass. Adds `n_tokens`, `packed_ids` (little-endian, 32 bits each) and `decoded`."""
     codec = Codec(tokenizer)
