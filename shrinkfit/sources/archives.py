@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shrinkfit.sources.filesystem import Location, listed_files
+from shrinkfit.sources.raw_files import MAX_WHOLE_BYTES, list_files, read_raw_files
 from shrinkfit.sources.scratch import materialize
 
 BLOCK_CHARACTERS = 1 << 20
@@ -55,27 +55,13 @@ class UnpackedArchives:
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `archive_id` of each file in a folder, and unless it is empty its `length` and `modified_at`."""
-    root, files = Location(spark, folder), spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    archive_id = root.path_below(F.col("_metadata.file_path")).alias("archive_id")
-    described = files.select(archive_id, "length", F.col("modificationTime").alias("modified_at"))
-    return _archive_ids(files, root).join(described, "archive_id", "left")
+    return list_files(spark, folder).withColumnRenamed("file_name", "archive_id")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder in pieces, for `unpack`. A file's path in there is its `archive_id`.
-
-    A row can't hold a file of any size. Spark's text reader, though, streams whatever the session's file systems can
-    reach and leaves the bytes between two line feeds as they are, so it serves to cut the files up.
-    """
-    root, files = Location(spark, folder), spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    pieces = files.select(
-        root.path_below(F.col("_metadata.file_path")).alias("archive_id"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("piece"),
-        F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("zip_bytes"),
-        F.col("_metadata.file_size").alias("length"),
-    )
-    # Spark lists empty files but never reads them, and a download that came out empty must not go unnoticed.
-    return pieces.unionByName(_archive_ids(files, root), allowMissingColumns=True)
+def read_archives(spark: SparkSession, folder: str, max_whole_bytes: int = MAX_WHOLE_BYTES) -> DataFrame:
+    """All files of a folder, the larger ones in pieces, for `unpack`. A file's path in there is its `archive_id`."""
+    files = read_raw_files(spark, folder, max_whole_bytes)
+    return files.withColumnsRenamed({"file_name": "archive_id", "content": "zip_bytes"})
 
 
 def unpack(
@@ -87,9 +73,9 @@ def unpack(
     """Read the members with the given base names, in whichever folder of the archive, as numbered lines.
 
     `archives` comes from `read_archives`, or has one row per archive with a unique `archive_id` and its `zip_bytes`.
-    A task spills an archive beyond `max_buffered_bytes` while it works on it. An archive is all or nothing: if it
-    isn't a complete zip file, or a wanted member fails its checksum, it is listed as damaged and gives no lines.
-    Lines end at LF, CRLF or CR, and bytes that aren't UTF-8 become U+FFFD.
+    Only archives in pieces are shuffled, and a task spills one beyond `max_buffered_bytes` while it works on it. An
+    archive is all or nothing: if it isn't a complete zip file, or a wanted member fails its checksum, it is listed as
+    damaged and gives no lines. Lines end at LF, CRLF or CR, and bytes that aren't UTF-8 become U+FFFD.
     """
     schema = StructType([archives.schema["archive_id"], *StructType.fromDDL(_BLOCK_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
@@ -107,7 +93,8 @@ def unpack(
         yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
 
     if "piece" in archives.columns:
-        archives = archives.repartition("archive_id").sortWithinPartitions("archive_id", "piece")
+        pieces = archives.where("piece IS NOT NULL").repartition("archive_id")
+        archives = archives.where("piece IS NULL").union(pieces.sortWithinPartitions("archive_id", "piece"))
     else:
         archives = archives.withColumn("length", F.length("zip_bytes"))
     blocks = archives.select("archive_id", "zip_bytes", "length").mapInArrow(unpack_partition, schema)
@@ -126,10 +113,6 @@ def base_name(member: Column) -> Column:
     return F.substring_index(member, "/", -1)
 
 
-def _archive_ids(files: DataFrame, root: Location) -> DataFrame:
-    return listed_files(files).select(root.path_below(F.col("uri")).alias("archive_id"))
-
-
 def _whole_archives(batches: Iterator[pa.RecordBatch], max_buffered_bytes: int) -> Iterator[tuple[object, IO[bytes]]]:
     """Put consecutive pieces together again, since a zip file is read from its end."""
     pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))

@@ -1,7 +1,11 @@
 """Reading text files and zip archives. The broken lines and archives are made up for the tests."""
 
+import bz2
+import gzip
+import io
 import random
 import zipfile
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +16,7 @@ from shrinkfit.queries.exploration import scan_zip_member
 from shrinkfit.sources.archives import read_archives, unpack
 from shrinkfit.sources.delimited import read_lines, stream_lines
 from shrinkfit.sources.outputs import OutputFolder
+from shrinkfit.sources.raw_files import read_raw_files
 from shrinkfit.sources.tables import read_table
 from shrinkfit.streaming import intake
 from tests import awkward_data, brute_force
@@ -118,13 +123,66 @@ def test_small_and_large_archives_are_read_alike_from_a_mounted_store(spark, lan
     session._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./in", landing.parent.as_uri())
     session.conf.set("spark.sql.files.maxPartitionBytes", "50k")
 
-    pieces = read_archives(session, f"viewfs://archives/in/{landing.name}")
+    pieces = read_archives(session, f"viewfs://archives/in/{landing.name}", max_whole_bytes=10_000)
     unpacked = unpack(pieces, ["ratings.dat"], max_buffered_bytes=100_000)
 
     assert [line for *_, line in tuples(unpacked.lines)] == lines + lines[:2]
     assert [name for name, _ in tuples(unpacked.damaged)] == ["empty.zip"]
 
 
+def zipped(lines):
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("ratings.dat", "\n".join(lines))
+    return content.getvalue()
+
+
+@pytest.mark.parametrize("max_whole_bytes", [0, 1_000, 10**7])
+def test_pieces_add_up_to_the_raw_bytes_whatever_a_file_is_called(spark, landing, max_whole_bytes):
+    noise = random.Random(0).randbytes(300_000)
+    files = {f"noise{suffix}": noise for suffix in ("", ".zip", ".GZ", ".bz2", ".zst", ".zstd", ".snappy", ".deflate")}
+    files |= {"real.gz": gzip.compress(noise), "ends.txt": b"\n\r\n\n", "one byte": b"\0", "empty.gz": b""}
+    for name, content in files.items():
+        (landing / name).write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "150")
+
+    rows = read_raw_files(session, str(landing), max_whole_bytes).orderBy("file_name", "piece").collect()
+    by_file = groupby(rows, lambda row: (row.file_name, row.length))
+    assert {name: b"".join(row.content or b"" for row in own)[:length] for (name, length), own in by_file} == files
+
+
+@pytest.mark.parametrize("max_whole_bytes", [0, 10**7])
+def test_stray_compressed_files_are_listed_as_damaged_and_the_rest_loads(spark, landing, tmp_path, max_whole_bytes):
+    noise = random.Random(0).randbytes(50_000)
+    strays = {"cut.tar.gz": gzip.compress(noise)[:20_000], "cut.bz2": bz2.compress(noise)[:20_000], "junk.zst": noise}
+    strays["wrapped.zip.gz"] = gzip.compress(zipped(["9::9::1::9"] * 50))
+    for name, content in {"good.zip": zipped(["1::2::3::4"]), "misnamed.gz": zipped(["5::6::4::8"]), **strays}.items():
+        (landing / name).write_bytes(content)
+
+    output = OutputFolder(spark, tmp_path / "out")
+    loaded = ingest.ingest_archives(read_archives(spark, str(landing), max_whole_bytes), output)
+
+    assert tuples(loaded.select("user_id", "rating")) == [(1, 3.0), (5, 4.0)]
+    assert [name for name, _ in tuples(output.read("damaged_archives"))] == sorted(strays)
+
+
+def test_a_large_archive_comes_in_large_pieces(spark, landing):
+    chance = random.Random(0)
+    (landing / "large.zip").write_bytes(zipped(chance.randbytes(100).hex() for _ in range(50_000)))
+    pieces = read_archives(spark, str(landing), max_whole_bytes=1 << 20)
+    n_pieces, mean_size = pieces.selectExpr("count(*)", "avg(length(zip_bytes))").first()
+    assert n_pieces > 1 and mean_size > 500_000
+
+
+def test_a_download_of_zeros_is_never_held_as_one_line(spark, landing):
+    (landing / "reserved.zip").write_bytes(b"PK\n" + bytes(3_000_000))
+    pieces = read_raw_files(spark, str(landing), max_whole_bytes=1_000, max_line_bytes=100_000)
+    content = b"".join(row.content for row in pieces.orderBy("piece").collect())
+    assert content.startswith(b"PK\n") and max(map(len, content.split(b"\n"))) <= 100_000
+
+
 def test_archive_folder_becomes_one_table_and_every_line_is_accounted_for(
     spark, awkward_tables, archive_folder, tmp_path
 ):
