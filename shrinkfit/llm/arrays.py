@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
 # The multipliers of the SplitMix64 finalizer.
@@ -49,6 +52,12 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def ranges_in_steps(starts: np.ndarray, sizes: np.ndarray, step: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The number of each range beside each position in it, about `step` positions or one longer range at a time."""
+    for first, stop in pairwise(run_offsets(np.cumsum(sizes) // step)):
+        yield np.repeat(np.arange(first, stop), sizes[first:stop]), ranges(starts[first:stop], sizes[first:stop])
+
+
 def run_heads(*columns: np.ndarray) -> np.ndarray:
     """Whether a row is the first one or differs from the row before it."""
     heads = np.zeros(len(columns[0]), bool)
@@ -87,6 +96,14 @@ def find_sorted(haystack: np.ndarray, needles: np.ndarray) -> tuple[np.ndarray,
     return places, haystack.take(places, mode="clip") == needles
 
 
+def equal_ranges(haystack: np.ndarray, needles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the values that equal each needle start in a sorted array, and how many there are."""
+    starts, found = find_sorted(haystack, needles)
+    sizes = np.zeros(len(needles), np.int64)
+    sizes[found] = np.searchsorted(haystack, needles[found], side="right") - starts[found]
+    return starts, sizes
+
+
 def merge_spans(owners: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unite the spans of an owner that overlap or touch. The result is sorted by owner and start."""
     base = owners.astype(np.int64) << 32

@@ -64,13 +64,21 @@ class Texts(NamedTuple):
         return Texts(self.data[outside_spans(starts, stops, len(self.data))], self.offsets - offsets_of(removed))
 
     def words(self) -> Words:
-        in_word = np.concatenate(([False], (self.data != 0x20) & (self.data - 0x09 > 4), [False]))
+        return self.runs((self.data != 0x20) & (self.data - 0x09 > 4))
+
+    def runs(self, chosen: np.ndarray) -> Words:
+        """The maximal runs of chosen bytes within each text."""
+        in_word = np.concatenate(([False], chosen, [False]))
         before, after = in_word[:-1], in_word[1:]
         breaks = ~(before & after)
         breaks[self.offsets] = True
         starts = np.flatnonzero(after & breaks)
         return Words(starts, np.flatnonzero(before & breaks), np.searchsorted(starts, self.offsets))
 
+    def spans(self, starts: np.ndarray, stops: np.ndarray) -> Texts:
+        """The bytes of each span as a text of its own. Spans may overlap."""
+        return Texts(self.data[ranges(starts, stops - starts)], offsets_of(stops - starts))
+
     def hash_spans(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         """A 64-bit hash of the bytes in each span."""
         lanes, sizes = eight_bytes(self.data), np.subtract(stops, starts, dtype=np.int64)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 
@@ -43,3 +44,27 @@ def lowest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) ->
             groups[a] |= groups[b]
             groups.update(dict.fromkeys(groups[b], groups[a]))
     return {node: min(group) for node, group in groups.items()}
+
+
+def one_edit_apart(a: str, b: str) -> bool:
+    shorter, longer = sorted((a, b), key=len)
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) == 1
+    shared = len(os.path.commonprefix([a, b]))
+    return longer[shared + 1 :] == shorter[shared:]
+
+
+def spelling_groups(counts: Mapping[str, int], dominance: int = 5) -> list[tuple]:
+    """Each word with its form, root, count, number of near words and its form's count."""
+    near = {word: [] for word in counts}
+    for a, b in combinations(counts, 2):
+        if abs(len(a) - len(b)) <= 1 and one_edit_apart(a, b):
+            near[a].append(b)
+            near[b].append(a)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: other for word, other in best.items() if counts[other] >= dominance * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), counts[w], len(near[w]), counts.get(forms.get(w))) for w in sorted(counts)]
