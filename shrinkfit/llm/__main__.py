@@ -19,6 +19,9 @@ QUERIES = {
         queries.url_filter,
         queries.bpe_round_trip,
         queries.embedding_dedup,
+        queries.spelling_variants,
+        queries.decontamination,
+        queries.hard_negatives,
     )
 }
 

@@ -12,11 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.llm import bpe, mixing
+from shrinkfit.llm.decontamination import find_contamination
 from shrinkfit.llm.embedding_dedup import group_near_vectors
 from shrinkfit.llm.frames import store
+from shrinkfit.llm.hard_negatives import mine_hard_negatives
 from shrinkfit.llm.jaccard_join import group_near_copies
 from shrinkfit.llm.language_id import identify_languages, train_language_models
 from shrinkfit.llm.simhash import group_near_fingerprints, with_fingerprints
+from shrinkfit.llm.spelling import group_spellings, words_of
 from shrinkfit.llm.substring_dedup import remove_repeated_words
 from shrinkfit.llm.suffix_dedup import remove_repeated_bytes
 from shrinkfit.llm.texts import SPACES
@@ -130,6 +133,96 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return group_near_vectors(vectors, threshold=0.95).drop("embedding")
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each word of six letters and five occurrences or more, with the far commoner word one edit away, if any."""
+    return group_spellings(words_of(_texts(spark, folder), min_length=6), min_length=6, min_count=5, dominance=5)
+
+
+SPELLING_VARIANTS_SQL = """
+WITH RECURSIVE
+runs AS (SELECT unnest(regexp_extract_all(text, '[A-Za-zÀ-ÿ]+')) AS run FROM documents),
+words AS MATERIALIZED (
+    SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word, count(*) AS n
+    FROM runs WHERE length(run) >= 6 GROUP BY word HAVING n >= 5),
+gaps AS MATERIALIZED (
+    SELECT word, place, left(word, place - 1) || substr(word, place + 1) AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM words)),
+pairs AS (
+    SELECT a.word, b.word AS other FROM gaps a JOIN gaps b USING (place, rest) WHERE a.word != b.word
+    UNION SELECT word, rest FROM gaps UNION SELECT rest, word FROM gaps),
+near AS (
+    SELECT pairs.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best, max(n) AS best_n
+    FROM pairs JOIN words ON other = words.word GROUP BY pairs.word),
+forms AS MATERIALIZED (
+    SELECT word, if(best_n >= 5 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(best_n >= 5 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN near USING (word)),
+chains(word, root, next) AS (
+    SELECT word, word, form FROM forms
+    UNION ALL SELECT chains.word, next, form FROM chains JOIN forms ON next = forms.word)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN chains USING (word) WHERE next IS NULL
+"""
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in a 10-word run of the benchmark, and a digest of the items found."""
+    judged = find_contamination(_texts(spark, folder), read_table(spark, folder, "benchmark"), window=10)
+    return judged.selectExpr(
+        *("doc_id", "n_words", "n_hit"),
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
+_PLAIN_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+DECONTAMINATION_SQL = f"""
+WITH items AS (SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words FROM benchmark),
+windows AS (
+    SELECT item_id, width, array_to_string(words[place:place + width - 1], ' ') AS run
+    FROM (SELECT *, least(len(words), 10) AS width, unnest(generate_series(1, len(words) - width + 1)) AS place
+          FROM items WHERE len(words) > 0)),
+texts AS MATERIALIZED (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
+runs AS (
+    SELECT doc_id, place, list(word) OVER ahead AS words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(place, place + width)) AS hit
+    FROM (SELECT *, array_to_string(words[:width], ' ') AS run FROM runs, (SELECT DISTINCT width FROM windows))
+    JOIN windows USING (width, run))
+SELECT doc_id, n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item_id, ',' ORDER BY item_id), '')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words
+"""
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every 50th embedding and its five best positives, three negatives that score 50 to 95 percent as high."""
+    return mine_hard_negatives(read_table(spark, folder, "embeddings"), is_anchor=F.col("vec_id") % 50 == 0)
+
+
+HARD_NEGATIVES_SQL = """
+WITH usable AS MATERIALIZED (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE label IS NOT NULL AND len(embedding) = len([x FOR x IN embedding IF isfinite(x)])),
+scores AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, b.vec_id AS id, a.label = b.label AS is_positive,
+           list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM usable a JOIN usable b ON a.vec_id != b.vec_id AND len(a.vector) = len(b.vector) WHERE a.vec_id % 50 = 0),
+positives AS (
+    FROM scores WHERE is_positive QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5)
+SELECT anchor_id, p.id AS positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, p.id ORDER BY n.score DESC, n.id))::INT AS rank,
+       n.id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.is_positive AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score QUALIFY rank <= 3
+"""
+
+
 def tokenizer_path(folder: str | None = None) -> Path:
     """The production tokenizer in a folder, by default the one that the environment variable TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

@@ -20,6 +20,13 @@ def test_url_filter_matches_its_sql(spark, larger_tables):
     assert_same_rows(queries.url_filter(spark, larger_tables), run_sql(larger_tables, queries.URL_FILTER_SQL))
 
 
+@pytest.mark.parametrize("name", ["spelling_variants", "decontamination", "hard_negatives"])
+def test_searches_match_their_sql(spark, larger_tables, name):
+    expected = run_sql(larger_tables, getattr(queries, f"{name.upper()}_SQL"))
+    assert expected.num_rows > 100
+    assert_same_rows(getattr(queries, name)(spark, larger_tables), expected)
+
+
 def test_held_out_languages_are_recognized(spark, larger_tables):
     held_out = queries.language_id(spark, larger_tables).where("held_out")
     judged = held_out.join(read_table(spark, larger_tables, "documents"), "doc_id")
