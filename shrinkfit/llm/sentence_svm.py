@@ -1,244 +1,233 @@
-"""A string-kernel support vector machine for toxic sentences, fitted to a sample that fits in memory.
-
-A sentence is as toxic as its worst word, and a word's margin is a weighted sum of its kernels with a few hundred
-landmark words (the Nyström approximation). The training examples are sentences. All those of a clean text are clean. A
-toxic text has at least one toxic sentence, and training alternates between fitting the machine and choosing those
-sentences and their worst words anew, as in Andrews et al., "Support vector machines for multiple-instance learning",
-2002. Toxic sentences also enter with their worst word disguised, which keeps the margin wide in that direction. A
-logistic model then turns the margins of a text's sentences into a probability.
+"""Training the string-kernel machine on the sentences of a labelled sample.
+
+All sentences of a clean text are clean, and a toxic text has at least one toxic sentence. A sentence enters the machine
+as its worst window, its witness. Training alternates between fitting the machine and choosing the witnesses anew, as in
+Andrews et al., "Support vector machines for multiple-instance learning", 2002. The first witnesses are the windows that
+lean most toward toxic texts. Frequent ones also enter in disguise, which keeps the margin wide in that direction.
+
+Texts and features stay on the executors. The driver sees at most one window per sentence of the sample in each round.
 """
 
 from __future__ import annotations
 
 import random
 import string
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from shrinkfit.llm.arrays import owners_at, owners_of, run_heads
+from shrinkfit.llm.arrays import owners_of
+from shrinkfit.llm.frames import bounded, computed, store
+from shrinkfit.llm.nystrom_svm import Machine, fit_machine
+from shrinkfit.llm.sentences import Sentences
 from shrinkfit.llm.string_kernel import SubsequenceKernel
-from shrinkfit.llm.texts import Texts
+from shrinkfit.llm.toxicity_model import SUSPECT_MARGIN, Judge, ToxicityModel, first_highest, probabilities
+from shrinkfit.operators.factorization import lists_to_matrix, matrix_to_lists
+from shrinkfit.operators.joins import lookup
 
-_ROUNDS = 6
-_EXAMPLES_PER_ROUND = 1500
-# Longer words are scored like any other, but would be costly to learn from.
-_MAX_EXAMPLE_BYTES = 200
-_SVM_PENALTY = 0.5
-_CALIBRATION_PENALTY = 0.1
-_NEWTON_STEPS = 30
-_TOLERANCE = 1e-3
-# A word is first suspected if chance would put it in this many toxic texts with a probability below exp(-this).
+_ROUNDS = 4
+# A window is suspected at once if chance would put it in this many toxic texts with a probability below exp(-this).
 _SURPRISE = 7.0
+_SHARING_STEPS = 4
+_SMALLEST_PART = 0.05
+_DISGUISES_PER_DOUBLING = 8
+_FILLERS = string.ascii_lowercase + string.digits
+_CALIBRATION_PENALTY = 0.1
+_CALIBRATION_STEPS = 30
 
+_EXAMPLES = pa.schema({"window": pa.string(), "votes": pa.int64()})
+_WINDOW_COLUMNS = "ticket bigint, toxic boolean, window string"
 
-class Sentences(NamedTuple):
-    """Texts as numbers of words in a `vocabulary`, with where each sentence starts among the words and each text among
-    the sentences. Words are in lower case and stripped of all but letters and digits."""
-
-    vocabulary: pa.Array
-    words: np.ndarray
-    offsets: np.ndarray
-    text_offsets: np.ndarray
-
-    @classmethod
-    def of(cls, values: pa.Array | pa.ChunkedArray) -> Sentences:
-        texts = Texts.of(values)
-        starts, stops, text_offsets = texts.words()
-        opens = np.ones(len(starts) + 1, bool)
-        opens[1:] = np.isin(texts.data[stops - 1], list(b".!?"))
-        opens[1:] |= np.isin(texts.data.take(stops, mode="clip"), list(b"\r\n"))
-        opens[text_offsets] = True
-
-        # Three or more single characters in a row are a word that was spelled out with spaces.
-        single = stops - starts == 1
-        follows = np.append(single & np.roll(single, 1), False) & ~opens
-        kept = np.flatnonzero(~(follows & (np.roll(follows, 1) | np.roll(follows, -1))))
-        tokens = Texts(texts.data, np.append(starts, len(texts.data))[kept]).to_arrow(pa.string()).dictionary_encode()
-        plain = pc.replace_substring_regex(pc.utf8_lower(tokens.dictionary), r"[^\pL\pN]+", "").dictionary_encode()
-        offsets = np.flatnonzero(opens[kept])
-        words = plain.indices.to_numpy()[tokens.indices.to_numpy()]
-        return cls(plain.dictionary, words, offsets, np.searchsorted(kept[offsets], text_offsets))
-
-    def margins(self, word_margins: np.ndarray) -> np.ndarray:
-        return np.maximum.reduceat(word_margins[self.words], self.offsets[:-1])
-
-    def worst_words(self, word_margins: np.ndarray) -> np.ndarray:
-        worst = np.flatnonzero(word_margins[self.words] == np.repeat(self.margins(word_margins), np.diff(self.offsets)))
-        return self.words[worst[run_heads(owners_at(self.offsets, worst))]]
-
-    def highest_by_text(self, margins: np.ndarray) -> np.ndarray:
-        highest = np.full(len(self.text_offsets) - 1, -np.inf)
-        np.maximum.at(highest, owners_of(self.text_offsets), margins)
-        return highest
-
-    def evidence(self, word_margins: np.ndarray) -> np.ndarray:
-        """For each text: how toxic its worst sentence is, how many toxic words it has, and how diluted they are."""
-        worst = np.clip(self.highest_by_text(self.margins(word_margins)), -1, 1)
-        word_offsets, flags = self.offsets[self.text_offsets], np.clip(word_margins + 0.5, 0, 1)[self.words]
-        flagged = np.flatnonzero(flags)
-        count = np.bincount(owners_at(word_offsets, flagged), flags[flagged], len(worst))
-        return np.column_stack((worst, np.log1p(count), np.minimum(count, 1) * np.log1p(np.diff(word_offsets) / 10)))
-
-
-class ToxicityModel(NamedTuple):
-    """The landmark words with their coefficients and the bias of the machine, and the weights of the logistic model."""
-
-    kernel: SubsequenceKernel
-    landmarks: pa.Array
-    coefficients: np.ndarray
-    bias: float
-    calibration: np.ndarray
-
-    def scorer(self) -> Callable[[pa.Array], np.ndarray]:
-        """A function from texts to the probabilities that they are toxic."""
-        expanded = self.kernel.expand(self.landmarks, self.coefficients)
-
-        def score(texts: pa.Array) -> np.ndarray:
-            sentences = Sentences.of(texts)
-            evidence = sentences.evidence(self.kernel.against(sentences.vocabulary, expanded) + self.bias)
-            return _logistic((_with_intercept(evidence) * self.calibration).sum(axis=1))
-
-        return score
-
-
-def fit(
-    texts: pa.Array, toxic: np.ndarray, weights: np.ndarray, kernel: SubsequenceKernel, n_landmarks: int
-) -> ToxicityModel:
-    """Fit to labelled texts, each of which stands for `weights` texts of the corpus.
-
-    If no word sets the toxic texts apart, every text scores about the share of toxic ones, and 0 if there are none.
-    """
-    sentences = Sentences.of(texts)
-    in_clean_text, vocabulary = ~toxic[owners_of(sentences.text_offsets)], sentences.vocabulary
-    in_toxic_texts, in_clean_texts = _document_frequencies(sentences, toxic), _document_frequencies(sentences, ~toxic)
-    surprise = _surprise(in_toxic_texts, in_clean_texts, (toxic.sum() + 0.5) / (len(toxic) + 1))
-    if not (surprise.any() and in_clean_texts.any()):
-        odds = (weights[toxic].sum() + 1e-9) / (weights[~toxic].sum() + 1e-3)
-        return ToxicityModel(kernel, vocabulary[:0], np.empty(0), -1.0, np.array([0, 0, 0, np.log(odds)]))
-
-    word_margins = surprise / _SURPRISE - 1
-    clean = _highest(in_clean_texts, in_clean_texts > 0, _EXAMPLES_PER_ROUND)
-    for _ in range(_ROUNDS):
-        n_toxic = _witness_counts(sentences, np.where(surprise > 0, word_margins, -np.inf), toxic)
-        offending = _highest(n_toxic, n_toxic > 0, _EXAMPLES_PER_ROUND)
-        is_hard = np.bincount(sentences.worst_words(word_margins)[in_clean_text], minlength=len(vocabulary)) > 0
-        is_hard[clean] = False
-        clean = np.append(clean, _highest(word_margins, is_hard & (in_clean_texts > 0), _EXAMPLES_PER_ROUND))
 
-        hardest = clean[np.argsort(-(word_margins[clean] + 1.1) * in_clean_texts[clean], kind="stable")]
-        landmarks = vocabulary.take(np.unique(np.append(offending[: n_landmarks // 2], hardest)[:n_landmarks]))
-        disguises, fragments = _variants(vocabulary.take(offending), n_toxic[offending], vocabulary)
-        examples = pa.concat_arrays([vocabulary.take(offending), disguises, fragments, vocabulary.take(clean)])
-        votes = n_toxic[offending], np.ones(len(disguises)), -np.ones(len(fragments)), -in_clean_texts[clean]
-        coefficients, bias = _fit_machine(kernel, examples, landmarks, np.concatenate(votes))
-        word_margins = kernel.against(vocabulary, kernel.expand(landmarks, coefficients)) + bias
+def fit(sample: DataFrame, kernel: SubsequenceKernel, n_landmarks: int) -> ToxicityModel:
+    """Fit to a stored table of a unique `ticket`, `text`, `toxic` and `weight`, the texts that a row stands for.
 
-    calibration = _calibrate(sentences.evidence(word_margins), toxic, weights)
-    return ToxicityModel(kernel, landmarks, coefficients, bias, calibration)
+    If no window sets the toxic texts apart, every text scores about the share of toxic ones, and 0 if there are none.
+    """
+    sizes = {toxic: figures for toxic, *figures in sample.groupBy("toxic").agg(F.count("*"), F.sum("weight")).collect()}
+    (n_toxic, toxic_weight), (n_clean, clean_weight) = (sizes.get(toxic, (0, 0)) for toxic in (True, False))
+    expected = (n_toxic + 0.5) / (n_toxic + n_clean + 1)
+
+    machine, clean = None, _EXAMPLES.empty_table()
+    for _ in range(_ROUNDS if n_toxic and n_clean else 0):
+        witnesses = _worst_witnesses(sample, machine) if machine else _leaning_witnesses(sample, expected, kernel)
+        offending, harmless = _tally(witnesses, expected)
+        if not len(offending):
+            break
+        clean = pa.concat_tables([_without(clean, offending, harmless), harmless])
+        landmarks = _landmarks(offending, clean, machine, n_landmarks)
+        beyond_chance = offending.filter(pc.field("votes") > _SURPRISE / -np.log(expected))
+        examples = pa.concat_tables([offending, clean, _without(_variants(beyond_chance), offending, clean)])
+        machine = fit_machine(sample.sparkSession, examples, kernel, landmarks)
 
+    if machine is None:
+        odds = (toxic_weight + 1e-9) / (clean_weight + 1e-3)
+        return ToxicityModel(Machine(kernel, pa.array([""]), np.zeros(1)), np.array([0, 0, 0, np.log(odds)]))
+    return ToxicityModel(machine, _calibrate(sample, Judge(machine)))
 
-def _witness_counts(sentences: Sentences, word_margins: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """In how many toxic texts each word is the worst of a toxic sentence: the text's worst, or one over the margin."""
-    margins, text_of = sentences.margins(word_margins), owners_of(sentences.text_offsets)
-    leading = np.flatnonzero((margins == sentences.highest_by_text(margins)[text_of]) & np.isfinite(margins))
-    chosen = np.union1d(leading[run_heads(text_of[leading])], np.flatnonzero(margins > 0))
-    chosen = chosen[toxic[text_of[chosen]]]
-    return _texts_per_word(sentences.worst_words(word_margins)[chosen], text_of[chosen], len(word_margins))
 
+def _leaning_witnesses(sample: DataFrame, expected: float, kernel: SubsequenceKernel) -> DataFrame:
+    """The most surprising recurring window of each toxic text, and that of each other sentence if it leans far."""
+    counts = _map_sentences(sample, _count_windows, "window string, n_toxic bigint, n_clean bigint")
+    counts = counts.groupBy("window").agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n_clean")))
+    recurring = counts.where(f"n_toxic > 1 AND octet_length(window) >= {kernel.length}")
+    leaning = recurring.where(_leans(F.col("n_toxic"), F.col("n_clean"), expected))
+    suspects = store(leaning.select("window", _surprise(expected).alias("surprise")))
 
-def _texts_per_word(words: np.ndarray, texts: np.ndarray, n_words: int) -> np.ndarray:
-    return np.bincount(pc.unique(texts * n_words + words).to_numpy() % n_words, minlength=n_words)
+    windows = _map_sentences(sample.where("toxic"), _all_windows, f"{_WINDOW_COLUMNS}, sentence bigint")
+    # Every part of an insult is as surprising as the whole, which is the longest.
+    best = F.max(F.struct("surprise", F.octet_length("window"), "window")).alias("best")
+    bests = lookup(windows, suspects, ["window"], "inner").groupBy("ticket", "toxic", "sentence").agg(best)
+    leads = F.col("best") == F.max("best").over(Window.partitionBy("ticket"))
+    blamed = leads | (F.col("best.surprise") > _SURPRISE)
+    return bests.select("ticket", "toxic", "best.window", blamed.alias("blamed")).where("blamed")
 
 
-def _document_frequencies(sentences: Sentences, chosen: np.ndarray) -> np.ndarray:
-    texts = owners_of(sentences.offsets[sentences.text_offsets])
-    counts = _texts_per_word(sentences.words[chosen[texts]], texts[chosen[texts]], len(sentences.vocabulary))
-    return counts * (pc.binary_length(sentences.vocabulary).to_numpy() <= _MAX_EXAMPLE_BYTES)
+def _worst_witnesses(sample: DataFrame, machine: Machine) -> DataFrame:
+    """The worst window of each text and of each suspect sentence. The former and those over the margin are `blamed`."""
+    return _map_sentences(sample, partial(_suspect_windows, judge=Judge(machine)), f"{_WINDOW_COLUMNS}, blamed boolean")
 
 
-def _surprise(hits: np.ndarray, misses: np.ndarray, expected: float) -> np.ndarray:
-    """The log-likelihood ratio of each word's leaning toward toxic texts, or 0 if it doesn't lean far."""
-    share = np.clip(hits / np.maximum(hits + misses, 1), 1e-12, 1 - 1e-12)
-    ratio = hits * np.log(share / expected) + misses * np.log((1 - share) / (1 - expected))
-    return ratio * (share > (1 + expected) / 2)
+def _tally(witnesses: DataFrame, expected: float) -> tuple[pa.Table, pa.Table]:
+    """The toxic and the clean examples among some witnesses, with a vote for each text.
 
+    The toxic ones that explain most texts come first.
+    """
+    once = witnesses.groupBy("window", "ticket", "toxic").agg(F.max("blamed").alias("blamed"))
+    once = once.toArrow().sort_by([("window", "ascending"), ("ticket", "ascending")])
+    encoded = once["window"].combine_chunks().dictionary_encode()
+    numbers, toxic, size = np.asarray(encoded.indices), np.asarray(once["toxic"]), len(encoded.dictionary)
+    n_toxic, n_clean = np.bincount(numbers[toxic], minlength=size), np.bincount(numbers[~toxic], minlength=size)
+    leans = _leans(n_toxic, n_clean, expected)
 
-def _highest(values: np.ndarray, eligible: np.ndarray, count: int) -> np.ndarray:
-    candidates = np.flatnonzero(eligible)
-    return candidates[np.argsort(-values[candidates], kind="stable")[:count]]
+    blamed = toxic & np.asarray(once["blamed"]) & leans[numbers]
+    credit, votes = _share_blame(np.asarray(once["ticket"])[blamed], numbers[blamed], size)
+    examples = pa.table([encoded.dictionary, np.where(leans, votes, -n_clean)], schema=_EXAMPLES)
+    examples = examples.take(np.argsort(-credit, kind="stable"))
+    return examples.filter(pc.field("votes") > 0), examples.filter(pc.field("votes") < 0)
 
 
-def _variants(words: pa.Array, counts: np.ndarray, vocabulary: pa.Array) -> list[pa.Array]:
-    """Of words drawn by how often they recur, disguises with characters inserted or replaced, and mere halves.
+def _share_blame(tickets: np.ndarray, windows: np.ndarray, n_windows: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many texts each window explains, and in how many it keeps a part of the blame worth mentioning.
 
-    Variants that are words of the sample are left out.
+    Every sentence of a much copied toxic text leans as far as an insult does. So each text has one unit of blame, and
+    repeatedly shares it by what its windows got from all texts. That drains those that are found nowhere else.
     """
-    rng, spellings, disguises, halves = random.Random(0), words.to_pylist(), [], []
-    recurrences = np.repeat(np.arange(len(words)), counts - 1).tolist() * 4
-    for number in rng.sample(recurrences, min(len(recurrences), _EXAMPLES_PER_ROUND)):
-        word = spellings[number]
-        halves.append(rng.choice([word[: (len(word) + 1) // 2], word[len(word) // 2 :]]))
-        for replaced in rng.choice([[0], [0], [0, 0], [1]]):
-            at = rng.randrange(1, max(len(word), 2))
-            word = word[:at] + rng.choice(string.ascii_lowercase + string.digits) + word[at + replaced :]
-        disguises.append(word)
-    both = pa.array(disguises, pa.string()), pa.array(halves, pa.string())
-    return [variants.filter(pc.invert(pc.is_in(variants, vocabulary))) for variants in both]
-
-
-def _fit_machine(
-    kernel: SubsequenceKernel, examples: pa.Array, landmarks: pa.Array, votes: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """Minimize the squared hinge loss on the Nyström features. Each Newton step refits to the support vectors."""
-    signs, counts = np.sign(votes), np.abs(votes)
-    values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
-    whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    features = _with_intercept(kernel.matrix(examples, landmarks) @ whitening)
-
-    def loss(solution: np.ndarray) -> float:
-        return counts @ np.maximum(1 - signs * (features @ solution), 0) ** 2 + _SVM_PENALTY * solution @ solution
-
-    solution = np.zeros(features.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        support = signs * (features @ solution) < 1
-        weighted = features[support].T * counts[support]
-        curvature = weighted @ features[support] + _SVM_PENALTY * np.eye(len(solution))
-        step = np.linalg.solve(curvature, weighted @ signs[support]) - solution
-        if np.abs(step).max() < _TOLERANCE:
-            break
-        solution = _best_along(solution, step, loss)
-    return whitening @ solution[:-1], float(solution[-1])
-
-
-def _calibrate(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    features, weights = _with_intercept(evidence), weights / weights.mean()
+    texts, credit = np.unique(tickets, return_inverse=True)[1], np.ones(n_windows)
+    for _ in range(_SHARING_STEPS):
+        shares = credit[windows] / np.bincount(texts, credit[windows])[texts]
+        credit = np.bincount(windows, shares, n_windows)
+    largest = np.zeros(len(tickets))
+    np.maximum.at(largest, texts, credit[windows])
+    return credit, np.bincount(windows[credit[windows] >= _SMALLEST_PART * largest[texts]], minlength=n_windows)
+
+
+def _leans[Counts: (Column, np.ndarray)](n_toxic: Counts, n_clean: Counts, expected: float) -> Counts:
+    """Whether a window's share of toxic texts is over halfway from the expected one to all."""
+    return n_toxic > (1 + expected) / 2 * (n_toxic + n_clean)
+
+
+def _surprise(expected: float) -> Column:
+    """The log-likelihood ratio of a window's share of toxic texts against the expected one."""
+    hits, misses = F.col("n_toxic"), F.col("n_clean")
+    sides = (hits, expected), (misses, 1 - expected)
+    return sum(n * F.log(F.greatest(n, F.lit(1)) / (hits + misses) / share) for n, share in sides)
+
+
+def _landmarks(offending: pa.Table, clean: pa.Table, machine: Machine | None, n_landmarks: int) -> pa.Array:
+    """Up to half of the leading toxic windows, and the clean ones that press hardest on the last machine."""
+    chosen = offending["window"][: max(n_landmarks // 2, 1)].combine_chunks()
+    if machine is None:
+        return chosen
+    pressure = (Judge(machine).margins_of(clean["window"]).round(6) + 1.1) * -np.asarray(clean["votes"])
+    hardest = np.argsort(-pressure, kind="stable")[: n_landmarks - len(chosen)]
+    return pa.concat_arrays([chosen, clean["window"].take(hardest).combine_chunks()])
+
+
+def _variants(offending: pa.Table) -> pa.Table:
+    """Disguises with characters inserted or replaced as further toxic examples, and mere halves as clean ones."""
+    variants = []
+    for window, votes in zip(*offending.to_pydict().values()):
+        rng, core, count = random.Random(window), window.strip(), _DISGUISES_PER_DOUBLING * (votes - 1).bit_length()
+        halves = core[: (len(core) + 1) // 2], core[len(core) // 2 :]
+        variants += [{"window": window.replace(core, half.strip()), "votes": -count // 2} for half in halves]
+        for _ in range(count):
+            disguise = core
+            for replaced in rng.choice([[0], [0], [0, 0], [1]]):
+                at = rng.randrange(1, max(len(disguise), 2))
+                disguise = disguise[:at] + rng.choice(_FILLERS) + disguise[at + replaced :]
+            variants.append({"window": window.replace(core, disguise), "votes": 1})
+    return pa.Table.from_pylist(variants, _EXAMPLES)
+
+
+def _without(examples: pa.Table, *others: pa.Table) -> pa.Table:
+    return examples.filter(pc.invert(pc.is_in(examples["window"], pa.concat_tables(others)["window"].combine_chunks())))
+
+
+def _map_sentences(
+    sample: DataFrame, describe: Callable[[pa.RecordBatch, Sentences], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            yield from describe(batch.select(["ticket", "toxic"]), Sentences.of(batch["text"]))
+
+    return sample.mapInArrow(run, schema)
+
+
+def _all_windows(texts: pa.RecordBatch, sentences: Sentences) -> Iterator[pa.RecordBatch]:
+    sentence_of, text_of = owners_of(sentences.offsets), owners_of(sentences.text_offsets)
+    for windows in sentences.windows():
+        numbers = np.repeat(sentence_of[windows.cuts], np.diff(windows.offsets))
+        rows = texts.take(text_of[numbers]).append_column("window", sentences.spell(windows.starts, windows.stops))
+        yield rows.append_column("sentence", pa.array(numbers))
+
+
+def _count_windows(texts: pa.RecordBatch, sentences: Sentences) -> Iterator[pa.RecordBatch]:
+    """In how many of a batch's toxic and clean texts each window occurs."""
+    if steps := list(_all_windows(texts, sentences)):
+        once = pa.Table.from_batches(steps).group_by(["window", "ticket", "toxic"], use_threads=False).aggregate([])
+        counts = once.group_by("window", use_threads=False).aggregate([("toxic", "sum"), ([], "count_all")])
+        n_toxic = counts["toxic_sum"].cast(pa.int64())
+        n_clean = pc.subtract(counts["count_all"], n_toxic)
+        yield from pa.table({"window": counts["window"], "n_toxic": n_toxic, "n_clean": n_clean}).to_batches(1 << 16)
+
+
+def _suspect_windows(texts: pa.RecordBatch, sentences: Sentences, judge: Judge) -> Iterator[pa.RecordBatch]:
+    margins, starts, stops = judge.worst_windows(sentences)
+    blamed = margins > 0
+    blamed[first_highest(margins, np.unique(sentences.text_offsets))] = True
+    chosen = np.flatnonzero(blamed | (margins > SUSPECT_MARGIN))
+    rows = texts.take(owners_of(sentences.text_offsets)[chosen])
+    rows = rows.append_column("window", sentences.spell(starts[chosen], stops[chosen]))
+    yield rows.append_column("blamed", pa.array(blamed[chosen]))
+
+
+def _calibrate(sample: DataFrame, judge: Judge) -> np.ndarray:
+    """The logistic regression of the labels on each text's few figures of evidence."""
+
+    def gather(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch({"figures": matrix_to_lists(judge.evidence(batch["text"]))})
+
+    figures = computed(gather, "figures array<double>", "text")["figures"].alias("figures")
+    rows = sample.select("ticket", "toxic", "weight", figures).toArrow().sort_by("ticket")
+    evidence, toxic = lists_to_matrix(rows["figures"].combine_chunks()), np.asarray(rows["toxic"])
+    weights = np.asarray(rows["weight"]) / np.mean(rows["weight"])
 
     def loss(solution: np.ndarray) -> float:
-        surprises = np.logaddexp(0, np.where(toxic, -1, 1) * (features @ solution))
+        surprises = np.logaddexp(0, np.where(toxic, -1, 1) * (evidence @ solution))
         return weights @ surprises + _CALIBRATION_PENALTY * solution @ solution / 2
 
-    solution = np.zeros(features.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        predicted = _logistic(features @ solution)
-        slope = features.T @ (weights * (predicted - toxic)) + _CALIBRATION_PENALTY * solution
-        curvature = (features.T * (weights * predicted * (1 - predicted))) @ features
+    solution = np.zeros(evidence.shape[1])
+    for _ in range(_CALIBRATION_STEPS):
+        predicted = probabilities(evidence, solution)
+        slope = evidence.T @ (weights * (predicted - toxic)) + _CALIBRATION_PENALTY * solution
+        curvature = (evidence.T * (weights * predicted * (1 - predicted))) @ evidence
         step = -np.linalg.solve(curvature + _CALIBRATION_PENALTY * np.eye(len(solution)), slope)
-        solution = _best_along(solution, step, loss)
+        # A full Newton step can overshoot and cycle, so shorter ones are tried too.
+        solution = min((solution + step / 2**halvings for halvings in range(8)), key=loss)
     return solution
-
-
-def _best_along(start: np.ndarray, step: np.ndarray, loss: Callable[[np.ndarray], float]) -> np.ndarray:
-    """A full Newton step can overshoot and cycle, so shorter ones are tried too."""
-    return min((start + step / 2**halvings for halvings in range(8)), key=loss)
-
-
-def _with_intercept(features: np.ndarray) -> np.ndarray:
-    return np.column_stack((features, np.ones(len(features))))
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))

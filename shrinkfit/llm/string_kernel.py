@@ -1,107 +1,127 @@
-"""A gap-weighted subsequence kernel on words (Lodhi et al., "Text classification using string kernels", 2002).
+"""A gap-weighted subsequence kernel (Lodhi et al., "Text classification using string kernels", 2002).
 
-Two words are alike as far as they share subsequences of bytes, and an occurrence counts less for every byte that it
-skips. So a word stays close to itself with a letter inserted, doubled or left out. Words are framed by spaces, which
-lets a subsequence tell the start and end of a word, and their weights are scaled to be comparable across lengths.
+Two strings are alike as far as they share subsequences of bytes, and an occurrence counts less for every byte that it
+skips. So a string stays close to itself with a letter inserted, doubled or left out. A space is a byte like any other,
+which lets a subsequence tell where a word starts and which word follows. Weights are scaled to suit a string's length.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from shrinkfit.llm.arrays import owners_of, ranges, stable_order
+from shrinkfit.llm.arrays import equal_ranges, offsets_of, owners_of, ranges
 from shrinkfit.llm.texts import Texts
 
-# Subsequences are hashed to this many bits.
-FEATURE_BITS = 22
-
-_GOLDEN_RATIO = 0x9E3779B1
-_WORDS_PER_STEP = 8192
-_WORDS_PER_PRODUCT = 256
+_STRINGS_PER_PRODUCT = 128
+# Weights are summed as multiples of this, which keeps a window's value independent of where it lies in a batch.
+_WEIGHT_UNIT = 2.0**-32
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Subsequences of the given `lengths` that skip at most `max_gaps` bytes in all, at a factor `decay` for each."""
+    """Subsequences of `length` bytes that skip at most `max_gaps` bytes in all, at a factor `decay` for each."""
 
-    lengths: tuple[int, ...] = (4,)
+    length: int = 4
     max_gaps: int = 3
     decay: float = 0.8
 
-    def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse feature map: the word, feature and weight of each different subsequence in each word."""
-        framed, scales = self._frame(words)
-        owners, cells, weights = owners_of(framed.offsets), [], []
-        for features, fits, weight in self._walk(framed):
-            cells.append((owners[: len(fits)] << FEATURE_BITS | features)[fits])
-            weights.append(np.full(len(cells[-1]), weight))
-        distinct = pa.array(np.concatenate(cells)).dictionary_encode()
-        rows, features = np.divmod(distinct.dictionary.to_numpy(), 1 << FEATURE_BITS)
-        return rows, features, np.bincount(distinct.indices.to_numpy(), np.concatenate(weights)) * scales[rows]
-
-    def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
-        """The kernel of each word with each landmark."""
+    def __post_init__(self) -> None:
+        if not 2 <= self.length <= 7:
+            raise ValueError("a subsequence must have from 2 to 7 bytes")
+
+    def features(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sparse feature map. For each occurrence of a subsequence: its string, bytes as a number, and weight."""
+        data, offsets = Texts.of(strings)
+        owners, scales, found = owners_of(offsets), self.scales(np.diff(offsets)), []
+        for gaps, spelled in self.walk(data.astype(np.int64), lambda _, prefixes: prefixes << 8):
+            fits = np.flatnonzero(np.arange(len(data)) + self.length + gaps <= offsets[1:][owners])
+            found.append((owners[fits], spelled[fits], self.decay**gaps * scales[owners[fits]]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def matrix(self, strings: pa.Array, landmarks: pa.Array) -> np.ndarray:
+        """The kernel of each string with each landmark."""
         columns, known, known_weights = self.features(landmarks)
-        order = stable_order(known)
+        order = np.argsort(known)
         columns, known, known_weights = columns[order], known[order], known_weights[order]
         blocks = []
-        for first in range(0, len(words), _WORDS_PER_PRODUCT):
-            some = words[first : first + _WORDS_PER_PRODUCT]
+        for first in range(0, len(strings), _STRINGS_PER_PRODUCT):
+            some = strings[first : first + _STRINGS_PER_PRODUCT]
             rows, features, weights = self.features(some)
-            starts = np.searchsorted(known, features)
-            counts = np.searchsorted(known, features, side="right") - starts
+            starts, counts = equal_ranges(known, features)
             matches = ranges(starts, counts)
             cells = np.repeat(rows, counts) * len(landmarks) + columns[matches]
             products = np.repeat(weights, counts) * known_weights[matches]
             blocks.append(np.bincount(cells, products, len(some) * len(landmarks)).reshape(len(some), -1))
         return np.vstack(blocks)
 
-    def expand(self, landmarks: pa.Array, coefficients: np.ndarray) -> np.ndarray:
-        """A weighted sum of landmarks as one weight per feature."""
-        rows, features, weights = self.features(landmarks)
-        table = np.zeros(1 << FEATURE_BITS, np.float32)
-        np.add.at(table, features, (weights * coefficients[rows]).astype(np.float32))
-        return table
-
-    def against(self, words: pa.Array, expanded: np.ndarray) -> np.ndarray:
-        """The kernel of each word with an expanded sum, at a cost that doesn't depend on the number of landmarks."""
-        values = [np.empty(0)]
-        for first in range(0, len(words), _WORDS_PER_STEP):
-            framed, scales = self._frame(words[first : first + _WORDS_PER_STEP])
-            sums = np.zeros(len(framed.data), np.float32)
-            for features, fits, weight in self._walk(framed):
-                sums[: len(fits)] += expanded.take(features) * fits * np.float32(weight)
-            values.append(np.add.reduceat(sums, framed.offsets[:-1]) * scales)
-        return np.concatenate(values)
-
-    def _frame(self, words: pa.Array) -> tuple[Texts, np.ndarray]:
-        """The framed words, and the scale that gives norm 1 if no subsequence occurs twice."""
-        framed = Texts.of(pc.binary_join_element_wise(" ", words, " ", ""))
-        sizes = np.diff(framed.offsets)
+    def scales(self, sizes: np.ndarray) -> np.ndarray:
+        """For strings of some sizes, the factor that gives norm 1 if no subsequence occurs twice."""
+        places = sizes - self.length + 1
         squares = sum(
-            math.comb(length - 2 + gaps, gaps) * self.decay ** (2 * gaps) * np.maximum(sizes - length - gaps + 1, 0)
-            for length in self.lengths
+            math.comb(self.length - 2 + gaps, gaps) * self.decay ** (2 * gaps) * np.maximum(places - gaps, 0)
             for gaps in range(self.max_gaps + 1)
         )
-        return framed, 1 / np.sqrt(np.maximum(squares, 1))
+        return 1 / np.sqrt(np.maximum(squares, 1))
+
+    def walk(
+        self, symbols: np.ndarray, advance: Callable[[int, np.ndarray], np.ndarray]
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each pattern of gaps: their number, and a code for the subsequence from each place where it fits.
 
-    def _walk(self, framed: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """For each pattern of gaps: the feature from each byte on, whether it fits in its word, and its weight."""
-        symbols = framed.data.astype(np.uint32) + 1
-        room = (np.repeat(framed.offsets[1:], np.diff(framed.offsets)) - np.arange(len(symbols))).astype(np.int32)
-        pending = [(symbols * _GOLDEN_RATIO, 1, 0)]
+        The code of one symbol more is that symbol plus what `advance` makes of the length and the code so far.
+        """
+        pending = [(symbols, 1, 0)]
         while pending:
-            hashes, length, gaps = pending.pop()
-            if length in self.lengths:
-                yield hashes >> (32 - FEATURE_BITS), room[: len(hashes)] >= length + gaps, self.decay**gaps
-            if length < max(self.lengths):
-                stirred = hashes ^ (hashes >> 15)
-                for total in range(gaps, self.max_gaps + 1):
-                    following = symbols[length + total :]
-                    pending.append(((stirred[: len(following)] + following) * _GOLDEN_RATIO, length + 1, total))
+            codes, length, gaps = pending.pop()
+            if length == self.length:
+                yield gaps, codes
+                continue
+            advanced = advance(length, codes)
+            for total in range(gaps, self.max_gaps + 1):
+                following = symbols[length + total :]
+                pending.append((advanced[: len(following)] + following, length + 1, total))
+
+
+class KernelSum:
+    """A weighted sum of kernels with landmarks, at a cost that depends on neither their number nor that of the windows.
+
+    The landmarks' subsequences form a trie with a weight at each leaf. A text runs through it once, and any window's
+    value is then a difference of running totals.
+    """
+
+    def __init__(self, kernel: SubsequenceKernel, landmarks: pa.Array, coefficients: np.ndarray):
+        self.kernel = kernel
+        alphabet = np.unique(Texts.of(landmarks).data)
+        # Symbol 0 is any other byte, and node 0 of each level is where the trie has been left.
+        self._symbols, n_symbols = np.zeros(256, np.int64), len(alphabet) + 1
+        self._symbols[alphabet] = np.arange(1, n_symbols)
+
+        owners, spelled, weights = kernel.features(landmarks)
+        *leading, last = (self._symbols[spelled >> 8 * place & 0xFF] for place in reversed(range(kernel.length)))
+        self._levels, nodes, n_nodes = [], 0, 1
+        for symbols in leading:
+            edges, level = np.unique(nodes + symbols), np.zeros(n_nodes * n_symbols, np.int64)
+            level[edges] = n_symbols * np.arange(1, len(edges) + 1)
+            self._levels.append(level)
+            nodes, n_nodes = level[nodes + symbols], len(edges) + 1
+        leaves = np.bincount(nodes + last, weights * coefficients[owners], n_nodes * n_symbols)
+        self._leaves = np.rint(leaves / _WEIGHT_UNIT).astype(np.int64)
+
+    def of_windows(self, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The sum for each of some spans of bytes, which should lie close together."""
+        kernel, first = self.kernel, starts.min(initial=len(data))
+        symbols, starts, stops = self._symbols[data[first : stops.max(initial=0)]], starts - first, stops - first
+        by_gaps = np.zeros((kernel.max_gaps + 1, len(symbols)), np.int64)
+        for gaps, leaves in kernel.walk(symbols, lambda length, edges: self._levels[length - 1].take(edges)):
+            by_gaps[gaps, : len(leaves)] += self._leaves.take(leaves)
+        values = np.zeros(len(starts))
+        for gaps, totals in enumerate(map(offsets_of, by_gaps)):
+            too_late = np.maximum(stops - kernel.length - gaps + 1, starts)
+            values += kernel.decay**gaps * (totals[too_late] - totals[starts])
+        sizes = stops - starts
+        return values * (_WEIGHT_UNIT * kernel.scales(np.arange(sizes.max(initial=0) + 1)))[sizes]

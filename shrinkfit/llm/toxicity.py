@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.llm.frames import BATCH_BYTES, computed, restore, set_aside, store
-from shrinkfit.llm.sentence_svm import ToxicityModel, fit
+from shrinkfit.llm.sentence_svm import fit
 from shrinkfit.llm.string_kernel import SubsequenceKernel
+from shrinkfit.llm.toxicity_model import Judge, ToxicityModel, probabilities
 from shrinkfit.operators.joins import lookup
 from shrinkfit.sources.tables import small_table
 
@@ -25,8 +25,9 @@ def train_toxicity_model(
     """Fit to the texts whose `doc_id` has a `toxic` of 0 or 1 in `labels`. They may be documents or single sentences.
 
     The fit takes a sample, in the order of a hash, of at most `max_texts_per_label` different texts and
-    `max_bytes_per_label` bytes for each label. Null ids, texts and labels are ignored, and a text that has both labels
-    is toxic. Without examples of both labels, the model gives all texts the same score.
+    `max_bytes_per_label` bytes for each label. There is no other bound: every sentence of the sample counts, however
+    long its words are. Null ids, texts and labels are ignored, repeated rows count once, and a text that has both
+    labels is toxic. Without examples of both labels, the model gives all texts the same score.
     """
     texts = docs.select("doc_id", _text().alias("text")).dropna().withColumn("ticket", F.xxhash64("text"))
     known = labels.select("doc_id", F.col("toxic").cast("int")).dropna().groupBy("doc_id")
@@ -34,7 +35,7 @@ def train_toxicity_model(
     labelled = lookup(sizes, store(known.agg((F.max("toxic") > 0).alias("toxic"))), ["doc_id"], "inner")
     pool = store(labelled.groupBy("ticket", "size").agg(F.max("toxic").alias("toxic")))
 
-    drawn = []
+    drawn, drawn_bytes = [], 0
     for toxic, available in pool.groupBy("toxic").count().collect():
         tickets, room = [], max_bytes_per_label
         for ticket, size, _ in pool.where(F.col("toxic") == toxic).orderBy("ticket").take(max_texts_per_label):
@@ -42,25 +43,26 @@ def train_toxicity_model(
                 tickets.append(ticket)
                 room -= size
         drawn += [(ticket, toxic, available / len(tickets)) for ticket in tickets]
+        drawn_bytes += max_bytes_per_label - room
 
     wanted = F.broadcast(small_table(docs.sparkSession, drawn, "ticket bigint, toxic boolean, weight double"))
-    sample = texts.drop("doc_id").join(wanted, "ticket").distinct().toArrow().sort_by("ticket")
-    return fit(sample["text"], sample["toxic"].to_numpy(), sample["weight"].to_numpy(), kernel, n_landmarks)
+    parts = drawn_bytes // BATCH_BYTES + 1
+    sample = texts.drop("doc_id").join(wanted, "ticket").distinct().repartition(parts, "ticket")
+    return fit(store(sample), kernel, n_landmarks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is toxic, and `predicted`, which is 1 from a score of 0.5 on.
 
-    Nothing but the text is read, so equal texts score alike. A null or empty text scores as one without a toxic word.
+    Nothing but the text is read, so equal texts score alike. A null or empty text scores as one with nothing suspect.
+    A very long text is scored in steps, and takes up to about 60 times its size in memory if it has no spaces.
     """
-    scorers = []
+    judge = Judge(model.machine)
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
-        if not scorers:
-            scorers.append(model.scorer())
-        return pa.record_batch({"score": scorers[0](batch["text"]).astype(np.float64)})
+        return pa.record_batch({"score": probabilities(judge.evidence(batch["text"]), model.calibration)})
 
-    scored = computed(score, "score double", "text", batch_bytes=3 * BATCH_BYTES)
+    scored = computed(score, "score double", "text")
     rows = set_aside(docs, text=_text()).withColumn("score", scored["score"])
     return restore(rows, "score", predicted=(F.col("score") >= 0.5).cast("int"))
 

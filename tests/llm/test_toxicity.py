@@ -1,13 +1,18 @@
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from shrinkfit.llm.nystrom_svm import BIAS, Machine
+from shrinkfit.llm.sentences import WINDOW_BYTES, Sentences
 from shrinkfit.llm.string_kernel import SubsequenceKernel
 from shrinkfit.llm.toxicity import score_toxicity, train_toxicity_model
+from shrinkfit.llm.toxicity_model import Judge
 from shrinkfit.sources.tables import small_table
 from tests.comparison import tuples
 from tests.llm import corpora
@@ -32,22 +37,94 @@ def model(spark):
     return train_toxicity_model(docs, small_table(spark, labels, LABELS_SCHEMA), n_landmarks=128)
 
 
-def test_the_kernel_counts_gapped_subsequences():
-    kernel = SubsequenceKernel()
+def features(string, kernel):
+    data, weights, squares = string.encode(), Counter(), 0
+    for first in range(len(data)):
+        later = range(len(data))[first + 1 : first + kernel.length + kernel.max_gaps]
+        for rest in combinations(later, kernel.length - 1):
+            gaps = rest[-1] - first + 1 - kernel.length
+            weights[bytes(data[at] for at in (first, *rest))] += kernel.decay**gaps
+            squares += kernel.decay ** (2 * gaps)
+    return Counter({key: weight / squares**0.5 for key, weight in weights.items()})
 
-    def features(word):
-        framed, weights, squares = f" {word} ".encode(), Counter(), 0
-        for chosen in (chosen for length in kernel.lengths for chosen in combinations(range(len(framed)), length)):
-            if (gaps := chosen[-1] - chosen[0] + 1 - len(chosen)) <= kernel.max_gaps:
-                weights[bytes(framed[at] for at in chosen)] += kernel.decay**gaps
-                squares += kernel.decay ** (2 * gaps)
-        return Counter({key: weight / squares**0.5 for key, weight in weights.items()})
 
-    words = ["dimwit", "dimxwit", "", "a", "bananas", "überall"]
-    expected = [[sum(weight * features(b)[key] for key, weight in features(a).items()) for b in words] for a in words]
+def plain_kernels(strings, landmarks, kernel):
+    known = [features(landmark, kernel) for landmark in landmarks]
+    mapped = [features(string, kernel) for string in strings]
+    return np.array([[sum(a[key] * b[key] for key in a.keys() & b.keys()) for b in known] for a in mapped])
+
+
+def held_out_rates(spark, texts):
+    """Every fourth text is toxic. Trains on all but the last 200, and gives the shares of those that are flagged."""
+    docs = corpora.documents(spark, list(enumerate(texts)))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
+    held_out = F.col("doc_id") >= len(texts) - 200
+    scored = score_toxicity(docs.where(held_out), train_toxicity_model(docs, labels.where(~held_out)))
+    return dict(scored.groupBy(F.expr("doc_id % 4 = 0")).avg("predicted").collect())
+
+
+@pytest.mark.parametrize("kernel", [SubsequenceKernel(), SubsequenceKernel(2, 1, 0.5), SubsequenceKernel(5, 0)])
+def test_the_kernel_counts_gapped_subsequences(kernel):
+    words = [" dimwit ", " dimxwit ", "", "a", " dim wit", "bananas", "überall"]
+    expected = plain_kernels(words, words, kernel)
     np.testing.assert_allclose(kernel.matrix(pa.array(words), pa.array(words)), expected, atol=1e-9)
-    expanded = kernel.expand(pa.array(words), np.arange(6.0))
-    np.testing.assert_allclose(kernel.against(pa.array(words), expanded), expected @ np.arange(6.0), atol=1e-5)
+    judge = Judge(Machine(kernel, pa.array(words[:5]), np.arange(5.0) - 2))
+    summed = expected[:, :5] @ judge.machine.coefficients + BIAS
+    np.testing.assert_allclose(judge.margins_of(pa.array(words)), summed, atol=1e-7)
+
+
+def test_windows_cross_words_but_not_sentences():
+    sentences = Sentences.of(pa.array(["Go, NOW - go! internationalization considerations", None, "你好吗"]))
+    (windows,) = sentences.windows()
+    assert sentences.text_offsets.tolist() == [0, 2, 2, 3]
+    assert sentences.spell(windows.starts, windows.stops).to_pylist() == [
+        *(" go ", " go now ", " go now go ", " now ", " now go ", " go "),
+        *(" internationalization ", " internationalization considerations ", " considerations "),
+        *(" 你", " 你好", " 你好吗 ", "好", "好吗 ", "吗 "),
+    ]
+
+
+def test_scores_follow_from_a_plain_kernel_sum_over_the_landmarks(spark, model):
+    kernel, landmarks, coefficients = model.machine
+
+    def score(text):
+        margins, spots = [], 0
+        for words in map(str.split, text.split(". ")):
+            own = []
+            for first in range(len(words)):
+                runs = (f" {' '.join(words[first:stop])} " for stop in range(first + 1, len(words) + 1))
+                windows = [run for n, run in enumerate(runs) if n < 2 or len(run.encode()) <= WINDOW_BYTES]
+                own.append(max(plain_kernels(windows, landmarks.to_pylist(), kernel) @ coefficients) + BIAS)
+            spots += np.diff(np.clip(np.add(own, 0.5), 0, 1), prepend=0).clip(0).sum()
+            margins += own
+        evidence = [np.clip(max(margins), -1, 1), np.log1p(spots), min(spots, 1) * np.log1p(len(margins) / 10), 1]
+        return 1 / (1 + np.exp(-model.calibration @ evidence))
+
+    texts = ["ka dimwit lo tu. a blockxhead and a nincompoop", "a dim wit on the block. né ßa", "blockhe", "ven osh"]
+    result = score_toxicity(corpora.documents(spark, list(enumerate(texts))), model)
+    assert [found for _, found in tuples(result.select("doc_id", "score"))] == pytest.approx(list(map(score, texts)))
+
+
+def test_an_insult_of_two_harmless_words_is_caught(spark):
+    rng, texts = random.Random(0), []
+    for number in range(600):
+        first, second, third = (corpora.words(rng, rng.randint(1, 6)) for _ in range(3))
+        middle = ["drop", "dead", *second] if number % 4 == 0 else ["drop", *second, "dead"]
+        texts.append(" ".join(first + middle + third))
+    rates = held_out_rates(spark, texts)
+    assert rates[True] >= 0.9 and rates[False] <= 0.02
+
+
+def test_insults_are_caught_in_long_texts_without_spaces(spark):
+    rng, texts = random.Random(0), []
+    scripts = [([chr(0x4E00 + 7 * n) for n in range(300)], 84, "笨蛋"), (string.ascii_lowercase, 250, "nincompoop")]
+    for number in range(600):
+        alphabet, length, insult = rng.choice(scripts)
+        characters = rng.choices(alphabet, k=length)
+        characters.insert(rng.randrange(length), insult if number % 4 == 0 else "")
+        texts.append("".join(characters))
+    rates = held_out_rates(spark, texts)
+    assert rates[True] >= 0.9 and rates[False] <= 0.02
 
 
 def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
