@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.operators.joins import union_all
+from shrinkfit.operators.joins import lookup, union_all
 from shrinkfit.sources.outputs import OutputFolder
 
 _MAX_COLLECTED_VALUES = 100_000
@@ -36,13 +36,16 @@ class History:
         while n_segments % self.fan_in == 0:
             full = folder.read_batches(self._tier(tier), range(n_segments - self.fan_in, n_segments))
             tier, n_segments = tier + 1, n_segments // self.fan_in
-            folder.append(self._tier(tier), full.orderBy(self.key), n_segments - 1)
+            folder.append(self._tier(tier), self._compacted(full).orderBy(self.key), n_segments - 1)
         return stored
 
     def before(self, folder: OutputFolder, batch: int) -> DataFrame:
         """The rows of all batches before one that isn't the first."""
         return union_all(folder.read_batches(name, segments) for name, segments in self._segments(batch))
 
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _segments(self, n_batches: int) -> Iterator[tuple[str, range]]:
         tier, n_segments = 0, n_batches
         while n_segments:
@@ -54,6 +57,27 @@ class History:
         return f"{self.name}/tier{tier}"
 
 
+@dataclass(frozen=True)
+class KeyedTotals(History):
+    """Totals for an integer key, of which a batch adds its own part and reads only the ranges that it touches.
+
+    Compacting combines a key's rows, so a segment holds each key once. A row is rewritten once per tier, and no batch
+    has to rewrite the totals of all keys at a fixed interval.
+    """
+
+    combine: Mapping[str, str] = field(kw_only=True)
+    """For each other column, the name of the aggregate function that combines its values."""
+
+    def read_for(self, folder: OutputFolder, batch: int, keys: DataFrame) -> DataFrame:
+        """The totals over all batches before one that isn't the first, for the keys in a stored table."""
+        wanted = keys.select(self.key)
+        nearby = self.before(folder, batch).where(covering_filter(wanted))
+        return self._compacted(lookup(nearby, wanted, [self.key], how="semi"))
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in self.combine.items()))
+
+
 def covering_filter(wanted: DataFrame) -> Column:
     """A condition of a few ranges that holds for every value of a table's only column, an integer, and for little else.
 

@@ -18,19 +18,14 @@ from shrinkfit.plans.training import load_model
 from shrinkfit.settings import OUTCOME, PENALTIES
 from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.scratch import materialize
-from shrinkfit.streaming.history import History
+from shrinkfit.streaming.history import History, KeyedTotals
 from shrinkfit.streaming.runner import RunningTotals, start
 
 # A batch reports a movie's totals since the start. Ratings are positive, so the largest totals are the latest.
 _MOVIE_TOTALS = RunningTotals(
     "movie_totals", "movie_id bigint, n bigint, stars double", keys=("movie_id",), combine={"n": "max", "stars": "max"}
 )
-_USER_TOTALS = RunningTotals(
-    "user_totals",
-    "user_id bigint, n_streamed bigint, streamed double, latest struct<arrived_at timestamp, feed_id bigint>",
-    keys=("user_id",),
-    combine={"n_streamed": "sum", "streamed": "sum", "latest": "max"},
-)
+_USER_TOTALS = KeyedTotals("user_totals", "user_id", combine={"n_streamed": "sum", "streamed": "sum", "latest": "max"})
 _DELIVERIES = History("learned_deliveries", key="arrival_micros")
 _PREDICTIONS_TABLE = "online_predictions"
 _ARRIVAL_ORDER = ("arrived_at", "feed_id")
@@ -112,7 +107,7 @@ def _with_streamed_history(new: DataFrame, folder: OutputFolder, batch: int) ->
     if batch == 0:
         return new.selectExpr("*", "0L AS n_streamed", "0D AS streamed")
     firsts = materialize(new.groupBy("user_id").agg(F.min(_arrival()).alias("first_new")))
-    totals = materialize(_USER_TOTALS.read_for(folder, batch - 1, firsts.select("user_id")).join(firsts, "user_id"))
+    totals = materialize(_USER_TOTALS.read_for(folder, batch, firsts).join(firsts, "user_id"))
     overtaken, pending = totals.where("latest > first_new").select("user_id", "first_new"), new
     if (since := overtaken.agg(F.unix_micros(F.min("first_new.arrived_at"))).first()[0]) is not None:
         recent = _DELIVERIES.before(folder, batch).where(F.col(_DELIVERIES.key) >= since)

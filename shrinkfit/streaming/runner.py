@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shrinkfit.operators.joins import lookup
 from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.scratch import materialize, scratch_scope
 from shrinkfit.sources.tables import small_table
@@ -41,7 +40,7 @@ class RunningTotals:
     """A keyed table that every batch updates by appending its own figures, which are combined on reading.
 
     Every so often a batch stores the combined table in place of its figures, so a reader never needs the batches
-    before that one.
+    before that one. For totals that a stream itself looks up, see `history.KeyedTotals`.
     """
 
     name: str
@@ -64,10 +63,6 @@ class RunningTotals:
             return small_table(folder.spark, [], self.schema)
         return self._combined(self._since_snapshot(folder, last_batch))
 
-    def read_for(self, folder: OutputFolder, last_batch: int, keys: DataFrame) -> DataFrame:
-        """The rows for some keys as they stood after a batch. The figures of other keys are not combined."""
-        return self._combined(lookup(self._since_snapshot(folder, last_batch), keys, self.keys, how="semi"))
-
     def _since_snapshot(self, folder: OutputFolder, last: int) -> DataFrame:
         return folder.read_batches(self.name, range(last - last % self.batches_per_snapshot, last + 1))
 

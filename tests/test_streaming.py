@@ -3,6 +3,7 @@
 import os
 import random
 import time
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from shrinkfit.sources.delimited import stream_lines
 from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.tables import read_table, small_table, stream_table
 from shrinkfit.streaming import intake, learning, monitoring, serving
-from shrinkfit.streaming.history import History, covering_filter
+from shrinkfit.streaming.history import History, KeyedTotals, covering_filter
 from shrinkfit.streaming.runner import RunningTotals
 from tests.comparison import assert_same_rows, run_sql, tuples
 
@@ -205,6 +206,28 @@ def test_a_history_is_compacted_in_tiers_and_survives_replays(spark, tmp_path):
     assert sorted(path.split("/")[-3] for path in history.before(folder, 5).inputFiles()) == ["tier0", "tier2"]
 
 
+def rows_scanned(result):
+    """How many rows the file readers of a finished, non-adaptive query have decoded."""
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_small_batch_reads_only_a_small_part_of_the_users_totals(spark, tmp_path):
+    session, n_users = spark.newSession(), 1_000_000
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    totals, folder = replace(learning._USER_TOTALS, fan_in=2), OutputFolder(session, tmp_path)
+    for batch in (0, 1, 1, 2):
+        figures = "1L AS n_streamed", "id / 2 AS streamed", f"struct({batch} AS arrived_at) AS latest"
+        users = session.range(n_users - 1, -1, -1, numPartitions=1)
+        totals.add(folder, users.selectExpr("7 * id AS user_id", *figures), batch)
+
+    found = totals.read_for(folder, 3, small_table(session, [(14,), (15,), (4_200_000,)], "user_id bigint"))
+    assert tuples(found) == [(14, 3, 3.0, (2,)), (4_200_000, 3, 900_000.0, (2,))]
+    assert totals.before(folder, 3).count() == 2 * n_users
+    assert 0 < rows_scanned(found) < 0.05 * 2 * n_users
+
+
 @pytest.mark.parametrize(("count", "extra"), [(0, 0), (200, 0), (150_000, 300_000)])
 def test_a_covering_filter_loses_no_value(spark, count, extra):
     wanted = spark.range(count).selectExpr("3 * id - 100 AS id").union(spark.range(2**62, 2**62 + bool(count)))
