@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shrinkfit.plans import analysis, training
+from shrinkfit.plans import analysis, selection, training
 from shrinkfit.queries import (
     diagnostics,
     experiments,
@@ -68,6 +68,10 @@ def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return analysis.analyse_tables(*inputs.log_and_catalogue(spark, arguments.tables), arguments.output, grids)
 
 
+def _select(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return selection.select_method(*inputs.log_and_catalogue(spark, arguments.tables), arguments.output)
+
+
 def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     factors = [factor.with_penalty(penalty) for factor, penalty in zip(FACTORS, arguments.penalties)]
     ratings, movies = inputs.log_and_catalogue(spark, arguments.tables)
@@ -76,6 +80,8 @@ def _train(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 
 def _predict(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     requests, movies = (read_table(spark, arguments.tables, name) for name in ("score_requests", "movies"))
+    if arguments.winner:
+        return selection.predict_with_winner(requests, movies, arguments.winner, arguments.output)
     return training.predict_requests(requests, movies, arguments.model, arguments.output)
 
 
@@ -101,6 +107,11 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--grids", choices=_GRIDS, default="narrow", help="which candidate penalties to try")
     analyse.set_defaults(run=_analyse)
 
+    select = commands.add_parser("select", help="compare methods, then refit and save the best; resumes after a stop")
+    select.add_argument("--tables", required=True, help=tables)
+    select.add_argument("--output", required=True, help="the folder for the splits, the comparison and the winner")
+    select.set_defaults(run=_select)
+
     train = commands.add_parser("train", help="fit the model to all valid ratings and save it")
     train.add_argument("--tables", required=True, help=tables)
     train.add_argument("--output", required=True, help="the folder for the model")
@@ -115,7 +126,9 @@ def _parser() -> argparse.ArgumentParser:
 
     predict = commands.add_parser("predict", help="score score_requests.parquet with a saved model")
     predict.add_argument("--tables", required=True, help=tables)
-    predict.add_argument("--model", required=True, help="the output folder of 'train' or 'analyse'")
+    model = predict.add_mutually_exclusive_group(required=True)
+    model.add_argument("--model", help="the output folder of 'train' or 'analyse'")
+    model.add_argument("--winner", help="the output folder of 'select'")
     predict.add_argument("--output", required=True, help="the folder for the predictions")
     predict.set_defaults(run=_predict)
 

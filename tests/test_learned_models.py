@@ -1,4 +1,4 @@
-"""Factorization and the random forest, measured by their accuracy on held-out ratings."""
+"""Factorization, taste clusters and the random forest, measured by their accuracy on held-out ratings."""
 
 import numpy as np
 import pytest
@@ -57,6 +57,13 @@ def test_the_correction_depends_only_on_user_and_movie(no_broadcast, awkward_tab
     assert (rows.pred - rows.base_pred).groupby([rows.user, rows.movie]).agg(np.ptp).max() < 1e-12
 
 
+def test_taste_clusters_beat_the_additive_model_with_one_effect_per_user_and_cluster(spark, larger_tables):
+    rows = against_truth(recommendations.taste_cluster_predictions, spark, larger_tables)
+    assert error_ratio(rows) < 0.995
+    assert rows.groupby("movie").cluster.nunique().eq(1).all()
+    assert (rows.pred - rows.base_pred).groupby([rows.user, rows.cluster]).agg(np.ptp).max() < 1e-12
+
+
 def test_tuning_shows_that_a_light_penalty_overtrains(spark, tables, tmp_path):
     light, heavy = sorted(tune_vectors(inputs.tuning_split(spark, tables), str(tmp_path), [4], [1.0, 20.0]).collect())
     assert light.train_rmse < heavy.train_rmse
@@ -113,7 +120,7 @@ def test_the_forest_does_not_depend_on_the_partitioning(spark, tables, tmp_path)
     ratings, movies = inputs.log_and_catalogue(spark, tables)
 
     def predictions(rows):
-        forest.train_forest(log_trainer(rows, movies), str(tmp_path), trees=4)
+        forest.train_forest(log_trainer(rows, movies), str(tmp_path), forest.ForestSettings(trees=4))
         return forest.predict_with_forest(inputs.probe_rows(spark, tables), str(tmp_path), "probe_id").toArrow()
 
     assert_same_rows(predictions(ratings), predictions(ratings.repartition(5, "rated_at")))
