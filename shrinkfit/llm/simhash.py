@@ -1,38 +1,34 @@
 """SimHash fingerprints of texts, and finding all fingerprints within a Hamming radius of each other.
 
-The fingerprints are Charikar's, "Similarity estimation techniques from rounding algorithms", 2002. The search uses the
-block tables of Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling", 2007. To reach a wide radius
-with few tables, it also looks up nearby keys, after Norouzi, Punjani and Fleet, "Fast search in Hamming space with
-multi-index hashing", 2012.
+The fingerprints are Charikar's, "Similarity estimation techniques from rounding algorithms", 2002. The search shuffles
+them by the first bits of the keys of `block_tables`, so only fingerprints that agree in those ever meet.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from itertools import pairwise
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.arrays import mix, offsets_of, owners_of, ranges, run_offsets, stable_order
-from shrinkfit.llm.frames import computed, restore, set_aside, store
+from shrinkfit.llm.arrays import mix, owners_of
+from shrinkfit.llm.block_tables import BITS, Layout
+from shrinkfit.llm.frames import bucket_count, computed, restore, set_aside, store
 from shrinkfit.llm.graph import FINDINGS_SCHEMA, findings_table, summarise_links, with_more_links
 from shrinkfit.llm.texts import Texts
-from shrinkfit.operators.joins import lookup
+from shrinkfit.operators.joins import lookup, union_all
 
-BITS = 128
 # Texts with a Jaccard similarity of 0.75 on 5-word shingles share 6/7 of them. The cosine of their 3-word terms is then
 # about 0.91 if the edits are scattered and 0.86 if they lie together. A bit differs with the chance acos(cosine) / pi,
 # which makes 17 to 22 bits on average. Unrelated texts come within 24 bits about twice in 10**13 pairs.
 NEAR_COPY_RADIUS = 24
 
-_KEY_BITS = 16
-_TABLES = BITS // _KEY_BITS
-_KEYS = np.arange(1 << _KEY_BITS)
-_PAIRS_PER_STEP = 1 << 16
+_MIN_PREFIX_BITS = 2
+_ROUTES_PER_SHUFFLE = 32
+_ROWS_PER_PARTITION = 400_000
+_TILE = ("route", "prefix", "tile")
 _MAX_RADIUS = 30
 _SIGNED_BITS = 2.0 * np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) - 1
 
@@ -60,12 +56,12 @@ def likeness(one: Column, other: Column) -> Column:
     return 1 - sum(F.bit_count(a.bitwiseXOR(b)) for a, b in zip(_halves(one), _halves(other))) / BITS
 
 
-def group_near_fingerprints(rows: DataFrame, radius: int = NEAR_COPY_RADIUS, block_rows: int = 250_000) -> DataFrame:
+def group_near_fingerprints(rows: DataFrame, radius: int = NEAR_COPY_RADIUS, block_rows: int = 1 << 20) -> DataFrame:
     """Link all rows whose `fingerprint`s differ in at most `radius` bits. The input is read twice.
 
     The default radius aims at texts with a Jaccard similarity of 0.75 or more on 5-word shingles. Equal fingerprints
-    take part once. They are dealt into blocks of up to about `block_rows`, and each pair of blocks is searched as one
-    tile. At the default radius the tables leave one pair in 40 to compare, so the work is quadratic.
+    take part once. The more different ones there are, the longer the tables' keys get, and the prefixes that route
+    them. A task holds up to about twice `block_rows`. The pairs within a group of near copies are all counted.
 
     Adds `n_links`, the number of other rows within the radius, and `component_id`, the lowest `doc_id` that links lead
     to, or null if none of those rows has one. Repeated rows link with each other, null fingerprints with nothing.
@@ -78,17 +74,7 @@ def group_near_fingerprints(rows: DataFrame, radius: int = NEAR_COPY_RADIUS, blo
     distinct = distinct.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(math.ceil(nodes.count() / block_rows), math.isqrt(2 * partitions))
-    tiles = nodes.selectExpr(
-        *("node", "copies", "high", "low"),
-        f"pmod(xxhash64(node), {blocks}) AS block",
-        f"explode(sequence(0L, {blocks - 1}L)) AS other",
-    ).withColumn("tile", F.least("block", "other") * blocks + F.greatest("block", "other"))
-    # A tile is much work on few bytes, so Spark mustn't merge the partitions by their size.
-    tiles = tiles.repartition(blocks * blocks, "tile")
-    findings = tiles.groupBy("tile").applyInArrow(lambda tile: _probe(tile, radius), FINDINGS_SCHEMA)
-
+    findings = _search(nodes, radius, block_rows)
     joined = lookup(rows, summarise_links(nodes, findings).drop("node", "copies"), ["high", "low"])
     return restore(joined, n_links=F.coalesce("n_links", F.lit(0)), component_id=F.coalesce("component_id", "id"))
 
@@ -109,47 +95,40 @@ def _halves(fingerprint: Column) -> list[Column]:
     return [F.conv(F.substring(fingerprint, start, 16), 16, -10).cast("bigint") for start in (1, 17)]
 
 
-def _probe(tile: pa.Table, radius: int) -> pa.Table:
+def _search(nodes: DataFrame, radius: int, block_rows: int) -> DataFrame:
+    """The findings of all tables. A few routes are shuffled at a time, and their files are released before the next."""
+    n_nodes = nodes.count()
+    prefix_bits = max((n_nodes // block_rows).bit_length(), _MIN_PREFIX_BITS)
+    layout, findings = Layout.cheapest(radius, n_nodes, prefix_bits), []
+    for wave in batched(enumerate(layout.routes), _ROUTES_PER_SHUFFLE):
+        masks = ", ".join("({}, {}L, {}L)".format(number, *route.prefix.view(np.int64)) for number, route in wave)
+        routed = nodes.drop("first_id").selectExpr("*", f"inline(array({masks})) AS (route, in_high, in_low)")
+        routed = routed.withColumn("prefix", F.expr("xxhash64(high & in_high, low & in_low)")).drop("in_high", "in_low")
+        # A tile is much work on few bytes, so Spark mustn't merge the partitions by their size.
+        partitions = bucket_count(nodes, len(wave) * n_nodes, _ROWS_PER_PARTITION)
+        tiles = _in_tiles(routed, n_nodes, block_rows).repartition(partitions, *_TILE).groupBy(*_TILE)
+        findings.append(store(tiles.applyInArrow(lambda tile: _probe(tile, layout), FINDINGS_SCHEMA)))
+    return union_all(findings)
+
+
+def _in_tiles(routed: DataFrame, n_nodes: int, block_rows: int) -> DataFrame:
+    """Add `tile` and `side`. A prefix is one tile, unless it is overfull and needs one for each pair of its blocks."""
+    if n_nodes <= 2 * block_rows:
+        return routed.selectExpr("*", "0L AS tile", "0Y AS side")
+    overfull = routed.groupBy("route", "prefix").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    dealt = lookup(routed, store(overfull.where("blocks > 2")), ["route", "prefix"]).fillna(1, "blocks")
+    dealt = dealt.selectExpr("*", "pmod(xxhash64(node), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")
+    tile = "least(own, other) * blocks + greatest(own, other) AS tile"
+    return dealt.selectExpr(*routed.columns, tile, "tinyint(sign(own - other)) AS side")
+
+
+def _probe(tile: pa.Table, layout: Layout) -> pa.Table:
     """Find the links between the two blocks of a tile, or within its only one."""
-    node, copies, block, other = map(np.asarray, tile.select(["node", "copies", "block", "other"]))
-    bits = np.column_stack((tile["high"], tile["low"])).view(np.uint64)
-    left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
+    node, copies, sides = map(np.asarray, tile.select(["node", "copies", "side"]))
+    lanes = np.vstack((tile["high"], tile["low"])).view(np.uint64)
     roots, n_links = np.arange(len(node)), np.zeros(len(node), np.int64)
-    for a, b in _near_pairs(bits, left, right, radius):
-        once = (block[a] != block[b]) | (a < b)
-        a, b = a[once], b[once]
+    for a, b in layout.near_pairs(tile["route"][0].as_py(), lanes, sides):
         np.add.at(n_links, a, copies[b])
         np.add.at(n_links, b, copies[a])
         roots = with_more_links(roots, a, b)
     return findings_table(node, roots, n_links)
-
-
-def _near_pairs(bits: np.ndarray, left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """In bounded steps, each pair of a left and a right row of `bits` that lie within the radius.
-
-    Every 16 bits are the key of a table, in which all keys within that table's slack are looked up. To exceed every
-    slack takes `radius + 1` differing bits, so no near pair is missed. A pair counts in the first table that finds it.
-    """
-    slacks = (radius - np.arange(_TABLES)) // _TABLES
-    for table, slack in enumerate(slacks):
-        keys = bits.view(np.uint16)[:, table].astype(np.int64)
-        left, right = left[stable_order(keys[left])], right[stable_order(keys[right])]
-        holders = np.bincount(keys[right], minlength=len(_KEYS))
-        starts, left_keys = offsets_of(holders), keys[left]
-        # The half that doesn't hold the key is enough to rule out most pairs.
-        left_half, right_half = (bits[side, int(table < _TABLES // 2)] for side in (left, right))
-        for flip in _KEYS[np.bitwise_count(_KEYS) <= slack]:
-            wanted = left_keys ^ flip
-            for a, b in _meetings(starts[wanted], holders[wanted]):
-                possible = np.flatnonzero(np.bitwise_count(left_half[a] ^ right_half[b]) <= radius)
-                a, b = left[a[possible]], right[b[possible]]
-                apart = np.bitwise_count((bits.take(a, axis=0) ^ bits.take(b, axis=0)).view(np.uint16))
-                near = np.flatnonzero(apart.sum(axis=1) <= radius)
-                new = near[(apart[near] <= slacks).argmax(axis=1) == table]
-                yield a[new], b[new]
-
-
-def _meetings(starts: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """In bounded steps, the number of each range beside each position in it."""
-    for first, stop in pairwise(run_offsets(np.cumsum(sizes) // _PAIRS_PER_STEP)):
-        yield np.repeat(np.arange(first, stop), sizes[first:stop]), ranges(starts[first:stop], sizes[first:stop])

@@ -1,12 +1,14 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shrinkfit.llm import queries
+from shrinkfit.llm import queries, simhash
 from shrinkfit.llm.arrays import mix
+from shrinkfit.llm.block_tables import Layout
 from shrinkfit.llm.simhash import group_near_fingerprints, likeness, with_fingerprints
 from shrinkfit.llm.texts import Texts
 from shrinkfit.sources.tables import small_table
@@ -72,6 +74,49 @@ def test_a_wide_radius_is_searched_exactly_up_to_its_edge(spark, radius, block_r
     assert tuples(result) == [(key, sum(key in link for link in links), lowest[key]) for key in prints]
 
 
+@pytest.mark.parametrize(("radius", "n_parts"), [(0, 1), (6, 1), (24, 2), (24, 3), (24, 4), (24, 7), (24, 25), (30, 4)])
+def test_each_near_pair_falls_to_exactly_one_table_and_shares_its_prefix(radius, n_parts):
+    chance, layout = np.random.default_rng(n_parts), Layout.of(radius, n_parts, prefix_bits=3)
+    flips = np.zeros((150, 128), bool)
+    for flip in flips[1:50]:
+        flip[chance.choice(128, chance.integers(radius + 3), replace=False)] = True
+    # One more difference than the slack in all parts but one leaves that part alone to find the pair.
+    for number, flip in enumerate(flips[50:]):
+        for part, bits in enumerate(np.array_split(np.arange(128), n_parts)):
+            flip[chance.choice(bits, layout.slacks[part] + (part != number % n_parts), replace=False)] = True
+    lanes = np.packbits(flips ^ (chance.random(128) < 0.5), axis=1).view(np.uint64).T
+
+    found = []
+    for number, route in enumerate(layout.routes):
+        for a, b in layout.near_pairs(number, lanes, np.zeros(len(flips), np.int8)):
+            assert not ((lanes[:, a] ^ lanes[:, b]) & route.prefix[:, None]).any()
+            found += zip(a, b)
+    assert sorted(found) == list(zip(*np.nonzero(np.triu((flips[:, None] ^ flips).sum(axis=2) <= radius, 1))))
+
+
+def test_keys_lengthen_so_that_ever_fewer_pairs_are_compared():
+    def share_compared(n_rows):
+        keys = np.vstack(Layout.cheapest(24, n_rows, prefix_bits=2).keys)
+        return (0.5 ** np.bitwise_count(keys).sum(axis=1)).sum()
+
+    assert share_compared(10**5) < 1 / 100 and share_compared(10**7) < 1 / 500 and share_compared(10**9) < 1 / 20_000
+
+
+def test_only_fingerprints_with_the_same_prefix_meet_and_overfull_prefixes_are_tiled(spark, monkeypatch):
+    def checked_probe(tile, layout, probe=simhash._probe):
+        prefix = layout.routes[tile["route"][0].as_py()].prefix
+        assert prefix.any() and len(tile) <= 3 * 100
+        assert len(np.unique(np.column_stack((tile["high"], tile["low"])).view(np.uint64) & prefix, axis=0)) == 1
+        return probe(tile, layout)
+
+    monkeypatch.setattr(simhash, "_probe", checked_probe)
+    rng = random.Random(0)
+    crowd = [(1 << a) | (1 << b) for a, b in rng.sample(list(combinations(range(128), 2)), 500)]
+    in_hex = [(key, f"{bits:032x}") for key, bits in enumerate(crowd + [rng.getrandbits(128) for _ in range(1000)])]
+    result = group_near_fingerprints(small_table(spark, in_hex, "doc_id int, fingerprint string"), block_rows=100)
+    assert tuples(result.drop("fingerprint")) == [(key, 499, 0) if key < 500 else (key, 0, key) for key in range(1500)]
+
+
 def test_planted_near_copies_share_a_component(spark, tmp_path):
     # Made-up texts, each with a copy in which every 50th word is replaced: a Jaccard similarity of 0.82 on 5 words.
     rng, texts = random.Random(0), []
