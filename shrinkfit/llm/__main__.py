@@ -1,10 +1,14 @@
-"""The command line: `python -m shrinkfit.llm <query> --tables <folder> --output <folder>`."""
+"""The command line: `python -m shrinkfit.llm <command> --tables <folder> --output <folder>`."""
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from shrinkfit.llm import queries
+from shrinkfit.llm.context_trees import train_language_models
 from shrinkfit.session import build_session
 from shrinkfit.sources.outputs import OutputFolder
+from shrinkfit.sources.tables import read_table
 
 QUERIES = {
     query.__name__: query
@@ -26,16 +30,25 @@ QUERIES = {
 }
 
 
+def train_languages(spark: SparkSession, tables: str, output: OutputFolder) -> None:
+    """Learn the languages that the documents declare, and save them for filtering other corpora."""
+    train_language_models(read_table(spark, tables, "documents")).save(output)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shrinkfit.llm", description="Run one corpus operator on a whole table.")
-    commands = parser.add_subparsers(dest="query", required=True)
-    for name, query in QUERIES.items():
-        command = commands.add_parser(name, help=query.__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    for job in (*QUERIES.values(), train_languages):
+        command = commands.add_parser(job.__name__, help=job.__doc__)
         command.add_argument("--tables", required=True, help="the folder of documents.parquet and the other tables")
         command.add_argument("--output", required=True, help="the folder in which to publish the result")
     arguments = parser.parse_args(argv)
     spark = build_session()
-    OutputFolder(spark, arguments.output).publish(arguments.query, QUERIES[arguments.query](spark, arguments.tables))
+    output = OutputFolder(spark, arguments.output)
+    if arguments.command in QUERIES:
+        output.publish(arguments.command, QUERIES[arguments.command](spark, arguments.tables))
+    else:
+        train_languages(spark, arguments.tables, output)
 
 
 if __name__ == "__main__":

@@ -1,179 +1,137 @@
-"""Language identification by prediction by partial matching (PPM).
+"""Language identification: the language whose context tree codes a text in the fewest bits wins.
 
-Each language has a tree of byte contexts with the counts of what followed them. A byte is coded in the longest context
-that has seen it; every longer one that is known costs an escape, with the probabilities of Moffat's method C, and the
-bytes which that context has seen are excluded afterwards. The statistics are frozen while a text is scored, and the
-language that needs the fewest bits wins.
+The trees stay in their table. The code lengths of a bounded number of frequent grams travel to the tasks, and settle
+nearly all bytes of ordinary text where it lies. A text's other grams are counted and joined with the trees, so every
+code length is exact whatever the bound, and only the amount of shuffling depends on it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.arrays import find_sorted, run_heads
-from shrinkfit.llm.frames import bounded, computed, restore, set_aside, store
-from shrinkfit.llm.texts import Texts, eight_bytes
-from shrinkfit.operators.joins import lookup
+from shrinkfit.llm.arrays import find_sorted, owners_at
+from shrinkfit.llm.context_trees import BIT_FRACTION, START, LanguageModels, grams_of, train_language_models
+from shrinkfit.llm.frames import computed, restore, set_aside, store
+from shrinkfit.llm.texts import lists_of
+from shrinkfit.operators.joins import lookup, union_all
 
 UNDETERMINED = "und"
+FREQUENT_GRAMS = 1 << 16
+# A tree with less training text than this would find even its own language strange.
+MIN_TRAINING_BYTES = 1_000
 
-# UTF-8 never uses this byte, so it can stand for the context before a text.
-_START = 0xFF
-_MAX_ORDER = 6
-_CHUNK_BYTES = 1 << 21
-# Code lengths are summed as multiples of this, which keeps a text's score independent of its batch.
-_BIT_FRACTION = 2.0**-24
-
-
-class ContextTree(NamedTuple):
-    """One language's frozen statistics. A node is its bytes after a leading 1, as an integer, so the root is 1."""
-
-    nodes: np.ndarray
-    node_bits: np.ndarray
-    contexts: np.ndarray
-    escape_bits: np.ndarray
-    n_bytes: int
-
-    @classmethod
-    def from_counts(cls, nodes: np.ndarray, counts: np.ndarray) -> ContextTree:
-        """Nodes must be sorted, and with each one must come the one that lacks its first byte."""
-        heads = run_heads(nodes >> 8)
-        contexts, parent = nodes[heads] >> 8, np.cumsum(heads) - 1
-        kinds = np.bincount(parent)
-        mass = np.bincount(parent, counts) + kinds
-        # Excluding a context's bytes scales all probabilities in the next shorter one alike, so it joins the escape.
-        excluded = np.bincount(parent, counts[np.searchsorted(nodes, _without_first_byte(nodes))])
-        shorter_mass = mass[np.searchsorted(contexts, _without_first_byte(contexts))]
-        excluded[0], shorter_mass[0] = kinds[0], 256
-        escape = kinds / mass * shorter_mass / (shorter_mass - excluded)
-        return cls(nodes, -np.log2(counts / mass[parent]), contexts, -np.log2(escape), int(mass[0] - kinds[0]))
-
-    def bits(self, grams: np.ndarray, order: int) -> np.ndarray:
-        """The code length of the last byte of each gram after the `order` bytes before it."""
-        bits, pending = np.zeros(len(grams)), np.arange(len(grams))
-        for length in range(order + 1, 0, -1):
-            nodes = (grams[pending] & (256**length - 1)) + 256**length
-            at, seen = find_sorted(self.nodes, nodes)
-            bits[pending[seen]] += self.node_bits[at[seen]]
-            pending = pending[~seen]
-            at, known = find_sorted(self.contexts, nodes[~seen] >> 8)
-            bits[pending[known]] += self.escape_bits[at[known]]
-        bits[pending] += 8
-        return bits
-
-
-class LanguageModels(NamedTuple):
-    """A context tree for each language, with contexts of up to `order` bytes."""
-
-    trees: dict[str, ContextTree]
-    order: int
-
-    def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits that each whole text takes in each language."""
-        totals = np.zeros((len(texts), len(self.trees)), np.int64)
-        for grams, offsets in _grams(texts, self.order):
-            encoded = pa.array(grams).dictionary_encode()
-            distinct, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
-            present = np.flatnonzero(np.diff(offsets))
-            for column, tree in enumerate(self.trees.values()):
-                units = np.rint(tree.bits(distinct, self.order) / _BIT_FRACTION) * (distinct & 0xFF != _START)
-                totals[present, column] += np.add.reduceat(units.astype(np.int64)[numbers], offsets[present])
-        return totals * _BIT_FRACTION
-
-
-def train_language_models(docs: DataFrame, order: int = 3, max_nodes: int | None = None) -> LanguageModels:
-    """Count the contexts in all texts that have a `lang`, with A to Z in lower case. Repeated rows count each time.
-
-    The trees are kept whole and travel to every task. Only if `max_nodes` is given does a language with more than its
-    equal share of that many lose its rarest nodes, whose bytes are then coded in shorter contexts.
-    """
-    if not 0 <= order <= _MAX_ORDER:
-        raise ValueError(f"the order must be from 0 to {_MAX_ORDER}")
-    labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    grams = labelled.mapInArrow(partial(_count_grams, order=order), "lang string, gram bigint, n bigint")
-    endings = F.array(*[F.col("gram") % 256**length + 256**length for length in range(1, order + 2)])
-    total = F.sum("n").alias("n")
-    nodes = grams.groupBy("lang", "gram").agg(total).select("lang", F.explode(endings).alias("node"), "n")
-    nodes = store(nodes.groupBy("lang", "node").agg(total))
-    kept = (nodes if max_nodes is None else _most_frequent(nodes, max_nodes)).toArrow().sort_by("node")
+_DIGEST = ("digest_0", "digest_1")
+_VERDICT = ("lang_pred", "score", "bits_per_byte")
 
-    def tree(lang: str) -> ContextTree:
-        own = kept.filter(pc.field("lang") == lang)
-        return ContextTree.from_counts(own["node"].to_numpy(), own["n"].to_numpy())
 
-    return LanguageModels({lang: tree(lang) for lang in sorted(kept["lang"].unique().to_pylist())}, order)
+def with_code_lengths(docs: DataFrame, models: LanguageModels, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
+    """Add `bits`, the length of the whole `text` in each of the models' languages in turn. A null text is empty."""
+    rows = _with_digests(docs)
+    if not models.n_bytes:
+        return restore(rows, bits=F.array().cast("array<double>"))
+    return restore(lookup(rows, store(_coded_texts(rows, models, frequent_grams)), _DIGEST), "bits")
 
 
-def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
+def identify_languages(docs: DataFrame, models: LanguageModels, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """Add `lang_pred`, its posterior probability `score`, and the `bits_per_byte` that the text takes in it.
 
     Only `text` is read. The prior is a language's share of the training bytes, and ties go to the first name. A text
     that is null or has no letter, and any text if no language was learned, is 'und' with a score of 0 and null bits.
+
+    The driver and each task hold 8 bytes per language for up to `frequent_grams` grams. A very long text is coded in
+    chunks, and keeps 24 bytes for each other gram that a chunk has.
     """
-    names = np.array([*models.trees, UNDETERMINED])
-    prior_bits = -np.log2([tree.n_bytes for tree in models.trees.values()])
-
-    def identify(batch: pa.RecordBatch) -> pa.RecordBatch:
-        has_letter = pc.match_substring_regex(batch["text"], r"\pL").fill_null(False)
-        judged = has_letter.to_numpy(zero_copy_only=False) & bool(models.trees)
-        best, score, rate = np.full(len(batch), -1), np.zeros(len(batch)), np.zeros(len(batch))
-        if judged.any():
-            texts = batch["text"].filter(judged)
-            bits = models.code_lengths(texts)
-            weighed = bits + prior_bits
-            best[judged] = weighed.argmin(axis=1)
-            score[judged] = 1 / np.exp2(weighed.min(axis=1, keepdims=True) - weighed).sum(axis=1)
-            rate[judged] = bits[np.arange(len(bits)), best[judged]] / pc.binary_length(texts).to_numpy()
-        rate = pa.array(rate, mask=~judged)
-        return pa.record_batch({"lang_pred": names[best], "score": score, "bits_per_byte": rate})
-
-    verdict = computed(identify, "lang_pred string, score double, bits_per_byte double", "text")
-    rows = set_aside(docs, text=F.col("text").cast("string")).withColumn("verdict", verdict)
-    return restore(rows.select("*", "verdict.*"), "lang_pred", "score", "bits_per_byte")
-
-
-def _most_frequent(nodes: DataFrame, max_nodes: int) -> DataFrame:
-    """The nodes that fit in each language's equal share, taken in whole classes of counts within a power of two."""
-    nodes = nodes.withColumn("magnitude", F.floor(F.log2("n")))
-    histogram = store(nodes.groupBy("lang", "magnitude").count())
-    share = max_nodes // max(histogram.select("lang").distinct().count(), 1)
-    this_frequent = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
-    affordable = store(histogram.withColumn("count", this_frequent).where(F.col("count") <= share).drop("count"))
-    return lookup(nodes, affordable, ["lang", "magnitude"], "semi").drop("magnitude")
-
-
-def _grams(values: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In chunks, each byte with the `order` bytes before it, and where each text starts in the chunk.
-
-    The grams between two texts end in `_START` and belong to neither.
+    rows = _with_digests(docs)
+    if not models.n_bytes:
+        return restore(rows, **_undetermined())
+    priors = F.lit((-np.log2([*models.n_bytes.values()])).tolist())
+    texts = _coded_texts(rows, models, frequent_grams)
+    texts = texts.withColumn("weighed", F.zip_with("bits", priors, lambda own, prior: own + prior))
+    texts = texts.withColumn("least", F.array_min("weighed"))
+    best = F.array_position("weighed", F.col("least")).cast("int")
+    verdict = (
+        F.element_at(F.lit([*models.n_bytes]), best),
+        F.expr("1 / aggregate(weighed, 0D, (total, own) -> total + pow(2, least - own))"),
+        F.element_at("bits", best) / F.col("n_bytes"),
+    )
+    verdicts = texts.withColumns(_only_if(F.col("n_bytes") > 0, *verdict)).select(*_DIGEST, *_VERDICT)
+    return restore(lookup(rows, store(verdicts), _DIGEST), *_VERDICT)
+
+
+def identify_out_of_fold(docs: DataFrame, n_folds: int = 2) -> DataFrame:
+    """Like `identify_languages`, with trees learned from the table's own `lang`, but never from the text being judged.
+
+    Texts are dealt into folds by their CRC-32, so copies stay together, and each fold is judged by the trees of all
+    others. A row is also 'und' if those have less than `MIN_TRAINING_BYTES` in the language that it declares, or, if it
+    declares none, in every language.
     """
-    texts = Texts.of(values).lower_case()
-    padded = np.insert(texts.data, np.repeat(texts.offsets[:-1], order), _START)
-    offsets = texts.offsets + order * np.arange(len(texts.offsets))
-    lanes = eight_bytes(padded, ">")[: len(padded) - order]
-    for start in range(0, len(lanes), _CHUNK_BYTES):
-        grams = (lanes[start : start + _CHUNK_BYTES] >> 8 * (7 - order)).view(np.int64)
-        yield grams, np.clip(offsets - start, 0, len(grams))
-
-
-def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, "text", 4 * _CHUNK_BYTES):
-        for lang in batch["lang"].unique():
-            for grams, _ in _grams(batch["text"].filter(pc.equal(batch["lang"], lang)), order):
-                gram, n = pc.value_counts(grams).flatten()
-                counts = pa.record_batch({"lang": pa.repeat(lang, len(n)), "gram": gram, "n": n})
-                yield counts.filter(gram.to_numpy() & 0xFF != _START)
-
-
-def _without_first_byte(nodes: np.ndarray) -> np.ndarray:
-    marks = 256 ** np.arange(_MAX_ORDER + 2)
-    shorter_mark = marks[np.maximum(np.searchsorted(marks, nodes, side="right") - 2, 0)]
-    return nodes % shorter_mark + shorter_mark
+    fold, judged = F.crc32(F.coalesce(F.col("text").cast("string"), F.lit(""))) % n_folds, []
+    for number in range(n_folds):
+        models = train_language_models(docs.where(fold != number))
+        learned = [lang for lang, size in models.n_bytes.items() if size >= MIN_TRAINING_BYTES]
+        can_tell = F.coalesce(F.col("lang").cast("string").isin(learned), F.lit(bool(learned)))
+        identified = identify_languages(docs.where(fold == number), models)
+        judged.append(identified.withColumns(_only_if(can_tell, *map(F.col, _VERDICT))))
+    return union_all(judged)
+
+
+def _undetermined() -> dict[str, Column]:
+    return dict(zip(_VERDICT, (F.lit(UNDETERMINED), F.lit(0.0), F.lit(None).cast("double"))))
+
+
+def _only_if(condition: Column, *verdict: Column) -> dict[str, Column]:
+    return {name: F.when(condition, own).otherwise(_undetermined()[name]) for name, own in zip(_VERDICT, verdict)}
+
+
+def _with_digests(docs: DataFrame) -> DataFrame:
+    text = F.col("text").cast("string")
+    return set_aside(docs, text=text, **{name: F.xxhash64(F.lit(name), text) for name in _DIGEST})
+
+
+def _coded_texts(rows: DataFrame, models: LanguageModels, frequent_grams: int) -> DataFrame:
+    """For each different text, its digest, its `bits` in each language, and `n_bytes`, which is 0 without a letter."""
+    table = models.code_lengths(models.frequent_grams(frequent_grams)).toArrow().sort_by("gram")
+    summed = ["n_bytes", *models.columns]
+    schema = ", ".join([*(f"{name} bigint" for name in summed), "rest array<struct<gram: bigint, n: bigint>>"])
+    coding = computed(partial(_code_frequent, table=table, order=models.order), schema, "text").alias("coding")
+    texts = store(rows.select(*_DIGEST, coding).dropDuplicates(_DIGEST).select(*_DIGEST, "coding.*"))
+
+    rest = texts.select(*_DIGEST, F.inline("rest"))
+    priced = lookup(rest, store(models.code_lengths(store(rest.select("gram").distinct()))), ["gram"], "inner")
+    priced = priced.select(*_DIGEST, F.lit(0), *(F.col("n") * F.col(name) for name in models.columns))
+    bits = F.array(*(F.sum(name) * BIT_FRACTION for name in models.columns)).alias("bits")
+    return texts.drop("rest").union(priced).groupBy(*_DIGEST).agg(F.sum("n_bytes").alias("n_bytes"), bits)
+
+
+def _code_frequent(batch: pa.RecordBatch, table: pa.Table, order: int) -> pa.RecordBatch:
+    """For each text, the code lengths of its grams that are in a table, and the counts of the rest."""
+    known, *lengths = map(np.asarray, table.columns)
+    totals, rest = np.zeros((len(lengths), len(batch)), np.int64), [np.empty((3, 0), np.int64)]
+    for grams, offsets in grams_of(batch["text"], order):
+        encoded = pa.array(grams).dictionary_encode()
+        distinct, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+        places, is_known = find_sorted(known, distinct)
+        present, units = np.flatnonzero(np.diff(offsets)), np.zeros(len(distinct), np.int64)
+        for total, own in zip(totals, lengths):
+            units[is_known] = own[places[is_known]]
+            total[present] += np.add.reduceat(units[numbers], offsets[present])
+
+        missed = np.flatnonzero((~is_known & (distinct & 0xFF != START))[numbers])
+        cells, counts = np.unique(owners_at(offsets, missed) * len(distinct) + numbers[missed], return_counts=True)
+        rest.append(np.array([cells // len(distinct), distinct[cells % len(distinct)], counts]))
+
+    texts, grams, counts = np.hstack(rest)
+    has_letter = pc.match_substring_regex(batch["text"], r"\pL").fill_null(False)
+    return pa.record_batch(
+        {
+            "n_bytes": pc.if_else(has_letter, pc.binary_length(batch["text"]), 0).cast(pa.int64()),
+            **dict(zip(table.column_names[1:], totals)),
+            "rest": lists_of(np.searchsorted(texts, np.arange(len(batch) + 1)), gram=grams, n=counts),
+        }
+    )

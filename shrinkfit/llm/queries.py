@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.llm import bpe, mixing
+from shrinkfit.llm.context_trees import train_language_models
 from shrinkfit.llm.decontamination import find_contamination
 from shrinkfit.llm.embedding_dedup import group_near_vectors
 from shrinkfit.llm.frames import store
 from shrinkfit.llm.hard_negatives import mine_hard_negatives
 from shrinkfit.llm.jaccard_join import group_near_copies
-from shrinkfit.llm.language_id import identify_languages, train_language_models
+from shrinkfit.llm.language_id import identify_languages
 from shrinkfit.llm.simhash import group_near_fingerprints, with_fingerprints
 from shrinkfit.llm.spelling import group_spellings, words_of
 from shrinkfit.llm.substring_dedup import remove_repeated_words

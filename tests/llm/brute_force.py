@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from fractions import Fraction
 from itertools import combinations
 
 from tests.llm.corpora import WORD
@@ -68,3 +71,53 @@ def spelling_groups(counts: Mapping[str, int], dominance: int = 5) -> list[tuple
         return root(forms[word]) if word in forms else word
 
     return [(w, forms.get(w), root(w), counts[w], len(near[w]), counts.get(forms.get(w))) for w in sorted(counts)]
+
+
+def textbook_coder(training: Iterable[str], order: int) -> Callable[[str], float]:
+    """The bits that a text takes when it is coded byte by byte, escaping from each context to the next shorter one."""
+
+    def steps(text: str) -> list[tuple[bytes, int]]:
+        data = b"\xff" * order + text.encode().lower()
+        return [(data[at - order : at], data[at]) for at in range(order, len(data))]
+
+    followers = defaultdict(Counter)
+    for history, byte in (step for text in training for step in steps(text)):
+        for skip in range(order + 1):
+            followers[history[skip:]][byte] += 1
+
+    def code_length(text: str) -> float:
+        bits = 0.0
+        for history, byte in steps(text):
+            excluded = set()
+            for seen in filter(None, (followers[history[skip:]] for skip in range(order + 1))):
+                mass = len(seen) + sum(count for other, count in seen.items() if other not in excluded)
+                bits -= math.log2((seen[byte] or len(seen)) / mass)
+                if seen[byte]:
+                    break
+                excluded.update(seen)
+            else:
+                bits += math.log2(256 - len(excluded))
+        return bits
+
+    return code_length
+
+
+def words_taken(rows: Sequence[tuple[str | None, int, int]], weights: Sequence[int], max_epochs: int) -> list[int]:
+    """For rows of source, key and size, the words taken by going through each source in key order again and again."""
+    sizes = Counter()
+    for source, _, size in rows:
+        sizes[source] += size
+    sources = sorted(sizes, key=lambda source: (source is None, source))
+    open_weights, targets = {source: weights[at % len(weights)] for at, source in enumerate(sources)}, {}
+    while open_weights:
+        level = Fraction(sizes.total() - sum(targets.values()), sum(open_weights.values()))
+        full = [source for source, weight in open_weights.items() if level * weight > max_epochs * sizes[source]]
+        for source in full or list(open_weights):
+            targets[source] = min(level * open_weights.pop(source), max_epochs * sizes[source])
+
+    taken, left = [0] * len(rows), {source: math.floor(target + Fraction(1, 2)) for source, target in targets.items()}
+    for at in sorted(range(len(rows)), key=lambda at: rows[at][1]) * max_epochs:
+        source, _, size = rows[at]
+        taken[at] += min(size, left[source])
+        left[source] -= min(size, left[source])
+    return taken

@@ -1,16 +1,17 @@
-import math
+import base64
 import random
-import string
-from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
-from shrinkfit.llm.language_id import identify_languages, train_language_models
+from shrinkfit.llm import language_id
+from shrinkfit.llm.context_trees import BIT_FRACTION, LanguageModels, train_language_models
+from shrinkfit.llm.language_id import identify_languages, with_code_lengths
+from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.sources.tables import small_table
 from tests.comparison import tuples
-from tests.llm import corpora
+from tests.llm import brute_force, corpora
 
 TRAINING = [
     ("en", "The cat sat on the mat with the other cats."),
@@ -26,68 +27,62 @@ def train(spark, rows=TRAINING, **settings):
     return train_language_models(small_table(spark, rows, "lang string, text string"), **settings)
 
 
-def textbook_code_length(training, text, order):
-    def steps(text):
-        data = b"\xff" * order + text.encode().lower()
-        return [(data[at - order : at], data[at]) for at in range(order, len(data))]
-
-    followers = defaultdict(Counter)
-    for history, byte in (step for text in training for step in steps(text)):
-        for skip in range(order + 1):
-            followers[history[skip:]][byte] += 1
-    bits = 0.0
-    for history, byte in steps(text):
-        excluded = set()
-        for seen in filter(None, (followers[history[skip:]] for skip in range(order + 1))):
-            mass = len(seen) + sum(count for other, count in seen.items() if other not in excluded)
-            bits -= math.log2((seen[byte] or len(seen)) / mass)
-            if seen[byte]:
-                break
-            excluded.update(seen)
-        else:
-            bits += math.log2(256 - len(excluded))
-    return bits
-
-
-@pytest.mark.parametrize("order", [0, 3, 6])
-def test_code_lengths_match_byte_by_byte_escaping(spark, order):
-    texts = ["the Cat", "", "Dächer saßen", "質問? qx", "t"]
-    expected = [
-        [textbook_code_length([own for name, own in TRAINING if name == lang], text, order) for lang in ("de", "en")]
-        for text in texts
-    ]
-    np.testing.assert_allclose(train(spark, order=order).code_lengths(pa.array(texts)), expected, atol=1e-4)
-
-
-def test_a_large_tree_stays_whole_beside_rare_languages(spark):
-    # Made-up random characters, which give over a million different nodes.
-    text = "".join(random.Random(0).choices(string.ascii_lowercase + string.digits + string.punctuation, k=900_000))
-    models = train(spark, [("large", text), *((f"rare{n}", "a") for n in range(9))])
-    data = b"\xff" * 3 + text.encode()
+@pytest.fixture(scope="module")
+def models(spark, tmp_path_factory):
+    folder = OutputFolder(spark, tmp_path_factory.mktemp("languages"))
+    train(spark).save(folder)
+    return LanguageModels.load(folder)
+
+
+def code_lengths(spark, texts, models, **settings):
+    coded = with_code_lengths(corpora.documents(spark, list(enumerate(texts))), models, **settings)
+    return [bits for _, bits in tuples(coded.select("doc_id", "bits"))]
+
+
+@pytest.mark.parametrize(("order", "frequent_grams"), [(0, 1_000), (3, 20), (6, 0)])
+def test_code_lengths_match_byte_by_byte_escaping(spark, order, frequent_grams):
+    texts = ["the Cat", "", "Dächer saßen", "質問? qx", "t", "the Cat", "qx qx qx qx"]
+    by_language = [[own for name, own in TRAINING if name == lang] for lang in ("de", "en")]
+    coders = [brute_force.textbook_coder(own, order) for own in by_language]
+    found = code_lengths(spark, texts, train(spark, order=order), frequent_grams=frequent_grams)
+    np.testing.assert_allclose(found, [[bits(text) for bits in coders] for text in texts], atol=1e-5)
+
+
+def test_a_large_tree_stays_whole_and_never_travels_to_a_task(no_broadcast, monkeypatch):
+    # Made-up labelled junk, which gives over a million different nodes.
+    text = base64.b64encode(random.Random(0).randbytes(1_300_000)).decode()
+    models = train(no_broadcast, [("large", text), *((f"rare{n}", "a") for n in range(9))])
+    data = b"\xff" * 3 + text.encode().lower()
     nodes = {data[stop - length : stop] for stop in range(4, len(data) + 1) for length in range(1, 5)}
-    assert len(models.trees["large"].nodes) == len(nodes) > 1_000_000
-    assert len(models.trees) == 10
+    assert models.terms.where("lang = 'large' AND key > 0").count() == len(nodes) > 1_000_000
+    assert len(models.n_bytes) == 10
+
+    kernels, computed = [], language_id.computed
+    monkeypatch.setattr(language_id, "computed", lambda *given: kernels.append(given[0]) or computed(*given))
+    texts = [text[:3_000], text[:3_000][::-1]]
+    found = [bits[0] for bits in code_lengths(no_broadcast, texts, models, frequent_grams=5_000)]
+    assert found == pytest.approx(list(map(brute_force.textbook_coder([text], 3), texts)), abs=1e-3)
+    assert len(cloudpickle.dumps(kernels)) < 100 * 5_000
 
 
-def test_pruned_trees_stay_within_their_bound_and_still_sum_to_one(spark):
-    models = train(spark, max_nodes=100)
-    assert 0 < sum(len(tree.nodes) for tree in models.trees.values()) <= 100
-    for context in (b"the", b"zzz", b"\xff\xff\xff"):
-        bits = models.trees["en"].bits(int.from_bytes(context) * 256 + np.arange(256), 3)
-        assert np.exp2(-bits).sum() == pytest.approx(1)
+def test_the_probabilities_after_any_context_sum_to_one(spark, models):
+    contexts = [int.from_bytes(context) for context in (b"the", b"zzz", b"\xff\xff\xff")]
+    grams = small_table(spark, [(context * 256 + byte,) for context in contexts for byte in range(256)], "gram bigint")
+    units = np.array(tuples(models.code_lengths(grams)))[:, 1:].reshape(len(contexts), 256, -1)
+    np.testing.assert_allclose(np.exp2(-units * BIT_FRACTION).sum(axis=1), 1, atol=1e-6)
 
 
-def test_odd_texts_have_defined_languages(spark):
+def test_odd_texts_have_defined_languages(spark, models):
     long_text = "the cat sat " * 200_000 + "die Katze saß " * 500_000
     rows = [(None, "the cat"), (1, None), (2, ""), (3, "12 ?!"), (4, long_text), (5, "über"), (5, "über")]
     docs = corpora.with_clashing_columns(corpora.documents(spark, rows), "score")
-    result = identify_languages(docs, train(spark))
+    result = identify_languages(docs, models)
     assert [lang for _, lang in tuples(result.select("doc_id", "lang_pred"))] == "en und und und de de de".split()
     assert result.where("NOT if(lang_pred = 'und', score = 0, score BETWEEN 0.5 AND 1)").isEmpty()
     corpora.assert_columns_survive(result, "score")
 
 
-def test_nothing_to_learn_from_and_nothing_to_score(spark):
+def test_nothing_to_learn_from_and_nothing_to_score(spark, models):
     docs = corpora.documents(spark, [(1, "the cat")])
     assert tuples(identify_languages(docs, train(spark, []))) == [(1, "the cat", "und", 0.0, None)]
-    assert identify_languages(docs.limit(0), train(spark)).collect() == []
+    assert identify_languages(docs.limit(0), models).collect() == []
