@@ -3,4 +3,7 @@
 Operators on documents read the columns `doc_id` (an integer) and `text`. Unless it says otherwise, an operator returns
 every input row once, with its result columns added. An input column that has the name of a result column is replaced;
 all others are kept, whatever their names. A table without rows gives a result without rows.
+
+Tasks work through texts in batches of a few megabytes. A longer text is a batch of its own and is never cut short, so a
+Python worker needs memory in proportion to the longest one, some tens of times its size.
 """

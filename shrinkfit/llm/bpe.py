@@ -8,16 +8,19 @@ from __future__ import annotations
 
 from hashlib import sha256
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shrinkfit.llm.bpe_codec import Codec
 from shrinkfit.llm.frames import computed, restore, set_aside
 from shrinkfit.llm.texts import Texts
 
+if TYPE_CHECKING:
+    from shrinkfit.llm.bpe_codec import Codec
+
 
 def encode(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     """Add the `token_ids` of each whole text, and their number `n_tokens`.
@@ -25,7 +28,7 @@ def encode(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     A null text is empty and has no tokens. No special token is added, but one that a text spells out gets its id.
     Bytes that aren't valid UTF-8 count as U+FFFD.
     """
-    codec = Codec(tokenizer)
+    codec = _codec(tokenizer)
     tokens = computed(lambda batch: pa.record_batch({"ids": codec.encode(batch["text"])}), "ids array<int>", "text")
     rows = _with_text(docs).withColumn("token_ids", tokens["ids"])
     return restore(rows, "token_ids", n_tokens=F.size("token_ids").cast("bigint"))
@@ -36,14 +39,14 @@ def decode(rows: DataFrame, tokenizer: str | Path) -> DataFrame:
 
     A null list is empty, and null or unknown ids are left out. A file without a decoder joins tokens with spaces.
     """
-    codec = Codec(tokenizer)
+    codec = _codec(tokenizer)
     text = computed(lambda batch: pa.record_batch({"text": codec.decode(batch["ids"])}), "text string", "ids")
     return restore(set_aside(rows, ids=F.col("token_ids").cast("array<int>")), decoded=text["text"])
 
 
 def encode_with_digest(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     """Like `encode`, and decode the ids in the same pass. Also adds `decoded_sha256`, the digest of that text."""
-    codec = Codec(tokenizer)
+    codec = _codec(tokenizer)
 
     def there_and_back(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = codec.encode(batch["text"])
@@ -57,7 +60,7 @@ def encode_with_digest(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     """`encode` and `decode` in one pass. Adds `n_tokens`, `packed_ids` (little-endian, 32 bits each) and `decoded`."""
-    codec = Codec(tokenizer)
+    codec = _codec(tokenizer)
 
     def there_and_back(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids = codec.encode(batch["text"])
@@ -69,5 +72,12 @@ def round_trip(docs: DataFrame, tokenizer: str | Path) -> DataFrame:
     return restore(_with_text(docs).withColumn("both", both).select("*", "both.*"), "n_tokens", "packed_ids", "decoded")
 
 
+def _codec(tokenizer: str | Path) -> Codec:
+    """Only this operator needs the packages `regex` and `tokenizers`, so they are imported when it is first used."""
+    from shrinkfit.llm.bpe_codec import Codec
+
+    return Codec(tokenizer)
+
+
 def _with_text(docs: DataFrame) -> DataFrame:
     return set_aside(docs, text=F.make_valid_utf8(F.col("text").cast("string")))

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
@@ -23,6 +23,7 @@ _BATCH_ROWS = 4096
 
 _INPUT_PREFIX = "input:"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
@@ -67,15 +68,30 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Let each query in a block release its shuffle files when it ends. They can be as large as the corpus."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _with_setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand Python small Arrow batches within a block, unless the session sets their size.
+
+    Batches lie outside the heap in several copies, and the operators work in small pieces anyway.
+    """
+    return _with_setting(spark, _ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, None) or "8m")
+
+
+@contextmanager
+def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def bucket_count(rows: DataFrame, total: int, per_bucket: int) -> int:

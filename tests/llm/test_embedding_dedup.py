@@ -95,5 +95,12 @@ def test_multiples_of_one_vector_link_across_blocks_of_which_some_are_empty(spar
     assert tuples(result.select("vec_id", "n_links", "component_id")) == expected
 
 
+def test_very_long_vectors_are_compared_whole(spark):
+    ones = [1.0] * 100_000
+    rows = [(1, ones), (2, ones[:-2_000] + [-1.0] * 2_000), (3, [-1.0] * 3_000 + ones[3_000:])]
+    result = group_near_vectors(small_table(spark, rows, SCHEMA))
+    assert tuples(result.select("vec_id", "n_links", "component_id")) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert group_near_vectors(small_table(spark, [], SCHEMA)).collect() == []

@@ -3,10 +3,11 @@ from collections import Counter
 
 import pytest
 
+from shrinkfit.llm import queries
 from shrinkfit.llm.mixing import Recipe, allot, mix
-from shrinkfit.sources.tables import small_table
+from shrinkfit.sources.tables import read_table, small_table
 from tests.comparison import tuples
-from tests.llm import corpora
+from tests.llm import brute_force, corpora
 
 
 def corpus(spark, rows):
@@ -44,6 +45,13 @@ def test_the_mix_holds_the_allotted_words_whatever_the_partitioning(spark):
     assert sorted(words.items()) == tuples(allot(docs, recipe).where("taken > 0").select("doc_id", "taken"))
 
 
+def test_the_production_mix_equals_sorting_and_cutting_source_by_source(spark, larger_tables):
+    docs = read_table(spark, larger_tables, "documents").selectExpr("*", "xxhash64(0, doc_id, text) AS key").collect()
+    sized = [(row.source, row.key, len(corpora.WORD.findall(row.text or ""))) for row in docs]
+    expected = zip((row.doc_id for row in docs), brute_force.words_taken(sized, (5, 2, 1), max_epochs=3))
+    assert tuples(queries.source_mix(spark, larger_tables).select("doc_id", "taken")) == sorted(expected)
+
+
 def test_identical_rows_share_the_last_words(spark):
     docs = corpora.with_clashing_columns(corpus(spark, [(None, "a b c d", "x")] * 5), "taken")
     result = allot(docs, Recipe([1], share=0.5))

@@ -1,5 +1,7 @@
 import hashlib
 import re
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,11 @@ def test_native_queries_run_no_python(spark, tables, query):
     assert not re.search("EvalPython|InArrow|InPandas|ExistingRDD|Cartesian|NestedLoop", plan)
 
 
+def test_only_tokenizing_needs_the_tokenizer_packages(pytestconfig):
+    script = "import sys; sys.modules.update(tokenizers=None, regex=None); import corpus_pipeline"
+    subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootpath, check=True)
+
+
 def test_a_null_text_has_the_digests_of_an_empty_one(spark, tmp_path):
     corpora.documents(spark, [(1, None)]).write.parquet(str(tmp_path / "documents.parquet"))
     empty = hashlib.sha256().hexdigest()
