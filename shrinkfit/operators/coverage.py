@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
-from shrinkfit.operators.joins import lookup_all
+from shrinkfit.operators.joins import fits_broadcast, lookup_all
 from shrinkfit.operators.sampling import draw
-from shrinkfit.session import map_concurrently
 from shrinkfit.sources.scratch import materialize
 
 
@@ -58,10 +57,15 @@ def _flag_names(columns: Sequence[str]) -> dict[str, str]:
 
 
 def _flag_cold(candidates: DataFrame, both: DataFrame, flags: Mapping[str, str], reuse: bool = False) -> DataFrame:
+    if not flags:
+        return candidates
     # Cold levels are far fewer than trained ones, so they can often be broadcast when the trained ones cannot.
-    def cold_levels(flag: str) -> tuple[DataFrame, list[str]]:
-        levels = both.groupBy(quoted(flags[flag])).agg(F.bool_and("_is_candidate").alias(flag))
-        return materialize(levels.where(quoted(flag))), [flags[flag]]
-
-    tables = map_concurrently(candidates.sparkSession, cold_levels, flags)
+    columns = list(dict.fromkeys(map(quoted, flags.values())))
+    kinds = [(F.grouping(quoted(column)) == 0).alias(flag) for flag, column in flags.items()]
+    levels = both.groupingSets([[column] for column in columns], *columns)
+    cold = materialize(levels.agg(F.bool_and("_is_candidate").alias("_is_cold"), *kinds).where("_is_cold"))
+    tables = [(cold.where(quoted(flag)).select(quoted(key), quoted(flag)), [key]) for flag, key in flags.items()]
+    if not fits_broadcast(cold):
+        # Stored apart, the few cold levels of one column don't look as large as the many of another.
+        tables = [(materialize(own), keys) for own, keys in tables]
     return lookup_all(candidates, tables, reuse=reuse).fillna(False, list(flags))

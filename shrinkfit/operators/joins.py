@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Container, Iterable, Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
 from shrinkfit.sources.scratch import materialize
-from shrinkfit.sources.sizes import Measurement, columns_with_nulls, measure, source_bytes, stored_bytes
+from shrinkfit.sources.sizes import Measurement, SameRows, columns_with_nulls, measure, source_bytes, stored_bytes
 
 # Rows that are read from at most this many times the broadcast limit may well have keys that fit within it.
 _FEW_ROWS_IN_LIMITS = 4
@@ -66,6 +66,15 @@ def lookup_all(
     return materialize(joined) if reuse and costly else joined
 
 
+def with_attributes(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A left join of two tables that each have a key at most once, so that none is hot. A null key matches nothing."""
+    if _measure_if_small(table, [key]):
+        table = F.broadcast(table)
+    elif stored_bytes(table) <= _broadcast_limit(table.sparkSession):
+        table = table.hint("merge")
+    return rows.join(table, key, "left")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables with the same column names."""
     return reduce(DataFrame.unionByName, tables)
@@ -109,16 +118,22 @@ def _join_large(rows: DataFrame, table: DataFrame, row_keys: DataFrame, how: str
 
 def _hot_keys(keys: DataFrame) -> DataFrame | None:
     """The hash of each key that would fill over half a shuffle partition, and how many salts it needs."""
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = keys.select(F.xxhash64("*").alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
+    hot = _sample_hot_keys(SameRows(keys), int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    values = ", ".join(f"({digest}L, {salts})" for digest, salts in hot)
+    return F.broadcast(keys.sparkSession.sql(f"VALUES {values} AS hot(_hot_digest, _salts)")) if hot else None
+
+
+@lru_cache(maxsize=64)
+def _sample_hot_keys(keys: SameRows, partitions: int) -> list[tuple[int, int]]:
+    """The result is remembered, since an iterative fit joins on the same column of the same rows in every pass."""
+    sample = keys.table.select(F.xxhash64("*").alias("digest")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.rollup("digest").count().orderBy(F.desc("count")).take(min(2 * partitions, _MAX_HOT_KEYS) + 1)
     total = max((count for _, count in counts), default=0)
-    hot = [
-        f"({digest}L, {math.ceil(8 * partitions * count / total)})"
+    return [
+        (digest, math.ceil(8 * partitions * count / total))
         for digest, count in counts
         if digest is not None and count >= max(_MIN_SAMPLED_ROWS, total / (2 * partitions))
     ]
-    return F.broadcast(keys.sparkSession.sql(f"VALUES {', '.join(hot)} AS hot(_hot_digest, _salts)")) if hot else None
 
 
 def _with_salts(rows: DataFrame, digest: Column, hot_keys: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shrinkfit.functions.sql_text import double, quoted
 from shrinkfit.functions.statistics import is_finite
 from shrinkfit.operators.effects import Factor, check_factors
-from shrinkfit.operators.joins import lookup_all
+from shrinkfit.operators.joins import fits_broadcast, lookup_all, with_attributes
 from shrinkfit.sources.scratch import materialize
 
 ALL_ROWS = "true"
@@ -182,7 +182,9 @@ class ResidualSums:
 
     def _cell_summands(self, residuals: Sequence[Residual]) -> _Summands:
         cells = self._table(self.cell_keys, map(self.within_cells, residuals))
-        rows, effect_sql = self.attach(cells.table, effects_in(map(self.between_cells, residuals)))
+        # Cells that are few enough to broadcast are summed where they are read, which saves a shuffle.
+        source = cells.table.coalesce(1) if fits_broadcast(cells.table) else cells.table
+        rows, effect_sql = self.attach(source, effects_in(map(self.between_cells, residuals)))
         counts, totals = {}, {}
         for residual in residuals:
             count, total = cells.columns(self.within_cells(residual))
@@ -201,7 +203,7 @@ class ResidualSums:
         )
         attributes = ()
         if self._attributes is not None and keys == (self._first_column,):
-            table = table.join(self._attributes, self._first_column, "left")
+            table = with_attributes(table, self._attributes, self._first_column)
             attributes = tuple(column for column in self._attributes.columns if column != self._first_column)
         return SumsTable(materialize(table), keys, counts, totals, attributes)
 

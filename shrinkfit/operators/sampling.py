@@ -9,12 +9,10 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
 from itertools import groupby
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import quoted
@@ -91,8 +89,8 @@ def draw(
     """Add the `stratum` and, for each named share p, a flag on the ceil(n * p) lowest tickets of each stratum.
 
     The table is stored once, with each row's bucket, so it should be narrow. It is never sorted. Counting rows per
-    bucket shows in which bucket each quota runs out, ranking only that bucket finds the last row to be drawn, and only
-    there are tickets needed again. Rows with equal tickets and outcomes are taken to be interchangeable, and the quota
+    bucket shows in which bucket each quota runs out, and only that bucket is ranked and stored with its flags. Reading
+    the result thus takes no ticket. Rows with equal tickets and outcomes are taken to be interchangeable, and the quota
     may divide them.
     """
     if not all(0 <= share <= 1 for share in shares.values()):
@@ -102,15 +100,17 @@ def draw(
     sizes = dict(sorted(stored.groupBy("_bucket").count().collect()))
     last_places = {name: _last_drawn(sizes, share) for name, share in shares.items()}
 
-    places = {place for per_stratum in last_places.values() for place in per_stratum}
-    # Identical rows are told apart by where they are stored.
-    located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
-    turn = F.struct(tickets, F.col(quoted(outcome)).cast("double"), "_file", "_row")
-    is_large = any(sizes[place.bucket] > max_rows_per_task for place in places)
-    last_turns = _turns_at(located.select("_bucket", turn.alias("turn")), places, is_large)
-    flags = {name: _up_to({last.bucket: last_turns[last] for last in own}, turn) for name, own in last_places.items()}
-    stratum = F.shiftright("_bucket", _BUCKET_BITS)
-    return located.withColumns({"stratum": stratum, **flags}).drop("_bucket", "_file", "_row")
+    divided = sorted({place.bucket for own in last_places.values() for place in own})
+    whole = stored.where(~F.col("_bucket").isin(divided))
+    drawn = whole.withColumns({name: _in_earlier_bucket(own) for name, own in last_places.items()})
+    if divided:
+        is_large = any(sizes[bucket] > max_rows_per_task for bucket in divided)
+        ranked = _ranked(stored.where(F.col("_bucket").isin(divided)), [tickets, quoted(outcome)], is_large)
+        flagged = ranked.withColumns({name: _up_to(own) for name, own in last_places.items()})
+        drawn = drawn.union(materialize(flagged.select(*map(quoted, drawn.columns))))
+    stratum = F.shiftright("_bucket", _BUCKET_BITS).alias("stratum")
+    kept = [quoted(name) for name in stored.columns if name not in ("_bucket", *shares)]
+    return drawn.select(*kept, stratum, *map(quoted, shares))
 
 
 def assign_folds(rows: DataFrame, outcome: str, tickets: Column, folds: int) -> DataFrame:
@@ -143,23 +143,22 @@ def _last_drawn(sizes: Mapping[int, int], share: float) -> list[_Place]:
     return places
 
 
-def _up_to(last_turns: Mapping[int, Row], turn: Column) -> Column:
-    """Whether a row comes no later than the last one drawn in its stratum, which is given by bucket and turn."""
-    earlier = (F.col("_bucket").between(last >> _BUCKET_BITS << _BUCKET_BITS, last - 1) for last in last_turns)
-    is_drawn = reduce(or_, earlier, F.lit(False))
-    for bucket, (*values, row) in last_turns.items():
-        is_early = turn <= F.struct(*map(F.lit, values), F.lit(row).cast("bigint"))
-        is_drawn = F.when(F.col("_bucket") == bucket, is_early).otherwise(is_drawn)
-    return is_drawn
+def _in_earlier_bucket(lasts: Sequence[_Place]) -> Column:
+    """Whether a row's bucket comes before that of the last row drawn in its stratum."""
+    ranges = [f"_bucket BETWEEN {bucket >> _BUCKET_BITS << _BUCKET_BITS} AND {bucket - 1}" for bucket, _ in lasts]
+    return F.expr(" OR ".join(ranges) or "false")
+
 
+def _up_to(lasts: Sequence[_Place]) -> Column:
+    """Whether a ranked row comes no later than the last one drawn in its stratum."""
+    within = [f"_bucket = {bucket} AND _rank <= {rank}" for bucket, rank in lasts]
+    return _in_earlier_bucket(lasts) | F.expr(" OR ".join(within) or "false")
 
-def _turns_at(turns: DataFrame, places: set[_Place], is_large: bool) -> dict[_Place, Row]:
-    if not places:
-        return {}
-    candidates = turns.where(F.col("_bucket").isin(sorted({place.bucket for place in places})))
+
+def _ranked(stored: DataFrame, order: Sequence[Column | str], is_large: bool) -> DataFrame:
+    """Add each row's `_rank` in its bucket. Rows that tie are told apart by where they are stored."""
+    located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
     if is_large:
-        ranked = with_position(candidates, ["_bucket", "turn"], "rank", groups=["_bucket"])
-    else:
-        ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("_bucket").orderBy("turn")) - 1)
-    wanted = ranked.where(" OR ".join(f"_bucket = {bucket} AND rank = {rank}" for bucket, rank in places))
-    return {_Place(row["_bucket"], row["rank"]): row["turn"] for row in wanted.collect()}
+        return with_position(located, ["_bucket", *order, "_file", "_row"], "_rank", groups=["_bucket"])
+    in_bucket = Window.partitionBy("_bucket").orderBy(*order, "_file", "_row")
+    return located.withColumn("_rank", F.row_number().over(in_bucket) - 1)

@@ -19,7 +19,7 @@ from shrinkfit.plans.modelling_table import with_levels, with_weekday
 from shrinkfit.settings import FACTOR_COLUMNS, INNER_DRAW, OUTCOME, OUTER_DRAW, Draw
 from shrinkfit.sources.delimited import RATING_COLUMNS
 from shrinkfit.sources.outputs import OutputFolder
-from shrinkfit.sources.scratch import scratch_scope
+from shrinkfit.sources.scratch import materialize, scratch_scope
 
 OUTER_TABLES = ("outer_train", "validation")
 INNER_TABLES = ("inner_train", "inner_test")
@@ -50,8 +50,9 @@ def stratified_split(ratings: DataFrame, settings: Draw = OUTER_DRAW) -> DataFra
 def outer_split(ratings: DataFrame, settings: Draw = OUTER_DRAW) -> Split:
     """Training and validation. Drawn rows with an untrained level go back to training, flagged as `returned`."""
     parts = _hold_out(ratings, settings)
-    train = parts.undrawn.withColumn("returned", F.lit(False)).union(parts.cold.withColumn("returned", F.lit(True)))
-    return Split(train, parts.covered)
+    # The few returned rows are stored, so that the many passes over the training side need no join.
+    returned = materialize(parts.cold).withColumn("returned", F.lit(True))
+    return Split(parts.undrawn.withColumn("returned", F.lit(False)).union(returned), parts.covered)
 
 
 def inner_split(outer_train: DataFrame, settings: Draw = INNER_DRAW) -> Split:

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 
 from shrinkfit.functions.sql_text import quoted
 from shrinkfit.sources.filesystem import file_list
+from shrinkfit.sources.footers import footer_figures
 
 _FIXED_SIZE = "8"
 _SCAN_NODES = {"Project", "Filter", "Union", "LogicalRelation", "LocalRelation"}
@@ -33,12 +34,19 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def measure(table: DataFrame, keys: Sequence[str] = ()) -> Measurement:
-    """Read a table with small files in one task. Repetitive values can be a thousand times larger once decoded.
+    """Measure a table with small files. Repetitive values can be a thousand times larger once decoded.
 
-    Only the keys and the columns of varying width are read, and the figures are remembered.
+    Only the keys and the columns of varying width matter. Unless the files' footers tell their figures, one task reads
+    them, and the figures are remembered.
     """
     read = [c.name for c in table.schema if c.name in keys or _decoded_size("value", c.dataType) != _FIXED_SIZE]
-    n_rows, size, *has_nulls = _figures(_SameRows(table.selectExpr(*map(quoted, read))))
+    relevant = table.selectExpr(*map(quoted, read))
+    if known := footer_figures(relevant):
+        n_rows, columns = known
+        size = 8 * n_rows * (1 + len(columns)) + sum(column.text_bytes for column in columns)
+        has_nulls = [column.n_nulls > 0 for column in columns]
+    else:
+        n_rows, size, *has_nulls = _figures(SameRows(relevant))
     with_nulls = {name for name, found in zip(read, has_nulls) if found}
     return Measurement((size or 0) + 8 * n_rows * (len(table.columns) - len(read)), with_nulls.intersection(keys))
 
@@ -52,7 +60,7 @@ def columns_with_nulls(table: DataFrame, columns: Sequence[str]) -> frozenset[st
     return nullable
 
 
-class _SameRows:
+class SameRows:
     """A table as a cache key, equal to any that computes the same from the same files."""
 
     def __init__(self, table: DataFrame):
@@ -63,11 +71,11 @@ class _SameRows:
         return hash(self._key)
 
     def __eq__(self, other: object) -> bool:
-        return isinstance(other, _SameRows) and self._key == other._key and self._plan.sameResult(other._plan)
+        return isinstance(other, SameRows) and self._key == other._key and self._plan.sameResult(other._plan)
 
 
 @lru_cache(maxsize=128)
-def _figures(rows: _SameRows) -> tuple:
+def _figures(rows: SameRows) -> tuple:
     size = " + ".join(["8L", *(_decoded_size(quoted(field.name), field.dataType) for field in rows.table.schema)])
     nulls = [f"bool_or({quoted(name)} IS NULL)" for name in rows.table.columns]
     return tuple(rows.table.coalesce(1).selectExpr("count(*)", f"sum({size})", *nulls).collect()[0])

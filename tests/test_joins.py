@@ -3,10 +3,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shrinkfit.operators.joins import fits_broadcast, lookup
+from shrinkfit.operators.joins import fits_broadcast, lookup, with_attributes
 from shrinkfit.sources.scratch import materialize
 from shrinkfit.sources.sizes import measure, stored_bytes
 from tests.comparison import assert_same_rows, tuples
+from tests.jobs import counted_jobs
 
 
 def skewed(session, hot):
@@ -88,3 +89,31 @@ def test_nested_values_count_toward_the_decoded_size(spark):
     nested = spark.range(10).selectExpr("map(1, array(named_struct('a b', repeat('x', 1000)))) AS value", "NULL AS gap")
     size, with_nulls = measure(nested, ["gap"])
     assert 10_000 < size < 12_000 and with_nulls == {"gap"}
+
+
+def test_footers_give_the_same_figures_as_reading_and_take_no_job(spark):
+    columns = "nullif(id, 7) AS `a.b`", "id AS whole", "if(id % 3 = 0, NULL, repeat('é', int(id))) AS text", "id / 2"
+    table = materialize(spark.range(100).selectExpr(*columns)).withColumnRenamed("whole", "renamed")
+    with counted_jobs(spark) as jobs:
+        from_footers = measure(table, ["a.b", "renamed"])
+    assert not jobs
+    assert from_footers == measure(table.where("renamed >= 0"), ["a.b", "renamed"])
+    assert from_footers.keys_with_nulls == {"a.b"}
+    assert measure(table.selectExpr("repeat(text, 10) AS text")).decoded_bytes > 5 * from_footers.decoded_bytes
+
+
+def test_the_hot_keys_of_a_column_are_looked_for_once(no_broadcast):
+    rows, table = skewed(no_broadcast, hot="11")
+    lookup(rows, table.selectExpr("coalesce(key, -1) AS key"), ["key"])
+    with counted_jobs(no_broadcast) as jobs:
+        again = lookup(rows, table.selectExpr("coalesce(key, -1) AS key", "value"), ["key"])
+    assert not jobs and "_salt" in again._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_attributes_with_small_files_are_not_broadcast_if_they_are_large_once_decoded(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    titles = materialize(session.range(1000).selectExpr("id", "repeat('The Sequel ', 500) AS title"))
+    joined = with_attributes(session.range(2000), titles, "id").agg(F.sum(F.length("title")))
+    assert joined.collect()[0][0] == 1000 * 5_500
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()

@@ -7,9 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 
 from shrinkfit.operators.tuning import sweep
-from shrinkfit.queries import inputs, splits
+from shrinkfit.queries import inputs, models, splits
 from shrinkfit.settings import FACTORS
 from shrinkfit.sources import scratch
+from tests.jobs import counted_jobs
 
 
 @pytest.fixture
@@ -62,4 +63,19 @@ def test_sweeps_of_coarse_factors_read_no_rating_again(spark, tables, stored):
 
 def test_a_stratified_draw_never_shuffles_the_log(no_broadcast, tables, stored):
     drawn = splits.stratified_split(no_broadcast, tables)
-    assert shuffles_of_ratings([*stored, drawn]) == 0
+    log, divided_buckets = stored
+    assert shuffles_of_ratings([log, drawn]) == 0
+    # Only the buckets in which a quota runs out are ranked, and they are picked in the scan.
+    assert "PushedFilters: [In(_bucket" in plans([divided_buckets])
+    assert divided_buckets.count() < log.count() / 100
+
+
+@pytest.mark.parametrize(("query", "most"), [(models.final_holdout_rmse, 48), (models.naive_model_rmse, 64)])
+def test_splitting_fitting_and_scoring_take_few_jobs(spark, tables, query, most):
+    with counted_jobs(spark) as jobs:
+        query(spark, tables).collect()
+    assert 0 < len(jobs) <= most
+
+
+def test_the_training_side_of_a_split_is_read_without_a_join_or_a_ticket(spark, tables):
+    assert not re.search("Join|md5", plans([inputs.outer_split(spark, tables).train]))
