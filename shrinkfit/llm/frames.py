@@ -81,6 +81,14 @@ def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     return _with_setting(spark, _ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, None) or "8m")
 
 
+def with_small_batches(rows: DataFrame) -> DataFrame:
+    """Rows whose Python steps get `small_batches`. Unless the session sets a size, that takes storing them at once."""
+    if rows.sparkSession.conf.get(_ARROW_BATCH_BYTES, None):
+        return rows
+    with small_batches(rows.sparkSession):
+        return store(rows)
+
+
 @contextmanager
 def _with_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     before = spark.conf.get(name, None)
