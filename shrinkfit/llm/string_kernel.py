@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from shrinkfit.llm.arrays import equal_ranges, offsets_of, owners_of, ranges
+from shrinkfit.llm.arrays import equal_ranges, offsets_of, owners_of, ranges_in_steps, run_offsets
 from shrinkfit.llm.texts import Texts
 
 _STRINGS_PER_PRODUCT = 128
+_MATCHES_PER_STEP = 1 << 16
 # Weights are summed as multiples of this, which keeps a window's value independent of where it lies in a batch.
 _WEIGHT_UNIT = 2.0**-32
 
@@ -35,28 +36,28 @@ class SubsequenceKernel:
             raise ValueError("a subsequence must have from 2 to 7 bytes")
 
     def features(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sparse feature map. For each occurrence of a subsequence: its string, bytes as a number, and weight."""
+        """The sparse feature map: a string, a subsequence of it as a number, and its weight, sorted by number."""
         data, offsets = Texts.of(strings)
         owners, scales, found = owners_of(offsets), self.scales(np.diff(offsets)), []
         for gaps, spelled in self.walk(data.astype(np.int64), lambda _, prefixes: prefixes << 8):
             fits = np.flatnonzero(np.arange(len(data)) + self.length + gaps <= offsets[1:][owners])
             found.append((owners[fits], spelled[fits], self.decay**gaps * scales[owners[fits]]))
-        return tuple(map(np.concatenate, zip(*found)))
+        rows, spelled, weights = map(np.concatenate, zip(*found))
+        order = np.lexsort((rows, spelled))
+        firsts = run_offsets(rows[order], spelled[order])[:-1]
+        return rows[order[firsts]], spelled[order[firsts]], np.add.reduceat(weights[order], firsts)
 
     def matrix(self, strings: pa.Array, landmarks: pa.Array) -> np.ndarray:
         """The kernel of each string with each landmark."""
         columns, known, known_weights = self.features(landmarks)
-        order = np.argsort(known)
-        columns, known, known_weights = columns[order], known[order], known_weights[order]
         blocks = []
         for first in range(0, len(strings), _STRINGS_PER_PRODUCT):
             some = strings[first : first + _STRINGS_PER_PRODUCT]
-            rows, features, weights = self.features(some)
-            starts, counts = equal_ranges(known, features)
-            matches = ranges(starts, counts)
-            cells = np.repeat(rows, counts) * len(landmarks) + columns[matches]
-            products = np.repeat(weights, counts) * known_weights[matches]
-            blocks.append(np.bincount(cells, products, len(some) * len(landmarks)).reshape(len(some), -1))
+            (rows, features, weights), block = self.features(some), np.zeros(len(some) * len(landmarks))
+            for own, match in ranges_in_steps(*equal_ranges(known, features), _MATCHES_PER_STEP):
+                cells = rows[own] * len(landmarks) + columns[match]
+                block += np.bincount(cells, weights[own] * known_weights[match], len(block))
+            blocks.append(block.reshape(len(some), -1))
         return np.vstack(blocks)
 
     def scales(self, sizes: np.ndarray) -> np.ndarray:
