@@ -1,7 +1,8 @@
 """A string-kernel support vector machine with Nyström landmarks, whose features stay on the executors.
 
-The landmarks span the features (Williams and Seeger, "Using the Nyström method to speed up kernel machines", 2001). The
-squared hinge loss is minimized by Newton steps, for each of which the tasks sum up their support vectors.
+The landmarks span the features (Williams and Seeger, "Using the Nyström method to speed up kernel machines", 2001).
+The squared hinge loss is minimized by Newton steps, for each of which the tasks sum up their support vectors. One task
+adds those sums, a matrix of fixed size each, and solves, so the driver gets only the step.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ _MAX_STEPS = 30
 _TOLERANCE = 0.01
 _EXAMPLES_PER_TASK = 8192
 _EXAMPLES_PER_BLOCK = 256
+_STEP_SCHEMA = "loss double, step array<double>, promised double"
 
 
 class Machine(NamedTuple):
@@ -41,10 +43,12 @@ def fit_machine(spark: SparkSession, examples: pa.Table, kernel: SubsequenceKern
     """Fit to strings in the column `window`. The sign of `votes` is an example's class, and their size its weight."""
     values, vectors = np.linalg.eigh(kernel.matrix(landmarks, landmarks))
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
-    rows = spark.createDataFrame(examples).repartition(len(examples) // _EXAMPLES_PER_TASK + 1, "window")
+    n_tasks = len(examples) // _EXAMPLES_PER_TASK + 1
+    rows = spark.createDataFrame(examples).repartition(n_tasks)
     embed = partial(_feature_blocks, kernel=kernel, landmarks=landmarks, whitening=whitening)
     with scratch_scope(spark):
-        solution = _minimize(materialize(rows.mapInArrow(embed, "block binary")), whitening.shape[1])
+        blocks = materialize(rows.mapInArrow(embed, "block binary"))
+        solution = _minimize(blocks.coalesce(n_tasks), whitening.shape[1])
     return Machine(kernel, landmarks, whitening @ solution)
 
 
@@ -63,21 +67,27 @@ def _minimize(blocks: DataFrame, n_features: int) -> np.ndarray:
     best, lowest, step = np.zeros(n_features), np.inf, np.zeros(n_features)
     for _ in range(_MAX_STEPS):
         solution = best + step
-        sums = blocks.mapInArrow(partial(_support_moments, solution=solution), "moments binary").collect()
-        moments = sum(np.frombuffer(row.moments).reshape(n_features + 1, -1) for row in sums)
-        residual = np.append(solution, -1)
-        loss = residual @ moments @ residual + _PENALTY * solution @ solution
-        if loss > lowest:
+        moments = blocks.mapInArrow(partial(_support_moments, solution=solution), "moments binary").repartition(1)
+        (found,) = moments.mapInArrow(partial(_newton_step, solution=solution), _STEP_SCHEMA).collect()
+        if found.loss > lowest:
             step /= 2
             continue
-        best, lowest = solution, loss
-        curvature = moments[:-1, :-1] + _PENALTY * np.eye(n_features)
-        step = np.linalg.solve(curvature, moments[:-1, -1]) - solution
-        if step @ curvature @ step < _TOLERANCE * loss:
+        best, lowest, step = solution, found.loss, np.array(found.step)
+        if found.promised < _TOLERANCE * found.loss:
             break
     return best
 
 
+def _newton_step(batches: Iterator[pa.RecordBatch], solution: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """From all tasks' moments: the loss, the step to the best fit to these support vectors, and what it would gain."""
+    matrices = (np.frombuffer(own.as_buffer()) for batch in batches for own in batch["moments"])
+    moments, residual = sum(matrices).reshape(len(solution) + 1, -1), np.append(solution, -1)
+    curvature = moments[:-1, :-1] + _PENALTY * np.eye(len(solution))
+    step = np.linalg.solve(curvature, moments[:-1, -1]) - solution
+    loss = residual @ moments @ residual + _PENALTY * solution @ solution
+    yield pa.record_batch({"loss": [loss], "step": [step], "promised": [step @ curvature @ step]})
+
+
 def _support_moments(batches: Iterator[pa.RecordBatch], solution: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The weighted second moments of features and target, over the examples that aren't beyond their margin."""
     moments = np.zeros((len(solution) + 1,) * 2)
