@@ -49,49 +49,55 @@ def identify_languages(docs: DataFrame, models: LanguageModels, frequent_grams:
     """
     rows = _with_digests(docs)
     if not models.n_bytes:
-        return restore(rows, **_undetermined())
-    priors = F.lit((-np.log2([*models.n_bytes.values()])).tolist())
-    texts = _coded_texts(rows, models, frequent_grams)
-    texts = texts.withColumn("weighed", F.zip_with("bits", priors, lambda own, prior: own + prior))
-    texts = texts.withColumn("least", F.array_min("weighed"))
-    best = F.array_position("weighed", F.col("least")).cast("int")
-    verdict = (
-        F.element_at(F.lit([*models.n_bytes]), best),
-        F.expr("1 / aggregate(weighed, 0D, (total, own) -> total + pow(2, least - own))"),
-        F.element_at("bits", best) / F.col("n_bytes"),
-    )
-    verdicts = texts.withColumns(_only_if(F.col("n_bytes") > 0, *verdict)).select(*_DIGEST, *_VERDICT)
+        return restore(rows, **{name: _undetermined()[name] for name in _VERDICT})
+    verdict = _verdict(F.col("bits"), models.n_bytes).otherwise(_undetermined()).alias("verdict")
+    verdicts = _coded_texts(rows, models, frequent_grams).select(*_DIGEST, verdict).select(*_DIGEST, "verdict.*")
     return restore(lookup(rows, store(verdicts), _DIGEST), *_VERDICT)
 
 
-def identify_out_of_fold(docs: DataFrame, n_folds: int = 2) -> DataFrame:
+def identify_out_of_fold(docs: DataFrame, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """Like `identify_languages`, with trees learned from the table's own `lang`, but never from the text being judged.
 
-    Texts are dealt into folds by their CRC-32, so copies stay together, and each fold is judged by the trees of all
-    others. A row is also 'und' if those have less than `MIN_TRAINING_BYTES` in the language that it declares, or, if it
+    Texts are dealt into two folds by their CRC-32, so copies stay together, and each fold is judged by the other's
+    trees. A row is also 'und' if those have less than `MIN_TRAINING_BYTES` in the language that it declares, or, if it
     declares none, in every language.
     """
-    fold, judged = F.crc32(F.coalesce(F.col("text").cast("string"), F.lit(""))) % n_folds, []
-    for number in range(n_folds):
-        models = train_language_models(docs.where(fold != number))
-        learned = [lang for lang, size in models.n_bytes.items() if size >= MIN_TRAINING_BYTES]
-        can_tell = F.coalesce(F.col("lang").cast("string").isin(learned), F.lit(bool(learned)))
-        identified = identify_languages(docs.where(fold == number), models)
-        judged.append(identified.withColumns(_only_if(can_tell, *map(F.col, _VERDICT))))
-    return union_all(judged)
+    fold, lang = F.crc32(F.coalesce(F.col("text").cast("string"), F.lit(""))) % 2, F.col("lang").cast("string")
+    # With the fold in front of each language's name, one set of passes trains and applies the trees of both.
+    models = train_language_models(docs.select("text", F.concat(fold.cast("string"), lang).alias("lang")))
+    if not models.n_bytes:
+        return identify_languages(docs, models)
+
+    verdict, first = _undetermined(), 1
+    for number in (0, 1):
+        own = {name[1:]: size for name, size in models.n_bytes.items() if name[0] == str(number)}
+        if learned := [name for name, size in own.items() if size >= MIN_TRAINING_BYTES]:
+            can_tell = (F.col("fold") != number) & F.coalesce(F.col("lang").isin(learned), F.lit(True))
+            verdict = F.coalesce(F.when(can_tell, _verdict(F.slice("bits", first, len(own)), own)), verdict)
+        first += len(own)
+    rows = _with_digests(docs, fold=fold, lang=lang)
+    coded = lookup(rows, store(_coded_texts(rows, models, frequent_grams)), _DIGEST)
+    return restore(coded.withColumn("verdict", verdict).select("*", "verdict.*"), *_VERDICT)
 
 
-def _undetermined() -> dict[str, Column]:
-    return dict(zip(_VERDICT, (F.lit(UNDETERMINED), F.lit(0.0), F.lit(None).cast("double"))))
+def _verdict(bits: Column, n_bytes: dict[str, int]) -> Column:
+    """The verdict on a text from its bits in some languages, or null if it has no letter."""
+    weighed = F.zip_with(bits, F.lit(np.log2([*n_bytes.values()]).tolist()), lambda own, prior: own - prior)
+    least = F.array_min(weighed)
+    best = F.array_position(weighed, least).cast("int")
+    odds = F.zip_with(weighed, F.array_repeat(least, len(n_bytes)), lambda own, lowest: F.pow(2.0, lowest - own))
+    score = 1 / F.aggregate(odds, F.lit(0.0), lambda total, own: total + own)
+    fields = F.element_at(F.lit([*n_bytes]), best), score, F.try_divide(F.element_at(bits, best), "n_bytes")
+    return F.when(F.col("n_bytes") > 0, F.struct(*(field.alias(name) for field, name in zip(fields, _VERDICT))))
 
 
-def _only_if(condition: Column, *verdict: Column) -> dict[str, Column]:
-    return {name: F.when(condition, own).otherwise(_undetermined()[name]) for name, own in zip(_VERDICT, verdict)}
+def _undetermined() -> Column:
+    return F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score, double(NULL) AS bits_per_byte)")
 
 
-def _with_digests(docs: DataFrame) -> DataFrame:
+def _with_digests(docs: DataFrame, **working: Column) -> DataFrame:
     text = F.col("text").cast("string")
-    return set_aside(docs, text=text, **{name: F.xxhash64(F.lit(name), text) for name in _DIGEST})
+    return set_aside(docs, text=text, **{name: F.xxhash64(F.lit(name), text) for name in _DIGEST}, **working)
 
 
 def _coded_texts(rows: DataFrame, models: LanguageModels, frequent_grams: int) -> DataFrame:
