@@ -28,8 +28,9 @@ _ORIGIN = ("archive_id", "member", "line_no")
 
 def load_rating_files(spark: SparkSession, folder: str, output: str, line_end: str | None = None) -> DataFrame:
     """Publish the good lines of a folder as `ratings` and the others as `bad_lines`; return both as one table."""
-    tables = rating_line_tables(parse_rating_lines(read_lines(spark, folder, line_end)))
-    good, bad = OutputFolder(spark, output).publish_all(tables)
+    with scratch_scope(spark):
+        parsed = _parsed_once(read_lines(spark, folder, line_end))
+        good, bad = OutputFolder(spark, output).publish_all(rating_line_tables(parsed))
     every_line = good.withColumn("status", F.lit("ok")).unionByName(bad, allowMissingColumns=True)
     return every_line.select("file_name", "status", *RATING_COLUMNS, "raw_line")
 
@@ -69,13 +70,16 @@ def ingest_archives(archives: DataFrame, output: OutputFolder) -> DataFrame:
         return _publish_members(unpack(archives, [RATINGS_MEMBER, MOVIES_MEMBER]), output)
 
 
+def _parsed_once(lines: DataFrame) -> DataFrame:
+    """Rating lines from which several tables will come, parsed and stored without the text of the good ones."""
+    return materialize(parse_rating_lines(lines).withColumn("raw_line", F.expr("if(status = 'ok', NULL, raw_line)")))
+
+
 def _publish_members(unpacked: UnpackedArchives, output: OutputFolder) -> DataFrame:
     member = base_name(F.col("member"))
-    rating_lines = parse_rating_lines(unpacked.lines.where(member == RATINGS_MEMBER))
+    rating_lines = _parsed_once(unpacked.lines.where(member == RATINGS_MEMBER))
     movie_lines = parse_movie_lines(unpacked.lines.where(member == MOVIES_MEMBER))
 
-    # Three tables come from the rating lines, so they are parsed once and stored without the text of good lines.
-    rating_lines = materialize(rating_lines.withColumn("raw_line", F.expr("if(status = 'ok', NULL, raw_line)")))
     ratings = rating_lines.where("status = 'ok'").select(*_ORIGIN, *RATING_COLUMNS)
     listings = greatest_per_key(movie_lines.dropna(subset="movie_id"), ["movie_id"], [*_ORIGIN, "title", "genres"])
     movies, *_ = output.publish_all(
