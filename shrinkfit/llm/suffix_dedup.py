@@ -9,7 +9,8 @@ neighbouring strings mostly share one.
    sorted run of different strings, so a passage with millions of copies goes on just once per shard. Strings whose
    seed occurs in no other shard are finished.
 3. The runs are cut up by seed, each piece with the bytes that it needs, and the pieces of all shards are merged by
-   binary search. A bucket that one very common seed overfills is cut further, by the whole string.
+   binary search. A bucket that a very common seed makes too large, or far larger than the others, is cut further, by
+   the whole string.
 
 Hashes only decide where strings meet. Whether they are equal is always decided on their bytes.
 """
@@ -39,6 +40,8 @@ _MIN_LENGTH, _MAX_LENGTH = 16, 10_000
 _STARTS_PER_PASSAGE = 1 << 15
 _SEED_CHUNK = 1 << 15
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_PLACE_BYTES, _START_BYTES = 32, 4
+_MAX_TIMES_MEAN_BUCKET = 3
 
 _SEEDS_SCHEMA = f"{KEY_SCHEMA}, seeds array<struct<start: int, stop: int, count: bigint>>"
 _PASSAGES_SCHEMA = f"{KEY_SCHEMA}, start bigint, text binary, seed_counts array<bigint>, likeness bigint"
@@ -97,22 +100,43 @@ def _repeated_spans(passages: DataFrame, length: int, limits: Limits) -> DataFra
     index = partial(_index_shards, length=length, shard_bytes=limits.shard_bytes, buckets=buckets)
     indexed = store(shards.mapInArrow(index, _RUNS_SCHEMA))
 
-    runs = indexed.where(F.col("bucket") != _SETTLED)
-    parts = F.ceil(F.sum(F.length("starts")) / 4 / (limits.bucket_strings // 2)).alias("parts")
-    overfull = store(runs.groupBy("bucket").agg(parts).where("parts > 2"))
-    split = partial(_split_runs, length=length, buckets=buckets)
-    even = lookup(runs, overfull, ["bucket"], "anti").unionByName(
-        lookup(runs, overfull, ["bucket"], "inner").mapInArrow(split, _RUNS_SCHEMA)
-    )
+    runs = _even_buckets(indexed.where(F.col("bucket") != _SETTLED), length, buckets, limits.bucket_strings)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _merge(batches, length, max_bytes=limits.bucket_strings * 32)
 
-    across = store(even.groupBy("bucket").applyInArrow(merge, f"places {_PLACES_TYPE}"))
+    by_bucket = _deal_to_tasks(runs, buckets, tasks).groupBy("task", "bucket")
+    across = store(by_bucket.applyInArrow(merge, f"places {_PLACES_TYPE}"))
     places = indexed.where(F.col("bucket") == _SETTLED).select("places").union(across).selectExpr("inline(places)")
     return places.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
+def _even_buckets(runs: DataFrame, length: int, buckets: int, max_strings: int) -> DataFrame:
+    """Cut each overfull bucket into parts that are no larger than the mean bucket."""
+    n_strings = F.sum(F.length("starts")) / _START_BYTES
+    n_bytes = F.sum(F.length("text") + F.length("starts") + _PLACE_BYTES * F.size("places"))
+    sizes = store(runs.groupBy("bucket").agg(n_strings.alias("n_strings"), n_bytes.alias("n_bytes")))
+    mean_bytes = (sizes.agg(F.sum("n_bytes")).first()[0] or 1) / buckets
+    is_overfull = (F.col("n_strings") > max_strings) | (F.col("n_bytes") > _MAX_TIMES_MEAN_BUCKET * mean_bytes)
+    if sizes.where(is_overfull).isEmpty():
+        return runs
+
+    # Neighbouring strings go to different parts, so each then needs its own bytes and place.
+    strings_per_part = max(min(mean_bytes / (length + _PLACE_BYTES + _START_BYTES), max_strings / 2), 1)
+    parts = F.ceil(F.col("n_strings") / strings_per_part).alias("parts")
+    overfull = sizes.where(is_overfull).select("bucket", parts)
+    split = partial(_split_runs, length=length, buckets=buckets)
+    return lookup(runs, overfull, ["bucket"], "anti").unionByName(
+        lookup(runs, overfull, ["bucket"], "inner").mapInArrow(split, _RUNS_SCHEMA)
+    )
+
+
+def _deal_to_tasks(runs: DataFrame, buckets: int, tasks: int) -> DataFrame:
+    """Give the buckets, and the parts of each, to the tasks in turn. A hash gives some tasks five and others none."""
+    task = F.expr(f"int((bucket % {buckets} + bucket div {buckets}) % {tasks})")
+    return runs.withColumn("task", task).repartitionById(tasks, "task")
+
+
 class _Shard(NamedTuple):
     """Passages end to end, and from where in which document each is taken."""
 

@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from shrinkfit.llm import suffix_dedup
 from shrinkfit.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from shrinkfit.llm.suffix_dedup import Limits, remove_repeated_bytes
 from tests.comparison import tuples
@@ -58,6 +60,27 @@ def test_tiny_shards_and_overfull_buckets_give_the_same(spark):
     assert_matches_brute_force(session, corpora.repetitive_texts(1), 100, Limits(2_000, 400))
 
 
+def test_a_line_in_every_document_is_merged_by_all_tasks_alike(spark, monkeypatch):
+    # Made-up texts. The strings across the line's edges share their seeds and yet all differ.
+    draw = random.Random(3)
+    line = draw.randbytes(52).hex()
+    rows = [(doc_id, draw.randbytes(40).hex() + line + draw.randbytes(40).hex()) for doc_id in range(600)]
+    dealt, deal = [], suffix_dedup._deal_to_tasks
+
+    def deal_and_weigh(*given):
+        runs = deal(*given)
+        loads = runs.groupBy("task").agg(F.sum(F.length("text") + F.length("starts")))
+        dealt.extend(n_bytes for _, n_bytes in loads.collect())
+        return runs
+
+    monkeypatch.setattr(suffix_dedup, "_deal_to_tasks", deal_and_weigh)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    assert_matches_brute_force(session, rows, 100)
+    assert len(dealt) == 16
+    assert max(dealt) < 1.5 * np.median(dealt)
+
+
 def test_texts_longer_than_a_shard_are_read_to_their_end(spark):
     text = " ".join(corpora.words(random.Random(2), 30_000))
     rows = [(1, text + text[5:105]), (2, text[:-1] + "!"), (3, "a" * 100_000)]
