@@ -29,14 +29,14 @@ _ORIGIN = ("archive_id", "member", "line_no")
 def load_rating_files(spark: SparkSession, folder: str, output: str, line_end: str | None = None) -> DataFrame:
     """Publish the good lines of a folder as `ratings` and the others as `bad_lines`; return both as one table."""
     with scratch_scope(spark):
-        parsed = _parsed_once(read_lines(spark, folder, line_end))
-        good, bad = OutputFolder(spark, output).publish_all(rating_line_tables(parsed))
+        good, bad = OutputFolder(spark, output).publish_all(rating_line_tables(read_lines(spark, folder, line_end)))
     every_line = good.withColumn("status", F.lit("ok")).unionByName(bad, allowMissingColumns=True)
     return every_line.select("file_name", "status", *RATING_COLUMNS, "raw_line")
 
 
-def rating_line_tables(parsed: DataFrame) -> dict[str, DataFrame]:
-    """Parsed lines as a typed table and a quarantine that gives the reason."""
+def rating_line_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """Raw lines as a typed table and a quarantine that gives the reason. Both come from one reading of the lines."""
+    parsed = _parsed_once(lines)
     return {
         "ratings": parsed.where("status = 'ok'").select("file_name", *RATING_COLUMNS),
         "bad_lines": parsed.where("status != 'ok'").select("file_name", "status", "raw_line"),

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shrinkfit.plans.ingest import rating_line_tables
 from shrinkfit.plans.maintenance import INVALID_DELIVERIES_TABLE
 from shrinkfit.plans.modelling_table import ENRICHED_TABLE, invalid, is_valid, valid, with_levels
-from shrinkfit.sources.delimited import RATING_COLUMNS, parse_rating_lines
+from shrinkfit.sources.delimited import RATING_COLUMNS
 from shrinkfit.sources.outputs import OutputFolder
 from shrinkfit.streaming.runner import RunningTotals, start
 
@@ -34,7 +34,7 @@ def start_loading_files(lines: DataFrame, output: str, interval: str | None = No
         )
         _FILE_ACCOUNTS.add(folder, account, number)
 
-    return start(parse_rating_lines(lines), folder, load, interval)
+    return start(lines, folder, load, interval)
 
 
 def read_file_accounts(spark: SparkSession, output: str) -> DataFrame:

@@ -85,6 +85,14 @@ def test_rating_files_load_once_however_often_the_job_runs(spark, landing, tmp_p
     ]
 
 
+def test_good_and_bad_lines_come_from_one_reading_of_the_files(spark, landing):
+    (landing / "r.dat").write_text("1::2::3.5::4\nbroken\n")
+    tables = ingest.rating_line_tables(read_lines(spark, str(landing)))
+    (landing / "r.dat").write_text("changed afterwards\n")
+    assert tuples(tables["ratings"]) == [("r.dat", 1, 2, 3.5, 4)]
+    assert tuples(tables["bad_lines"]) == [("r.dat", "field_count", "broken")]
+
+
 def test_movie_files_keep_their_titles_exactly(spark, landing, tmp_path):
     (landing / "m.dat").write_text(
         '6::"Quoted" Café, The (1999)::Drama\n7::Odd::Name (2000)::Drama\n11::"Open (1991)\nx\n'
