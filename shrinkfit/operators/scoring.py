@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shrinkfit.functions.sql_text import double, quoted
+from shrinkfit.operators.buckets import StationaryRows, in_place
 from shrinkfit.operators.effects import Factor
 from shrinkfit.operators.fitting import Trainer
-from shrinkfit.operators.joins import lookup_all
 from shrinkfit.operators.residual_sums import ALL_ROWS, Effect, Residual, effects_in, residual_of
 from shrinkfit.session import run_concurrently
 from shrinkfit.sources.scratch import materialize
@@ -41,15 +41,20 @@ class TrialErrors(NamedTuple):
         return self.n_test - self.n_cold
 
 
-def run_trials(trainer: Trainer, rows: DataFrame, trials: Sequence[Trial]) -> list[TrialErrors]:
+def run_trials(
+    trainer: Trainer, rows: DataFrame | StationaryRows, trials: Sequence[Trial]
+) -> list[TrialErrors]:
     """Fit and test models that differ in their training or test rows, such as the folds of a cross-validation.
 
     All trials have the same factors in the same order. A row is joined once, however many trials test it.
+    Rows that are stationary already, such as the trainer's own, aren't shuffled again.
     """
     if not trials:
         return []
-    groups = _trial_errors(trainer, rows, trials).groupBy("trial", "is_cold")
-    summary = groups.agg(F.count("*"), F.expr("sum(error * error)")).collect()
+    tested = rows if isinstance(rows, StationaryRows) else trainer.sums.rows.companion(rows)
+    with in_place(trainer.spark):
+        groups = _trial_errors(trainer, tested, trials).groupBy("trial", "is_cold")
+        summary = groups.agg(F.count("*"), F.expr("sum(error * error)")).collect()
     totals = {(number, is_cold): (n, squares) for number, is_cold, n, squares in summary}
     results = []
     for number, trial in enumerate(trials):
@@ -60,23 +65,25 @@ def run_trials(trainer: Trainer, rows: DataFrame, trials: Sequence[Trial]) -> li
     return results
 
 
-def _trial_errors(trainer: Trainer, rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+def _trial_errors(trainer: Trainer, rows: StationaryRows, trials: Sequence[Trial]) -> DataFrame:
     """The `trial`, `error` and `is_cold` of each row in each trial that tests it.
 
     A level brings its effects for all trials as one array, which keeps the generated code small.
     """
     lookups, effects = [], []
     for factor, per_trial in enumerate(zip(*(residual_of(t.factors, t.train).effects for t in trials), strict=True)):
-        [(column, sums)] = trainer.sums.tables_for(per_trial).items()
+        [sums] = trainer.sums.tables_for(per_trial).values()
         array = f"array({', '.join(map(sums.effect_sql, per_trial))}) AS _effects{factor}"
         # Spark reckons an array as one element. The sums stay in the table so that its size isn't underrated.
-        lookups.append((sums.table.selectExpr(quoted(column), array, *sums.totals.values()), [column]))
+        lookup = sums.lookup([array, *sums.totals.values()], rows.columns)
+        # The attributes come first, since they are the keys of other tables.
+        lookups.insert(0 if sums.attributes else factor, lookup)
         effects.append(f"_effects{factor}[_trial]")
     tested = ", ".join(f"if({trial.test}, {number}, NULL)" for number, trial in enumerate(trials))
     means = ", ".join(double(trainer.sums.mean(trial.train)) for trial in trials)
     error = " - ".join([quoted(trainer.outcome), f"array({means})[_trial]", *(f"coalesce({e}, 0D)" for e in effects)])
     return (
-        lookup_all(rows, lookups)
+        rows.joined(lookups)
         .selectExpr("*", f"stack({len(trials)}, {tested}) AS _trial")
         .where("_trial IS NOT NULL")
         .selectExpr("_trial AS trial", f"{error} AS error", f"isnull({' + '.join(effects)}) AS is_cold")
@@ -92,8 +99,11 @@ class HoldoutScorer:
 
     def __init__(self, trainer: Trainer, test: DataFrame):
         self.trainer = trainer
-        self._test = test.select(*map(quoted, trainer.columns))
-        self.inputs = [*trainer.inputs, self._test]
+        # Like the training rows, the test rows may lack the columns that the trainer's attributes supply.
+        needed = {*test.columns, *trainer.sums.rows.columns}
+        test = test.select(*(quoted(name) for name in trainer.columns if name in needed))
+        self.inputs = [*trainer.inputs, test]
+        self._test = trainer.sums.rows.companion(test)
         self._cells: list[tuple[DataFrame, dict[Residual, int]]] = []
 
     def rmse(self, candidates: Sequence[Sequence[Factor]]) -> list[float | None]:
@@ -120,9 +130,7 @@ class HoldoutScorer:
                 return cells, slots
         sums = self.trainer.sums
         slots = {residual: slot for slot, residual in enumerate(dict.fromkeys(residuals))}
-        effects = effects_in(slots)
-        self._test = sums.attach_first_factor(self._test, effects)
-        rows, effect_sql = sums.attach(self._test, effects)
+        rows, effect_sql = sums.attach_in_place(self._test, effects_in(slots))
 
         keys = [quoted(key) for key in sums.cell_keys]
         values, aggregates = [], ["count(_r0) AS _n"]
@@ -132,9 +140,9 @@ class HoldoutScorer:
             aggregates.append(f"{mean} AS _mean{slot}")
             aggregates.append(f"sum(_r{slot} * _r{slot}) - sum(_r{slot}) * ({mean}) AS _spread{slot}")
         summary = rows.selectExpr(*keys, *values).groupBy(*keys).agg(*map(F.expr, aggregates))
-        cells, _ = run_concurrently(
-            self.trainer.spark, lambda: materialize(summary), lambda: sums.tables_for(meanwhile_fit)
-        )
+        spark = self.trainer.spark
+        with in_place(spark):
+            cells, _ = run_concurrently(spark, lambda: materialize(summary), lambda: sums.tables_for(meanwhile_fit))
         self._cells.append((cells, slots))
         return cells, slots
 
