@@ -25,9 +25,9 @@ class UnscoredRowsError(RuntimeError):
     """A test set that should be covered by its training set holds a level that the model lacks."""
 
 
-def log_trainer(ratings: DataFrame, movies: DataFrame) -> Trainer:
-    """A trainer over all valid ratings of a log. It needs no modelling table and shuffles by movie only once."""
-    return Trainer(with_weekday(valid(ratings)), OUTCOME, FACTORS, keep=["rated_at"], attributes=movie_levels(movies))
+def log_trainer(ratings: DataFrame, movies: DataFrame, keep: Sequence[str] = ("rated_at",)) -> Trainer:
+    """A trainer over all valid ratings of a log. It needs no modelling table and shuffles by movie at most once."""
+    return Trainer(with_weekday(valid(ratings)), OUTCOME, FACTORS, keep, movie_levels(movies))
 
 
 def fit_model(rows: DataFrame, factors: Sequence[Factor] = FACTORS) -> EffectsModel:

@@ -71,7 +71,7 @@ def trainer(spark: SparkSession, folder: str) -> Trainer:
 
 def probe_scorer(spark: SparkSession, folder: str) -> HoldoutScorer:
     """A scorer of candidates that are fitted to the whole log."""
-    return HoldoutScorer(trainer(spark, folder), probe_rows(spark, folder))
+    return HoldoutScorer(training.log_trainer(*log_and_catalogue(spark, folder), keep=()), probe_rows(spark, folder))
 
 
 def fitted_model(spark: SparkSession, folder: str) -> EffectsModel:
