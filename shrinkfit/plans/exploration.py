@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shrinkfit.functions.calendar import utc_date
+from shrinkfit.operators.buckets import in_place
 from shrinkfit.operators.clustering import bisecting_hierarchy
-from shrinkfit.operators.joins import lookup, lookup_all
+from shrinkfit.operators.fitting import Trainer
+from shrinkfit.operators.joins import lookup
 from shrinkfit.operators.levels import OVERALL, by_level, profile
 from shrinkfit.operators.linear import principal_variances
 from shrinkfit.plans.modelling_table import with_levels, with_weekday
-from shrinkfit.session import map_concurrently
-from shrinkfit.settings import FACTOR_COLUMNS, OUTCOME
+from shrinkfit.settings import FACTOR_COLUMNS, NAIVE_FACTORS, OUTCOME
 from shrinkfit.sources.scratch import materialize
 from shrinkfit.sources.tables import small_table
 
@@ -96,15 +98,18 @@ def variance_by_factor(rows: DataFrame) -> DataFrame:
     )
 
 
-def principal_components(rows: DataFrame) -> DataFrame:
-    """The variance explained by the principal components of the five factors, each encoded as its level's mean."""
+def principal_components(rows: DataFrame, attributes: DataFrame | None = None) -> DataFrame:
+    """The variance explained by the principal components of the five factors, each encoded as its level's mean.
 
-    def level_means(name: str) -> tuple[DataFrame, list[str]]:
-        column = FACTOR_COLUMNS[name]
-        return materialize(rows.groupBy(column).agg(F.avg(OUTCOME).alias(f"mean_{name}"))), [column]
-
-    encoded = lookup_all(rows, map_concurrently(rows.sparkSession, level_means, FACTOR_COLUMNS))
-    variances = principal_variances(encoded, [f"mean_{name}" for name in FACTOR_COLUMNS])
+    `attributes` may supply the movies' levels, as they do for a `Trainer`.
+    """
+    # A level's mean is the overall mean plus an unshrunk effect that ignores all other factors.
+    names = tuple(FACTOR_COLUMNS)
+    factors = [replace(factor, ignores=names[:position]) for position, factor in enumerate(NAIVE_FACTORS)]
+    trainer = Trainer(rows, OUTCOME, factors, attributes=attributes)
+    means = [(F.col(factor.effect_column) + trainer.sums.mean()).alias(factor.name) for factor in factors]
+    with in_place(trainer.spark):
+        variances = principal_variances(trainer.fitted_rows(factors).select(*means), names)
     running = list(accumulate(variances))
     components = [
         (number, variance, *((variance / running[-1], so_far / running[-1]) if running[-1] else (None, None)))

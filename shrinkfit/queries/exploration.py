@@ -102,7 +102,7 @@ VARIANCE_BY_FACTOR_SQL = f"""
 
 def pca_explained_variance(spark: SparkSession, folder: str) -> DataFrame:
     """The variance explained by the principal components of the five mean-encoded factors."""
-    return exploration.principal_components(inputs.training_rows(spark, folder))
+    return exploration.principal_components(*inputs.lean_training_rows(spark, folder))
 
 
 def hierarchical_movie_clusters(spark: SparkSession, folder: str) -> DataFrame:
