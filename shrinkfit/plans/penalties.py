@@ -25,16 +25,24 @@ class GreedyTuning:
     Nothing is computed twice: every stage's curve is published, and a restart takes it from the output folder.
     """
 
-    def __init__(self, split: Split, output: OutputFolder, grids: Grids = NARROW_GRIDS):
-        self._scorer = HoldoutScorer(Trainer(split.train, OUTCOME, FACTORS), split.test)
+    def __init__(
+        self, split: Split, output: OutputFolder, grids: Grids = NARROW_GRIDS, attributes: DataFrame | None = None
+    ):
+        """`attributes` may supply the movies' levels, as they do for a `Trainer`. The rows' own are then not read."""
+        if attributes is not None:
+            split = Split(*(side.drop(*attributes.drop(FACTORS[0].column).columns) for side in split))
+        self._scorer = HoldoutScorer(Trainer(split.train, OUTCOME, FACTORS, attributes=attributes), split.test)
         self._output = output
         self._grids = grids
         self._steps: list[Step] | None = None
 
     @staticmethod
-    def resume(split: Split, output: str, grids: Grids = NARROW_GRIDS) -> GreedyTuning:
+    def resume(
+        split: Split, output: str, grids: Grids = NARROW_GRIDS, attributes: DataFrame | None = None
+    ) -> GreedyTuning:
         """Start tuning in a folder, or continue there if it holds a run with the same rows and grids."""
-        return GreedyTuning(split, resumable_folder(output, split, ("greedy", FACTORS, grids)), grids)
+        inputs = split if attributes is None else [*split, attributes]
+        return GreedyTuning(split, resumable_folder(output, inputs, ("greedy", FACTORS, grids)), grids, attributes)
 
     def steps(self) -> list[Step]:
         if self._steps is None:
