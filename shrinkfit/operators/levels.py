@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shrinkfit.functions.sql_text import quoted
-from shrinkfit.operators.joins import union_all
+from shrinkfit.operators.joins import hot_digests, union_all
 from shrinkfit.sources.tables import small_table
 
 OVERALL = "all"
 
+_ROWS_PER_TASK = 1_000_000
+
 
 def by_level(rows: DataFrame, factors: Mapping[str, str], *aggregates: Column, overall: bool = False) -> DataFrame:
     """Aggregate by each factor's column in turn, giving `factor`, `level` as text, and the aggregates.
@@ -29,13 +31,30 @@ def by_level(rows: DataFrame, factors: Mapping[str, str], *aggregates: Column, o
     return grouped.select("factor", level.alias("level"), *grouped.columns[len(keys) + 1 :])
 
 
+def value_counts(rows: DataFrame, column: str, n_rows: int) -> DataFrame:
+    """The sum of `n` for each value of a column, in tasks that hold a bounded number of values however many there are.
+
+    A plain aggregate would hold all values of an input split. Here only the hot ones are combined before the shuffle.
+    """
+    name, n_tasks = quoted(column), n_rows // _ROWS_PER_TASK + 1
+    parts = [rows.select(name, "n")]
+    if n_tasks > 1:
+        is_hot = F.xxhash64(name).isin(sorted(hot_digests(rows.select(name), n_tasks)))
+        parts = [parts[0].where(is_hot), parts[0].where(~is_hot).repartition(n_tasks, name)]
+    return union_all(part.groupBy(name).agg(F.sum("n").alias("n")) for part in parts)
+
+
 def profile(schema: StructType, *parts: DataFrame) -> DataFrame:
     """One row per column of a table: its type, the table's size, exact null and distinct counts, and example values.
 
     Each part holds some of the columns, and as `n` the number of the table's rows that each of its own stands for.
     """
+    sizes = [part.count() for part in parts]
     values = union_all(
-        by_level(part, {name: name for name in part.columns if name != "n"}, F.sum("n").alias("n")) for part in parts
+        value_counts(part, name, size).select(F.lit(name).alias("factor"), F.expr(f"string({quoted(name)}) level"), "n")
+        for part, size in zip(parts, sizes)
+        for name in part.columns
+        if name != "n"
     )
     summary = values.groupBy("factor").agg(
         F.sum("n"),

@@ -14,7 +14,7 @@ from shrinkfit.operators.buckets import in_place
 from shrinkfit.operators.clustering import bisecting_hierarchy
 from shrinkfit.operators.fitting import Trainer
 from shrinkfit.operators.joins import lookup
-from shrinkfit.operators.levels import OVERALL, by_level, profile
+from shrinkfit.operators.levels import OVERALL, by_level, profile, value_counts
 from shrinkfit.operators.linear import principal_variances
 from shrinkfit.plans.modelling_table import with_levels, with_weekday
 from shrinkfit.settings import FACTOR_COLUMNS, NAIVE_FACTORS, OUTCOME
@@ -30,8 +30,9 @@ def profile_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Titles and genres are described from one row per movie and never reach the ratings.
     """
-    per_movie = ratings.groupBy("movie_id").agg(F.count("*").alias("n"))
-    parts = ratings.drop("movie_id").withColumn("n", F.lit(1)), lookup(per_movie, movies, ["movie_id"])
+    rows = ratings.withColumn("n", F.lit(1))
+    per_movie = materialize(value_counts(rows, "movie_id", ratings.count()))
+    parts = rows.drop("movie_id"), lookup(per_movie, movies, ["movie_id"], reuse=True)
     return profile(StructType([*ratings.schema, *movies.drop("movie_id").schema]), *parts)
 
 
