@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shrinkfit.plans import analysis, penalties
+from shrinkfit.plans.modelling_table import movie_attributes, with_weekday
 from shrinkfit.plans.penalties import GreedyTuning
+from shrinkfit.plans.splits import Split
 from shrinkfit.queries import inputs
 from shrinkfit.queries import shared_sql as sql
 from shrinkfit.sources.scratch import fresh_folder
@@ -163,4 +165,9 @@ def cyclic_penalty_tuning(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _greedy_tuning(spark: SparkSession, folder: str) -> GreedyTuning:
-    return GreedyTuning.resume(inputs.tuning_split(spark, folder), fresh_folder(spark, "tuning"))
+    attributes = movie_attributes(inputs.catalogue(spark, folder))
+    if attributes is None:
+        split = inputs.tuning_split(spark, folder)
+    else:
+        split = Split(*map(with_weekday, inputs.inner_split(spark, folder)))
+    return GreedyTuning.resume(split, fresh_folder(spark, "tuning"), attributes=attributes)
