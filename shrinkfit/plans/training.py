@@ -46,7 +46,7 @@ def train_model(
     ratings: DataFrame, movies: DataFrame, output: str, factors: Sequence[Factor] = FACTORS
 ) -> EffectsModel:
     """Fit the model to all valid ratings and save it in the output folder."""
-    return log_trainer(ratings, movies).fit(factors).save(OutputFolder(ratings.sparkSession, output))
+    return log_trainer(ratings, movies, keep=()).fit(factors).save(OutputFolder(ratings.sparkSession, output))
 
 
 def load_model(spark: SparkSession, folder: str) -> EffectsModel:
