@@ -40,7 +40,8 @@ NAIVE_EFFECTS_SQL = f"FROM {sql.described(sql.fitted(sql.TRAINING, sql.NO_PENALT
 
 def joint_ridge_effects(spark: SparkSession, folder: str) -> DataFrame:
     """The five effects at their joint penalized least-squares optimum."""
-    return training.fit_joint_model(inputs.reusable_training_rows(spark, folder)).describe()
+    rows, attributes = inputs.lean_training_rows(spark, folder)
+    return training.fit_joint_model(rows, attributes=attributes).describe()
 
 
 def fit_effects_any_table(spark: SparkSession, folder: str) -> DataFrame:
