@@ -8,7 +8,8 @@ Four things make many models nearly as cheap as one:
   shares them, and so does every later model that starts the same way.
 * Sums that are asked for together become extra columns of the same aggregate. A hundred candidates or ten folds
   take as many passes and shuffles as one model, and no row is ever copied per model.
-* Coarse factors are summed from cells, the combinations of their levels, and not from the rows.
+* Coarse factors are summed from cells, the combinations of their levels, and not from the rows. Where many models
+  are fitted to bucketed rows, only the cells' counts are kept, beside margins: the sums by each coarse factor alone.
 * The rows are shuffled once at most. After that only sums travel, however many passes follow.
 """
 
@@ -30,6 +31,10 @@ from shrinkfit.sources.scratch import materialize
 
 ALL_ROWS = "true"
 
+# In a table of margins, the number of the one cell key that a row is summed by. Rows that count a whole cell have -1.
+_MARGIN = "_margin"
+_WHOLE_CELL = -1
+
 
 @dataclass(frozen=True)
 class Residual:
@@ -95,6 +100,17 @@ class _Summands(NamedTuple):
     counts: dict[str, str]
     totals: dict[Residual, str]
 
+    def aggregates(self, serial: int) -> tuple[dict[str, str], dict[Residual, str], list[Column]]:
+        """The names of the counts and of the sums, and the aggregates that give them."""
+        # The serial number keeps the columns of different tables apart once they are joined to the same rows.
+        counts = {subset: f"_n{serial}_{i}" for i, subset in enumerate(self.counts)}
+        totals = {residual: f"_s{serial}_{i}" for i, residual in enumerate(self.totals)}
+        aggregates = [
+            *[F.expr(f"sum({self.counts[subset]}) AS {name}") for subset, name in counts.items()],
+            *[F.expr(f"sum({self.totals[residual]}) AS {name}") for residual, name in totals.items()],
+        ]
+        return counts, totals, aggregates
+
 
 class ResidualSums:
     """Computes sums over one table of training rows when they are first needed, and keeps them."""
@@ -135,6 +151,11 @@ class ResidualSums:
         """The rest of it, whose effects all rows of a cell share."""
         return Residual(residual.subset, tuple(e for e in residual.effects if e.column in self.cell_keys))
 
+    def outgrow_cells(self, residuals: Sequence[Residual]) -> bool:
+        """Whether residuals differ within cells, of which every bucket would then send its own wide copy."""
+        within = dict.fromkeys(map(self.within_cells, residuals))
+        return len(within) > 1 and BUCKET in self.attach_to_training_rows(effects_in(within), ())[0].columns
+
     def tables_for(self, effects: Iterable[Effect]) -> dict[str, SumsTable]:
         """By column, one table that holds the sums behind all the given effects of that column."""
         wanted: dict[str, list[Residual]] = {}
@@ -179,15 +200,69 @@ class ResidualSums:
 
     def _table(self, keys: tuple[str, ...], residuals: Iterable[Residual]) -> SumsTable:
         residuals = list(dict.fromkeys(residuals))
-        for stored in self._stored:
-            if stored.keys == keys and all(residual in stored.totals for residual in residuals):
-                return stored
+        if stored := self._find(keys, residuals):
+            return stored
         self._measure(residual.subset for residual in residuals)
-        from_cells = set(keys) < set(self.cell_keys)
-        summands = self._cell_summands(residuals) if from_cells else self._row_summands(keys, residuals)
+        if not set(keys) < set(self.cell_keys):
+            summands = self._row_summands(keys, residuals)
+        elif margins := self._margins(list(dict.fromkeys(map(self.within_cells, residuals)))):
+            summands = self._margin_summands(keys[0], residuals, margins)
+        else:
+            summands = self._cell_summands(residuals)
         self._stored.append(self._add_up(summands, keys, serial=len(self._stored)))
         return self._stored[-1]
 
+    def _find(self, keys: tuple[str, ...], residuals: Sequence[Residual]) -> SumsTable | None:
+        return next((own for own in self._stored if own.keys == keys and own.totals.keys() >= set(residuals)), None)
+
+    def _cell_counts(self, residuals: Sequence[Residual]) -> SumsTable | None:
+        """A table that counts the cells' rows in the residuals' subsets. No penalty changes those counts."""
+        subsets = {residual.subset for residual in residuals}
+        return next((own for own in self._stored if own.keys == self.cell_keys and own.counts.keys() >= subsets), None)
+
+    def _margins(self, within: Sequence[Residual]) -> SumsTable | None:
+        """The sums of residuals by each cell key alone, or None if their sums by cell are known or cheap."""
+        keys = (_MARGIN, *self.cell_keys)
+        if stored := self._find(keys, within):
+            return stored
+        if self._find(self.cell_keys, within) or not self.outgrow_cells(within):
+            return None
+        summands = self._row_summands(self.cell_keys, within)
+        counts, totals, aggregates = summands.aggregates(serial=len(self._stored))
+        names = list(map(quoted, self.cell_keys))
+        kinds = list(range(_WHOLE_CELL, len(names)))
+        cells = summands.source.groupBy(BUCKET, *names).agg(*aggregates)
+        parts = cells.withColumn(_MARGIN, F.explode(F.lit(kinds))).selectExpr(
+            _MARGIN,
+            *[f"if({_MARGIN} IN ({_WHOLE_CELL}, {at}), {name}, NULL) AS {name}" for at, name in enumerate(names)],
+            *counts.values(),
+            *[f"if({_MARGIN} = {_WHOLE_CELL}, NULL, {name}) AS {name}" for name in totals.values()],
+        )
+        sums = [F.sum(name).alias(name) for name in (*counts.values(), *totals.values())]
+        with in_place(parts.sparkSession):
+            table = materialize(parts.groupBy(_MARGIN, *names).agg(*sums))
+        counted = table.where(F.col(_MARGIN) == _WHOLE_CELL).select(*names, *counts.values())
+        self._stored.append(SumsTable(counted, self.cell_keys, counts, {}, ()))
+        self._stored.append(SumsTable(table, keys, counts, totals, ()))
+        return self._stored[-1]
+
+    def _margin_summands(self, key: str, residuals: Sequence[Residual], margins: SumsTable) -> _Summands:
+        """The key's margin, and for each cell its count times the earlier coarse effects, which is taken off."""
+        rows = margins.table.where(F.col(_MARGIN) == self.cell_keys.index(key))
+        counts = {residual.subset: margins.counts[residual.subset] for residual in residuals}
+        totals = {residual: f"_total{at}" for at, residual in enumerate(residuals)}
+        added = [f"{margins.totals[self.within_cells(residual)]} AS {name}" for residual, name in totals.items()]
+        rows = rows.selectExpr(quoted(key), *counts.values(), *added)
+        if earlier := effects_in(map(self.between_cells, residuals)):
+            counted = self._cell_counts(residuals)
+            cells, effect_sql = self.attach(counted.table, earlier)
+            taken = []
+            for residual, name in totals.items():
+                shared = " + ".join(["0D", *map(effect_sql.get, self.between_cells(residual).effects)])
+                taken.append(f"-{counted.counts[residual.subset]} * ({shared}) AS {name}")
+            rows = rows.unionByName(cells.selectExpr(quoted(key), *taken), allowMissingColumns=True)
+        return _Summands(rows, counts, totals)
+
     def _row_summands(self, keys: Sequence[str], residuals: Sequence[Residual]) -> _Summands:
         rows, effect_sql = self.attach_to_training_rows(effects_in(residuals), keys)
         counts, totals = {}, {}
@@ -211,13 +286,7 @@ class ResidualSums:
         return _Summands(rows, counts, totals)
 
     def _add_up(self, summands: _Summands, keys: tuple[str, ...], serial: int) -> SumsTable:
-        # The serial number keeps the columns of different tables apart once they are joined to the same rows.
-        counts = {subset: f"_n{serial}_{i}" for i, subset in enumerate(summands.counts)}
-        totals = {residual: f"_s{serial}_{i}" for i, residual in enumerate(summands.totals)}
-        aggregates = [
-            *[F.expr(f"sum({summands.counts[subset]}) AS {name}") for subset, name in counts.items()],
-            *[F.expr(f"sum({summands.totals[residual]}) AS {name}") for residual, name in totals.items()],
-        ]
+        counts, totals, aggregates = summands.aggregates(serial)
         if self._attributes is None or keys != (self._first_column,):
             return SumsTable(self.rows.summarize(summands.source, keys, *aggregates), keys, counts, totals, ())
         table = summands.source.groupBy(*map(quoted, keys)).agg(*aggregates)
