@@ -14,7 +14,7 @@ from shrinkfit.operators.buckets import StationaryRows, in_place
 from shrinkfit.operators.effects import Factor
 from shrinkfit.operators.fitting import Trainer
 from shrinkfit.operators.residual_sums import ALL_ROWS, Effect, Residual, effects_in, residual_of
-from shrinkfit.session import run_concurrently
+from shrinkfit.session import run_concurrently, with_setting
 from shrinkfit.sources.scratch import materialize
 
 
@@ -94,7 +94,8 @@ class HoldoutScorer:
     """Scores candidate models on the rows of one test set that the trainer's rows cover.
 
     The test rows are reduced to a count, a mean and a spread per cell. Candidates that differ only in their
-    coarse factors are then scored on those cells, without reading any row again.
+    coarse factors are then scored on those cells, without reading any row again. On a log that lies in buckets, other
+    candidates are scored row by row, since their cells would take more space than the rows.
     """
 
     def __init__(self, trainer: Trainer, test: DataFrame):
@@ -111,7 +112,10 @@ class HoldoutScorer:
         sums = self.trainer.sums
         residuals = [residual_of(factors) for factors in candidates]
         within, between = list(map(sums.within_cells, residuals)), list(map(sums.between_cells, residuals))
-        cells, slots = self._test_cells(within, meanwhile_fit=effects_in(between))
+        known = next((own for own in self._cells if own[1].keys() >= set(within)), None)
+        if known is None and sums.outgrow_cells(within):
+            return self._rmse_by_row(residuals)
+        cells, slots = known or self._test_cells(within, meanwhile_fit=effects_in(between))
         cells, effect_sql = sums.attach(cells, effects_in(between))
         squares = []
         for slot, shared in zip(map(slots.get, within), between):
@@ -121,13 +125,20 @@ class HoldoutScorer:
         n, *totals = cells.selectExpr(n_covered, *(f"sum({square})" for square in squares)).first()
         return [_root_mean(total, n) for total in totals]
 
+    def _rmse_by_row(self, residuals: Sequence[Residual]) -> list[float | None]:
+        sums, spark = self.trainer.sums, self.trainer.spark
+        rows, effect_sql = sums.attach_in_place(self._test, effects_in(residuals))
+        errors = [" - ".join([sums.centred_sql(), *map(effect_sql.get, residual.effects)]) for residual in residuals]
+        rows = rows.selectExpr(*(f"{error} AS _r{slot}" for slot, error in enumerate(errors)))
+        # The JVM doesn't compile a longer method, and all candidates' effects together would make one.
+        with in_place(spark), with_setting(spark, "spark.sql.codegen.hugeMethodLimit", "8000"):
+            n, *totals = rows.selectExpr("count(_r0)", *(f"sum({name} * {name})" for name in rows.columns)).first()
+        return [_root_mean(total, n) for total in totals]
+
     def _test_cells(
         self, residuals: Sequence[Residual], meanwhile_fit: Sequence[Effect]
     ) -> tuple[DataFrame, dict[Residual, int]]:
         """Per cell, the count `_n`, and for the residual in each slot its `_mean` and its sum of squares `_spread`."""
-        for cells, slots in self._cells:
-            if all(residual in slots for residual in residuals):
-                return cells, slots
         sums = self.trainer.sums
         slots = {residual: slot for slot, residual in enumerate(dict.fromkeys(residuals))}
         rows, effect_sql = sums.attach_in_place(self._test, effects_in(slots))
