@@ -230,7 +230,7 @@ class ResidualSums:
         summands = self._row_summands(self.cell_keys, within)
         counts, totals, aggregates = summands.aggregates(serial=len(self._stored))
         names = list(map(quoted, self.cell_keys))
-        kinds = list(range(_WHOLE_CELL, len(names)))
+        kinds = list(range(0 if self._cell_counts(within) else _WHOLE_CELL, len(names)))
         cells = summands.source.groupBy(BUCKET, *names).agg(*aggregates)
         parts = cells.withColumn(_MARGIN, F.explode(F.lit(kinds))).selectExpr(
             _MARGIN,
@@ -241,8 +241,9 @@ class ResidualSums:
         sums = [F.sum(name).alias(name) for name in (*counts.values(), *totals.values())]
         with in_place(parts.sparkSession):
             table = materialize(parts.groupBy(_MARGIN, *names).agg(*sums))
-        counted = table.where(F.col(_MARGIN) == _WHOLE_CELL).select(*names, *counts.values())
-        self._stored.append(SumsTable(counted, self.cell_keys, counts, {}, ()))
+        if _WHOLE_CELL in kinds:
+            counted = table.where(F.col(_MARGIN) == _WHOLE_CELL).select(*names, *counts.values())
+            self._stored.append(SumsTable(counted, self.cell_keys, counts, {}, ()))
         self._stored.append(SumsTable(table, keys, counts, totals, ()))
         return self._stored[-1]
 
