@@ -75,8 +75,9 @@ def timeless_trainer(spark: SparkSession, folder: str) -> Trainer:
 
 
 def probe_scorer(spark: SparkSession, folder: str) -> HoldoutScorer:
-    """A scorer of candidates that are fitted to the whole log."""
-    return HoldoutScorer(training.log_trainer(*log_and_catalogue(spark, folder), keep=()), probe_rows(spark, folder))
+    """A scorer of candidates that are fitted to the whole log. The probes get year and genres with the movies' sums."""
+    probes, _ = lean_rows(read_table(spark, folder, "probe_ratings"), catalogue(spark, folder))
+    return HoldoutScorer(timeless_trainer(spark, folder), probes)
 
 
 def fitted_model(spark: SparkSession, folder: str) -> EffectsModel:
